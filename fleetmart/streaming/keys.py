@@ -1,0 +1,19 @@
+"""Partitioning state that is keyed by flight."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ID_MONTH = "id_month"
+BY_ID_MONTH = (ID_MONTH, "flight_id")
+DATED_ID = r"\A[0-9]{2}(0[1-9]|1[0-2])[0-9]{2}"
+
+
+def with_id_month(rows: DataFrame) -> DataFrame:
+    """Add the year and month that ``flight_id`` spells, as ``yy-MM``, or else ``undated``.
+
+    Unlike the month of departure, it is the same on every row about a flight, even after the
+    flight is moved. Unlike a hash, it keeps the flights of one batch in a few partitions.
+    """
+    month = F.concat_ws("-", F.substring("flight_id", 5, 2), F.substring("flight_id", 3, 2))
+    is_dated = F.col("flight_id").rlike(DATED_ID)
+    return rows.withColumn(ID_MONTH, F.when(is_dated, month).otherwise("undated"))
