@@ -1,0 +1,14 @@
+"""The paths of scanned files."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def unescape(path: Column) -> Column:
+    """Undo percent escapes. In a path, unlike a query string, a plus sign is not a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def file_path() -> Column:
+    """The file that a scanned row comes from, spelt as a reader expects it and not as a URI."""
+    return unescape(F.col("_metadata.file_path"))

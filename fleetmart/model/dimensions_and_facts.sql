@@ -68,7 +68,8 @@ activity AS (
     FROM pieces
     UNION ALL BY NAME
     SELECT aircraft_registration, reporting_date AS calendar_date, month_id, reporteur_id,
-        1 AS reports, (reporteur_class = 'PIREP')::INT AS pireps
+        1 AS reports, (reporteur_class = 'PIREP')::INT AS pireps,
+        (reporteur_class = 'MAREP')::INT AS mareps
     FROM report_rows
 ),
 aircraft_days AS (
@@ -86,7 +87,7 @@ aircraft_months AS (
         SELECT aircraft_registration, month_id,
             count(cycles) AS flight_count, count(adoss) AS piece_count,
             coalesce(sum(COLUMNS('^(flight_hours|tdd|adoss|adosu)$')), 0)::DECIMAL(18, 2),
-            coalesce(sum(COLUMNS('^(cycles|cn|dy|reports|pireps)$')), 0)::BIGINT
+            coalesce(sum(COLUMNS('^(cycles|cn|dy|reports|pireps|mareps)$')), 0)::BIGINT
         FROM activity
         GROUP BY aircraft_registration, month_id
     )

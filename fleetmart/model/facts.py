@@ -4,7 +4,7 @@ The three event-grain facts have no key, so equal rows all count. Each of their
 rounded to two decimals, and every later total is an exact sum of those values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +13,33 @@ from fleetmart.functions import dates, rules
 from fleetmart.functions.columns import named, or_zero
 from fleetmart.functions.durations import DAY, interval, rounded_units
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.model.measures import UTILIZATION_NAMES, add_up, flight_totals, outage_totals
+from fleetmart.model.measures import (
+    REPORTING_NAMES,
+    UTILIZATION_NAMES,
+    add_up,
+    as_stored,
+    flight_totals,
+    outage_totals,
+    report_totals,
+)
 from fleetmart.operators.constraints import REJECT_REASON, screen
 from fleetmart.operators.periods import split_at_midnight
 
-# How stored tables are laid out: a folder per month, and within it files in order of day.
-BY_MONTH = ("month_id",)
-BY_MONTH_AND_DAY = ("month_id", "time_id")
-
 
 def with_month(fact: DataFrame) -> DataFrame:
     """Add the ``month_id`` of each row's ``time_id``."""
     return fact.withColumn("month_id", dates.month_of_time_id())
 
 
+def per_month(totals: Callable[..., DataFrame], fact: DataFrame, *keys: str) -> DataFrame:
+    """The ``totals`` of a fact per ``keys`` and ``month_id``.
+
+    Rows are grouped by a number, so that the month is spelt out once per group and not per row.
+    """
+    month = (F.col("time_id") - F.col("time_id") % 100).alias("time_id")
+    return with_month(totals(fact, *keys, month)).drop("time_id")
+
+
 def flight_fact(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per flight, booked to its scheduled day, which even a cancelled one has.
 
@@ -101,9 +114,9 @@ def utilization_fact(flight: DataFrame, maintenance: DataFrame) -> DataFrame:
 
 def reporting_fact(logbook: DataFrame) -> DataFrame:
     """The number of reports per aircraft, month and person."""
+    totals = per_month(report_totals, logbook, REGISTRATION, "reporteur_id")
     person = F.col("reporteur_id").alias("person_id")
-    reports = with_month(logbook).groupBy(REGISTRATION, "month_id", person)
-    return reports.agg(F.count("*").alias("counter"))
+    return totals.select(REGISTRATION, "month_id", person, *as_stored(REPORTING_NAMES))
 
 
 def _outage_columns(day: Column, length: Column) -> dict[str, Column]:

@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions import dates
-from fleetmart.functions.columns import or_zero, ratio
-from fleetmart.model.measures import AMOUNT_TYPE, AMOUNTS, COUNTS, measure_sums
+from fleetmart.functions import dates, rules
+from fleetmart.functions.columns import ColumnOrName, or_zero, ratio
+from fleetmart.functions.durations import MINUTE, mean_in_units
+from fleetmart.model.measures import AMOUNT_TYPE, AMOUNTS, COUNTS, amount, measure_sums
 
 FORMULAS: dict[str, Callable[[], Column]] = {
     # Days out of service, and in service.
@@ -67,3 +68,20 @@ def kpis_by(aircraft_months: DataFrame, by: Sequence[str], names: Sequence[str])
     calendar_days = F.sum(dates.days_in_month()).alias("calendar_days")
     totals = aircraft_months.groupBy(*by).agg(calendar_days, *measure_sums(aircraft_months))
     return with_kpis(totals, *names).select(*by, *names)
+
+
+def departure_kpis(flights: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """The KPIs that go by actual departures and delay codes, which only source flights have.
+
+    ``flight_cycles`` counts every take-off, whatever the cancelled flag says. ``dy_strict``
+    leaves out the ends of the delay band and delays without a code. ``average_delay`` is the
+    plain mean in minutes, inside the band and with or without a code.
+    """
+    strict_delay = F.when(rules.is_strict_delay(), rules.departure_delay())
+    return flights.groupBy(*by).agg(
+        or_zero(amount(rules.flight_hours())).alias("flight_hours"),
+        F.count_if(rules.has_departed()).alias("flight_cycles"),
+        F.count_if(rules.is_delay(rules.delay_minutes())).alias("dy"),
+        F.count_if(rules.is_coded_delay()).alias("dy_strict"),
+        mean_in_units(strict_delay, MINUTE).alias("average_delay"),
+    )

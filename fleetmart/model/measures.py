@@ -18,15 +18,17 @@ unused, together with the columns that they would have read.
 """
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions import rules
-from fleetmart.functions.columns import ColumnOrName
+from fleetmart.functions.columns import ColumnOrName, as_column
 from fleetmart.operators.sets import stack
 
 AMOUNT_TYPE = "decimal(18,2)"
+HUNDREDTH = Decimal("0.01")
 AMOUNTS = ("flight_hours", "tdd", "adoss", "adosu")
 COUNTS = ("flight_count", "cycles", "cn", "dy", "reports", "pireps", "mareps")
 
@@ -75,8 +77,13 @@ def as_stored(names: Mapping[str, str]) -> list[Column]:
 
 
 def amount(values: ColumnOrName) -> Column:
-    """The exact sum of two-decimal values; null if all are null."""
-    return F.sum(values).cast(AMOUNT_TYPE)
+    """The exact sum of two-decimal values; null if all are null.
+
+    Whole hundredths add up in a machine word. Spark would keep a sum of the decimals themselves
+    as a big number, at about twice the cost per row.
+    """
+    hundredths = F.sum((as_column(values) * 100).cast("long"))
+    return (hundredths * HUNDREDTH).cast(AMOUNT_TYPE)
 
 
 def amount_where(condition: Column, values: str) -> Column:

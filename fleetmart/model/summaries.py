@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
-from fleetmart.model.dimensions import REGISTRATION, event_days
-from fleetmart.model.facts import with_month
+from fleetmart.model.dimensions import REGISTRATION, event_days, with_calendar
+from fleetmart.model.facts import per_month, with_month
 from fleetmart.model.kpis import with_monthly_kpis
 from fleetmart.model.measures import (
     AIRPORT_NAMES,
@@ -25,20 +25,21 @@ from fleetmart.model.measures import (
 from fleetmart.operators.joins import look_up, star_join
 
 AIRCRAFT_MONTH = (REGISTRATION, "month_id")
-DAILY_KEY = (REGISTRATION, "model", "year", "month", "day")
 
 
 def daily_summary(flight: DataFrame, days: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Hours, cycles, cancellations and delays per listed aircraft and day."""
     totals = flight_totals(flight, REGISTRATION, "time_id")
     described = star_join(totals, (event_days(days), "time_id"), (aircraft, REGISTRATION))
-    return with_month(described).select(*DAILY_KEY, *as_stored(DAILY_NAMES), "month_id")
+    return _daily_columns(with_month(described))
 
 
-def add_daily_summaries(*parts: DataFrame) -> DataFrame:
-    """The daily summary of all flights, from the daily summaries of separate sets of them."""
-    totals = add_up([as_measures(part, DAILY_NAMES) for part in parts], *DAILY_KEY, "month_id")
-    return totals.select(*DAILY_KEY, *as_stored(DAILY_NAMES), "month_id")
+def add_to_daily_summary(daily: DataFrame, flight: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """The daily summary with further flights added, under the aircraft's current models."""
+    added = with_calendar(flight_totals(flight, REGISTRATION, "time_id"))
+    day = (REGISTRATION, "year", "month", "day", "month_id")
+    totals = add_up([as_measures(daily, DAILY_NAMES), added], *day)
+    return _daily_columns(totals.join(aircraft, REGISTRATION))
 
 
 def by_flight_date(daily: DataFrame) -> DataFrame:
@@ -49,30 +50,37 @@ def by_flight_date(daily: DataFrame) -> DataFrame:
 
 def monthly_flights(flight: DataFrame) -> DataFrame:
     """The flight measures per aircraft and month."""
-    return flight_totals(with_month(flight), *AIRCRAFT_MONTH)
+    return per_month(flight_totals, flight, REGISTRATION)
 
 
 def monthly_maintenance(maintenance: DataFrame) -> DataFrame:
     """Days out of service per aircraft and month."""
-    return outage_totals(with_month(maintenance), *AIRCRAFT_MONTH)
+    return per_month(outage_totals, maintenance, REGISTRATION)
 
 
 def monthly_logbook(logbook: DataFrame) -> DataFrame:
     """Report counts per aircraft and month."""
-    return report_totals(with_month(logbook), *AIRCRAFT_MONTH)
+    return per_month(report_totals, logbook, REGISTRATION)
 
 
-def monthly_summary(
+def monthly_totals(
     daily: DataFrame, maintenance: DataFrame, logbook: DataFrame, aircraft: DataFrame
 ) -> DataFrame:
-    """Service days, flights and reports per listed aircraft and month with any activity.
+    """All measures per listed aircraft and month with any activity, with the aircraft's details.
 
-    A fact without rows in a month leaves its measures null. An aircraft without a model keeps
-    its rows but has no measures; pass ``reporting_aircraft`` as the dimension to keep them.
+    The flight measures come from the daily summary, so the flights are not read again.
     """
     flights = as_measures(daily, DAILY_NAMES)
     totals = [flights, monthly_maintenance(maintenance), monthly_logbook(logbook)]
-    months = look_up(add_up(totals, *AIRCRAFT_MONTH), aircraft, REGISTRATION)
+    return add_up(totals, *AIRCRAFT_MONTH).join(aircraft, REGISTRATION)
+
+
+def monthly_summary(months: DataFrame) -> DataFrame:
+    """Service days, flights and reports for each row of the monthly totals.
+
+    A fact without rows in a month leaves its measures null. The model is part of the summary's
+    key, so an aircraft without one keeps its rows but has no measures.
+    """
     has_model = F.col("model").isNotNull()
     has_outage = has_model & F.col("adoss").isNotNull()
     service_days = ("ados", "adoss", "adosu", "adis")
@@ -92,6 +100,11 @@ def aircraft_totals(daily: DataFrame) -> DataFrame:
     return add_up([as_measures(daily, DAILY_NAMES)], REGISTRATION, "model")
 
 
+def model_totals(flight: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """The all-time flight measures of each model that has flown."""
+    return add_up([flight_totals(flight, REGISTRATION).join(aircraft, REGISTRATION)], "model")
+
+
 def mareps_by_airport(logbook: DataFrame) -> DataFrame:
     """Maintenance reports per airport and aircraft; 0 where only others reported."""
     keys = ("airport_id", REGISTRATION)
@@ -112,3 +125,8 @@ def marep_rate_summary(logbook: DataFrame, daily: DataFrame) -> DataFrame:
     """
     both = look_up(mareps_by_airport(logbook), aircraft_totals(daily), REGISTRATION)
     return both.select("airport_id", REGISTRATION, "model", *as_stored(AIRPORT_NAMES))
+
+
+def _daily_columns(totals: DataFrame) -> DataFrame:
+    day = (REGISTRATION, "model", "year", "month", "day")
+    return totals.select(*day, *as_stored(DAILY_NAMES), "month_id")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ColumnOrName, any_of, as_column, first_label, named
-from fleetmart.operators.joins import flag_known, only_unknown
+from fleetmart.operators.joins import flag_known
 from fleetmart.operators.sets import stack_labelled
 
 REJECT_REASON = "reject_reason"
@@ -107,7 +107,8 @@ def missing_parents(
     rows: DataFrame, parents: DataFrame, keys: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The non-null key values that ``parents`` lacks, with their ``row_count`` per ``by``."""
-    return only_unknown(_count_rows(rows.dropna(subset=list(keys)), [*by, *keys]), parents, keys)
+    used = _count_rows(rows.dropna(subset=list(keys)), [*by, *keys])
+    return used.join(parents.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def require_none(violations: Mapping[str, DataFrame]) -> None:

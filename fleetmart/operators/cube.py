@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ColumnOrName, all_of, first_label, named, or_zero
-from fleetmart.operators.constraints import REJECT_REASON
+from fleetmart.operators.constraints import REJECT_REASON, accepted, screen
 from fleetmart.operators.joins import look_up
 from fleetmart.operators.sets import stack
 
@@ -133,9 +133,8 @@ def change_base(cube: Cube, mapping: DataFrame, old: str, new: str) -> tuple[Cub
         "several_targets": F.col("_targets") > 1,
         "shared_target": F.col("_owners") > 1,
     }
-    judged = look_up(cube.cells, verdicts, old, "left")
-    reason = first_label(faults)
+    screened = screen(look_up(cube.cells, verdicts, old, "left"), faults)
     dimensions = [new if name == old else name for name in cube.dimensions]
-    rekeyed = judged.where(reason.isNull()).select(*dimensions, *cube.measures)
-    aside = judged.where(reason.isNotNull()).select(*cube.cells.columns, reason.alias(REJECT_REASON))
+    rekeyed = accepted(screened).select(*dimensions, *cube.measures)
+    aside = screened.dropna(subset=[REJECT_REASON]).select(*cube.cells.columns, REJECT_REASON)
     return replace(cube, cells=rekeyed, dimensions=dimensions), aside

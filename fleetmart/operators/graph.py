@@ -71,6 +71,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("points_down").alias("down"))
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("down", "node"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("down").alias("down"))
     return nodes.where((F.col("down") == 1) & (F.col("links") > 1)).isEmpty()

@@ -31,7 +31,9 @@ def check_hierarchy_step(rows: DataFrame, child: str, parent: str) -> DataFrame:
     )
 
 
-def check_sums(spark: SparkSession, summed: Iterable[str], non_additive: Iterable[str]) -> DataFrame:
+def check_sums(
+    spark: SparkSession, summed: Iterable[str], non_additive: Iterable[str]
+) -> DataFrame:
     """An ``incompatible`` finding for each measure that is to be summed but does not add up."""
     refused = sorted(set(summed) & set(non_additive))
     measure = F.explode(F.lit(refused).cast("array<string>"))
@@ -85,7 +87,9 @@ def assign_surrogate_keys(
     return fresh.unionByName(assigned)
 
 
-def replace_natural_key(fact: DataFrame, keys: DataFrame, natural: str, surrogate: str) -> DataFrame:
+def replace_natural_key(
+    fact: DataFrame, keys: DataFrame, natural: str, surrogate: str
+) -> DataFrame:
     """Swap a fact's ``natural`` key for its ``surrogate``, which is null for unknown members."""
     keyed = look_up(fact, keys.select(natural, surrogate), natural, "left")
     return keyed.select([surrogate if name == natural else name for name in fact.columns])

@@ -17,10 +17,13 @@ def look_up(rows: DataFrame, members: DataFrame, keys: Keys, how: str = "inner")
     """Join many ``rows`` to ``members``, a table with at most one row per key.
 
     Such a table is usually an aggregate on the same key. Spark would then join it in place,
-    and it only splits a skewed join whose sides are both plain shuffles. Rebalancing the
-    members gives them a shuffle of their own.
+    and it only splits a skewed join whose sides are both plain shuffles. Adding the key's hash
+    to the join key changes no match, but gives the members a shuffle of their own.
     """
-    return rows.join(members.hint("rebalance"), _names(keys), how)
+    names = _names(keys)
+    key_hash = F.hash(*[F.col(name).try_cast(rows.schema[name].dataType) for name in names])
+    left, right = (side.withColumn("_hash", key_hash) for side in (rows, members))
+    return left.join(right, [*names, "_hash"], how).drop("_hash")
 
 
 def star_join(fact: DataFrame, *dimensions: tuple[DataFrame, Keys]) -> DataFrame:
@@ -56,7 +59,7 @@ def link(rows: DataFrame, partners: DataFrame, keys: Keys) -> DataFrame:
     and the lone rows from an anti join lets a hot key be split on either side.
     """
     pairs = rows.join(partners, _names(keys)).withColumn("matched", F.lit(True))
-    lone = only_unknown(rows, partners, keys).withColumn("matched", F.lit(False))
+    lone = only_unknown(rows, pairs, keys).withColumn("matched", F.lit(False))
     return pairs.unionByName(lone, allowMissingColumns=True)
 
 

@@ -1,11 +1,12 @@
 """Fitting and applying small MLlib models.
 
-Categories are hashed into a vector of fixed width. So a model's size does not grow with the
-fleet, no dictionary of values is collected, and an unseen value simply has no effect.
+Rows with equal features are first counted into weighted cells, so the optimizer's passes cost
+as much as there are combinations of features, and not as much as there are rows.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
@@ -14,82 +15,87 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.session import map_concurrently
+from fleetmart.session import cut_lineage, map_concurrently
 
 HASHED_FEATURES = 1 << 15
 MAX_ITERATIONS = 50
 TOLERANCE = 1e-4
 
 
-def hash_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the vector ``features``: numbers as they are, and one indicator per text value."""
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=list(columns), outputCol="features"
-    )
-    return hasher.transform(rows)
-
-
-def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the vector ``features`` from numeric columns."""
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
-
-
 def predict_chance(
-    past: DataFrame, future: DataFrame, outcome: str, shrinkage: float, result: str
+    past: DataFrame, future: DataFrame, features: Sequence[str], outcome: str, shrinkage: float
 ) -> DataFrame:
-    """Learn the boolean ``outcome`` from ``past``, and add its probability to ``future``.
+    """Learn the boolean ``outcome`` from ``past``, and add its ``chance`` to ``future``.
 
     ``shrinkage`` is the weight of a prior that pulls each coefficient to zero. It is fixed, so
     it tames rare categories and fades as evidence grows. A past that does not show both
     outcomes teaches nothing but a base rate.
     """
-    labelled = past.select("features", F.col(outcome).cast("double").alias("label"))
-    rows, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, rows):
-        return future.withColumn(result, F.lit((positives + 1) / (rows + 2)))
-    model = LogisticRegression(**_ridge(shrinkage, rows)).fit(labelled)
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(future).select(*future.columns, chance.alias(result))
+    label = F.col(outcome).cast("double").alias("label")
+    cells = cut_lineage(past.groupBy(*features, label).count())
+    rows, positives = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    if not positives or positives == rows:
+        return future.withColumn("chance", F.lit(((positives or 0) + 1) / ((rows or 0) + 2)))
+    encoder = _encoder(cells, features)
+    model = LogisticRegression(**_ridge(shrinkage, rows)).fit(encoder.transform(cells))
+    chance = vector_to_array(F.col("probability"))[1].alias("chance")
+    return model.transform(encoder.transform(future)).select(*future.columns, chance)
 
 
 def predict_value(
-    past: DataFrame, future: DataFrame, value: str, shrinkage: float, result: str
+    past: DataFrame, future: DataFrame, features: Sequence[str], value: str, shrinkage: float
 ) -> DataFrame:
-    """Learn the number ``value`` from ``past`` by ridge regression, and add it to ``future``.
+    """Learn ``value`` from ``past`` by ridge regression, and add its ``estimate`` to ``future``.
 
     A past without any spread teaches nothing but its one value, or 0 if it is empty.
     """
-    rows, mean, spread = past.agg(F.count("*"), F.avg(value), F.stddev(value)).first()
-    if not spread:
-        return future.withColumn(result, F.lit(mean or 0.0))
-    model = LinearRegression(labelCol=value, **_ridge(shrinkage, rows)).fit(past)
-    return model.transform(future).withColumnRenamed("prediction", result)
+    groups = past.dropna(subset=[value]).groupBy(*features)
+    cells = cut_lineage(groups.agg(F.avg(value).alias("label"), F.count("*").alias("count")))
+    rows, lowest, highest = cells.agg(F.sum("count"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return future.withColumn("estimate", F.lit(lowest or 0.0))
+    encoder = _encoder(cells, features)
+    regression = LinearRegression(predictionCol="estimate", **_ridge(shrinkage, rows))
+    model = regression.fit(encoder.transform(cells))
+    return model.transform(encoder.transform(future)).select(*future.columns, "estimate")
 
 
-def cluster(
-    rows: DataFrame, columns: Sequence[str], groups: int, result: str, starts: int = 4
-) -> DataFrame:
-    """Add each row's k-means group over the standardized ``columns``.
+def cluster(rows: DataFrame, features: Sequence[str], groups: int, starts: int = 4) -> DataFrame:
+    """Add each row's ``cluster_id``: its k-means group over the standardized ``features``.
 
     K-means can settle in a poor local optimum, so the best of several seeded starts is kept.
-    Every start reads ``rows``, so they should be stored or checkpointed.
     """
+    rows = cut_lineage(rows)
     if rows.isEmpty():
-        return rows.withColumn(result, F.lit(0))
-    assembled = assemble_features(rows, columns)
+        return rows.withColumn("cluster_id", F.lit(0))
+    encoded = _encoder(rows, features).transform(rows)
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
-    scaled = scaler.fit(assembled).transform(assembled)
+    scaled = scaler.fit(encoded).transform(encoded)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, featuresCol="scaled", predictionCol=result).fit(scaled)
+        k_means = KMeans(k=groups, seed=seed, featuresCol="scaled", predictionCol="cluster_id")
+        return k_means.fit(scaled)
 
     models = map_concurrently(rows.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select(*rows.columns, result)
+    return best.transform(scaled).select(*rows.columns, "cluster_id")
+
+
+def _encoder(rows: DataFrame, features: Sequence[str]) -> Transformer:
+    """Turn columns into the vector ``features``.
+
+    Text is hashed into a fixed width. So no dictionary of values is collected, the model's size
+    is bounded, and a null or unseen value simply has no effect.
+    """
+    columns = {"inputCols": list(features), "outputCol": "features"}
+    if any(data_type == "string" for _, data_type in rows.select(*features).dtypes):
+        return FeatureHasher(numFeatures=HASHED_FEATURES, **columns)
+    return VectorAssembler(**columns)
 
 
 def _ridge(shrinkage: float, rows: int) -> dict:
     return {
+        "weightCol": "count",
         "regParam": shrinkage / rows,
         "standardization": False,
         "maxIter": MAX_ITERATIONS,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ColumnOrName, as_column, or_zero
 from fleetmart.functions.durations import DAY, elapsed, interval
-from fleetmart.operators.joins import look_up
+from fleetmart.operators.joins import look_up, only_known
 from fleetmart.operators.sets import stack
 from fleetmart.operators.timeline import with_totals_before
 
@@ -73,13 +73,16 @@ def within_periods(
             F.struct(F.col(end).alias(at), F.lit(-1).alias("opened")),
         )
     )
+    periods = periods.where(F.col(end) > F.col(start))
     edges = (
-        periods.where(F.col(end) > F.col(start))
-        .select(*keys, F.col(end).alias("until"), edge)
+        periods.select(*keys, F.col(end).alias("until"), edge)
         .groupBy(*keys, at, F.lit(False).alias("is_probe"))
         .agg(F.sum("opened").alias("opened"), F.max("until").alias("until"))
     )
-    probes = rows.where(F.col(at).isNotNull()).select(*keys, at, F.lit(True).alias("is_probe"))
+    # Most rows lie on days that no period of their key touches, and need not join the sweep.
+    dated = rows.withColumn("piece_date", F.to_date(at))
+    near = only_known(dated, split_at_midnight(periods, start, end), [*keys, "piece_date"])
+    probes = near.select(*keys, at, F.lit(True).alias("is_probe"))
     marks = stack([edges, probes.distinct()])
     swept = with_totals_before(marks, keys, [at, "is_probe"], sums=["opened"], maxima=["until"])
     covered = swept.where(F.col("is_probe") & (F.col("opened_before") > 0)).select(

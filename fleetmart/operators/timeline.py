@@ -10,13 +10,14 @@ callers collapse copies first. That also keeps a heap of copies out of any singl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
 from fleetmart.functions.durations import DAY, elapsed, instant
 
 SLICE = "_slice"
+INNER_SLICE = "_inner_slice"
 SLICES_PER_TASK_AND_YEAR = 2
 
 
@@ -38,14 +39,12 @@ def with_previous(
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     values = F.struct(*columns)
     local = _sliced(rows, order).withColumns(
-        {
-            "previous": F.lag(values).over(in_slice),
-            "_is_last": F.lead(SLICE).over(in_slice).isNull(),
-        }
+        {"previous": F.lag(values).over(in_slice), "_next": F.lead(SLICE).over(in_slice)}
     )
-    across = _across_slices(keys, F.col("previous").isNull() | F.col("_is_last")).orderBy(*order)
+    detached = _detach_edges(local, F.col("previous").isNull() | F.col("_next").isNull())
+    across = Window.partitionBy(*keys, INNER_SLICE).orderBy(*order)
     previous = F.coalesce("previous", F.lag(values).over(across))
-    return local.withColumn("previous", previous).drop(SLICE, "_is_last")
+    return detached.select(*rows.columns, previous.alias("previous"))
 
 
 def summarize_runs(
@@ -58,7 +57,8 @@ def summarize_runs(
 ) -> DataFrame:
     """One row per run: a row that meets ``starts_run`` and those up to the next one that does.
 
-    The result has ``keys``, the ``order`` columns of the run's first row, and the aggregates.
+    A key's first row must start a run. The result has ``keys``, the ``order`` columns of the
+    run's first row, and the aggregates.
     """
     return _summarize_runs(_sliced(rows, order), keys, order, starts_run, sums, maxima)
 
@@ -70,7 +70,8 @@ def merge_periods(
     by_start = periods.groupBy(*keys, start).agg(*named(_aggregates(sums, [end])))
     reach = _with_totals_before(_sliced(by_start, [start]), keys, [start], (), [end])
     follows_gap = F.coalesce(F.col(start) > F.col(f"{end}_before"), F.lit(True))
-    return _summarize_runs(reach, keys, [start], follows_gap, sums, [end])
+    merged = _summarize_runs(reach, keys, [start], follows_gap, sums, [end])
+    return merged.select(*keys, start, end, *sums)
 
 
 def slice_seconds(rows: DataFrame) -> int:
@@ -88,9 +89,9 @@ def _aggregates(sums: Sequence[str], maxima: Sequence[str]) -> dict[str, Column]
     return {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
 
 
-def _across_slices(keys: Sequence[str], is_edge: Column) -> WindowSpec:
-    """Gather a key's edge rows in one partition, while inner rows stay with their slice."""
-    return Window.partitionBy(*keys, F.when(~is_edge, F.col(SLICE)))
+def _detach_edges(rows: DataFrame, is_edge: Column) -> DataFrame:
+    """Add a partition key under which edge rows meet, while inner rows stay with their slice."""
+    return rows.withColumn(INNER_SLICE, F.when(~is_edge, F.col(SLICE)))
 
 
 def _with_totals_before(
@@ -134,10 +135,10 @@ def _summarize_runs(
     )
     # A fragment without a first row continues the last run of an earlier slice.
     run = F.col("_run")
-    marked = fragments.withColumn("_is_edge", run.isNull() | (run == F.max(run).over(in_slice)))
-    across = _across_slices(keys, F.col("_is_edge")).orderBy(SLICE, "_run").rowsBetween(*so_far)
+    detached = _detach_edges(fragments, run.isNull() | (run == F.max(run).over(in_slice)))
+    across = Window.partitionBy(*keys, INNER_SLICE).orderBy(SLICE, "_run").rowsBetween(*so_far)
     return (
-        marked.withColumn("_run", F.last(run, ignorenulls=True).over(across))
+        detached.withColumn("_run", F.last(run, ignorenulls=True).over(across))
         .groupBy(*keys, "_run")
         .agg(*aggregates)
         .select(*keys, "_run.*", *sums, *maxima)

@@ -13,6 +13,7 @@ from fleetmart.model.kpis import with_kpis
 from fleetmart.model.measures import AMOUNT_TYPE, flight_totals, outage_measures
 from fleetmart.operators.cube import Cube, drill_across, lattice, roll_up, slice_dice
 from fleetmart.operators.joins import look_up, star_join
+from fleetmart.operators.sets import stack
 from fleetmart.sources.extracts import Extracts
 
 
@@ -96,18 +97,28 @@ def roll_up_fleet(spark: SparkSession, source: str) -> DataFrame:
     outages = F.count_if(F.col("piece_number") == 0).alias("outages")
     totals = pieces.groupBy(REGISTRATION).agg(outages, *outage_measures())
     aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
-    cube = Cube(look_up(totals, aircraft, REGISTRATION), list(FLEET_HIERARCHY.values()))
+    cube = Cube(totals.join(aircraft, REGISTRATION), list(FLEET_HIERARCHY.values()))
     return roll_up(cube, FLEET_HIERARCHY)
 
 
 def cube_lattice(spark: SparkSession, source: str) -> DataFrame:
-    """Flight measures and distinct aircraft for every combination of model, month and airport."""
+    """Flight measures and distinct aircraft for every combination of model, month and airport.
+
+    An aircraft has one model, so its distinct count does add up over models. Only the half of
+    the lattice that keeps the model is therefore computed from single aircraft.
+    """
     extracts = Extracts(spark, source)
     grain = [REGISTRATION, "month_id", "airport_id"]
-    totals = flight_totals(facts.with_month(facts.flight_fact(extracts.read("flights"))), *grain)
+    flight = facts.flight_fact(extracts.read("flights"))
+    totals = facts.per_month(flight_totals, flight, REGISTRATION, "airport_id")
     aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
     cells = look_up(totals, aircraft, REGISTRATION).select(
         "model", *grain, "flight_count", "cycles", "cn", "flight_hours"
     )
+    axes = ["model", "month_id", "airport_id"]
+    with_model = [axes, ["model", "month_id"], ["model", "airport_id"], ["model"]]
     cube = Cube(cells, ["model", *grain])
-    return lattice(cube, ["model", "month_id", "airport_id"], {"aircraft_count": REGISTRATION})
+    half = lattice(cube, axes, {"aircraft_count": REGISTRATION}, subsets=with_model)
+    all_models = half.drop("model").withColumn("rolled_up", F.col("rolled_up") + 0b100)
+    whole = Cube(stack([half, all_models]), ["rolled_up", *axes])
+    return whole.cells.groupBy(*whole.dimensions).agg(*whole.sums())

@@ -12,6 +12,7 @@ from fleetmart.model.kpis import NON_ADDITIVE
 from fleetmart.operators import hierarchies
 from fleetmart.operators.cube import Cube, change_base
 from fleetmart.operators.sets import stack_labelled
+from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Warehouse
 
@@ -81,7 +82,7 @@ def surrogate_keys(spark: SparkSession, source: str, output: str | None = None)
         update.replace("keyed_aircraft", keys.join(aircraft, REGISTRATION, "left"))
         members = update.read("keyed_aircraft")
         keyed = hierarchies.replace_natural_key(flight, members, REGISTRATION, "aircraft_key")
-        update.replace("keyed_flight", facts.with_month(keyed), facts.BY_MONTH_AND_DAY)
+        update.replace("keyed_flight", facts.with_month(keyed), layouts.EVENT_FACT)
     flown = warehouse.read("keyed_flight").groupBy("aircraft_key")
     totals = flown.agg(F.count("*").alias("flights"), F.max("scheduled_departure").alias("last"))
     return members.join(totals, "aircraft_key", "left").select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.sources.fleet_files import parse_lookups, parse_masters, read_lines
+from fleetmart.sources import fleet_files
 from fleetmart.sources.warehouse import Warehouse
 
 
@@ -12,7 +12,8 @@ def read_aircraft_lookup(spark: SparkSession, source: str, output: str | None =
 
     Bad lines, and all lines of a file with an unknown header, are quarantined.
     """
-    stored = _land(spark, output, "lookup_lines", parse_lookups(read_lines(spark, source)))
+    lines = fleet_files.read_lines(spark, source, fleet_files.LOOKUP_NAME)
+    stored = _land(spark, output, "lookup_lines", fleet_files.parse_lookups(lines))
     return stored.select("file_name", REGISTRATION, "serial_number", "model", "manufacturer")
 
 
@@ -20,7 +21,8 @@ def read_manufacturer_masters(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Land the makers' master files from a folder of CSV deliveries, quarantining bad lines."""
-    stored = _land(spark, output, "master_lines", parse_masters(read_lines(spark, source)))
+    lines = fleet_files.read_lines(spark, source, fleet_files.MASTER_NAME)
+    stored = _land(spark, output, "master_lines", fleet_files.parse_masters(lines))
     return stored.select("file_name", "manufacturer", "serial_number", "model")
 
 

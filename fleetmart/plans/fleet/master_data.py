@@ -21,6 +21,8 @@ from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.fleet_files import parse_lookups, parse_masters, parse_registry
 from fleetmart.sources.warehouse import Warehouse
 
+MERGED_AIRCRAFT = "merged_aircraft"
+
 
 def enrich_from_masters(spark: SparkSession, source: str) -> DataFrame:
     """Look each listed aircraft up by serial number in the makers' files.
@@ -67,17 +69,17 @@ def upsert_aircraft_dimension(
     warehouse = Warehouse(spark, output)
     columns = [REGISTRATION, *AIRCRAFT_ATTRIBUTES]
     staged = {"delivered_aircraft": parse_lookups(extracts.read("fleet_files"), required=columns)}
-    if "dim_aircraft" not in warehouse:
-        staged["dim_aircraft"] = aircraft_dimension(extracts.read("aircraft_lookup"))
+    if MERGED_AIRCRAFT not in warehouse:
+        staged[MERGED_AIRCRAFT] = aircraft_dimension(extracts.read("aircraft_lookup"))
     with warehouse.update() as update:
         update.replace_all(staged)
-    before = warehouse.read("dim_aircraft")
+    before = warehouse.read(MERGED_AIRCRAFT)
     # Stored members have no line id, so any delivered line supersedes them.
     versions = stack([before, warehouse.read("delivered_aircraft").select(*columns, "line_id")])
     merged = latest(versions, [REGISTRATION], ["line_id"]).select(columns)
     with warehouse.update() as update:
-        update.replace("dim_aircraft", merged)
-    return _with_outcome(warehouse.read("dim_aircraft"), before)
+        update.replace(MERGED_AIRCRAFT, merged)
+    return _with_outcome(warehouse.read(MERGED_AIRCRAFT), before)
 
 
 def integrate_aircraft_sources(spark: SparkSession, source: str) -> DataFrame:

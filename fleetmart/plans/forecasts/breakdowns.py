@@ -7,7 +7,7 @@ from fleetmart.functions import rules
 from fleetmart.functions.columns import or_zero
 from fleetmart.functions.durations import HOUR, instant
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.operators import learning
+from fleetmart.operators.learning import predict_chance, predict_value
 from fleetmart.operators.sets import stack
 from fleetmart.session import cut_lineage
 from fleetmart.sources.extracts import Extracts
@@ -29,12 +29,12 @@ def predict_unscheduled_outage(
     """
     weeks = weekly_history(Extracts(spark, source)).where(F.col("week_start") <= last_week)
     features = [f"{signal}_{span}" for signal in SIGNALS for span in LOOKBACK_WEEKS]
-    rows = learning.assemble_features(cut_lineage(weeks), features)
+    rows = cut_lineage(weeks)
     is_past = F.col("week_start") < first_week
-    scored = learning.predict_chance(
-        rows.where(is_past), rows.where(~is_past), "had_outage", RISK_SHRINKAGE, "risk"
+    scored = predict_chance(
+        rows.where(is_past), rows.where(~is_past), features, "had_outage", RISK_SHRINKAGE
     )
-    return scored.select(REGISTRATION, "week_start", "had_outage", "risk")
+    return scored.select(REGISTRATION, "week_start", "had_outage", F.col("chance").alias("risk"))
 
 
 def weekly_history(extracts: Extracts) -> DataFrame:
@@ -73,14 +73,13 @@ def predict_outage_duration(
     events = Extracts(spark, source).read("maintenance_events").where(rules.is_unscheduled())
     hours = F.when(F.col("duration_seconds") > 0, F.col("duration_seconds") / HOUR)
     chapter = F.substring("subsystem", 1, 2)
-    described = events.withColumns(
+    rows = events.withColumns(
         {"actual_hours": hours, "log_hours": F.log(hours), "chapter": chapter}
     )
-    rows = learning.hash_features(described, ["kind", "chapter", "subsystem"])
+    features = ["kind", "chapter", "subsystem"]
     is_past = F.col("start_time") < instant(learn_before)
-    past = rows.where(is_past & hours.isNotNull())
-    scored = learning.predict_value(
-        past, rows.where(~is_past), "log_hours", DURATION_SHRINKAGE, "log_estimate"
+    scored = predict_value(
+        rows.where(is_past), rows.where(~is_past), features, "log_hours", DURATION_SHRINKAGE
     )
     return scored.select(
         rules.event_id().alias("maintenance_id"),
@@ -88,7 +87,7 @@ def predict_outage_duration(
         "kind",
         "start_time",
         "actual_hours",
-        F.exp("log_estimate").alias("predicted_hours"),
+        F.exp("estimate").alias("predicted_hours"),
     )
 
 

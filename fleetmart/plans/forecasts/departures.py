@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions import rules
 from fleetmart.functions.durations import instant
-from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.operators.learning import hash_features, predict_chance
+from fleetmart.operators.learning import predict_chance
 from fleetmart.sources.extracts import Extracts
 
+FEATURES = ("time_of_day", "weekday", "departure_airport")
 SHRINKAGE = 10.0
 
 
@@ -17,20 +17,20 @@ def predict_departure_delay(
 ) -> DataFrame:
     """Learn delays from earlier flights, and score the later ones from their schedule alone.
 
-    Delays build up over the day, and differ by weekday, airport and aircraft.
+    Delays build up over the day, and differ by weekday and airport.
     """
     departure = F.col("scheduled_departure")
     flights = Extracts(spark, source).read("flights").where(rules.has_departed())
-    described = flights.withColumns(
+    rows = flights.withColumns(
         {
             "was_delayed": rules.is_delay(rules.delay_minutes()),
-            "time_of_day": (F.hour(departure) + F.minute(departure) / 60 - 12) / 6,
+            "time_of_day": (F.hour(departure) - 12) / 6,
             "weekday": F.weekday(F.to_date(departure)).cast("string"),
         }
     )
-    rows = hash_features(described, ["time_of_day", "weekday", "departure_airport", REGISTRATION])
     is_past = departure < instant(learn_before)
     scored = predict_chance(
-        rows.where(is_past), rows.where(~is_past), "was_delayed", SHRINKAGE, "delay_risk"
+        rows.where(is_past), rows.where(~is_past), FEATURES, "was_delayed", SHRINKAGE
     )
-    return scored.select("flight_id", "scheduled_departure", "was_delayed", "delay_risk")
+    risk = F.col("chance").alias("delay_risk")
+    return scored.select("flight_id", "scheduled_departure", "was_delayed", risk)

@@ -10,7 +10,6 @@ from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.kpis import kpi
 from fleetmart.model.measures import report_totals
 from fleetmart.operators.learning import cluster
-from fleetmart.session import cut_lineage
 from fleetmart.sources.extracts import Extracts
 
 PROFILE = ("mean_block_hours", "delay_rate", "report_rate")
@@ -20,8 +19,7 @@ def cluster_aircraft_profiles(
     spark: SparkSession, source: str, groups: int = 4, min_cycles: int = 30
 ) -> DataFrame:
     """Group aircraft by flight length, delay rate and report rate, to compare like with like."""
-    profiles = aircraft_profiles(Extracts(spark, source), min_cycles)
-    return cluster(cut_lineage(profiles), PROFILE, groups, "cluster_id")
+    return cluster(aircraft_profiles(Extracts(spark, source), min_cycles), PROFILE, groups)
 
 
 def aircraft_profiles(extracts: Extracts, min_cycles: int) -> DataFrame:

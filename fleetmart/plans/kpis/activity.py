@@ -1,11 +1,13 @@
-"""The measures per aircraft and month, from which the ad-hoc KPI reports start."""
+"""KPIs at any grain, and the measures per aircraft and month from which they start."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.model import dimensions, facts, summaries
 from fleetmart.model.dimensions import REGISTRATION
+from fleetmart.model.kpis import FORMULAS, kpis_by
 from fleetmart.model.measures import add_up
-from fleetmart.operators.joins import look_up
 from fleetmart.sources.extracts import Extracts
 
 # For each source table, the fact that it feeds and that fact's monthly totals.
@@ -16,6 +18,17 @@ MONTHLY_TOTALS = {
 }
 
 
+def fleet_kpis(
+    spark: SparkSession,
+    source: str,
+    by: Sequence[str] = ("manufacturer", "model", "year"),
+    kpis: Sequence[str] = ("flight_hours", "cycles", "adoss", "adosu", *FORMULAS),
+) -> DataFrame:
+    """Any KPIs, by any of registration, model, manufacturer, ``month_id`` and year."""
+    months = fleet_activity(Extracts(spark, source), *MONTHLY_TOTALS)
+    return kpis_by(dimensions.with_year(months), by, kpis)
+
+
 def monthly_activity(extracts: Extracts, *tables: str) -> DataFrame:
     """One row per registration and month that is active in the named source tables."""
     totals = []
@@ -28,4 +41,4 @@ def monthly_activity(extracts: Extracts, *tables: str) -> DataFrame:
 def fleet_activity(extracts: Extracts, *tables: str) -> DataFrame:
     """The monthly activity of the listed aircraft, with their model and manufacturer."""
     aircraft = dimensions.reporting_aircraft(extracts.read("aircraft_lookup"))
-    return look_up(monthly_activity(extracts, *tables), aircraft, REGISTRATION)
+    return monthly_activity(extracts, *tables).join(aircraft, REGISTRATION)

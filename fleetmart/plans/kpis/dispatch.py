@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions import dates, rules
+from fleetmart.functions import dates
 from fleetmart.functions.columns import ratio
-from fleetmart.functions.durations import MINUTE, mean_in_units
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.model.kpis import kpi, kpis_by
+from fleetmart.model.kpis import departure_kpis, kpi, kpis_by
 from fleetmart.plans.kpis.activity import fleet_activity
 from fleetmart.sources.extracts import Extracts
 
@@ -19,19 +18,10 @@ def kpi_dispatch_reliability(spark: SparkSession, source: str) -> DataFrame:
 
 
 def kpi_delay_definitions(spark: SparkSession, source: str) -> DataFrame:
-    """The two ways to count delays, side by side, and the plain mean, per aircraft and month.
-
-    ``dy`` is the summaries' count. ``dy_strict`` leaves out the ends of the band and delays
-    without a code, so it needs the source flights and not the fact.
-    """
-    flights = Extracts(spark, source).read("flights")
+    """The two ways to count delays, side by side, and the plain mean, per aircraft and month."""
     month = dates.month_id("scheduled_departure").alias("month_id")
-    strict_delay = F.when(rules.is_strict_delay(), rules.departure_delay())
-    return flights.groupBy(REGISTRATION, month).agg(
-        F.count_if(rules.is_delay(rules.delay_minutes())).alias("dy"),
-        F.count_if(rules.is_coded_delay()).alias("dy_strict"),
-        mean_in_units(strict_delay, MINUTE).alias("average_delay"),
-    )
+    months = departure_kpis(Extracts(spark, source).read("flights"), REGISTRATION, month)
+    return months.select(REGISTRATION, "month_id", "dy", "dy_strict", "average_delay")
 
 
 def least_reliable_aircraft(

@@ -9,8 +9,8 @@ from fleetmart.functions import dates
 from fleetmart.model import dimensions, facts, summaries
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.kpis import kpis_by, with_kpis
-from fleetmart.model.measures import flight_totals
-from fleetmart.operators.joins import look_up, only_known
+from fleetmart.model.measures import add_up, flight_totals
+from fleetmart.operators.joins import look_up, star_join
 from fleetmart.plans.kpis.activity import fleet_activity, monthly_activity
 from fleetmart.sources.extracts import Extracts
 
@@ -36,6 +36,26 @@ def kpi_marep_rates_by_reporter(spark: SparkSession, source: str) -> DataFrame:
     return _marep_rates(Extracts(spark, source), summaries.mareps_by_reporter)
 
 
+def kpi_marep_rates_by_station(spark: SparkSession, source: str) -> DataFrame:
+    """Maintenance report rates by model and by the airport at which the reporter is now based.
+
+    The divisors are the all-time totals of the whole model, so stations can be compared even
+    though each sees only some of its aircraft.
+    """
+    extracts = Extracts(spark, source)
+    orders = extracts.read("logbook_orders")
+    aircraft = dimensions.reporting_aircraft(extracts.read("aircraft_lookup"))
+    filed = summaries.mareps_by_reporter(facts.logbook_fact(orders))
+    described = star_join(
+        filed.withColumnRenamed("reporteur_id", "person_id"),
+        (aircraft, REGISTRATION),
+        (dimensions.people_dimension(orders), "person_id"),
+    )
+    flown = summaries.model_totals(facts.flight_fact(extracts.read("flights")), aircraft)
+    both = look_up(add_up([described], "airport", "model"), flown, "model", "left")
+    return with_kpis(both, "mrrh", "mrrc").select("airport", "model", "mareps", "mrrh", "mrrc")
+
+
 def report_rate_alerts(
     spark: SparkSession, source: str, baseline_months: int = 6, deviations: float = 2.0
 ) -> DataFrame:
@@ -67,6 +87,6 @@ def _marep_rates(extracts: Extracts, count_mareps: Callable[[DataFrame], DataFra
     """Divide by the aircraft's all-time totals, so that its rows add up to its overall rate."""
     mareps = count_mareps(facts.logbook_fact(extracts.read("logbook_orders")))
     flown = flight_totals(facts.flight_fact(extracts.read("flights")), REGISTRATION)
-    listed = dimensions.aircraft_lines(extracts.read("aircraft_lookup"))
-    both = look_up(mareps, only_known(flown, listed, REGISTRATION), REGISTRATION)
+    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
+    both = look_up(mareps, flown.join(aircraft, REGISTRATION), REGISTRATION)
     return with_kpis(both, "mrrh", "mrrc").select(*mareps.columns, "mrrh", "mrrc")

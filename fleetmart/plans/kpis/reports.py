@@ -2,20 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.model import dimensions, facts
+from fleetmart.model import dimensions
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.kpis import kpis_by, with_monthly_kpis
-from fleetmart.model.measures import (
-    MONTHLY_NAMES,
-    REPORTING_NAMES,
-    UTILIZATION_NAMES,
-    add_up,
-    as_measures,
-)
-from fleetmart.model.summaries import AIRCRAFT_MONTH
+from fleetmart.model.measures import REPORTING_NAMES, UTILIZATION_NAMES, add_up, as_measures
+from fleetmart.model.summaries import AIRCRAFT_MONTH, monthly_summary
 from fleetmart.operators.constraints import accepted
 from fleetmart.plans.loading.aggregate_warehouse import screened_tables
-from fleetmart.plans.summaries.build import MONTHLY, rebuild_summaries
+from fleetmart.plans.summaries.build import LAYOUTS, MONTHLY, monthly_totals, rebuild_summaries
+from fleetmart.session import cut_lineage
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Warehouse
 
@@ -26,14 +21,17 @@ YEARLY_KPIS = ("adis", "du", "dc", "tdr", "rrh", "rrc")
 def monthly_kpi_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """From the extracts, through the summaries, to every monthly KPI per aircraft.
 
-    Aircraft without a model are summarized under ``UNKNOWN``, so they keep their measures.
+    The report and the monthly summary are made from the same totals. That way an aircraft
+    without a model keeps its measures in the report, although the summary blanks them.
     """
     extracts = Extracts(spark, source)
-    aircraft = dimensions.reporting_aircraft(extracts.read("aircraft_lookup"))
     warehouse = Warehouse(spark, output)
     with warehouse.update() as update:
-        rebuild_summaries(update, extracts, aircraft, [MONTHLY])
-        update.replace("monthly_kpi_report", monthly_kpis(update.read(MONTHLY)), facts.BY_MONTH)
+        rebuild_summaries(update, extracts)
+        months = cut_lineage(monthly_totals(update, extracts))
+        report = with_monthly_kpis(months, *MONTHLY_KPIS).select(*AIRCRAFT_MONTH, *MONTHLY_KPIS)
+        tables = {MONTHLY: monthly_summary(months), "monthly_kpi_report": report}
+        update.replace_all(tables, LAYOUTS)
     return warehouse.read("monthly_kpi_report")
 
 
@@ -49,12 +47,6 @@ def yearly_kpi_report(spark: SparkSession, source: str, output: str | None = Non
     return warehouse.read("yearly_kpi_report")
 
 
-def monthly_kpis(monthly_summary: DataFrame) -> DataFrame:
-    """The KPIs of each row of the monthly summary."""
-    report = with_monthly_kpis(as_measures(monthly_summary, MONTHLY_NAMES), *MONTHLY_KPIS)
-    return report.select(*AIRCRAFT_MONTH, *MONTHLY_KPIS)
-
-
 def aircraft_months(utilization: DataFrame, reporting: DataFrame) -> DataFrame:
     """The measures of the pre-aggregated warehouse's two facts, per aircraft and month."""
     totals = [as_measures(utilization, UTILIZATION_NAMES), as_measures(reporting, REPORTING_NAMES)]

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.functions import dates, rules
+from fleetmart.functions import dates
 from fleetmart.functions.columns import named, or_zero
 from fleetmart.functions.durations import DAY, rounded_units
 from fleetmart.model import dimensions, facts, summaries
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.model.kpis import kpi, kpis_by, with_monthly_kpis
+from fleetmart.model.kpis import departure_kpis, kpi, kpis_by, with_monthly_kpis
 from fleetmart.model.measures import AMOUNT_TYPE, add_up, amount, flight_totals, report_totals
 from fleetmart.model.summaries import AIRCRAFT_MONTH
 from fleetmart.operators.periods import split_at_midnight
+from fleetmart.operators.sets import stack
 from fleetmart.plans.kpis.activity import fleet_activity
 from fleetmart.sources.extracts import Extracts
 
@@ -21,11 +22,9 @@ def kpi_hours_and_cycles(spark: SparkSession, source: str) -> DataFrame:
 
     Here every actual departure is a cycle, whereas the summaries go by the cancelled flag.
     """
-    flights = Extracts(spark, source).read("flights")
-    return flights.groupBy(REGISTRATION, F.to_date("scheduled_departure").alias("flight_date")).agg(
-        or_zero(amount(rules.flight_hours())).alias("flight_hours"),
-        F.count_if(rules.has_departed()).alias("flight_cycles"),
-    )
+    day = F.to_date("scheduled_departure").alias("flight_date")
+    days = departure_kpis(Extracts(spark, source).read("flights"), REGISTRATION, day)
+    return days.select(REGISTRATION, "flight_date", "flight_hours", "flight_cycles")
 
 
 def kpi_service_days(spark: SparkSession, source: str) -> DataFrame:
@@ -46,12 +45,14 @@ def kpi_service_days(spark: SparkSession, source: str) -> DataFrame:
 
 def kpi_adis_from_slots(spark: SparkSession, source: str) -> DataFrame:
     """Days in service per aircraft and month, going by the time that operations booked."""
+    slots = Extracts(spark, source).all_slots()
     start, end = F.col("scheduled_departure"), F.col("scheduled_arrival")
-    # Any other slot becomes an empty period, which only marks its month as active.
-    grounded_until = F.when((F.col("kind") == "Maintenance") & (end > start), end).otherwise(start)
-    pieces = split_at_midnight(Extracts(spark, source).all_slots(), start, grounded_until)
+    grounded = slots.where((F.col("kind") == "Maintenance") & (end > start))
+    # A slot of any kind makes its month active, even if it takes no time out of it.
+    active = slots.select(REGISTRATION, F.to_date(start).alias("piece_date"))
+    pieces = stack([active, split_at_midnight(grounded, start, end)])
     months = pieces.groupBy(REGISTRATION, dates.month_id("piece_date").alias("month_id")).agg(
-        amount(rounded_units("piece_length", DAY)).alias("maintenance_days")
+        or_zero(amount(rounded_units("piece_length", DAY))).alias("maintenance_days")
     )
     in_service = dates.days_in_month() - F.col("maintenance_days")
     return months.withColumn("adis", in_service.cast(AMOUNT_TYPE))

@@ -16,6 +16,7 @@ from fleetmart.operators.constraints import (
     screen_orphans,
 )
 from fleetmart.operators.sets import stack_labelled
+from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Tables, Warehouse
 
@@ -32,10 +33,7 @@ PARENTS = {
     "aircraft_utilization": ["aircraft", "days"],
     "logbook_reporting": ["aircraft", "months", "people"],
 }
-FACT_LAYOUTS = {
-    "aircraft_utilization": ("month_id", "calendar_date"),
-    "logbook_reporting": facts.BY_MONTH,
-}
+FACT_LAYOUTS = {"aircraft_utilization": layouts.DAILY_FACT, "logbook_reporting": layouts.BY_MONTH}
 
 
 def load_aggregate_warehouse(

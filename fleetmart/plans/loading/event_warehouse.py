@@ -16,6 +16,7 @@ from fleetmart.operators.constraints import (
     screen_orphans,
 )
 from fleetmart.operators.sets import stack, stack_labelled
+from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Tables, Warehouse
 
@@ -43,8 +44,8 @@ def load_event_warehouse(
     }
     warehouse = Warehouse(spark, output)
     with warehouse.update(run_id) as update:
-        layouts = dict.fromkeys(FACT_TABLES, facts.BY_MONTH_AND_DAY)
-        update.replace_all({**screened, "dim_aircraft": aircraft}, layouts)
+        by_month = dict.fromkeys(FACT_TABLES, layouts.EVENT_FACT)
+        update.replace_all({**screened, "dim_aircraft": aircraft}, by_month)
         days = dimensions.day_dimension(*[update.read(table) for table in FACT_TABLES])
         update.replace("dim_day", dimensions.event_days(days))
         verify_event_warehouse(update)
@@ -86,10 +87,10 @@ def fact_time_range_read(
     flight = facts.flight_fact(Extracts(spark, source).read("flights"))
     warehouse = Warehouse(spark, output)
     with warehouse.update() as update:
-        update.replace("fact_flight", facts.with_month(flight), facts.BY_MONTH_AND_DAY)
+        update.replace("all_flights", facts.with_month(flight), layouts.EVENT_FACT)
     period = date.fromisoformat(first), date.fromisoformat(last)
     keys = ("time_id", "airport_id", "month_id")
-    totals = flight_totals(read_date_range(warehouse, "fact_flight", *period), *keys)
+    totals = flight_totals(read_date_range(warehouse, "all_flights", *period), *keys)
     return totals.select(*keys, "flight_count", "flight_hours")
 
 

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from fleetmart.model.changes import apply_changes, changed_rows, deciding_changes
 from fleetmart.operators.joins import look_up
 from fleetmart.operators.sets import stack
-from fleetmart.plans.loading.ingest import SLOT_LAYOUT, with_departure_month
+from fleetmart.plans.loading.ingest import with_departure_month
 from fleetmart.session import cut_lineage
+from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
 
 FLIGHTS = "current_flights"
 APPLIED_CHANGES = "applied_flight_changes"
+# The note that lists the changed months until a refresh of the summaries takes them over.
+CHANGED_MONTHS = "changed_flight_months"
 
 
 def merge_flight_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -43,14 +46,14 @@ def merge_flight_changes(spark: SparkSession, source: str, output: str | None =
 def store_flights(update: Update, flights: DataFrame) -> None:
     """Store an extract as the table to which changes will be applied."""
     untouched = flights.withColumn("last_change_id", F.lit(None).cast("long"))
-    update.replace(FLIGHTS, with_departure_month(untouched), SLOT_LAYOUT)
+    update.replace(FLIGHTS, with_departure_month(untouched), layouts.SLOTS)
 
 
-def merge_log(update: Update, log: DataFrame) -> set[str]:
+def merge_log(update: Update, log: DataFrame) -> None:
     """Merge ``log`` into the stored flights, rewriting only the months that lose or gain a row.
 
-    Returns those months. Applied changes are remembered, so an older log that is delivered
-    after a newer one neither undoes an update nor revives a deleted flight.
+    Applied changes are remembered, so an older log that is delivered after a newer one neither
+    undoes an update nor revives a deleted flight.
     """
     changes = cut_lineage(_not_yet_applied(update, deciding_changes(log)))
     losing = look_up(update.read(FLIGHTS), changes.select("flight_id"), "flight_id", "left_semi")
@@ -58,9 +61,9 @@ def merge_log(update: Update, log: DataFrame) -> set[str]:
     months = partitions_of(stack([losing, gaining]), "month_id")
     if months:
         merged = apply_changes(update.read(FLIGHTS, months), changes)
-        update.replace_partitions(FLIGHTS, with_departure_month(merged), SLOT_LAYOUT, months)
+        update.replace_partitions(FLIGHTS, with_departure_month(merged), layouts.SLOTS, months)
     update.append(APPLIED_CHANGES, changes.select("flight_id", "change_id"))
-    return months
+    update.notes[CHANGED_MONTHS] = sorted(months.union(update.notes.get(CHANGED_MONTHS, [])))
 
 
 def _not_yet_applied(update: Update, changes: DataFrame) -> DataFrame:

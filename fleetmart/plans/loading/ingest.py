@@ -17,12 +17,10 @@ from fleetmart.operators.constraints import (
 )
 from fleetmart.operators.sets import stack, stack_labelled
 from fleetmart.session import map_concurrently
-from fleetmart.sources import schemas
+from fleetmart.sources import layouts, schemas
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Warehouse
 
-SLOT_LAYOUT = ("month_id", "scheduled_departure")
-
 
 def ingest_operations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the flight-operations extracts and count the outcomes per table and month.
@@ -33,7 +31,7 @@ def ingest_operations(spark: SparkSession, source: str, output: str | None = Non
     tables = {table: _screen_slots(table, rows) for table, rows in extracts.items()}
     warehouse = Warehouse(spark, output)
     with warehouse.update() as update:
-        update.replace_all(tables, dict.fromkeys(tables, SLOT_LAYOUT))
+        update.replace_all(tables, dict.fromkeys(tables, layouts.SLOTS))
     landed = stack_labelled({table: warehouse.read_with_quarantined(table) for table in tables})
     return landed.groupBy("table_name", "month_id", _outcome()).agg(
         F.count("*").alias("row_count"),

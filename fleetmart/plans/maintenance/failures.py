@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetmart.functions import rules
 from fleetmart.functions.columns import or_zero, ratio
 from fleetmart.functions.durations import HOUR
-from fleetmart.model import dimensions, facts
+from fleetmart.model import dimensions, facts, summaries
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.model.measures import AMOUNT_TYPE, add_up, amount, flight_totals
+from fleetmart.model.measures import AMOUNT_TYPE, amount
 from fleetmart.operators.joins import look_up
 from fleetmart.operators.sets import stack
 from fleetmart.operators.timeline import with_totals_before
@@ -23,8 +23,7 @@ def subsystem_reliability(spark: SparkSession, source: str) -> DataFrame:
     """
     extracts = Extracts(spark, source)
     aircraft = dimensions.reporting_aircraft(extracts.read("aircraft_lookup"))
-    flown = flight_totals(facts.flight_fact(extracts.read("flights")), REGISTRATION)
-    exposure = add_up([look_up(flown, aircraft, REGISTRATION)], "model")
+    exposure = summaries.model_totals(facts.flight_fact(extracts.read("flights")), aircraft)
     repair = F.when(F.col("duration_seconds") >= 0, F.col("duration_seconds"))
     failures = extracts.read("maintenance_events").where(rules.is_unscheduled())
     per_aircraft = failures.groupBy(REGISTRATION, "subsystem").agg(

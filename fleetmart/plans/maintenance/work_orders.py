@@ -50,6 +50,24 @@ def deferred_defect_backlog(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def repair_deadline_compliance(spark: SparkSession, source: str) -> DataFrame:
+    """Whether reported faults were repaired by their due date, per urgency and reporting month.
+
+    A repair dated before its report is counted as ``misdated`` and left out of the other figures.
+    """
+    orders = Extracts(spark, source).read("logbook_orders").where(F.col("due").isNotNull())
+    done, due = F.col("execution_date"), F.col("due")
+    days = F.datediff(done, "reporting_date")
+    return orders.groupBy("mel", dates.month_id("reporting_date").alias("month_id")).agg(
+        F.count("*").alias("fault_count"),
+        F.count_if((days >= 0) & (done <= due)).alias("on_time"),
+        F.count_if((days >= 0) & (done > due)).alias("late"),
+        F.count_if(done.isNull()).alias("not_done"),
+        F.count_if(days < 0).alias("misdated"),
+        F.avg(F.when(days >= 0, days)).alias("mean_days_to_repair"),
+    )
+
+
 def planned_work_compliance(spark: SparkSession, source: str) -> DataFrame:
     """Man-hours and deadline keeping of forecasted work, per station and planned month.
 

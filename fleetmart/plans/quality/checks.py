@@ -10,7 +10,7 @@ from fleetmart.functions.columns import all_of, named
 from fleetmart.model import dimensions
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators import constraints
-from fleetmart.operators.sets import stack, stack_labelled
+from fleetmart.operators.sets import scan_with_children, stack, stack_labelled
 from fleetmart.sources import schemas
 from fleetmart.sources.extracts import Extracts
 
@@ -95,6 +95,25 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     return stack(findings)
 
 
+def check_inherited_events(spark: SparkSession, source: str) -> DataFrame:
+    """Per month, count the interruptions that the events extract lacks or holds differently.
+
+    An interruption is a kind of event, and days out of service are taken from the events alone.
+    Each missing one is therefore downtime that the KPIs miss or misstate.
+    """
+    extracts = Extracts(spark, source)
+    tables = {table: extracts.read(table) for table in ("maintenance_events", "interruptions")}
+    rows = scan_with_children(tables, list(schemas.EVENT))
+    events = rows.withColumn("maintenance_id", rules.event_id()).groupBy(*schemas.EVENT)
+    copies = events.agg(*[F.count_if(F.col("table_name") == name).alias(name) for name in tables])
+    missing = F.greatest(F.col("interruptions") - F.col("maintenance_events"), F.lit(0))
+    return (
+        copies.where(F.col("interruptions") > 0)
+        .groupBy(dates.month_id("start_time").alias("month_id"))
+        .agg(F.sum("interruptions").alias("row_count"), F.sum(missing).alias("missing_count"))
+    )
+
+
 def check_domains(spark: SparkSession, source: str) -> DataFrame:
     """Find values outside the lists that the source systems allow."""
     extracts = Extracts(spark, source)

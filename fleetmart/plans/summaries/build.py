@@ -5,13 +5,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.model import dimensions, facts, summaries
+from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Update, Warehouse
+from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
 DAILY = "daily_summary"
 MONTHLY = "monthly_summary"
 BY_AIRPORT = "marep_rate_summary"
-LAYOUTS = {DAILY: ("month_id", "day"), MONTHLY: facts.BY_MONTH}
+LAYOUTS = {DAILY: layouts.DAILY_SUMMARY, MONTHLY: layouts.BY_MONTH}
 
 
 def daily_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -34,30 +35,34 @@ def summarize_flights(flight: DataFrame, aircraft: DataFrame) -> DataFrame:
     return summaries.daily_summary(flight, dimensions.day_dimension(flight), aircraft)
 
 
-def rebuild_summaries(
-    update: Update, extracts: Extracts, aircraft: DataFrame, dependants: Collection[str]
-) -> None:
+def rebuild_summaries(update: Update, extracts: Extracts, dependants: Collection[str] = ()) -> None:
     """Replace the daily summary, and then the named summaries that read it."""
+    update.claim(DAILY, "complete rebuilds")
+    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
     flight = facts.flight_fact(extracts.read("flights"))
     update.replace(DAILY, summarize_flights(flight, aircraft), LAYOUTS[DAILY])
-    if not dependants:
-        return
-    daily = update.read(DAILY)
-    logbook = facts.logbook_fact(extracts.read("logbook_orders"))
     tables = {}
     if MONTHLY in dependants:
-        maintenance = facts.maintenance_fact(extracts.read("maintenance_events"))
-        tables[MONTHLY] = summaries.monthly_summary(daily, maintenance, logbook, aircraft)
+        tables[MONTHLY] = summaries.monthly_summary(monthly_totals(update, extracts))
     if BY_AIRPORT in dependants:
-        tables[BY_AIRPORT] = summaries.marep_rate_summary(logbook, daily)
+        logbook = facts.logbook_fact(extracts.read("logbook_orders"))
+        tables[BY_AIRPORT] = summaries.marep_rate_summary(logbook, update.read(DAILY))
     update.replace_all(tables, LAYOUTS)
 
 
+def monthly_totals(tables: Tables, extracts: Extracts) -> DataFrame:
+    """The monthly totals of the stored daily summary and of the extracts' outages and reports."""
+    return summaries.monthly_totals(
+        tables.read(DAILY),
+        facts.maintenance_fact(extracts.read("maintenance_events")),
+        facts.logbook_fact(extracts.read("logbook_orders")),
+        dimensions.aircraft_dimension(extracts.read("aircraft_lookup")),
+    )
+
+
 def _build(spark: SparkSession, source: str, output: str | None, summary: str) -> DataFrame:
-    extracts = Extracts(spark, source)
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
     warehouse = Warehouse(spark, output)
     with warehouse.update() as update:
-        rebuild_summaries(update, extracts, aircraft, {summary} - {DAILY})
+        rebuild_summaries(update, Extracts(spark, source), [summary])
     warehouse.create_views(summary)
     return warehouse.read(summary).drop("month_id")

@@ -1,33 +1,17 @@
-"""Keeping the stored summaries current, either in full or month by month.
+"""The nightly rebuild of all three summaries.
 
-Every refresh is one warehouse update, so readers see all of it or none of it, and a refresh
-that was stopped can simply be run again.
+It is one warehouse update, so readers see either all the old summaries or all the new ones.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named, or_zero
-from fleetmart.model import dimensions, facts, summaries
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.sets import stack
-from fleetmart.plans.loading.flight_changes import FLIGHTS, merge_log, store_flights
-from fleetmart.plans.summaries.build import (
-    BY_AIRPORT,
-    DAILY,
-    LAYOUTS,
-    MONTHLY,
-    rebuild_summaries,
-    summarize_flights,
-)
-from fleetmart.session import map_concurrently
+from fleetmart.plans.summaries.build import BY_AIRPORT, DAILY, MONTHLY, rebuild_summaries
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Tables, Update, Warehouse
-
-SUMMARIZED_AIRCRAFT = "summarized_aircraft"
+from fleetmart.sources.warehouse import Tables, Warehouse
 
 
 def refresh_summaries(
@@ -49,84 +33,10 @@ def refresh_complete(
     return refresh_summaries(spark, source, warehouse.root)
 
 
-def refresh_daily_incremental(
-    spark: SparkSession, source: str, output: str | None = None
-) -> DataFrame:
-    """Bring the daily summary up to date with the flight change log, month by month.
-
-    The first run stores the flights extract and its summary.
-    """
-    extracts = Extracts(spark, source)
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
-    warehouse = Warehouse(spark, output)
-    if FLIGHTS not in warehouse:
-        with warehouse.update() as update:
-            store_flights(update, extracts.read("flights"))
-            refresh_daily(update, aircraft)
-    with warehouse.update() as update:
-        refresh_daily(update, aircraft, extracts.read("flight_changes"))
-    return summaries.by_flight_date(warehouse.read(DAILY))
-
-
-def refresh_monthly_late_rows(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    cutoffs: Sequence[str] = ("2024-06-01", "2024-07-01"),
-) -> DataFrame:
-    """Absorb the extracts into the monthly summary in batches cut by load time at ``cutoffs``."""
-    warehouse = Warehouse(spark, output)
-    for since, before in pairwise([None, *cutoffs, None]):
-        absorb_batch(warehouse, Extracts(spark, source, since, before), f"{since} to {before}")
-    measures = ("total_operations", "total_logbook_count", "ados")
-    return warehouse.read(MONTHLY).select(REGISTRATION, "month_id", *measures)
-
-
 def rebuild(warehouse: Warehouse, extracts: Extracts, run_id: str | None = None) -> None:
     """Replace all three summaries together."""
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
     with warehouse.update(run_id) as update:
-        rebuild_summaries(update, extracts, aircraft, [MONTHLY, BY_AIRPORT])
-
-
-def refresh_daily(update: Update, aircraft: DataFrame, log: DataFrame | None = None) -> None:
-    """Merge ``log`` into the stored flights and recompute the months that it changed.
-
-    Every month is recomputed if there is no log to go by, or if the aircraft have changed.
-    """
-    months = set() if log is None else merge_log(update, log)
-    if _adopt_aircraft(update, aircraft) or log is None:
-        daily = summarize_flights(facts.flight_fact(update.read(FLIGHTS)), aircraft)
-        update.replace(DAILY, daily, LAYOUTS[DAILY])
-    elif months:
-        daily = summarize_flights(facts.flight_fact(update.read(FLIGHTS, months)), aircraft)
-        update.replace_partitions(DAILY, daily, LAYOUTS[DAILY], months)
-
-
-def absorb_batch(warehouse: Warehouse, batch: Extracts, batch_id: str) -> None:
-    """Add new and late rows to the stored facts, and recompute only the months that they touch.
-
-    The batch's id is published together with its rows, so a replayed batch is skipped.
-    """
-    absorbed = warehouse.notes.get("absorbed_batches", [])
-    if batch_id in absorbed:
-        return
-    aircraft = dimensions.aircraft_dimension(batch.read("aircraft_lookup"))
-    arrivals = {
-        "fact_flight": facts.flight_fact(batch.read("flights")),
-        "fact_maintenance": facts.maintenance_fact(batch.read("maintenance_events")),
-        "fact_logbook": facts.logbook_fact(batch.read("logbook_orders")),
-    }
-    with warehouse.update() as update:
-
-        def append(table: str) -> set[str]:
-            return update.append(table, facts.with_month(arrivals[table]), facts.BY_MONTH_AND_DAY)
-
-        touched = dict(zip(arrivals, map_concurrently(update.spark, append, arrivals)))
-        if _adopt_aircraft(update, aircraft):
-            touched = {table: update.partitions(table) for table in arrivals}
-        _recompute(update, aircraft, touched["fact_flight"], set().union(*touched.values()))
-        update.notes["absorbed_batches"] = [*absorbed, batch_id]
+        rebuild_summaries(update, extracts, [MONTHLY, BY_AIRPORT])
 
 
 def control_totals(tables: Tables) -> DataFrame:
@@ -143,23 +53,3 @@ def control_totals(tables: Tables) -> DataFrame:
     )
     totals = ("daily_rows", "monthly_rows", "departures", "airport_rows", "mareps")
     return rows.groupBy(REGISTRATION).agg(*[or_zero(F.sum(name)).alias(name) for name in totals])
-
-
-def _recompute(
-    update: Update, aircraft: DataFrame, flight_months: set[str], months: set[str]
-) -> None:
-    daily = summarize_flights(update.read("fact_flight", flight_months), aircraft)
-    update.replace_partitions(DAILY, daily, LAYOUTS[DAILY], flight_months)
-    inputs = [update.read(table, months) for table in (DAILY, "fact_maintenance", "fact_logbook")]
-    monthly = summaries.monthly_summary(*inputs, aircraft)
-    update.replace_partitions(MONTHLY, monthly, LAYOUTS[MONTHLY], months)
-
-
-def _adopt_aircraft(update: Update, aircraft: DataFrame) -> bool:
-    """Keep the dimension that the summaries are built with, and tell whether it has changed."""
-    if SUMMARIZED_AIRCRAFT in update:
-        both = stack([aircraft, update.read(SUMMARIZED_AIRCRAFT)])
-        if both.groupBy(*aircraft.columns).count().where(F.col("count") != 2).isEmpty():
-            return False
-    update.replace(SUMMARIZED_AIRCRAFT, aircraft)
-    return True

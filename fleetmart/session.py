@@ -18,6 +18,10 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.adaptive.enabled": "true",
         # Split a hot join key even when the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Keep a sketch per airport and month in memory instead of sorting after 128 of them.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+        # A job has more generated stages than the default 100, and every batch repeats them.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

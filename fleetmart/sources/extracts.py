@@ -2,11 +2,15 @@
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.functions.columns import any_of
 from fleetmart.functions.durations import instant
+from fleetmart.functions.paths import file_path
 from fleetmart.operators.sets import scan_with_children
+from fleetmart.session import map_concurrently
 from fleetmart.sources import schemas
 
 
@@ -18,13 +22,11 @@ class DeliveryError(ValueError):
 class Extracts:
     """A folder that holds each source table as ``<table>.parquet``: a file or a folder of files.
 
-    ``loaded_since`` and ``loaded_before`` narrow the tables that record a load time to the rows
-    that reached the extract in that period.
+    With ``loaded_before``, the tables that record a load time are read as they stood then.
     """
 
     spark: SparkSession
     folder: str
-    loaded_since: str | None = None
     loaded_before: str | None = None
 
     def path(self, table: str) -> str:
@@ -34,29 +36,24 @@ class Extracts:
     def read(self, table: str) -> DataFrame:
         """Scan ``table`` under its declared schema."""
         rows = self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table))
-        if "loaded_at" not in schemas.COLUMNS[table]:
-            return rows
-        if self.loaded_since:
-            rows = rows.where(F.col("loaded_at") >= instant(self.loaded_since))
-        if self.loaded_before:
-            rows = rows.where(F.col("loaded_at") < instant(self.loaded_before))
+        if self.loaded_before and "loaded_at" in schemas.COLUMNS[table]:
+            return rows.where(F.col("loaded_at") < instant(self.loaded_before))
         return rows
 
     def read_checked(self, table: str) -> DataFrame:
-        """Scan ``table``, but refuse a delivery that lacks a column or has it in another type.
+        """Scan ``table``, but refuse it if any file lacks a column or has it in another type.
 
-        Under a declared schema a missing column would silently read as null.
+        A column that only some files lack is still in their merged schema and reads as null.
+        So the files in which a column is null throughout are also looked at one by one.
         """
-        footers = self.spark.read.option("mergeSchema", True).parquet(self.path(table))
-        delivered = dict(footers.dtypes)
-        faults = [
-            f"{name} is {delivered.get(name, 'missing')}, declared {declared}"
-            for name, declared in schemas.COLUMNS[table].items()
-            if delivered.get(name) != declared
-        ]
-        if faults:
-            raise DeliveryError(f"{table}: {'; '.join(faults)}")
-        return self.read(table)
+        self._require_columns(table, self.path(table))
+        rows = self.read(table)
+        if len(rows.inputFiles()) > 1:
+            has_blank = any_of(F.count(name) == 0 for name in rows.columns).alias("has_blank")
+            files = rows.groupBy(file_path().alias("path")).agg(has_blank)
+            suspects = [row.path for row in files.where("has_blank").collect()]
+            map_concurrently(self.spark, lambda path: self._require_columns(table, path), suspects)
+        return rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the folder of ``table`` as files arrive, under its declared schema."""
@@ -74,3 +71,16 @@ class Extracts:
         """Every work order, be it forecasted or reported, with its ``table_name``."""
         tables = {table: self.read(table) for table in schemas.WORK_ORDER_TABLES}
         return scan_with_children(tables, list(schemas.WORK_ORDER))
+
+    def _require_columns(self, table: str, path: str) -> None:
+        try:
+            delivered = dict(self.spark.read.parquet(path, mergeSchema=True).dtypes)
+        except Py4JJavaError as error:
+            raise DeliveryError(f"{path}: the files have no common schema") from error
+        faults = [
+            f"{name} is {delivered.get(name, 'missing')}, declared {declared}"
+            for name, declared in schemas.COLUMNS[table].items()
+            if delivered.get(name) != declared
+        ]
+        if faults:
+            raise DeliveryError(f"{path}: {'; '.join(faults)}")

@@ -1,9 +1,9 @@
 """The CSV files in which lessors, the registry and the makers describe aircraft.
 
-The files have one header line and no quoting. Which layout a lookup file has shows only in the
-width of its header, and a line of the wrong width must be reported rather than padded or cut,
-so they are read as lines and then parsed under the declared layout. A table of lines has the
-columns ``file_name``, ``line_id`` (anything that sorts in file order) and ``line_text``.
+The files have CRLF line ends, one header line and no quoting. Which layout a lookup file has
+shows only in the width of its header, and a line of the wrong width must be reported rather than
+padded or cut, so they are read as lines and then parsed under the declared layout. A table of
+lines has ``file_name``, ``line_id`` (anything that sorts in file order) and ``line_text``.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetmart.functions.columns import any_of, first_label, named
+from fleetmart.functions.paths import file_path, unescape
 from fleetmart.operators.constraints import REJECT_REASON
 from fleetmart.operators.joins import look_up
+from fleetmart.session import cut_lineage
 from fleetmart.sources.folders import Folder
 
 
@@ -28,31 +30,29 @@ REGISTRY_LAYOUT = _all_text("aircraft_registration", "serial_number", "model", "
 MASTER_LAYOUT = _all_text("serial_number", "model")
 
 LINE_END = "\r\n"
-LOOKUP_SUFFIX = "lookup.csv"
-REGISTRY_SUFFIX = "registry_lookup.csv"
+LOOKUP_NAME = r"lookup\.csv\z"
+REGISTRY_NAME = r"registry_lookup\.csv\z"
 MASTER_NAME = r"(?:\A|/)aircraft_([a-z]+)_master\.csv\.csv\z"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``, named by its path from there.
+def read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """The lines of the files under ``folder`` whose path from there matches ``name_pattern``.
 
     A file may also come in consecutive parts, as Spark writes it: ``file_name=<path>/part-*``.
+    Line ids depend on how one scan splits the files, so the lines are checkpointed to fix them.
     """
-    lines = spark.read.text(folder, lineSep=LINE_END, recursiveFileLookup=True)
-    path = _unescape(F.col("_metadata.file_path"))
     depth = Folder(spark, folder).depth()
-    relative = F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    parted = F.regexp_extract(relative, r"\Afile_name=([^/]+)/part-", 1)
+    path = F.regexp_replace(file_path(), rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    parted = F.regexp_extract(path, r"\Afile_name=([^/]+)/part-", 1)
+    file_name = F.when(parted == "", path).otherwise(unescape(parted))
     position = {
-        "path": relative,
+        "path": path,
         "block": "_metadata.file_block_start",
         "line": F.monotonically_increasing_id(),
     }
-    return lines.select(
-        F.struct(*named(position)).alias("line_id"),
-        F.when(parted == "", relative).otherwise(_unescape(parted)).alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    columns = {"line_id": F.struct(*named(position)), "file_name": file_name, "line_text": "value"}
+    lines = spark.read.text(folder, lineSep=LINE_END, recursiveFileLookup=True)
+    return cut_lineage(lines.where(file_name.rlike(name_pattern)).select(named(columns)))
 
 
 def parse_lookups(
@@ -62,7 +62,7 @@ def parse_lookups(
 
     A file whose header fits neither layout is refused whole.
     """
-    body = _below_header(lines.where(F.col("file_name").endswith(LOOKUP_SUFFIX)))
+    body = _below_header(lines.where(F.col("file_name").rlike(LOOKUP_NAME)))
     width = F.col("header_width")
     is_registry = width == len(REGISTRY_LAYOUT)
     lessor = _fields(LESSOR_LAYOUT)
@@ -91,7 +91,7 @@ def parse_masters(lines: DataFrame) -> DataFrame:
 
 def parse_registry(lines: DataFrame) -> DataFrame:
     """The lines of the registry's own files, whatever their header says."""
-    registry = lines.where(F.col("file_name").endswith(REGISTRY_SUFFIX))
+    registry = lines.where(F.col("file_name").rlike(REGISTRY_NAME))
     return _parse_as(registry, REGISTRY_LAYOUT, ["aircraft_registration"])
 
 
@@ -126,8 +126,3 @@ def _fields(layout: StructType) -> dict[str, Column]:
 def _parsed(body: DataFrame, values: dict[str, Column], faults: dict[str, Column]) -> DataFrame:
     columns = named(values | {REJECT_REASON: first_label(faults)})
     return body.select("file_name", "line_id", "line_text", *columns)
-
-
-def _unescape(text: Column) -> Column:
-    """Undo percent escapes. In a path, unlike a query string, a plus sign is not a space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

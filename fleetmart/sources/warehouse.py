@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetmart.operators.constraints import REJECT_REASON
+from fleetmart.operators.sets import no_rows
 from fleetmart.session import fresh_folder, map_concurrently
 from fleetmart.sources.folders import Folder
 
@@ -30,6 +32,19 @@ QUARANTINED = "quarantined"
 MANIFESTS = "_manifests"
 
 
+class Layout(NamedTuple):
+    """How a table is stored: a folder per value of ``partition``, and files sorted by ``order``.
+
+    ``gather`` shuffles the rows into few, well-sized files first. That suits aggregates, of which
+    every task holds a little of each month. Event rows arrive roughly in time order and are the
+    bulk of the data, so they are written by the tasks that read them.
+    """
+
+    partition: str
+    order: tuple[str, ...] = ()
+    gather: bool = True
+
+
 def partitions_of(rows: DataFrame, column: str) -> set[str]:
     """The values of a partition column, of which there are as few as a table has folders."""
     return {value for (value,) in rows.select(column).distinct().collect()}
@@ -92,8 +107,7 @@ class Tables:
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, schema)
         base = f"{self.root}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(schema.names)
@@ -110,31 +124,38 @@ class Update(Tables):
         self._run = f"{warehouse.version + 1}.{quote(run_id or uuid.uuid4().hex[:12], safe='')}"
         self._written: set[str] = set()
 
-    def replace(self, table: str, rows: DataFrame, layout: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of ``table``.
+    def claim(self, table: str, method: str) -> None:
+        """Record the ``method`` by which ``table`` is kept current, and refuse any other.
 
-        The first column of ``layout`` partitions the table and the others order each file.
+        Incremental methods each rely on state of their own, so mixing two would lose or double
+        rows.
         """
+        keeper = self.notes.setdefault(f"{table}_kept_by", method)
+        if keeper != method:
+            raise ValueError(f"{table} in {self.root} is kept by {keeper}, not by {method}")
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Make ``rows`` the whole content of ``table``."""
         self._store(table, rows, layout, kept=[])
 
     def replace_all(
-        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Sequence[str]] | None = None
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
     ) -> None:
         """Replace several independent tables side by side."""
 
         def replace(table: str) -> None:
-            self.replace(table, tables[table], (layouts or {}).get(table, ()))
+            self.replace(table, tables[table], (layouts or {}).get(table))
 
         map_concurrently(self.spark, replace, tables)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, layout: Sequence[str], partitions: Collection[str]
+        self, table: str, rows: DataFrame, layout: Layout, partitions: Collection[str]
     ) -> None:
         """Swap the content of ``partitions`` for ``rows``. A partition left without rows goes."""
         kept = [folder for folder in self._current(table) if _partition(folder) not in partitions]
         self._store(table, rows, layout, kept)
 
-    def append(self, table: str, rows: DataFrame, layout: Sequence[str] = ()) -> set[str]:
+    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> set[str]:
         """Add ``rows`` to ``table`` and return the partitions that gained accepted rows."""
         added = self._store(table, rows, layout, kept=self._current(table))
         return {_partition(folder) for folder in added if layout and _status(folder) == ACCEPTED}
@@ -143,7 +164,7 @@ class Update(Tables):
         return self._tables[table]["folders"] if table in self else []
 
     def _store(
-        self, table: str, rows: DataFrame, layout: Sequence[str], kept: list[str]
+        self, table: str, rows: DataFrame, layout: Layout | None, kept: list[str]
     ) -> list[str]:
         if table in self._written:
             raise ValueError(f"{table} was already written in this update")
@@ -163,16 +184,19 @@ class Update(Tables):
                 return write
         return None
 
-    def _write(self, table: str, rows: DataFrame, layout: Sequence[str]) -> str:
+    def _write(self, table: str, rows: DataFrame, layout: Layout | None) -> str:
         status = F.lit(ACCEPTED)
         if REJECT_REASON in rows.columns:
             status = F.when(F.col(REJECT_REASON).isNull(), ACCEPTED).otherwise(QUARANTINED)
-        if layout:
+        if layout and layout.gather:
             # Adaptive execution splits a large partition over many tasks and merges small ones.
-            rows = rows.hint("rebalance", layout[0])
+            rows = rows.hint("rebalance", layout.partition)
+        rows, levels = rows.withColumn("status", status), ["status"]
+        if layout:
+            levels.append(layout.partition)
+            rows = rows.sortWithinPartitions(*levels, *layout.order)
         write = f"write={self._run}.{uuid.uuid4().hex[:8]}"
-        ordered = rows.withColumn("status", status).sortWithinPartitions("status", *layout)
-        ordered.write.partitionBy("status", *layout[:1]).parquet(f"{self.root}/{table}/{write}")
+        rows.write.partitionBy(*levels).parquet(f"{self.root}/{table}/{write}")
         return write
 
     def _subfolders(self, table: str, folder: str) -> list[str]:
@@ -194,6 +218,18 @@ class Warehouse(Tables):
             manifest = json.loads(self._folder.read_text(f"{MANIFESTS}/{manifests[-1]}"))
             self._tables, self.notes = manifest["tables"], manifest["notes"]
 
+    def unused_folders(self) -> list[str]:
+        """The writes of published tables that are superseded or were never published.
+
+        The library deletes nothing. These can be expired once no job or query is running.
+        """
+        unused = []
+        for table in self:
+            in_use = {folder.partition("/")[0] for folder in self._tables[table]["folders"]}
+            writes = [name for name in self._folder.names(table) if name.startswith("write=")]
+            unused += [f"{self.root}/{table}/{write}" for write in writes if write not in in_use]
+        return unused
+
     @contextmanager
     def update(self, run_id: str | None = None) -> Iterator[Update]:
         """Write and audit inside the block; all is published at its end, or nothing on an error.

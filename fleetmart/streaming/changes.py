@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetmart.model.changes import deciding_changes, is_delete
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
+from fleetmart.sources.warehouse import Layout, Update, Warehouse, partitions_of
 from fleetmart.streaming.feed import drain
-from fleetmart.streaming.keys import BY_ID_MONTH, ID_MONTH, with_id_month
+from fleetmart.streaming.keys import ID_MONTH, with_id_month
 
 STATES = "flight_states"
 
@@ -40,4 +40,4 @@ def merge_entries(update: Update, entries: DataFrame) -> None:
     months = partitions_of(entries, ID_MONTH)
     if STATES in update:
         entries = update.read(STATES, months).unionByName(entries)
-    update.replace_partitions(STATES, deciding_changes(entries), BY_ID_MONTH, months)
+    update.replace_partitions(STATES, deciding_changes(entries), Layout(ID_MONTH), months)

@@ -14,7 +14,10 @@ from fleetmart.streaming.feed import drain
 def stream_daily_summary(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Add newly arrived flights, however late, to the stored daily summary."""
+    """Add newly arrived flights, however late, to the stored daily summary.
+
+    A month that gains flights is also brought in line with the aircraft's current models.
+    """
     extracts = Extracts(spark, source)
     aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
     flight = facts.flight_fact(extracts.stream("flights", files_per_batch))
@@ -25,8 +28,10 @@ def stream_daily_summary(
 
 def add_flights(update: Update, flight: DataFrame, aircraft: DataFrame) -> None:
     """Upsert a batch's days. All measures add up, so earlier flights are not read again."""
-    daily = summarize_flights(flight, aircraft)
+    update.claim(DAILY, "the flight stream")
     months = partitions_of(facts.with_month(flight), "month_id")
     if DAILY in update:
-        daily = summaries.add_daily_summaries(update.read(DAILY, months), daily)
+        daily = summaries.add_to_daily_summary(update.read(DAILY, months), flight, aircraft)
+    else:
+        daily = summarize_flights(flight, aircraft)
     update.replace_partitions(DAILY, daily, LAYOUTS[DAILY], months)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from fleetmart.functions import dates, rules
 from fleetmart.functions.durations import DAY, interval
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.model.facts import BY_MONTH
 from fleetmart.operators.joins import look_up
 from fleetmart.operators.timeline import merge_periods
 from fleetmart.session import cut_lineage
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.layouts import BY_MONTH
 from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
 from fleetmart.streaming.feed import drain
 

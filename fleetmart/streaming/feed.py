@@ -4,18 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from fleetmart.operators.sets import no_rows
 from fleetmart.sources.warehouse import Update, Warehouse
 
 Merge = Callable[[Update, DataFrame], None]
 
 
-def drain(stream: DataFrame, warehouse: Warehouse, name: str, merge: Merge) -> None:
-    """Merge everything that has arrived since the last run, batch by batch, and return.
+def drain(stream: DataFrame, warehouse: Warehouse, table: str, merge: Merge) -> None:
+    """Merge everything that has arrived since the last run into ``table``, batch by batch.
 
     After a stop, Spark replays the batch that was under way. The batch number is published
     together with the tables, so a batch that had already taken effect is skipped.
     """
-    note = f"last_batch_of_{name}"
+    note = f"last_batch_of_{table}"
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > warehouse.notes.get(note, -1):
@@ -24,4 +25,7 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, merge: Merge) -> N
                 update.notes[note] = batch_id
 
     writer = stream.writeStream.foreachBatch(merge_once).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}").awaitTermination()
+    writer.start(checkpointLocation=f"{warehouse.root}/_streams/{table}").awaitTermination()
+    if table not in warehouse:
+        with warehouse.update() as update:
+            merge(update, no_rows(warehouse.spark, stream.schema))

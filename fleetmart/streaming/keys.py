@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ID_MONTH = "id_month"
-BY_ID_MONTH = (ID_MONTH, "flight_id")
 DATED_ID = r"\A[0-9]{2}(0[1-9]|1[0-2])[0-9]{2}"
 
 

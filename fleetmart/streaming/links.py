@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions import rules
+from fleetmart.operators.joins import only_known
 from fleetmart.operators.sets import stack
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Update, Warehouse
+from fleetmart.sources.warehouse import Layout, Update, Warehouse
 from fleetmart.streaming.feed import drain
-from fleetmart.streaming.keys import BY_ID_MONTH, ID_MONTH, with_id_month
+from fleetmart.streaming.keys import ID_MONTH, with_id_month
 
 ARRIVALS = "link_candidates"
 LINKS = "interruption_links"
@@ -33,26 +34,20 @@ def stream_interruption_links(
 
 def link_arrivals(update: Update, arrivals: DataFrame) -> None:
     """Remember a batch of both sides, and match each side with all that is known of the other."""
-    months = update.append(ARRIVALS, arrivals, BY_ID_MONTH)
+    months = update.append(ARRIVALS, arrivals, Layout(ID_MONTH, gather=False))
     known = update.read(ARRIVALS, months)
     links = stack([_matches(arrivals, known), _matches(known, arrivals)]).distinct()
     if LINKS in update:
         links = links.subtract(update.read(LINKS, months))
-    update.append(LINKS, links, BY_ID_MONTH)
+    update.append(LINKS, links, Layout(ID_MONTH))
 
 
 def _matches(with_interruptions: DataFrame, with_flights: DataFrame) -> DataFrame:
-    interruptions = (
-        with_interruptions.where(F.col("departure_date").isNotNull())
-        .drop("scheduled_departure")
-        .distinct()
-        .withColumn("offset", F.explode(F.lit(DAY_OFFSETS)))
-        .withColumn("day", F.date_add("departure_date", "offset"))
-    )
-    flights = (
-        with_flights.select("flight_id", "scheduled_departure")
-        .dropna()
-        .distinct()
-        .withColumn("day", F.to_date("scheduled_departure"))
-    )
-    return interruptions.join(flights, ["flight_id", "day"]).select(*LINK_COLUMNS, ID_MONTH)
+    """Copies are dropped on both sides before the join, so that they do not multiply."""
+    interruptions = with_interruptions.dropna(subset=["departure_date"]).drop("scheduled_departure")
+    flights = with_flights.select("flight_id", "scheduled_departure").dropna()
+    hit = only_known(flights, interruptions, "flight_id").distinct()
+    days = F.array(*[F.date_add("departure_date", offset) for offset in DAY_OFFSETS])
+    wanted = interruptions.distinct().withColumn("day", F.explode(days))
+    offered = hit.withColumn("day", F.to_date("scheduled_departure"))
+    return wanted.join(offered, ["flight_id", "day"]).select(*LINK_COLUMNS, ID_MONTH)
