@@ -1 +1,5 @@
 """Tests of the fleetmart library."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparison")

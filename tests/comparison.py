@@ -21,22 +21,14 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, source: str, sql: str) -> int:
-    """Require the same columns, types and bag of rows, and return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(source, sql)
-    assert _columns(actual) == _columns(expected)
-    assert_same_tables(actual, expected)
-    return actual.num_rows
-
-
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
-    """Require two DataFrames to have the same column types and bag of rows."""
-    assert actual.dtypes == expected.dtypes
+    """Require two DataFrames to have the same columns and bag of rows."""
     assert_same_tables(actual.toArrow(), expected.toArrow())
 
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
-    """Require the same bag of rows. Only doubles may differ, and only by rounding noise."""
+    """Require the same columns and bag of rows. Only doubles may differ, by rounding noise."""
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
