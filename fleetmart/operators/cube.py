@@ -115,6 +115,22 @@ def lattice(
     return totals.select("rolled_up", *dimensions, *cube.measures, *counts)
 
 
+def add_rolled_up_cells(cells: DataFrame, dimensions: Sequence[str], dimension: str) -> DataFrame:
+    """Complete a lattice in which every cell has ``dimension`` with the cells that leave it out.
+
+    All measures must add up over that dimension.
+    """
+    bit = 1 << list(reversed(dimensions)).index(dimension)
+    twice = cells.withColumn("_bit", F.explode(F.lit([0, bit]))).withColumns(
+        {
+            "rolled_up": F.col("rolled_up") + F.col("_bit"),
+            dimension: F.when(F.col("_bit") == 0, F.col(dimension)),
+        }
+    )
+    cube = Cube(twice.drop("_bit"), ["rolled_up", *dimensions])
+    return cube.cells.groupBy(*cube.dimensions).agg(*cube.sums())
+
+
 def change_base(cube: Cube, mapping: DataFrame, old: str, new: str) -> tuple[Cube, DataFrame]:
     """Re-key a cube from dimension ``old`` to ``new`` wherever ``mapping`` is one to one.
 

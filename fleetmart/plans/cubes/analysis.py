@@ -11,9 +11,15 @@ from fleetmart.model import dimensions, facts
 from fleetmart.model.dimensions import FLEET_HIERARCHY, REGISTRATION, TIME_HIERARCHY
 from fleetmart.model.kpis import with_kpis
 from fleetmart.model.measures import AMOUNT_TYPE, flight_totals, outage_measures
-from fleetmart.operators.cube import Cube, drill_across, lattice, roll_up, slice_dice
+from fleetmart.operators.cube import (
+    Cube,
+    add_rolled_up_cells,
+    drill_across,
+    lattice,
+    roll_up,
+    slice_dice,
+)
 from fleetmart.operators.joins import look_up, star_join
-from fleetmart.operators.sets import stack
 from fleetmart.sources.extracts import Extracts
 
 
@@ -119,6 +125,4 @@ def cube_lattice(spark: SparkSession, source: str) -> DataFrame:
     with_model = [axes, ["model", "month_id"], ["model", "airport_id"], ["model"]]
     cube = Cube(cells, ["model", *grain])
     half = lattice(cube, axes, {"aircraft_count": REGISTRATION}, subsets=with_model)
-    all_models = half.drop("model").withColumn("rolled_up", F.col("rolled_up") + 0b100)
-    whole = Cube(stack([half, all_models]), ["rolled_up", *axes])
-    return whole.cells.groupBy(*whole.dimensions).agg(*whole.sums())
+    return add_rolled_up_cells(half, axes, "model")

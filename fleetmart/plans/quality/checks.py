@@ -1,12 +1,11 @@
 """The constraints that the sources should meet, each as a list of what breaks it."""
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
 from fleetmart.functions.columns import all_of, named
+from fleetmart.functions.text import ascii_lower
 from fleetmart.model import dimensions
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators import constraints
@@ -57,13 +56,12 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find null and repeated values of the columns that ought to be keys."""
     extracts = Extracts(spark, source)
     slot = F.concat(REGISTRATION, F.lit("|"), dates.clock_text("scheduled_departure"))
-    file = F.translate("file_id", string.ascii_uppercase, string.ascii_lowercase)
     keys = {
         "aircraft": (extracts.read("aircraft_lookup"), F.col("aircraft_reg_code")),
         "flight": (extracts.read("flights"), F.col("flight_id")),
         "event": (extracts.read("maintenance_events"), rules.event_id()),
         "package": (extracts.read("work_packages"), F.col("work_package_id")),
-        "file": (extracts.read("attachments"), file),
+        "file": (extracts.read("attachments"), ascii_lower("file_id")),
         "order": (extracts.all_work_orders(), F.col("work_order_id")),
         "maintenance_slot": (extracts.read("maintenance_slots"), slot),
     }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import any_of
 from fleetmart.functions.durations import instant
-from fleetmart.functions.paths import file_path
+from fleetmart.functions.text import file_path
 from fleetmart.operators.sets import scan_with_children
 from fleetmart.session import map_concurrently
 from fleetmart.sources import schemas

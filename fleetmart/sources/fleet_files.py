@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetmart.functions.columns import any_of, first_label, named
-from fleetmart.functions.paths import file_path, unescape
+from fleetmart.functions.text import ascii_capitalized, file_path, unescape
 from fleetmart.operators.constraints import REJECT_REASON
 from fleetmart.operators.joins import look_up
 from fleetmart.session import cut_lineage
@@ -85,7 +85,7 @@ def parse_masters(lines: DataFrame) -> DataFrame:
     Only the file's name tells the manufacturer.
     """
     masters = lines.where(F.col("file_name").rlike(MASTER_NAME))
-    maker = F.initcap(F.regexp_extract("file_name", MASTER_NAME, 1))
+    maker = ascii_capitalized(F.regexp_extract("file_name", MASTER_NAME, 1))
     return _parse_as(masters, MASTER_LAYOUT, MASTER_LAYOUT.names).withColumn("manufacturer", maker)
 
 

@@ -121,7 +121,8 @@ class Update(Tables):
 
     def __init__(self, warehouse: "Warehouse", run_id: str | None):
         super().__init__(warehouse.spark, warehouse.root, warehouse._tables, warehouse.notes)
-        self._run = f"{warehouse.version + 1}.{quote(run_id or uuid.uuid4().hex[:12], safe='')}"
+        self._can_resume = bool(run_id)
+        self._run = f"{warehouse.version + 1}.{quote(run_id or '', safe='')}"
         self._written: set[str] = set()
 
     def claim(self, table: str, method: str) -> None:
@@ -169,7 +170,8 @@ class Update(Tables):
         if table in self._written:
             raise ValueError(f"{table} was already written in this update")
         self._written.add(table)
-        write = self._finished_write(table) or self._write(table, rows, layout)
+        finished = self._finished_write(table) if self._can_resume else None
+        write = finished or self._write(table, rows, layout)
         added = self._subfolders(table, write)
         if layout:
             added = [leaf for folder in added for leaf in self._subfolders(table, folder)]
