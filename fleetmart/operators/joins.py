@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.functions.columns import any_of
+
 Keys = str | Sequence[str]
 
 
@@ -55,11 +57,15 @@ def only_unknown(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
 def link(rows: DataFrame, partners: DataFrame, keys: Keys) -> DataFrame:
     """Left-join two tables whose keys may both repeat, and add the boolean ``matched``.
 
-    An outer join can only be split on its preserved side. Taking the pairs from an inner join
-    and the lone rows from an anti join lets a hot key be split on either side.
+    An outer join can only be split on its preserved side. So the pairs come from an inner join,
+    which can be split on either, and the lone rows are found by comparing distinct keys.
     """
-    pairs = rows.join(partners, _names(keys)).withColumn("matched", F.lit(True))
-    lone = only_unknown(rows, pairs, keys).withColumn("matched", F.lit(False))
+    names = _names(keys)
+    pairs = rows.join(partners, names).withColumn("matched", F.lit(True))
+    wanted, offered = (side.select(names).distinct() for side in (rows, partners))
+    flagged = flag_known(rows, wanted.join(offered, names, "left_anti"), names, "_is_lone")
+    is_lone = F.col("_is_lone") | any_of(F.col(name).isNull() for name in names)
+    lone = flagged.where(is_lone).select(*rows.columns, F.lit(False).alias("matched"))
     return pairs.unionByName(lone, allowMissingColumns=True)
 
 

@@ -36,6 +36,10 @@ class Folder:
         finally:
             stream.close()
 
+    def touch(self, name: str) -> None:
+        """Create an empty marker file."""
+        self._files.createNewFile(self._path(self._root, name))
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = f"{name}.draft-{uuid.uuid4().hex}"

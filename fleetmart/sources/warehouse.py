@@ -30,6 +30,7 @@ from fleetmart.sources.folders import Folder
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 MANIFESTS = "_manifests"
+FINISHED = "_FINISHED"
 
 
 class Layout(NamedTuple):
@@ -50,14 +51,6 @@ def partitions_of(rows: DataFrame, column: str) -> set[str]:
     return {value for (value,) in rows.select(column).distinct().collect()}
 
 
-def _status(folder: str) -> str:
-    return folder.split("/")[1].removeprefix("status=")
-
-
-def _partition(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
-
-
 class Tables:
     """A consistent set of stored tables, and the notes that jobs keep beside them."""
 
@@ -182,23 +175,15 @@ class Update(Tables):
         """A write that an earlier attempt at this run completed but never published."""
         for write in self._folder.names(table):
             is_same_run = write.rpartition(".")[0] == f"write={self._run}"
-            if is_same_run and self._folder.exists(f"{table}/{write}/_SUCCESS"):
+            if is_same_run and self._folder.exists(f"{table}/{write}/{FINISHED}"):
                 return write
         return None
 
     def _write(self, table: str, rows: DataFrame, layout: Layout | None) -> str:
-        status = F.lit(ACCEPTED)
-        if REJECT_REASON in rows.columns:
-            status = F.when(F.col(REJECT_REASON).isNull(), ACCEPTED).otherwise(QUARANTINED)
-        if layout and layout.gather:
-            # Adaptive execution splits a large partition over many tasks and merges small ones.
-            rows = rows.hint("rebalance", layout.partition)
-        rows, levels = rows.withColumn("status", status), ["status"]
-        if layout:
-            levels.append(layout.partition)
-            rows = rows.sortWithinPartitions(*levels, *layout.order)
         write = f"write={self._run}.{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*levels).parquet(f"{self.root}/{table}/{write}")
+        _write_parquet(rows, f"{self.root}/{table}/{write}", layout)
+        if self._can_resume:
+            self._folder.touch(f"{table}/{write}/{FINISHED}")
         return write
 
     def _subfolders(self, table: str, folder: str) -> list[str]:
@@ -221,16 +206,21 @@ class Warehouse(Tables):
             self._tables, self.notes = manifest["tables"], manifest["notes"]
 
     def unused_folders(self) -> list[str]:
-        """The writes of published tables that are superseded or were never published.
+        """The folders of published tables that are superseded or were never published.
 
         The library deletes nothing. These can be expired once no job or query is running.
         """
-        unused = []
-        for table in self:
-            in_use = {folder.partition("/")[0] for folder in self._tables[table]["folders"]}
-            writes = [name for name in self._folder.names(table) if name.startswith("write=")]
-            unused += [f"{self.root}/{table}/{write}" for write in writes if write not in in_use]
-        return unused
+        in_use = {f"{table}/{part}" for table in self for part in self._tables[table]["folders"]}
+
+        def unused_within(folder: str) -> Iterator[str]:
+            if any(used.startswith(f"{folder}/") for used in in_use):
+                for name in self._folder.names(folder):
+                    if "=" in name:
+                        yield from unused_within(f"{folder}/{name}")
+            elif folder not in in_use:
+                yield f"{self.root}/{folder}"
+
+        return [folder for table in self for folder in unused_within(table)]
 
     @contextmanager
     def update(self, run_id: str | None = None) -> Iterator[Update]:
@@ -243,3 +233,26 @@ class Warehouse(Tables):
         manifest = json.dumps({"tables": update._tables, "notes": update.notes})
         self._folder.publish_text(f"{MANIFESTS}/{self.version + 1:010d}.json", manifest)
         self._tables, self.notes, self.version = update._tables, update.notes, self.version + 1
+
+
+def _write_parquet(rows: DataFrame, path: str, layout: Layout | None) -> None:
+    levels = [layout.partition] if layout else []
+    if REJECT_REASON in rows.columns:
+        status = F.when(F.col(REJECT_REASON).isNull(), ACCEPTED).otherwise(QUARANTINED)
+        rows, levels = rows.withColumn("status", status), ["status", *levels]
+    else:
+        # Spark would fold a constant partition column out of the sort, and then discard the sort.
+        path = f"{path}/status={ACCEPTED}"
+    if layout:
+        # Rebalancing splits a large partition over many tasks and merges small ones.
+        gathered = rows.hint("rebalance", layout.partition) if layout.gather else rows
+        rows = gathered.sortWithinPartitions(*levels, *layout.order)
+    rows.write.parquet(path, partitionBy=levels)
+
+
+def _status(folder: str) -> str:
+    return folder.split("/")[1].removeprefix("status=")
+
+
+def _partition(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

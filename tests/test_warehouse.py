@@ -3,11 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetmart import Warehouse
+from fleetmart.operators.constraints import screen
 from fleetmart.session import shared_folder
 from fleetmart.sources.layouts import BY_MONTH
+from fleetmart.sources.warehouse import Layout
 from tests.rows import bag, frame
 from tests.stops import Stop
 
@@ -67,6 +70,21 @@ def test_replacing_partitions_empties_some_and_leaves_the_rest_untouched(warehou
     assert bag(warehouse.read("totals")) == [("2024-01", 1), ("2024-02", 20)]
     assert warehouse.read("totals", ["2024-01"]).inputFiles() == january.inputFiles()
     assert bag(earlier_reader) == bag(months)
+    expired = [Path(folder).name for folder in warehouse.unused_folders()]
+    assert expired == ["month_id=2024-02", "month_id=2024-03"]
+
+
+@pytest.mark.parametrize("screened", [True, False])
+@pytest.mark.parametrize("gather", [True, False])
+def test_files_are_sorted_as_the_layout_asks(spark, warehouse, gather, screened):
+    rows = spark.range(0, 500, 1, 2).selectExpr("'2024-0' || id % 3 AS month_id", "hash(id) AS day")
+    with warehouse.update() as update:
+        offered = screen(rows, {"negative": rows.day < 0}) if screened else rows
+        update.replace("rows", offered, Layout("month_id", ("day",), gather))
+
+    files = [pq.read_table(path)["day"] for path in Path(warehouse.root).rglob("*.parquet")]
+
+    assert files and all(days.to_pylist() == sorted(days.to_pylist()) for days in files)
 
 
 def test_rejected_rows_go_to_the_quarantine_even_without_a_month(spark, warehouse):
