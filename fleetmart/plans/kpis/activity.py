@@ -8,10 +8,13 @@ from fleetmart.model import dimensions, facts, summaries
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.kpis import FORMULAS, kpis_by
 from fleetmart.model.measures import add_up
+from fleetmart.operators.hierarchies import name_unknowns
+from fleetmart.plans.summaries.build import MONTHLY_TOTALS
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.warehouse import Warehouse
 
 # For each source table, the fact that it feeds and that fact's monthly totals.
-MONTHLY_TOTALS = {
+FACT_SOURCES = {
     "flights": (facts.flight_fact, summaries.monthly_flights),
     "maintenance_events": (facts.maintenance_fact, summaries.monthly_maintenance),
     "logbook_orders": (facts.logbook_fact, summaries.monthly_logbook),
@@ -23,9 +26,18 @@ def fleet_kpis(
     source: str,
     by: Sequence[str] = ("manufacturer", "model", "year"),
     kpis: Sequence[str] = ("flight_hours", "cycles", "adoss", "adosu", *FORMULAS),
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Any KPIs, by any of registration, model, manufacturer, ``month_id`` and year."""
-    months = fleet_activity(Extracts(spark, source), *MONTHLY_TOTALS)
+    """Any KPIs, by any of registration, model, manufacturer, ``month_id`` and year.
+
+    Given the ``warehouse`` of an earlier monthly report, the answer comes from the totals stored
+    there, and the extracts are not read at all.
+    """
+    if warehouse:
+        totals = Warehouse(spark, warehouse).read(MONTHLY_TOTALS)
+        months = name_unknowns(totals, dimensions.AIRCRAFT_ATTRIBUTES)
+    else:
+        months = fleet_activity(Extracts(spark, source), *FACT_SOURCES)
     return kpis_by(dimensions.with_year(months), by, kpis)
 
 
@@ -33,7 +45,7 @@ def monthly_activity(extracts: Extracts, *tables: str) -> DataFrame:
     """One row per registration and month that is active in the named source tables."""
     totals = []
     for table in tables:
-        to_fact, to_months = MONTHLY_TOTALS[table]
+        to_fact, to_months = FACT_SOURCES[table]
         totals.append(to_months(to_fact(extracts.read(table))))
     return totals[0] if len(totals) == 1 else add_up(totals, *summaries.AIRCRAFT_MONTH)
 

@@ -9,8 +9,7 @@ from fleetmart.model.measures import REPORTING_NAMES, UTILIZATION_NAMES, add_up,
 from fleetmart.model.summaries import AIRCRAFT_MONTH, monthly_summary
 from fleetmart.operators.constraints import accepted
 from fleetmart.plans.loading.aggregate_warehouse import screened_tables
-from fleetmart.plans.summaries.build import LAYOUTS, MONTHLY, monthly_totals, rebuild_summaries
-from fleetmart.session import cut_lineage
+from fleetmart.plans.summaries import build
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Warehouse
 
@@ -21,17 +20,18 @@ YEARLY_KPIS = ("adis", "du", "dc", "tdr", "rrh", "rrc")
 def monthly_kpi_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """From the extracts, through the summaries, to every monthly KPI per aircraft.
 
-    The report and the monthly summary are made from the same totals. That way an aircraft
+    The report and the monthly summary are made from the same stored totals. That way an aircraft
     without a model keeps its measures in the report, although the summary blanks them.
     """
     extracts = Extracts(spark, source)
     warehouse = Warehouse(spark, output)
     with warehouse.update() as update:
-        rebuild_summaries(update, extracts)
-        months = cut_lineage(monthly_totals(update, extracts))
+        build.rebuild_summaries(update, extracts)
+        update.replace(build.MONTHLY_TOTALS, build.monthly_totals(update, extracts))
+        months = update.read(build.MONTHLY_TOTALS)
         report = with_monthly_kpis(months, *MONTHLY_KPIS).select(*AIRCRAFT_MONTH, *MONTHLY_KPIS)
-        tables = {MONTHLY: monthly_summary(months), "monthly_kpi_report": report}
-        update.replace_all(tables, LAYOUTS)
+        tables = {build.MONTHLY: monthly_summary(months), "monthly_kpi_report": report}
+        update.replace_all(tables, build.LAYOUTS)
     return warehouse.read("monthly_kpi_report")
 
 

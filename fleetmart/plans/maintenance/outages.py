@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
 from fleetmart.functions.columns import first_label, or_zero, ratio
-from fleetmart.functions.durations import HOUR, elapsed, interval, seconds
+from fleetmart.functions.durations import DAY, HOUR, elapsed, interval, seconds, sum_in_units
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.cube import Cube, drill_across
 from fleetmart.operators.joins import link
-from fleetmart.operators.periods import within_periods
+from fleetmart.operators.periods import split_at_midnight, within_periods
 from fleetmart.operators.timeline import merge_periods
 from fleetmart.sources.extracts import Extracts
 
@@ -63,6 +63,18 @@ def merged_outage_periods(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def aircraft_availability(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each month with an outage in which an aircraft was really available.
+
+    Overlapping outages count once here. So unlike days in service, the share cannot fall below 0.
+    """
+    pieces = split_at_midnight(merged_outage_periods(spark, source), "period_start", "period_end")
+    months = pieces.groupBy(REGISTRATION, dates.month_id("piece_date").alias("month_id")).agg(
+        sum_in_units("piece_length", DAY).alias("days_out")
+    )
+    return months.withColumn("availability", 1 - F.col("days_out") / dates.days_in_month())
+
+
 def reconcile_downtime(spark: SparkSession, source: str, tolerance_hours: int = 1) -> DataFrame:
     """Compare the ground time booked by operations with that recorded by maintenance."""
     extracts = Extracts(spark, source)

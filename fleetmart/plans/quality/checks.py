@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
-from fleetmart.functions.columns import all_of, named
+from fleetmart.functions.columns import all_of, named, or_zero
 from fleetmart.functions.text import ascii_lower
 from fleetmart.model import dimensions
 from fleetmart.model.dimensions import REGISTRATION
@@ -12,6 +12,7 @@ from fleetmart.operators import constraints
 from fleetmart.operators.sets import scan_with_children, stack, stack_labelled
 from fleetmart.sources import schemas
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.warehouse import Warehouse
 
 # Per table: the column that best identifies a row, and those that loads and links depend on.
 REQUIRED = {
@@ -41,6 +42,23 @@ FLIGHT_ID_FIELDS = {
 FLIGHT_ID_LENGTH = 26
 
 
+def quality_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Run all constraint checks, store the findings of each, and count the values at fault."""
+    checks = (
+        check_not_null,
+        check_primary_keys,
+        check_foreign_keys,
+        check_domains,
+        check_formats,
+        audit_flight_ids,
+    )
+    findings = {check.__name__: check(spark, source) for check in checks}
+    warehouse = Warehouse(spark, output)
+    with warehouse.update() as update:
+        update.replace_all(findings)
+    return stack_labelled({name: _score(warehouse.read(name)) for name in findings}, "check_name")
+
+
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """List the rows that lack a value which the loads or links depend on."""
     extracts = Extracts(spark, source)
@@ -160,6 +178,12 @@ def audit_flight_ids(spark: SparkSession, source: str) -> DataFrame:
     return constraints.list_findings(Extracts(spark, source).read("flights"), findings)
 
 
+def _score(findings: DataFrame) -> DataFrame:
+    """A finding stands for one value, unless it says how many rows share that value."""
+    values = F.col("row_count") if "row_count" in findings.columns else F.lit(1)
+    return findings.agg(F.count("*").alias("findings"), or_zero(F.sum(values)).alias("bad_values"))
+
+
 def _id_finding(problem: str, found: Column, expected: Column) -> dict[str, Column]:
     flight = {"flight_id": F.col("flight_id"), REGISTRATION: F.col(REGISTRATION)}
     return flight | {"problem": F.lit(problem), "found": found, "expected": expected}

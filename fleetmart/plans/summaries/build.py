@@ -12,6 +12,7 @@ from fleetmart.sources.warehouse import Tables, Update, Warehouse
 DAILY = "daily_summary"
 MONTHLY = "monthly_summary"
 BY_AIRPORT = "marep_rate_summary"
+MONTHLY_TOTALS = "monthly_totals"
 LAYOUTS = {DAILY: layouts.DAILY_SUMMARY, MONTHLY: layouts.BY_MONTH}
 
 

@@ -105,14 +105,17 @@ def _parse_as(lines: DataFrame, layout: StructType, required: Sequence[str]) ->
 
 
 def _below_header(lines: DataFrame) -> DataFrame:
-    """The non-empty lines after each file's first, split into ``fields``."""
+    """The non-empty lines after each file's first, split into ``fields``.
+
+    A file with other line ends reads as one long header, which is kept so that it gets reported.
+    """
     split = lines.withColumn("fields", F.split("line_text", ","))
     headers = split.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"),
         F.min_by(F.size("fields"), "line_id").alias("header_width"),
     )
     is_body = (F.col("line_id") != F.col("header_id")) & (F.col("line_text") != "")
-    return look_up(split, headers, "file_name").where(is_body)
+    return look_up(split, headers, "file_name").where(is_body | F.col("line_text").contains("\n"))
 
 
 def _fields(layout: StructType) -> dict[str, Column]:
@@ -124,5 +127,6 @@ def _fields(layout: StructType) -> dict[str, Column]:
 
 
 def _parsed(body: DataFrame, values: dict[str, Column], faults: dict[str, Column]) -> DataFrame:
-    columns = named(values | {REJECT_REASON: first_label(faults)})
+    reason = first_label({"bad_line_ends": F.col("line_id") == F.col("header_id"), **faults})
+    columns = named(values | {REJECT_REASON: reason})
     return body.select("file_name", "line_id", "line_text", *columns)

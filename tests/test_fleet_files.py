@@ -57,6 +57,13 @@ def test_a_master_file_takes_its_maker_from_its_name(spark, deliveries, output):
     assert bag(quarantined, "line_text") == [("MSN 2,",), ("MSN 3",)]
 
 
+def test_a_file_with_other_line_ends_is_reported_and_not_skipped(spark, tmp_path, output):
+    (tmp_path / "lessor_lookup.csv").write_bytes(b"a,b,c\nXY-AAA,Swift,Brindaal\n")
+    assert read_aircraft_lookup(spark, str(tmp_path), output).count() == 0
+    quarantined = Warehouse(spark, output).read_quarantined("lookup_lines")
+    assert bag(quarantined, "reject_reason") == [("bad_line_ends",)]
+
+
 def test_a_file_that_is_split_over_tasks_loses_only_its_header(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmart import Warehouse
 from fleetmart.operators import constraints, quality
+from fleetmart.plans.quality.checks import quality_scorecard
 from fleetmart.plans.quality.conformance import conform_event_warehouse
 from fleetmart.sources import schemas
 from tests.rows import at, bag, flight, frame, listed, write_extracts
@@ -44,6 +45,21 @@ def test_require_none_names_only_the_checks_that_fail(spark):
         constraints.require_none({"sound": spark.range(0), "broken": spark.range(3)})
 
 
+def test_the_scorecard_counts_and_stores_the_findings_of_every_check(spark, tmp_path, output):
+    flights = [flight(), flight(), flight(cancelled=None, delay_code="9A")]
+    source = write_extracts(tmp_path, flights=flights)
+
+    assert bag(quality_scorecard(spark, source, output)) == [
+        ("audit_flight_ids", 0, 0),
+        ("check_domains", 0, 0),
+        ("check_foreign_keys", 1, 3),
+        ("check_formats", 1, 1),
+        ("check_not_null", 1, 1),
+        ("check_primary_keys", 1, 3),
+    ]
+    assert bag(Warehouse(spark, output).read("check_formats"), "bad_value") == [("9A",)]
+
+
 def test_conform_rounds_but_never_cuts_or_clamps(spark):
     rows = [("abc  ", Decimal("-2.50")), ("abcd", Decimal("99.50")), (None, Decimal("99.50"))]
     narrowed = constraints.conform(

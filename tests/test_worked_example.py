@@ -107,6 +107,11 @@ def test_both_warehouses_give_the_same_yearly_kpis(spark, source):
     assert_same_rows(from_events.where("aircraft_registration <> 'XY-CCC'"), yearly)
 
 
+def test_the_stored_totals_answer_as_the_extracts_do(spark, source, stored):
+    from_store = fleet_kpis(spark, "no such folder", warehouse=stored.root)
+    assert_same_rows(from_store, fleet_kpis(spark, source))
+
+
 def test_an_unknown_kpi_is_refused(spark, source):
     with pytest.raises(ValueError, match="unknown KPI 'speed'"):
         fleet_kpis(spark, source, kpis=["speed"])
