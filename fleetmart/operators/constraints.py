@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ColumnOrName, any_of, as_column, first_label, named
 from fleetmart.operators.joins import flag_known
-from fleetmart.operators.sets import stack_labelled
+from fleetmart.session import map_concurrently
 
 REJECT_REASON = "reject_reason"
 TEXT_TYPE = re.compile(r"(?:var)?char\((\d+)\)")
@@ -112,11 +112,12 @@ def missing_parents(
 
 
 def require_none(violations: Mapping[str, DataFrame]) -> None:
-    """Run the named checks as one job, and raise ``ConstraintError`` if any finds something."""
-    found = stack_labelled({name: rows.select() for name, rows in violations.items()}, "check")
-    counts = found.groupBy("check").count().collect()
-    if counts:
-        raise ConstraintError("; ".join(f"{check}: {count}" for check, count in sorted(counts)))
+    """Run the named checks side by side, and raise ``ConstraintError`` if any finds something."""
+    checks = list(violations.values())
+    counts = map_concurrently(checks[0].sparkSession, lambda rows: rows.count(), checks)
+    failed = [f"{name}: {count}" for name, count in zip(violations, counts) if count]
+    if failed:
+        raise ConstraintError("; ".join(failed))
 
 
 def misfit_values(

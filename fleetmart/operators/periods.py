@@ -14,7 +14,7 @@ from fleetmart.functions.columns import ColumnOrName, as_column, or_zero
 from fleetmart.functions.durations import DAY, elapsed, interval
 from fleetmart.operators.joins import look_up, only_known
 from fleetmart.operators.sets import stack
-from fleetmart.operators.timeline import with_totals_before
+from fleetmart.operators.timeline import Timeline
 
 
 def split_at_midnight(periods: DataFrame, start: ColumnOrName, end: ColumnOrName) -> DataFrame:
@@ -37,6 +37,19 @@ def split_at_midnight(periods: DataFrame, start: ColumnOrName, end: ColumnOrName
     )
 
 
+def merge_periods(
+    periods: DataFrame, keys: Sequence[str], start: str, end: str, sums: Sequence[str] = ()
+) -> DataFrame:
+    """Merge each key's periods that overlap or touch, directly or through others."""
+    timeline = Timeline.of(periods, keys, [start])
+    by_start = periods.groupBy(*keys, start).agg(
+        F.max(end).alias(end), *[F.sum(name).alias(name) for name in sums]
+    )
+    reach = timeline.with_totals_before(by_start, maxima=[end])
+    follows_gap = F.coalesce(F.col(start) > F.col(f"{end}_before"), F.lit(True))
+    return timeline.summarize_runs(reach, follows_gap, sums, [end]).select(*keys, start, end, *sums)
+
+
 def count_overlaps(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """One row per distinct non-empty period: its ``copies``, and how many others it ``overlaps``.
 
@@ -52,8 +65,8 @@ def count_overlaps(periods: DataFrame, keys: Sequence[str], start: str, end: str
             "ended": F.when(~is_start, F.col("count")),
         }
     )
-    order = ["at", "is_start", start, end]
-    swept = with_totals_before(edges, keys, order, sums=["started", "ended"])
+    timeline = Timeline.of(periods, keys, ["at", "is_start", start, end])
+    swept = timeline.with_totals_before(edges, sums=["started", "ended"])
     balance = F.when(is_start, -or_zero("ended_before")).otherwise(F.col("started_before"))
     return swept.groupBy(*keys, start, end).agg(
         F.max("count").alias("copies"), (F.sum(balance) - 1).alias("overlaps")
@@ -84,7 +97,8 @@ def within_periods(
     near = only_known(dated, split_at_midnight(periods, start, end), [*keys, "piece_date"])
     probes = near.select(*keys, at, F.lit(True).alias("is_probe"))
     marks = stack([edges, probes.distinct()])
-    swept = with_totals_before(marks, keys, [at, "is_probe"], sums=["opened"], maxima=["until"])
+    timeline = Timeline.of(stack([rows.select(keys), periods.select(keys)]), keys, [at, "is_probe"])
+    swept = timeline.with_totals_before(marks, sums=["opened"], maxima=["until"])
     covered = swept.where(F.col("is_probe") & (F.col("opened_before") > 0)).select(
         *keys,
         at,

@@ -1,145 +1,144 @@
-"""Ordered work along each key's timeline, without giving a whole key to one task.
+"""Ordered work along each key's timeline, without giving a hot key to one task.
 
-A window partitioned by key alone would sort all rows of a hot key in one task. Here a timeline
-is cut into slices of time that are worked on in parallel. Only one or two rows per slice meet
-in a task per key, so that part is bounded by the calendar and not by the data.
-
-``order`` always starts with a non-null timestamp column and must tell a key's rows apart, so
-callers collapse copies first. That also keeps a heap of copies out of any single slice.
+A window partitioned by key alone would sort all rows of a hot key in one task. Here the timeline
+of such a key is cut into slices of time that are worked on in parallel. Only one or two rows per
+slice meet in a task per key, so that part is bounded by the calendar and not by the data. Every
+other key is a single slice, and costs what a plain window would.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
 from fleetmart.functions.durations import DAY, elapsed, instant
 
 SLICE = "_slice"
-INNER_SLICE = "_inner_slice"
-SLICES_PER_TASK_AND_YEAR = 2
-
-
-def with_totals_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Sequence[str] = (),
-    maxima: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``<name>_before``: the sum or maximum over the key's earlier rows; null if none."""
-    return _with_totals_before(_sliced(rows, order), keys, order, sums, maxima).drop(SLICE)
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add the struct ``previous``: ``columns`` of the key's preceding row; null on its first."""
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    values = F.struct(*columns)
-    local = _sliced(rows, order).withColumns(
-        {"previous": F.lag(values).over(in_slice), "_next": F.lead(SLICE).over(in_slice)}
-    )
-    detached = _detach_edges(local, F.col("previous").isNull() | F.col("_next").isNull())
-    across = Window.partitionBy(*keys, INNER_SLICE).orderBy(*order)
-    previous = F.coalesce("previous", F.lag(values).over(across))
-    return detached.select(*rows.columns, previous.alias("previous"))
-
-
-def summarize_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    starts_run: Column,
-    sums: Sequence[str] = (),
-    maxima: Sequence[str] = (),
-) -> DataFrame:
-    """One row per run: a row that meets ``starts_run`` and those up to the next one that does.
-
-    A key's first row must start a run. The result has ``keys``, the ``order`` columns of the
-    run's first row, and the aggregates.
-    """
-    return _summarize_runs(_sliced(rows, order), keys, order, starts_run, sums, maxima)
-
+SLICES_PER_TASK_AND_YEAR = 4
+EARLIER = (Window.unboundedPreceding, -1)
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
-def merge_periods(
-    periods: DataFrame, keys: Sequence[str], start: str, end: str, sums: Sequence[str] = ()
-) -> DataFrame:
-    """Merge each key's periods that overlap or touch, directly or through others."""
-    by_start = periods.groupBy(*keys, start).agg(*named(_aggregates(sums, [end])))
-    reach = _with_totals_before(_sliced(by_start, [start]), keys, [start], (), [end])
-    follows_gap = F.coalesce(F.col(start) > F.col(f"{end}_before"), F.lit(True))
-    merged = _summarize_runs(reach, keys, [start], follows_gap, sums, [end])
-    return merged.select(*keys, start, end, *sums)
 
+@dataclass(frozen=True)
+class Timeline:
+    """The rows of each combination of ``keys``, taken in ``order``.
 
-def slice_seconds(rows: DataFrame) -> int:
-    """The width of a slice: a day, or less where a year has too few days to keep all tasks busy."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(DAY, 365 * DAY // (SLICES_PER_TASK_AND_YEAR * tasks)))
+    ``order`` starts with a non-null timestamp and must tell a key's rows apart, so callers
+    collapse copies first. That also keeps a heap of copies out of any single slice. The hot keys
+    and the width of their slices decide how the work is spread, and never what comes out.
 
+    Results keep their slice column, so that a further step needs no new shuffle.
+    """
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    clock = elapsed(instant("1970-01-01"), order[0]).cast("long")
-    return rows.withColumn(SLICE, F.floor(clock / slice_seconds(rows)))
+    keys: Sequence[str]
+    order: Sequence[str]
+    hot_key_hashes: Sequence[int]
+    slice_seconds: int
+
+    @classmethod
+    def of(cls, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Find the hot keys, with one pass over the key columns of the table the rows come from.
+
+        A key is hot if it has more than one task's share, so there are fewer of them than tasks.
+        A slice is a day, or less where a year has too few days to keep all tasks busy.
+        """
+        tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = source.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        hot = sizes.where(F.col("count") * tasks > sizes.agg(F.sum("count")).scalar()).collect()
+        width = max(1, min(DAY, 365 * DAY // (SLICES_PER_TASK_AND_YEAR * tasks)))
+        return cls(keys, order, [row.key_hash for row in hot], width)
+
+    def with_totals_before(
+        self, rows: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add ``<name>_before``: the sum or maximum over the key's earlier rows; null if none."""
+        totals = _aggregates(sums, maxima).items()
+        across, within = (window.rowsBetween(*EARLIER) for window in self._windows())
+        openings = self._per_hot_slice(rows, dict(totals)).withColumns(
+            {name: total.over(across) for name, total in totals}
+        )
+        before = {f"{name}_before": total.over(within) for name, total in totals}
+        return self._after_openings(rows, openings, before)
+
+    def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add the struct ``previous``: ``columns`` of the key's preceding row, or null."""
+        across, within = self._windows()
+        rows = rows.withColumn("previous", F.struct(*columns))
+        last_row = {"previous": F.max_by("previous", F.struct(*self.order))}
+        openings = self._per_hot_slice(rows, last_row).withColumn(
+            "previous", F.lag("previous").over(across)
+        )
+        return self._after_openings(rows, openings, {"previous": F.lag("previous").over(within)})
+
+    def summarize_runs(
+        self,
+        rows: DataFrame,
+        starts_run: Column,
+        sums: Sequence[str] = (),
+        maxima: Sequence[str] = (),
+    ) -> DataFrame:
+        """One row per run: a row that meets ``starts_run`` and those up to the next that does.
+
+        A key's first row must start a run. The result has the keys, the ``order`` columns of the
+        run's first row, and the aggregates.
+        """
+        aggregates = named(_aggregates(sums, maxima))
+        _, within = self._windows()
+        first_row = F.last(F.when(starts_run, F.struct(*self.order)), ignorenulls=True)
+        fragments = (
+            self._sliced(rows)
+            .withColumn("_run", first_row.over(within.rowsBetween(*SO_FAR)))
+            .groupBy(*self.keys, SLICE, "_run")
+            .agg(*aggregates)
+        )
+        runs = self._join_fragments(fragments, aggregates) if self.hot_key_hashes else fragments
+        return runs.select(*self.keys, "_run.*", *sums, *maxima)
+
+    def _join_fragments(self, fragments: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        """Add each fragment that has no first row to the last run of an earlier slice.
+
+        Only those two kinds of fragment meet per key. The others stay with their slice.
+        """
+        run = F.col("_run")
+        is_inner = run < F.max(run).over(Window.partitionBy(*self.keys, SLICE))
+        meeting = Window.partitionBy(*self.keys, "_inner_slice").orderBy(SLICE, "_run")
+        return (
+            fragments.withColumn("_inner_slice", F.when(is_inner, F.col(SLICE)))
+            .withColumn("_run", F.last(run, ignorenulls=True).over(meeting.rowsBetween(*SO_FAR)))
+            .groupBy(*self.keys, "_run")
+            .agg(*aggregates)
+        )
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.hot_key_hashes)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if SLICE in rows.columns:
+            return rows
+        clock = elapsed(instant("1970-01-01"), self.order[0]).cast("long")
+        return rows.withColumn(SLICE, F.when(self._is_hot(), F.floor(clock / self.slice_seconds)))
+
+    def _windows(self) -> tuple[WindowSpec, WindowSpec]:
+        """The window across a key's slices, and that within one slice."""
+        across = Window.partitionBy(*self.keys).orderBy(SLICE)
+        return across, Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+
+    def _per_hot_slice(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+        hot_rows = self._sliced(rows.where(self._is_hot()))
+        return hot_rows.groupBy(*self.keys, SLICE).agg(*named(aggregates))
+
+    def _after_openings(
+        self, rows: DataFrame, openings: DataFrame, columns: dict[str, Column]
+    ) -> DataFrame:
+        """Compute window ``columns`` as if each slice began with what the earlier ones left.
+
+        An opening row has no timestamp, so it sorts before the slice's own rows.
+        """
+        opened = self._sliced(rows).unionByName(openings, allowMissingColumns=True)
+        return opened.withColumns(columns).where(F.col(self.order[0]).isNotNull())
 
 
 def _aggregates(sums: Sequence[str], maxima: Sequence[str]) -> dict[str, Column]:
     return {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
-
-
-def _detach_edges(rows: DataFrame, is_edge: Column) -> DataFrame:
-    """Add a partition key under which edge rows meet, while inner rows stay with their slice."""
-    return rows.withColumn(INNER_SLICE, F.when(~is_edge, F.col(SLICE)))
-
-
-def _with_totals_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Sequence[str],
-    maxima: Sequence[str],
-) -> DataFrame:
-    aggregates = _aggregates(sums, maxima)
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(*earlier)
-    openings = (
-        rows.groupBy(*keys, SLICE)
-        .agg(*named(aggregates))
-        .withColumns({name: total.over(earlier_slices) for name, total in aggregates.items()})
-    )
-    # A slice's opening balance has no timestamp, so it sorts before the slice's own rows.
-    before = {f"{name}_before": total.over(earlier_rows) for name, total in aggregates.items()}
-    opened = rows.unionByName(openings, allowMissingColumns=True)
-    return opened.withColumns(before).where(F.col(order[0]).isNotNull())
-
-
-def _summarize_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    starts_run: Column,
-    sums: Sequence[str],
-    maxima: Sequence[str],
-) -> DataFrame:
-    aggregates = named(_aggregates(sums, maxima))
-    in_slice = Window.partitionBy(*keys, SLICE)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    first_row = F.last(F.when(starts_run, F.struct(*order)), ignorenulls=True)
-    fragments = (
-        rows.withColumn("_run", first_row.over(in_slice.orderBy(*order).rowsBetween(*so_far)))
-        .groupBy(*keys, SLICE, "_run")
-        .agg(*aggregates)
-    )
-    # A fragment without a first row continues the last run of an earlier slice.
-    run = F.col("_run")
-    detached = _detach_edges(fragments, run.isNull() | (run == F.max(run).over(in_slice)))
-    across = Window.partitionBy(*keys, INNER_SLICE).orderBy(SLICE, "_run").rowsBetween(*so_far)
-    return (
-        detached.withColumn("_run", F.last(run, ignorenulls=True).over(across))
-        .groupBy(*keys, "_run")
-        .agg(*aggregates)
-        .select(*keys, "_run.*", *sums, *maxima)
-    )

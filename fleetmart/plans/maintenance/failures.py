@@ -11,7 +11,7 @@ from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.measures import AMOUNT_TYPE, amount
 from fleetmart.operators.joins import look_up
 from fleetmart.operators.sets import stack
-from fleetmart.operators.timeline import with_totals_before
+from fleetmart.operators.timeline import Timeline
 from fleetmart.session import cut_lineage
 from fleetmart.sources.extracts import Extracts
 
@@ -91,8 +91,8 @@ def _odometer_readings(flights: DataFrame, failures: DataFrame, revisions: DataF
         F.max("revision_end").alias("revision_end"),
         F.bool_or(F.col("cycles").isNull()).alias("is_read"),
     )
-    swept = with_totals_before(
-        instants, [REGISTRATION], ["at"], sums=["cycles", "hours"], maxima=["revision_end"]
+    swept = Timeline.of(marks, [REGISTRATION], ["at"]).with_totals_before(
+        instants, sums=["cycles", "hours"], maxima=["revision_end"]
     )
     return swept.where("is_read").select(
         REGISTRATION,

@@ -9,8 +9,7 @@ from fleetmart.functions.durations import DAY, HOUR, elapsed, interval, seconds,
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.cube import Cube, drill_across
 from fleetmart.operators.joins import link
-from fleetmart.operators.periods import split_at_midnight, within_periods
-from fleetmart.operators.timeline import merge_periods
+from fleetmart.operators.periods import merge_periods, split_at_midnight, within_periods
 from fleetmart.sources.extracts import Extracts
 
 # Kinds of event during which an aircraft must not fly. A delay ends with the take-off itself.

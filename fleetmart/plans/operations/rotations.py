@@ -8,7 +8,7 @@ from fleetmart.functions.columns import ratio
 from fleetmart.functions.durations import HOUR, MINUTE, elapsed, interval, mean_in_units, seconds
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.joins import flag_known
-from fleetmart.operators.timeline import summarize_runs, with_previous
+from fleetmart.operators.timeline import Timeline
 from fleetmart.sources.extracts import Extracts
 
 
@@ -22,7 +22,8 @@ def airport_turnarounds(spark: SparkSession, source: str, longest_hours: int = 6
     order = ["actual_departure", "actual_arrival", "departure_airport", "arrival_airport"]
     is_leg = rules.is_operated() & (F.col("actual_arrival") > F.col("actual_departure"))
     legs = flights.where(is_leg).select(REGISTRATION, *order).distinct()
-    paired = with_previous(legs, [REGISTRATION], order, ["actual_arrival", "arrival_airport"])
+    timeline = Timeline.of(flights, [REGISTRATION], order)
+    paired = timeline.with_previous(legs, ["actual_arrival", "arrival_airport"])
     stays = paired.where(F.col("previous").isNotNull()).select(
         F.col("previous.arrival_airport").alias("airport_id"),
         dates.month_id("previous.actual_arrival").alias("month_id"),
@@ -48,21 +49,22 @@ def knock_on_delay_chains(spark: SparkSession, source: str, slack_hours: int = 3
     """
     extracts = Extracts(spark, source)
     order = ["scheduled_departure", "flight_id", "scheduled_arrival", "actual_departure"]
+    flights = extracts.read("flights")
+    timeline = Timeline.of(flights, [REGISTRATION], order)
     legs = (
-        extracts.read("flights")
-        .where(rules.is_operated() & rules.has_departed())
+        flights.where(rules.is_operated() & rules.has_departed())
         .select(REGISTRATION, *order)
         .distinct()
         .withColumn("is_late", rules.departure_delay() >= interval(rules.SHORTEST_DELAY * MINUTE))
     )
-    paired = with_previous(legs, [REGISTRATION], order, ["is_late", "scheduled_arrival"])
+    paired = timeline.with_previous(legs, ["is_late", "scheduled_arrival"])
     slack = elapsed("previous.scheduled_arrival", "scheduled_departure")
     inherits = F.col("previous.is_late") & slack.between(interval(0), interval(slack_hours * HOUR))
     late = paired.where("is_late").withColumns(
         {"leg_count": F.lit(1), "inherited": F.when(inherits, seconds(rules.departure_delay()))}
     )
-    chains = summarize_runs(
-        late, [REGISTRATION], order, F.col("inherited").isNull(), sums=["leg_count", "inherited"]
+    chains = timeline.summarize_runs(
+        late, F.col("inherited").isNull(), sums=["leg_count", "inherited"]
     ).where(F.col("leg_count") > 1)
     traced = flag_known(chains, extracts.read("interruptions"), "flight_id", "technical_start")
     return traced.select(

@@ -22,6 +22,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
         # A job has more generated stages than the default 100, and every batch repeats them.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # No job adds classes of its own, and per-session class loaders slow down code generation.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python call site of every expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions import dates, rules
 from fleetmart.functions.durations import DAY, interval
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.operators.joins import look_up
-from fleetmart.operators.timeline import merge_periods
+from fleetmart.operators.periods import merge_periods
 from fleetmart.session import cut_lineage
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.layouts import BY_MONTH
@@ -51,7 +50,7 @@ def add_failures(update: Update, failures: DataFrame, quiet_days: int) -> None:
     months = partitions_of(dated, "month_id")
     new = dated.distinct()
     if FAILURES in update:
-        new = look_up(new, update.read(FAILURES, months).select(FAILURE), FAILURE, "left_anti")
+        new = new.join(update.read(FAILURES, months), FAILURE, "left_anti")
     new = cut_lineage(new)
     episodes = new.select(
         *SUBSYSTEM,

@@ -24,12 +24,12 @@ TIMELINES = [
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, empty):
+def plan_of(spark, awkward):
     """The plan of a job in a session that takes every table to be too large to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    return lambda name: JOBS[name](session, empty)._jdf.queryExecution().executedPlan().toString()
+    return lambda name: JOBS[name](session, awkward)._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", REPORTS)

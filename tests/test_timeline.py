@@ -2,23 +2,42 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetmart.operators import periods, timeline
+from fleetmart.operators import periods
+from fleetmart.operators.timeline import SLICE, Timeline
 from tests.rows import at, bag, frame
 
 HOUR = timedelta(hours=1)
 KEYS = ["hot", "hot", "hot", "cold", "other"]
 # The timelines straddle the epoch, where the slice numbers change sign.
 ORIGIN = at("1969-12-25")
+# How many of the three keys are treated as hot, and the width of their slices.
+SLICINGS = {
+    "hourly": (3, 3600),
+    "daily": (3, 86_400),
+    "one slice per sign": (3, 10**9),
+    "one key hot": (1, 86_400),
+    "no key hot": (0, 86_400),
+}
 
 
-@pytest.fixture(params=[3600, 86_400, 10**9], ids=["hourly", "daily", "one slice per sign"])
+@pytest.fixture(params=SLICINGS.values(), ids=SLICINGS)
 def any_slices(request, monkeypatch):
-    monkeypatch.setattr(timeline, "slice_seconds", lambda rows: request.param)
+    hot_keys, slice_seconds = request.param
+    measure = Timeline.of
+
+    def overruled(*arguments):
+        timeline = measure(*arguments)
+        assert len(timeline.hot_key_hashes) == 3
+        hot = timeline.hot_key_hashes[:hot_keys]
+        return replace(timeline, hot_key_hashes=hot, slice_seconds=slice_seconds)
+
+    monkeypatch.setattr(Timeline, "of", overruled)
 
 
 @pytest.fixture(scope="module")
@@ -42,12 +61,16 @@ def spans():
     return rows + rows[:20]
 
 
+def timeline_of(rows):
+    return Timeline.of(rows, ["key"], ["at", "tie"])
+
+
 @pytest.mark.usefixtures("any_slices")
-class TestWhateverTheSliceWidth:
+class TestWhateverTheSlices:
     def test_totals_before(self, spark, marks):
         rows = frame(spark, "key at tie value", marks).withColumn("peak", F.col("value"))
 
-        result = timeline.with_totals_before(rows, ["key"], ["at", "tie"], ["value"], ["peak"])
+        result = timeline_of(rows).with_totals_before(rows, ["value"], ["peak"])
 
         expected = []
         for position, (key, _, tie, _) in enumerate(marks):
@@ -58,7 +81,7 @@ class TestWhateverTheSliceWidth:
     def test_previous(self, spark, marks):
         rows = frame(spark, "key at tie value", marks)
 
-        result = timeline.with_previous(rows, ["key"], ["at", "tie"], ["tie", "value"])
+        result = timeline_of(rows).with_previous(rows, ["tie", "value"])
 
         expected = [
             (row[2], *(before[2:] if before[0] == row[0] else (None, None)))
@@ -75,9 +98,7 @@ class TestWhateverTheSliceWidth:
             runs[-1][-1] += 1
         rows = frame(spark, "key at tie value", marks).withColumn("length", F.lit(1))
 
-        result = timeline.summarize_runs(
-            rows, ["key"], ["at", "tie"], F.col("tie").isin(starts), sums=["length"]
-        )
+        result = timeline_of(rows).summarize_runs(rows, F.col("tie").isin(starts), ["length"])
 
         assert bag(result) == bag(runs)
 
@@ -85,7 +106,7 @@ class TestWhateverTheSliceWidth:
         proper = sorted(row for row in spans if row[2] > row[1])
         rows = frame(spark, "key start end", proper).withColumn("parts", F.lit(1))
 
-        result = timeline.merge_periods(rows, ["key"], "start", "end", ["parts"])
+        result = periods.merge_periods(rows, ["key"], "start", "end", ["parts"])
 
         merged = []
         for key, start, end in proper:
@@ -121,8 +142,18 @@ class TestWhateverTheSliceWidth:
 def test_slices_narrow_as_the_cluster_grows(spark):
     large = spark.newSession()
     large.conf.set("spark.sql.shuffle.partitions", 20_000)
-    assert timeline.slice_seconds(spark.range(1)) == 86_400
-    assert 365 * 86_400 / timeline.slice_seconds(large.range(1)) >= 40_000
+    assert timeline_of(spark.range(1).toDF("key")).slice_seconds == 86_400
+    assert 365 * 86_400 / timeline_of(large.range(1).toDF("key")).slice_seconds >= 40_000
+
+
+def test_a_key_with_a_third_of_the_rows_is_sliced_and_the_others_are_not(spark):
+    rows = [(n % 100 if n % 3 else -1, ORIGIN + n * HOUR, 0) for n in range(3000)]
+    marks = frame(spark, "key at tie", rows)
+
+    groups = timeline_of(marks).with_previous(marks, ["at"]).groupBy("key", SLICE).count()
+
+    assert bag(groups.dropna().select("key").distinct()) == [(-1,)]
+    assert bag(groups.agg(F.max("count"))) == [(20,)]
 
 
 @pytest.mark.parametrize(
