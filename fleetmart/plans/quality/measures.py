@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
+from fleetmart.functions.columns import any_of
 from fleetmart.functions.durations import MINUTE, seconds
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators import quality
 from fleetmart.operators.joins import look_up, only_known
-from fleetmart.operators.sets import stack_labelled
+from fleetmart.operators.sets import stack, stack_labelled
 from fleetmart.sources.extracts import Extracts
 
 FACT_SOURCES = ("flights", "maintenance_events", "logbook_orders")
@@ -79,13 +80,16 @@ def business_rules() -> dict[str, dict[str, Column]]:
 def impute_flight_counts(spark: SparkSession, source: str) -> DataFrame:
     """Fill the missing head counts of operated flights, and flag each fill.
 
-    Passengers take the mean of their route, and cabin crew the median of their aircraft.
+    Passengers take the mean of their route, and cabin crew the median of their aircraft. Only
+    the few flights with a gap are joined to those figures; the others are never shuffled.
     """
     flights = Extracts(spark, source).read("flights").where(rules.is_operated())
+    counts = ("passengers", "cabin_crew", "flight_crew")
+    has_gap = any_of(F.col(name).isNull() for name in counts)
     route = ["departure_airport", "arrival_airport"]
-    filled = quality.impute_mean(flights, "passengers", route)
+    filled = quality.impute_mean(flights.where(has_gap), "passengers", route, basis=flights)
     filled = quality.impute_median(filled, "cabin_crew", [REGISTRATION], basis=flights)
     filled = quality.impute_constant(filled, "flight_crew", STANDARD_FLIGHT_CREW)
-    counts = ("passengers", "cabin_crew", "flight_crew")
     flags = [f"{name}_imputed" for name in counts]
-    return filled.select("flight_id", REGISTRATION, *counts, *flags)
+    whole = stack([filled, flights.where(~has_gap)]).fillna(False, flags)
+    return whole.select("flight_id", REGISTRATION, *counts, *flags)
