@@ -13,6 +13,11 @@ from fleetmart.session import build_session
 
 Job = Callable[..., DataFrame]
 
+COMMON_OPTIONS = {
+    "output": "where tables are stored (default: a new place in the shared folder)",
+    "run_id": "a name for this run; a restart under it keeps the tables already written",
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """The jobs by name: the public functions that start with ``(spark, source)``."""
@@ -39,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("source", help="where the job's input lies")
+        command.add_argument("source", help="the folder of extracts, unless the job says otherwise")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--save-to", help="write the result to this new folder")
@@ -65,5 +70,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         default=default,
         type=type(default) if isinstance(default, int | float) else str,
         nargs="*" if isinstance(default, tuple) else None,
-        help=None if default is None else "default: %(default)s",
+        help=COMMON_OPTIONS.get(parameter.name) if default is None else "default: %(default)s",
     )

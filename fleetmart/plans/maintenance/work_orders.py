@@ -71,14 +71,16 @@ def repair_deadline_compliance(spark: SparkSession, source: str) -> DataFrame:
 def planned_work_compliance(spark: SparkSession, source: str) -> DataFrame:
     """Man-hours and deadline keeping of forecasted work, per station and planned month.
 
-    An order that names no place takes that of its package.
+    An order that names no place takes that of its package. Only those few orders are joined.
     """
     extracts = Extracts(spark, source)
     packages = extracts.read("work_packages").groupBy("work_package_id")
     places = packages.agg(F.min("execution_place").alias("package_place"))
-    orders = look_up(extracts.read("forecasted_orders"), places, "work_package_id", "left")
+    orders, is_placed = extracts.read("forecasted_orders"), F.col("execution_place").isNotNull()
+    by_package = look_up(orders.where(~is_placed), places, "work_package_id", "left")
+    placed = orders.where(is_placed).unionByName(by_package, allowMissingColumns=True)
     done = F.col("execution_date")
-    return orders.groupBy(
+    return placed.groupBy(
         F.coalesce("execution_place", "package_place").alias("station"),
         dates.month_id("planned").alias("month_id"),
     ).agg(

@@ -115,7 +115,7 @@ class Update(Tables):
     def __init__(self, warehouse: "Warehouse", run_id: str | None):
         super().__init__(warehouse.spark, warehouse.root, warehouse._tables, warehouse.notes)
         self._can_resume = bool(run_id)
-        self._run = f"{warehouse.version + 1}.{quote(run_id or '', safe='')}"
+        self._run = f"{warehouse.version + 1}.{quote(run_id or 'unnamed', safe='')}"
         self._written: set[str] = set()
 
     def claim(self, table: str, method: str) -> None:

@@ -6,7 +6,15 @@ import pytest
 
 from fleetmart import Warehouse
 from fleetmart.operators import hierarchies
-from fleetmart.operators.cube import Cube, CubeError, change_base, drill_across, lattice, roll_up
+from fleetmart.operators.cube import (
+    Cube,
+    CubeError,
+    add_rolled_up_cells,
+    change_base,
+    drill_across,
+    lattice,
+    roll_up,
+)
 from fleetmart.plans.cubes import modelling
 from tests.comparison import assert_same_tables, run_sql
 from tests.rows import bag, flight, frame, listed, write_extracts
@@ -45,6 +53,12 @@ def test_chosen_subsets_can_count_distinct_members(cube):
     assert bag(cells) == [(0, None, 4, 1), (0, "M", 3, 2)]
 
 
+def test_half_a_lattice_can_be_completed_to_the_whole(cube):
+    axes = ["model", "tail"]
+    half = lattice(cube, axes, subsets=[axes, ["tail"]])
+    assert bag(add_rolled_up_cells(half, axes, "tail")) == bag(lattice(cube, axes))
+
+
 def test_a_non_additive_measure_is_never_summed(cube):
     with pytest.raises(CubeError, match="hours"):
         roll_up(replace(cube, non_additive=["hours"]), {"model": "model"})

@@ -26,12 +26,12 @@ def test_a_stopped_rebuild_leaves_the_old_summaries_and_its_restart_none(spark,
     old = write_extracts(tmp_path / "old", aircraft_lookup=FLEET, flights=FLIGHTS)
     new = write_extracts(tmp_path / "new", aircraft_lookup=FLEET, flights=FLIGHTS[:1])
     deliver(old, "logbook_orders", [report(of="MAREP")])
-    before = bag(refresh.refresh_summaries(spark, old, output))
+    before = bag(refresh.refresh_complete(spark, old, output))
     with stopped_at_publication():
-        refresh.refresh_summaries(spark, new, output, run_id="tuesday")
+        refresh.refresh_complete(spark, new, output, run_id="tuesday")
     assert bag(refresh.control_totals(Warehouse(spark, output))) == before
 
-    after = bag(refresh.refresh_summaries(spark, new, output, run_id="tuesday"))
+    after = bag(refresh.refresh_complete(spark, new, output, run_id="tuesday"))
 
     assert (before, after) == ([("XY-AAA", 4, 4, 4, 1, 1)], [("XY-AAA", 1, 1, 1, 0, 0)])
 

@@ -171,6 +171,13 @@ def test_a_period_is_cut_at_each_midnight_inside_it(spark, start, hours, pieces)
     assert bag(result, "piece_date", "piece_length") == expected
 
 
+def test_the_pieces_of_a_period_add_up_to_it(spark, spans):
+    proper = [row for row in set(spans) if row[2] >= row[1]]
+    pieces = periods.split_at_midnight(frame(spark, "key start end", proper), "start", "end")
+    totals = pieces.groupBy("key", "start", "end").agg(F.sum("piece_length"))
+    assert bag(totals) == bag([(key, start, end, end - start) for key, start, end in proper])
+
+
 def test_a_reversed_or_open_period_is_kept_without_a_piece(spark):
     rows = frame(spark, "start end", [(ORIGIN, ORIGIN - 50 * HOUR), (ORIGIN, None), (None, ORIGIN)])
     result = periods.split_at_midnight(rows, "start", "end")
