@@ -63,7 +63,9 @@ def link(rows: DataFrame, partners: DataFrame, keys: Keys) -> DataFrame:
     names = _names(keys)
     pairs = rows.join(partners, names).withColumn("matched", F.lit(True))
     wanted, offered = (side.select(names).distinct() for side in (rows, partners))
-    flagged = flag_known(rows, wanted.join(offered, names, "left_anti"), names, "_is_lone")
+    # If the wanted keys are few, Spark applies them in the scan of the partners.
+    found = offered.join(wanted, names, "left_semi")
+    flagged = flag_known(rows, wanted.join(found, names, "left_anti"), names, "_is_lone")
     is_lone = F.col("_is_lone") | any_of(F.col(name).isNull() for name in names)
     lone = flagged.where(is_lone).select(*rows.columns, F.lit(False).alias("matched"))
     return pairs.unionByName(lone, allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
-from fleetmart.functions.columns import all_of, named, or_zero
+from fleetmart.functions.columns import named, or_zero
 from fleetmart.functions.text import ascii_lower
 from fleetmart.model import dimensions
 from fleetmart.model.dimensions import REGISTRATION
@@ -39,7 +39,6 @@ FLIGHT_ID_FIELDS = {
     "number": (16, 4),
     "registration": (21, 6),
 }
-FLIGHT_ID_LENGTH = 26
 
 
 def quality_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -162,10 +161,8 @@ def audit_flight_ids(spark: SparkSession, source: str) -> DataFrame:
         "destination": F.col("arrival_airport"),
         "registration": F.col(REGISTRATION),
     }
-    hyphens = [start - 1 for start, _ in FLIGHT_ID_FIELDS.values() if start > 1]
-    is_well_formed = (F.length("flight_id") == FLIGHT_ID_LENGTH) & all_of(
-        F.substring("flight_id", position, 1) == "-" for position in hyphens
-    )
+    layout = "-".join("_" * length for _, length in FLIGHT_ID_FIELDS.values())
+    is_well_formed = F.col("flight_id").like(layout)
     findings = [(~is_well_formed, _id_finding("layout", nothing, nothing))]
     for field, place in FLIGHT_ID_FIELDS.items():
         found = F.substring("flight_id", *place)
