@@ -15,13 +15,14 @@ from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.sets import stack, stack_labelled
 from fleetmart.plans.loading.flight_changes import CHANGED_MONTHS, FLIGHTS, merge_log, store_flights
 from fleetmart.plans.summaries.build import DAILY, LAYOUTS, MONTHLY, summarize_flights
-from fleetmart.session import map_concurrently
+from fleetmart.session import map_concurrently, run_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Update, Warehouse
+from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
 SUMMARIZED_AIRCRAFT = "summarized_aircraft"
 ABSORBED_THROUGH = "absorbed_through"
+BY_CHANGE_LOG = "the change log"
 
 # Per source table: where its absorbed rows are stored, and the fact that they become.
 ABSORBED_FACTS = {
@@ -42,9 +43,14 @@ def refresh_daily_incremental(
     aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
     warehouse = Warehouse(spark, output)
     if FLIGHTS not in warehouse:
-        with warehouse.update() as update:
-            store_flights(update, extracts.read("flights"))
-            refresh_daily(update, aircraft)
+        flights = extracts.read("flights")
+        with warehouse.update() as first:
+            first.claim(DAILY, BY_CHANGE_LOG)
+            run_concurrently(
+                spark,
+                lambda: store_flights(first, flights),
+                lambda: _rebuild_daily(first, flights, aircraft),
+            )
     with warehouse.update() as update:
         refresh_daily(update, aircraft, extracts.read("flight_changes"))
     return summaries.by_flight_date(warehouse.read(DAILY))
@@ -72,13 +78,12 @@ def refresh_daily(update: Update, aircraft: DataFrame, log: DataFrame | None = N
 
     Every month is recomputed if there is no log to go by, or if the aircraft have changed.
     """
-    update.claim(DAILY, "the change log")
+    update.claim(DAILY, BY_CHANGE_LOG)
     if log is not None:
         merge_log(update, log)
     months = set(update.notes.pop(CHANGED_MONTHS, []))
-    if _adopt_aircraft(update, aircraft) or log is None:
-        daily = summarize_flights(facts.flight_fact(update.read(FLIGHTS)), aircraft)
-        update.replace(DAILY, daily, LAYOUTS[DAILY])
+    if log is None or _have_changed(aircraft, update):
+        _rebuild_daily(update, update.read(FLIGHTS), aircraft)
     elif months:
         daily = summarize_flights(facts.flight_fact(update.read(FLIGHTS, months)), aircraft)
         update.replace_partitions(DAILY, daily, LAYOUTS[DAILY], months)
@@ -88,19 +93,21 @@ def absorb_new_rows(warehouse: Warehouse, extracts: Extracts) -> None:
     """Add the rows not yet absorbed to the stored facts, and recompute the months that they touch.
 
     A row is new if it was loaded after every absorbed row of its table, however long ago it
-    happened. So a batch that is replayed adds nothing.
+    happened. So a batch that is replayed adds nothing. A change of the aircraft touches all months.
     """
     marks = warehouse.notes.get(ABSORBED_THROUGH, {})
     batch = {table: _loaded_after(extracts, table, marks.get(table)) for table in ABSORBED_FACTS}
     newest = stack_labelled(batch).groupBy("table_name").agg(F.max("loaded_at").cast("string"))
     new_marks = dict(newest.collect())
-    if not new_marks and ABSORBED_THROUGH in warehouse.notes:
-        return
     aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
+    aircraft_changed = _have_changed(aircraft, warehouse)
+    if not new_marks and not aircraft_changed:
+        return
     with warehouse.update() as update:
         update.claim(DAILY, "absorbing new rows")
         touched = _append_facts(update, batch)
-        if _adopt_aircraft(update, aircraft):
+        if aircraft_changed:
+            update.replace(SUMMARIZED_AIRCRAFT, aircraft)
             touched = {fact: update.partitions(fact) for fact in touched}
         _recompute(update, aircraft, touched["absorbed_flight"], set().union(*touched.values()))
         update.notes[ABSORBED_THROUGH] = marks | new_marks
@@ -132,11 +139,14 @@ def _recompute(
     update.replace_partitions(MONTHLY, summaries.monthly_summary(totals), LAYOUTS[MONTHLY], months)
 
 
-def _adopt_aircraft(update: Update, aircraft: DataFrame) -> bool:
-    """Keep the dimension that the summaries are built with, and tell whether it has changed."""
-    if SUMMARIZED_AIRCRAFT in update:
-        both = stack([aircraft, update.read(SUMMARIZED_AIRCRAFT)])
-        if both.groupBy(*aircraft.columns).count().where(F.col("count") != 2).isEmpty():
-            return False
-    update.replace(SUMMARIZED_AIRCRAFT, aircraft)
-    return True
+def _rebuild_daily(update: Update, flights: DataFrame, aircraft: DataFrame) -> None:
+    daily = summarize_flights(facts.flight_fact(flights), aircraft)
+    update.replace_all({DAILY: daily, SUMMARIZED_AIRCRAFT: aircraft}, LAYOUTS)
+
+
+def _have_changed(aircraft: DataFrame, tables: Tables) -> bool:
+    """Whether the aircraft differ from those that the summaries were built with."""
+    if SUMMARIZED_AIRCRAFT not in tables:
+        return True
+    both = stack([aircraft, tables.read(SUMMARIZED_AIRCRAFT)])
+    return not both.groupBy(*aircraft.columns).count().where(F.col("count") != 2).isEmpty()

@@ -64,3 +64,8 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side."""
+    map_concurrently(spark, lambda action: action(), actions)

@@ -16,7 +16,8 @@ def stream_daily_summary(
 ) -> DataFrame:
     """Add newly arrived flights, however late, to the stored daily summary.
 
-    A month that gains flights is also brought in line with the aircraft's current models.
+    A flight counts if its aircraft is listed by the time it arrives. A month that gains flights
+    is also brought in line with the aircraft's current models.
     """
     extracts = Extracts(spark, source)
     aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))

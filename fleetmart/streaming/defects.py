@@ -9,7 +9,7 @@ from fleetmart.functions import dates, rules
 from fleetmart.functions.durations import DAY, interval
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.periods import merge_periods
-from fleetmart.session import cut_lineage
+from fleetmart.session import cut_lineage, run_concurrently
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.layouts import BY_MONTH
 from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
@@ -62,8 +62,12 @@ def add_failures(update: Update, failures: DataFrame, quiet_days: int) -> None:
     if EPISODES in update and months:
         reachable = {month for month in update.partitions(EPISODES) if month >= min(months)}
         episodes = episodes.unionByName(update.read(EPISODES, reachable).drop("month_id"))
-    update.append(FAILURES, new, BY_MONTH)
-    update.replace_partitions(EPISODES, _join_episodes(episodes, quiet_days), BY_MONTH, reachable)
+    joined = _join_episodes(episodes, quiet_days)
+    run_concurrently(
+        update.spark,
+        lambda: update.append(FAILURES, new, BY_MONTH),
+        lambda: update.replace_partitions(EPISODES, joined, BY_MONTH, reachable),
+    )
 
 
 def _join_episodes(episodes: DataFrame, quiet_days: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Refreshes rewrite only what changed, equal a full rebuild, and survive a stop."""
 
+import pytest
+
 from fleetmart import Warehouse
 from fleetmart.model.dimensions import aircraft_dimension
 from fleetmart.plans.loading.flight_changes import merge_flight_changes
@@ -77,6 +79,22 @@ def test_everything_is_rebuilt_for_new_aircraft_or_without_a_change_log(spark, t
     assert untouched_months(before, files_by_month(spark, output, build.DAILY)) == []
 
 
+def test_two_ways_of_keeping_the_summaries_cannot_be_mixed(spark, tmp_path, output):
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS)
+    build.daily_summary(spark, source, output)
+    for job in (incremental.refresh_daily_incremental, incremental.refresh_monthly_late_rows):
+        with pytest.raises(ValueError, match="kept by complete rebuilds"):
+            job(spark, source, output)
+    assert Warehouse(spark, output).version == 1
+
+
+def test_a_newly_listed_aircraft_gets_its_earlier_months(spark, tmp_path, output):
+    source = write_extracts(tmp_path, flights=FLIGHTS)
+    assert incremental.refresh_monthly_late_rows(spark, source, output, cutoffs=()).count() == 0
+    deliver(source, "aircraft_lookup", FLEET)
+    assert incremental.refresh_monthly_late_rows(spark, source, output, cutoffs=()).count() == 4
+
+
 def test_a_late_outage_rewrites_its_own_months_once(spark, tmp_path, output):
     source = write_extracts(
         tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS, maintenance_events=[event("2024-02-10")]
