@@ -32,5 +32,5 @@ def apply_changes(flights: DataFrame, changes: DataFrame) -> DataFrame:
 
     So an update of an unknown flight inserts it, and a delete of one does nothing.
     """
-    untouched = look_up(flights, changes.select("flight_id"), "flight_id", "left_anti")
+    untouched = look_up(flights, changes.select("flight_id"), "flight_id", "left_anti", salt=True)
     return changed_rows(changes).unionByName(untouched, allowMissingColumns=True)

@@ -28,10 +28,13 @@ def screen(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn(REJECT_REASON, reason)
 
 
-def screen_orphans(rows: DataFrame, parents: DataFrame, key: str, reason: str) -> DataFrame:
+def screen_orphans(
+    rows: DataFrame, parents: DataFrame, key: str, reason: str, *, salt: bool = False
+) -> DataFrame:
     """Reject, for the given ``reason``, the rows whose ``key`` does not occur in ``parents``."""
-    flagged = flag_known(rows, parents, key, "_has_parent").select(*rows.columns, "_has_parent")
-    return screen(flagged, {reason: ~F.col("_has_parent")}).drop("_has_parent")
+    flagged = flag_known(rows, parents, key, "_has_parent", salt=salt)
+    ordered = flagged.select(*rows.columns, "_has_parent")
+    return screen(ordered, {reason: ~F.col("_has_parent")}).drop("_has_parent")
 
 
 def accepted(rows: DataFrame) -> DataFrame:

@@ -91,5 +91,5 @@ def replace_natural_key(
     fact: DataFrame, keys: DataFrame, natural: str, surrogate: str
 ) -> DataFrame:
     """Swap a fact's ``natural`` key for its ``surrogate``, which is null for unknown members."""
-    keyed = look_up(fact, keys.select(natural, surrogate), natural, "left")
+    keyed = look_up(fact, keys.select(natural, surrogate), natural, "left", salt=True)
     return keyed.select([surrogate if name == natural else name for name in fact.columns])

@@ -3,6 +3,9 @@
 Nothing here forces a broadcast, because dimensions grow with the fleet. Spark broadcasts a side
 whose measured size is under its threshold. Beyond that it shuffles, and these operators shape
 the plan so that adaptive execution is able to split the partition of a hot key.
+
+Adaptive execution goes by compressed size, so it overlooks a heap of identical rows. A lookup
+of raw event rows, which may hold such a heap, can therefore also be salted.
 """
 
 from collections.abc import Sequence
@@ -11,20 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import any_of
+from fleetmart.session import shuffle_tasks
 
 Keys = str | Sequence[str]
 
+# Every key with this share of the rows is salted. The sketch that finds them holds fifty keys.
+SALTED_SHARE = 0.02
+
 
-def look_up(rows: DataFrame, members: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, members: DataFrame, keys: Keys, how: str = "inner", *, salt: bool = False
+) -> DataFrame:
     """Join many ``rows`` to ``members``, a table with at most one row per key.
 
     Such a table is usually an aggregate on the same key. Spark would then join it in place,
     and it only splits a skewed join whose sides are both plain shuffles. Adding the key's hash
     to the join key changes no match, but gives the members a shuffle of their own.
+
+    ``salt`` spreads the frequent keys over all tasks, for one more pass over the key columns.
     """
     names = _names(keys)
     key_hash = F.hash(*[F.col(name).try_cast(rows.schema[name].dataType) for name in names])
     left, right = (side.withColumn("_hash", key_hash) for side in (rows, members))
+    if salt:
+        left, right = _salted(left, right)
     return left.join(right, [*names, "_hash"], how).drop("_hash")
 
 
@@ -38,15 +51,17 @@ def star_join(fact: DataFrame, *dimensions: tuple[DataFrame, Keys]) -> DataFrame
     return fact
 
 
-def flag_known(rows: DataFrame, others: DataFrame, keys: Keys, flag: str) -> DataFrame:
+def flag_known(
+    rows: DataFrame, others: DataFrame, keys: Keys, flag: str, *, salt: bool = False
+) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key occurs in ``others``, however often."""
     known = others.select(_names(keys)).distinct().withColumn(flag, F.lit(True))
-    return look_up(rows, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+    return look_up(rows, known, keys, "left", salt=salt).withColumn(flag, F.col(flag).isNotNull())
 
 
-def only_known(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
+def only_known(rows: DataFrame, others: DataFrame, keys: Keys, *, salt: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return look_up(rows, others.select(_names(keys)).distinct(), keys, "left_semi")
+    return look_up(rows, others.select(_names(keys)).distinct(), keys, "left_semi", salt=salt)
 
 
 def only_unknown(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
@@ -65,11 +80,26 @@ def link(rows: DataFrame, partners: DataFrame, keys: Keys) -> DataFrame:
     wanted, offered = (side.select(names).distinct() for side in (rows, partners))
     # If the wanted keys are few, Spark applies them in the scan of the partners.
     found = offered.join(wanted, names, "left_semi")
-    flagged = flag_known(rows, wanted.join(found, names, "left_anti"), names, "_is_lone")
+    flagged = flag_known(rows, wanted.join(found, names, "left_anti"), names, "_is_lone", salt=True)
     is_lone = F.col("_is_lone") | any_of(F.col(name).isNull() for name in names)
     lone = flagged.where(is_lone).select(*rows.columns, F.lit(False).alias("matched"))
     return pairs.unionByName(lone, allowMissingColumns=True)
 
 
+def _salted(rows: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vary the hash of each frequent key among its rows, and repeat its member for every variant.
+
+    The salt is the number of the task that holds the row. Unlike a hash of the row it differs
+    among copies, and unlike a random number it is the same when a lost task is run again.
+    """
+    (frequent,) = rows.stat.freqItems(["_hash"], SALTED_SHARE).first()
+    key_hash = F.col("_hash").cast("long")
+    variants = F.when(key_hash.isin(frequent), shuffle_tasks(rows.sparkSession)).otherwise(1)
+    return (
+        rows.withColumn("_hash", key_hash + F.spark_partition_id() % variants),
+        members.withColumn("_hash", F.explode(F.sequence(key_hash, key_hash + variants - 1))),
+    )
+
+
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

@@ -94,7 +94,8 @@ def within_periods(
     )
     # Most rows lie on days that no period of their key touches, and need not join the sweep.
     dated = rows.withColumn("piece_date", F.to_date(at))
-    near = only_known(dated, split_at_midnight(periods, start, end), [*keys, "piece_date"])
+    touched_days = split_at_midnight(periods, start, end)
+    near = only_known(dated, touched_days, [*keys, "piece_date"], salt=True)
     probes = near.select(*keys, at, F.lit(True).alias("is_probe"))
     marks = stack([edges, probes.distinct()])
     timeline = Timeline.of(stack([rows.select(keys), periods.select(keys)]), keys, [at, "is_probe"])
@@ -105,4 +106,4 @@ def within_periods(
         F.col("opened_before").alias("open_periods"),
         F.col("until_before").alias("open_until"),
     )
-    return look_up(rows, covered, [*keys, at])
+    return look_up(rows, covered, [*keys, at], salt=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import named
 from fleetmart.functions.durations import DAY, elapsed, instant
+from fleetmart.session import shuffle_tasks
 
 SLICE = "_slice"
 SLICES_PER_TASK_AND_YEAR = 4
@@ -44,7 +45,7 @@ class Timeline:
         A key is hot if it has more than one task's share, so there are fewer of them than tasks.
         A slice is a day, or less where a year has too few days to keep all tasks busy.
         """
-        tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(source.sparkSession)
         sizes = source.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
         hot = sizes.where(F.col("count") * tasks > sizes.agg(F.sum("count")).scalar()).collect()
         width = max(1, min(DAY, 365 * DAY // (SLICES_PER_TASK_AND_YEAR * tasks)))

@@ -16,6 +16,7 @@ from fleetmart.operators.constraints import (
     screen_orphans,
 )
 from fleetmart.operators.sets import stack, stack_labelled
+from fleetmart.session import map_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Tables, Warehouse
@@ -38,10 +39,12 @@ def load_event_warehouse(
         "fact_logbook": facts.logbook_fact(extracts.read("logbook_orders")),
         "fact_maintenance": facts.screened_maintenance_fact(extracts.read("maintenance_events")),
     }
-    screened = {
-        table: screen_orphans(facts.with_month(rows), aircraft, REGISTRATION, "unknown_aircraft")
-        for table, rows in offered.items()
-    }
+
+    def screen_fact(fact: DataFrame) -> DataFrame:
+        dated = facts.with_month(fact)
+        return screen_orphans(dated, aircraft, REGISTRATION, "unknown_aircraft", salt=True)
+
+    screened = dict(zip(offered, map_concurrently(spark, screen_fact, offered.values())))
     warehouse = Warehouse(spark, output)
     with warehouse.update(run_id) as update:
         by_month = dict.fromkeys(FACT_TABLES, layouts.EVENT_FACT)

@@ -56,7 +56,7 @@ def merge_log(update: Update, log: DataFrame) -> None:
     undoes an update nor revives a deleted flight.
     """
     changes = cut_lineage(_not_yet_applied(update, deciding_changes(log)))
-    losing = look_up(update.read(FLIGHTS), changes.select("flight_id"), "flight_id", "left_semi")
+    losing = look_up(update.read(FLIGHTS), changes, "flight_id", "left_semi", salt=True)
     gaining = with_departure_month(changed_rows(changes))
     months = partitions_of(stack([losing, gaining]), "month_id")
     if months:

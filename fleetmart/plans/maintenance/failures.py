@@ -62,8 +62,8 @@ def usage_since_revision(spark: SparkSession, source: str) -> DataFrame:
     at_revision = readings.where(F.col("at") == F.col("revision_end")).select(
         REGISTRATION, "revision_end", F.struct("cycles", "hours").alias("reset")
     )
-    read = look_up(failures, at_failure, [REGISTRATION, "start_time"])
-    return look_up(read, at_revision, [REGISTRATION, "revision_end"], "left").select(
+    both = look_up(at_failure, at_revision, [REGISTRATION, "revision_end"], "left")
+    return look_up(failures, both, [REGISTRATION, "start_time"], salt=True).select(
         rules.event_id().alias("maintenance_id"),
         REGISTRATION,
         "start_time",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions import rules
-from fleetmart.operators.joins import only_known
 from fleetmart.operators.sets import stack
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Layout, Update, Warehouse
@@ -46,7 +45,7 @@ def _matches(with_interruptions: DataFrame, with_flights: DataFrame) -> DataFram
     """Copies are dropped on both sides before the join, so that they do not multiply."""
     interruptions = with_interruptions.dropna(subset=["departure_date"]).drop("scheduled_departure")
     flights = with_flights.select("flight_id", "scheduled_departure").dropna()
-    hit = only_known(flights, interruptions, "flight_id").distinct()
+    hit = flights.distinct().join(interruptions.select("flight_id").distinct(), "flight_id", "semi")
     days = F.array(*[F.date_add("departure_date", offset) for offset in DAY_OFFSETS])
     wanted = interruptions.distinct().withColumn("day", F.explode(days))
     offered = hit.withColumn("day", F.to_date("scheduled_departure"))

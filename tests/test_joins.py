@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetmart.operators import joins
 from fleetmart.operators.sets import scan_with_children, union_keys
 from fleetmart.operators.versions import integrate, latest
+from tests.comparison import assert_same_rows
 from tests.rows import bag, frame
 
 
@@ -71,6 +72,26 @@ def test_a_hot_key_is_split_even_against_an_aggregated_dimension(without_broadca
     assert was_split(joins.look_up(skewed(without_broadcast), members, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(without_broadcast, how):
+    rows = skewed(without_broadcast).withColumn("key", F.nullif("key", F.lit(7)))
+    members = without_broadcast.range(400).selectExpr("int(id) AS key", "-id AS detail")
+    salted = joins.look_up(rows, members, "key", how, salt=True)
+    assert_same_rows(salted, rows.join(members, "key", how))
+
+
+def test_salting_spreads_a_heap_of_identical_rows(without_broadcast):
+    without_broadcast.conf.set("spark.sql.adaptive.enabled", False)
+    rows = skewed(without_broadcast).select("key")
+    members = without_broadcast.range(500).toDF("key")
+
+    def largest_task(salt):
+        joined = joins.look_up(rows, members, "key", salt=salt)
+        return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
+
+    assert largest_task(salt=True) < 10_000 < largest_task(salt=False)
+
+
 def test_link_splits_a_hot_key_on_the_partner_side(without_broadcast):
     rows = without_broadcast.range(600).toDF("key")
     assert was_split(joins.link(rows, skewed(without_broadcast), "key"))

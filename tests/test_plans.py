@@ -66,5 +66,10 @@ def test_unused_measures_cost_no_columns(plan_of):
     assert columns == {"aircraft_registration", "actual_departure", "actual_arrival", "cancelled"}
 
 
+def test_salting_does_not_get_in_the_way_of_column_pruning(plan_of):
+    plan = plan_of("flights_during_outages")
+    assert "SPARK_PARTITION_ID" in plan and "passengers" not in plan
+
+
 def test_a_ranking_is_cut_in_each_task_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, Partial", plan_of("least_reliable_aircraft"))
