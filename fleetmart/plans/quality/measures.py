@@ -8,7 +8,7 @@ from fleetmart.functions.columns import any_of
 from fleetmart.functions.durations import MINUTE, seconds
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators import quality
-from fleetmart.operators.joins import look_up
+from fleetmart.operators.joins import look_up, only_known
 from fleetmart.operators.sets import stack, stack_labelled
 from fleetmart.sources.extracts import Extracts
 
@@ -30,10 +30,9 @@ def measure_accuracy(spark: SparkSession, source: str, tolerance_minutes: float
     """
     extracts = Extracts(spark, source)
     recorded = extracts.read("interruptions").where(F.col("kind") == "Delay")
-    flights = extracts.read("flights").groupBy("flight_id")
-    seen = flights.agg(F.max(rules.departure_delay()).alias("seen"))
-    wanted = seen.join(recorded.select("flight_id").distinct(), "flight_id", "left_semi")
-    compared = look_up(recorded, wanted, "flight_id", "left", salt=True)
+    delayed = only_known(extracts.read("flights"), recorded, "flight_id", salt=True)
+    seen = delayed.groupBy("flight_id").agg(F.max(rules.departure_delay()).alias("seen"))
+    compared = look_up(recorded, seen, "flight_id", "left", salt=True)
     error = (F.col("duration_seconds") - seconds("seen")).cast("double") / MINUTE
     dated = compared.withColumn("month_id", dates.month_id("departure_date"))
     return quality.accuracy(dated, ["month_id", "airport"], error, tolerance_minutes)
