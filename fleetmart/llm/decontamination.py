@@ -87,7 +87,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int)
             )
         )
         screen = partial(_suspects, min_match, _bloom_filter(item_seeds))
-        suspects = keyed_texts(docs).mapInArrow(screen, f"{KEY_TYPES}, text string, seeds array<long>")
+        schema = f"{KEY_TYPES}, text string, seeds array<long>"
+        suspects = keyed_texts(docs).mapInArrow(screen, schema)
         suspects = stage(suspects.distinct())
 
         pairs = stage(_candidate_pairs(suspects, item_seeds, min_match, percent, stage))

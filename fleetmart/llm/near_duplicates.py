@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.batches import Batches, byte_strings, slices
 from fleetmart.llm.components import components
-from fleetmart.llm.documents import KEY, keyed, texts_of
+from fleetmart.llm.documents import KEY, is_blank, keyed, texts_of
 from fleetmart.llm.jaccard_tiles import block_share, hold_meetings
 from fleetmart.llm.skew import repeated_keys, salted_join
 from fleetmart.llm.staging import Stage, scratch_tables, written
@@ -72,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("count")
             )
         )
-        copied = distinct.where("count > 1").select("digest", "count", F.col("doc_id").alias("root"))
+        copied = distinct.where("count > 1").drop("signature").withColumnRenamed("doc_id", "root")
         copies = salted_join(usable, copied, ["digest"], "doc_id").select("doc_id", "root")
 
         candidates = stage(_candidates(distinct, texts_of(docs), similarity, stage))
@@ -130,7 +130,7 @@ def _candidates(
         F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality")
     )
     with_text = texts.join(members, "doc_id", "left_semi").distinct().join(members, "doc_id")
-    return with_text.where(F.col("text").rlike(r"\S")).withColumn("load", block_share(F.col("text")))
+    return with_text.where(~is_blank(F.col("text"))).withColumn("load", block_share(F.col("text")))
 
 
 def _links(candidates: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -142,7 +142,7 @@ def _links(candidates: DataFrame, similarity: Similarity, stage: Stage) -> DataF
         shingle_words=similarity.shingle_words,
         percent=similarity.percent,
     )
-    members = candidates.select("doc_id", "load", "centrality", F.explode("buckets").alias("bucket"))
+    members = candidates.drop("text").withColumn("bucket", F.explode("buckets"))
     standing = F.struct((-F.col("centrality")).alias("rank"), "doc_id")
     buckets = stage(
         members.groupBy("bucket").agg(F.min(standing).alias("head"), F.count("*").alias("count"))

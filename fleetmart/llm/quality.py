@@ -32,7 +32,7 @@ PRIOR_CONFIDENCE = 0.9
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic ``weights`` for ``FEATURES`` and a constant, and the ``prior`` share of good text."""
+    """Logistic ``weights`` of ``FEATURES`` and a constant, and the ``prior`` share of good text."""
 
     weights: tuple[float, ...]
     prior: float
@@ -75,13 +75,17 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     return QualityModel(tuple(weights.tolist()), prior)
 
 
-def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Per row, whatever its id: ``doc_id``, ``score`` and ``predicted``, 1 from ``threshold`` on."""
+def score_documents(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Per row, whatever its id: ``doc_id``, ``score`` and ``predicted``, 1 from ``threshold``."""
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score at least ``threshold``."""
     return docs.where(model.score("text") >= threshold)
 
@@ -134,7 +138,7 @@ def _estimate_prior(examples: DataFrame, ranking: np.ndarray) -> float:
     Above a high enough score nearly all text is good. The cut with the least upper confidence
     bound is taken.
     """
-    terms = (F.col("features")[place] * weight for place, weight in enumerate(ranking[:-1].tolist()))
+    terms = (F.col("features")[at] * weight for at, weight in enumerate(ranking[:-1].tolist()))
     score = 1 / (1 + F.exp(-sum(terms, F.lit(float(ranking[-1])))))
     bins = examples.groupBy(F.floor(score * SCORE_BINS)).agg(F.count_if("is_trusted"), F.count("*"))
     _, trusted, everything = np.cumsum(sorted(bins.collect(), reverse=True), axis=0).T

@@ -43,7 +43,8 @@ class FrequencyTable:
     @cached_property
     def symbol_in_slot(self) -> np.ndarray:
         """The symbol that owns each of the slots."""
-        return np.repeat(self.symbols.astype(np.min_scalar_type(self.symbols[-1])), self.frequencies)
+        narrow = self.symbols.astype(np.min_scalar_type(self.symbols[-1]))
+        return np.repeat(narrow, self.frequencies)
 
 
 def encode(symbols: np.ndarray, table: FrequencyTable) -> tuple[np.ndarray, np.ndarray]:

@@ -41,7 +41,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A word goes if it is in a run of ``window`` words that also starts anywhere else, in the same
     document or another. So every occurrence goes, the first too, and all is judged on the input.
     Words are split at ASCII white space and compared unchanged. The remaining ones are joined by
-    one space. A span has the ``first`` removed word, counted from 0, and the ``end`` after its last.
+    one space. A span has the ``first`` removed word, counted from 0, and the ``end`` past its last.
 
     A null or blank text gives an empty one. Ids play no part, so rows with a null or repeated id
     are documents like any other, and a repeated row is a repetition. Other columns are ignored,
@@ -73,7 +73,8 @@ def _stretches(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
     anchors = stage(texts.mapInArrow(partial(_anchors, window), f"{SPAN}, minimizer long"))
     shared = stage(repeated_keys(anchors, "minimizer"))
     spans = stage(_per_document(salted_join(anchors, shared, ["minimizer"], "key", "left_semi")))
-    stretches = texts.join(spans, KEY).mapInArrow(_excerpts, f"{KEY_TYPES}, first long, text binary")
+    schema = f"{KEY_TYPES}, first long, text binary"
+    stretches = texts.join(spans, KEY).mapInArrow(_excerpts, schema)
     return stage(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
 

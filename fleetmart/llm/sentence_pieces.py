@@ -52,7 +52,8 @@ class PieceCodec:
 
     def __init__(self, serialised: bytes):
         model = sentencepiece_model_pb2.ModelProto.FromString(serialised)
-        training, normalising, kinds = model.trainer_spec, model.normalizer_spec, model.SentencePiece
+        training, normalising = model.trainer_spec, model.normalizer_spec
+        kinds = model.SentencePiece
         lattices = {training.UNIGRAM: UnigramLattice, training.BPE: MergeLattice}
         is_special = any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces)
         if training.model_type not in lattices or is_special or training.treat_whitespace_as_suffix:

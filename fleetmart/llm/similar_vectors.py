@@ -147,7 +147,8 @@ def _search(points: DataFrame, index: HammingIndex, threshold: float, stage: Sta
 def _add_keys(index: HammingIndex, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, VALUES_AT_ONCE, "embedding"):
         keys = index.keys(_units(batch["embedding"], len(index.centre)))
-        yield with_columns(batch, keys=lists(keys.ravel(), np.arange(len(batch) + 1) * len(keys[0])))
+        bounds = np.arange(len(batch) + 1) * index.tables
+        yield with_columns(batch, keys=lists(keys.ravel(), bounds))
 
 
 def _rerank_tiles(threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -157,7 +158,7 @@ def _rerank_tiles(threshold: float, batches: Batches) -> Iterator[pa.RecordBatch
 
 def _rerank(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
     units = _units(tile["embedding"])
-    is_left, is_right = (tile[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right"))
+    is_left, is_right = np.array(tile["is_left"]), np.array(tile["is_right"])
     rows, columns = np.nonzero(units[is_left] @ units[is_right].T >= threshold)
     left, right = np.flatnonzero(is_left)[rows], np.flatnonzero(is_right)[columns]
     counts_here = (left < right) | ~is_right[left]

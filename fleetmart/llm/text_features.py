@@ -25,8 +25,8 @@ WORD_FEATURES = (
     "commonest_word",
     "short_words",
     "long_words",
-    "starts_without_letter",
-    "ends_without_letter",
+    "starts_with_symbol",
+    "ends_with_symbol",
     "brevity",
 )
 FEATURES = (*CHARACTER_CLASSES, *WORD_FEATURES)
@@ -34,7 +34,7 @@ FEATURES = (*CHARACTER_CLASSES, *WORD_FEATURES)
 IN_CLASS = np.array(
     [[chr(byte) in members for members in CHARACTER_CLASSES.values()] for byte in range(256)], float
 )
-IS_NOT_LETTER = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)])
+IS_SYMBOL = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 SHORT_WORD_BYTES, LONG_WORD_BYTES = 3, 20
 
 
@@ -50,8 +50,8 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         [
             lengths <= SHORT_WORD_BYTES,
             lengths >= LONG_WORD_BYTES,
-            IS_NOT_LETTER[words.data[words.starts]],
-            IS_NOT_LETTER[words.data[words.ends - 1]],
+            IS_SYMBOL[words.data[words.starts]],
+            IS_SYMBOL[words.data[words.ends - 1]],
         ]
     )
     triples = gram_hashes(hashes, 3)

@@ -82,7 +82,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 def _write(
     tokenizer: SharedModel, end_id: int, block_bytes: int, uri: str, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    blocks = (_tokenize(batch, tokenizer.loaded(), end_id) for batch in slices(batches, block_bytes))
+    blocks = (_tokenize(part, tokenizer.loaded(), end_id) for part in slices(batches, block_bytes))
     task, start = TaskContext.get().partitionId(), 0
     for number in count():
         if not (held := list(islice(blocks, BLOCKS_PER_FILE))):

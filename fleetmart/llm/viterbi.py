@@ -45,7 +45,7 @@ class Lattice:
         raise NotImplementedError
 
     def _move(self, text: str) -> tuple[str, tuple[str, ...]]:
-        """The longest suffix of ``text`` that may still grow into a piece, and those that are one."""
+        """The longest suffix of ``text`` that may grow into a piece, and those that are one."""
         suffixes = [text[start:] for start in range(len(text) + 1)]
         endings = (*(suffix for suffix in suffixes[:-2] if suffix in self._scores), text[-1])
         return next(suffix for suffix in suffixes if suffix in self._beginnings), endings

@@ -88,7 +88,8 @@ def describe_pages(records: DataFrame) -> DataFrame:
     ``record_type``, the page that a revisit ``refers_to``, ``url`` and ``record_bytes``.
     """
     header, digest = F.col("header"), F.col("digest")
-    names_payload = warc_field(header, "WARC-Payload-Digest") == F.concat(F.lit(DIGEST_LABEL), digest)
+    labelled = F.concat(F.lit(DIGEST_LABEL), digest)
+    names_payload = warc_field(header, "WARC-Payload-Digest") == labelled
     is_sound = names_payload & has_declared_length(header, F.col("payload"))
     complaint = F.raise_error(F.concat(F.lit("a header contradicts payload "), digest))
     return records.select(
@@ -108,7 +109,7 @@ def _addressed(rows: DataFrame) -> DataFrame:
 
 
 def _store_payloads(rows: DataFrame, folder: str, *measures: Column) -> DataFrame:
-    """Store each distinct payload. They are grouped by their bytes, and then no digest may repeat."""
+    """Store each distinct payload. They are grouped by their bytes, so no digest may repeat."""
     distinct = rows.groupBy("digest", "payload").agg(F.count("*").alias("count"), *measures)
     payloads = written(distinct.withColumn("size", F.length("payload")), f"{folder}/payloads")
     if not repeated_keys(payloads, "digest").isEmpty():

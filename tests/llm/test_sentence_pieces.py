@@ -92,5 +92,6 @@ def test_odd_ids_decode_to_something_defined(spark, library):
 
 def test_the_sample_and_no_documents(spark, sample, documents, no_documents, library):
     expected = [(row.doc_id, library.encode(row.text)) for row in documents.collect()]
-    assert bag(queries.sentencepiece_encoding(spark, sample).select("doc_id", "ids")) == bag(expected)
+    encoded = queries.sentencepiece_encoding(spark, sample)
+    assert bag(encoded.select("doc_id", "ids")) == bag(expected)
     assert decode_documents(encode_documents(no_documents)).count() == 0

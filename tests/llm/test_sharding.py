@@ -39,7 +39,7 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark, monkeypatch):
     monkeypatch.setattr("fleetmart.llm.sharding.COPIES_AT_ONCE", 7)
     rows = [(number, f"text {number}") for number in range(300)] + [(5, "again")] * 30
     rows += [(None, None), (None, ""), (6, "long " * 200_000)]
-    docs = corpus(spark, rows).withColumns({"shard": F.lit(9), "slot": F.lit(9), "record": F.lit(9)})
+    docs = corpus(spark, rows).withColumns(dict.fromkeys(["shard", "slot", "record"], F.lit(9)))
     manifest = shard_manifest(docs, "doc_id", [1, 1, 2]).collect()
 
     assert bag(row.record for row in manifest) == bag(docs)

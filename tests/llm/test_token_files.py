@@ -107,5 +107,6 @@ def test_no_documents_make_a_complete_folder(spark, no_documents, output, vocabu
 
 def test_the_sample_comes_back_with_its_places_and_checksums(spark, sample, documents, vocabulary):
     rows = sorted(documents.select("doc_id", "text").collect())
-    expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in laid_out(rows, vocabulary)]
+    laid = laid_out(rows, vocabulary)
+    expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in laid]
     assert bag(queries.token_id_files(spark, sample)) == bag(expected)

@@ -35,7 +35,8 @@ PAGES = [
 
 
 def pages_of(spark, rows):
-    pages = spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string")
+    schema = "page_id long, url string, html string"
+    pages = spark.createDataFrame([row[:3] for row in rows], schema)
     return with_clashing_columns(pages)
 
 
@@ -50,7 +51,8 @@ def test_records_come_back_typed_and_each_payload_is_stored_once(spark, archive)
     expected = []
     for page_id, _, html, kind, original in PAGES:
         payload = (html or "").encode()
-        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, original))
+        digest = hashlib.sha256(payload).hexdigest()
+        expected.append((page_id, len(payload), digest, kind, original))
     described = describe_pages(restore_records(spark, archive))
     assert bag(described.drop("url", "record_bytes")) == bag(expected)
     assert spark.read.parquet(f"{archive}/payloads").count() == 4
