@@ -9,13 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fleetmart import plans, streaming
-from fleetmart.session import build_session
+from fleetmart.session import build_session, fresh_folder
 
 Job = Callable[..., DataFrame]
 
 COMMON_OPTIONS = {
     "output": "where tables are stored (default: a new place in the shared folder)",
     "run_id": "a name for this run; a restart under it keeps the tables already written",
+    "first_month": "the first month to report on, as yyyy-MM",
+    "last_month": "the last month to report on, as yyyy-MM",
+    "changes": "the folder that holds the change log (default: the source)",
 }
 
 
@@ -44,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("source", help="the folder of extracts, unless the job says otherwise")
+        command.add_argument("source", help="usually a folder of extracts or a warehouse")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--save-to", help="write the result to this new folder")
@@ -56,7 +59,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, folder, file_format = (options.pop(name) for name in ("job", "save_to", "format"))
-    result = job(build_session(), **options)
+    spark = build_session()
+    if "output" in options and not options["output"]:
+        options["output"] = fresh_folder(spark, "warehouse")
+        print(f"Storing tables in {options['output']}")
+    result = job(spark, **options)
     if folder:
         result.write.save(folder, format=file_format, header=True)
     else:

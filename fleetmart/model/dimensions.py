@@ -42,6 +42,12 @@ def reporting_aircraft(lookup: DataFrame) -> DataFrame:
     return name_unknowns(aircraft_dimension(lookup), AIRCRAFT_ATTRIBUTES)
 
 
+def changed_aircraft(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The registrations in which two states of the dimension differ, once or twice each."""
+    versions = one.unionByName(other).groupBy(REGISTRATION, *AIRCRAFT_ATTRIBUTES).count()
+    return versions.where(F.col("count") != 2).select(REGISTRATION)
+
+
 def audited_aircraft(lookup: DataFrame) -> DataFrame:
     """The aircraft dimension, with each member's ``line_count`` and whether its lines disagree."""
     description = F.struct(*AIRCRAFT_ATTRIBUTES)

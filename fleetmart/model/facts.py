@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
-from fleetmart.functions.columns import named, or_zero
+from fleetmart.functions.columns import ColumnOrName, named, or_zero
 from fleetmart.functions.durations import DAY, interval, rounded_units
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.measures import (
@@ -40,10 +40,10 @@ def per_month(totals: Callable[..., DataFrame], fact: DataFrame, *keys: str) ->
     return with_month(totals(fact, *keys, month)).drop("time_id")
 
 
-def flight_fact(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def flight_fact(flights: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One row per flight, booked to its scheduled day, which even a cancelled one has.
 
-    ``keep`` names source columns to carry along.
+    ``keep`` gives further columns to carry along.
     """
     return flights.select(
         REGISTRATION,
@@ -56,6 +56,17 @@ def flight_fact(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def detailed_flight_fact(flights: DataFrame) -> DataFrame:
+    """The flight fact with what the strict delay rules need and rounded minutes cannot tell.
+
+    ``strict_delay`` is the delay in seconds if it lies inside the band, and ``is_coded_delay``
+    says whether it also has a code.
+    """
+    strict_delay = F.when(rules.is_strict_delay(), rounded_units(rules.departure_delay(), 1))
+    details = {"strict_delay": strict_delay, "is_coded_delay": rules.is_coded_delay()}
+    return flight_fact(flights, keep=named(details))
+
+
 def logbook_fact(logbook_orders: DataFrame) -> DataFrame:
     """One row per report: who reported on which aircraft, when and where."""
     return logbook_orders.select(

@@ -26,8 +26,9 @@ FORMULAS: dict[str, Callable[[], Column]] = {
     "dyr": lambda: ratio(kpi("dy"), "cycles", per=100),
     "cnr": lambda: ratio(kpi("cn"), "cycles", per=100),
     "tdr": lambda: 100 - ratio(kpi("dy") + kpi("cn"), "cycles", per=100),
-    # Minutes lost per ten delays.
+    # Minutes lost per ten delays, and the plain mean of the delays strictly inside the band.
     "ad": lambda: ratio(kpi("tdd"), "dy", per=10),
+    "average_delay": lambda: ratio("strict_seconds", kpi("strict_delays") * MINUTE),
     # Reports of everyone, of pilots and of maintenance staff, per 1,000 hours and per 100 cycles.
     "rrh": lambda: ratio(kpi("reports"), "flight_hours", per=1000),
     "rrc": lambda: ratio(kpi("reports"), "cycles", per=100),

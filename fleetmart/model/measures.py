@@ -13,6 +13,9 @@
 ``mareps``        reports by maintenance staff
 ================  ===========================================================
 
+Four more go by actual departures and delay codes: ``take_offs``; ``strict_delays`` and their
+``strict_seconds``, which leave out the ends of the band; and ``dy_strict``, those with a code.
+
 The functions here compute all measures of a fact. Catalyst drops those that a caller leaves
 unused, together with the columns that they would have read.
 """
@@ -29,8 +32,11 @@ from fleetmart.operators.sets import stack
 
 AMOUNT_TYPE = "decimal(18,2)"
 HUNDREDTH = Decimal("0.01")
-AMOUNTS = ("flight_hours", "tdd", "adoss", "adosu")
-COUNTS = ("flight_count", "cycles", "cn", "dy", "reports", "pireps", "mareps")
+AMOUNTS = ("flight_hours", "tdd", "strict_seconds", "adoss", "adosu")
+DEPARTURE_COUNTS = ("flight_count", "take_offs", "strict_delays", "dy_strict")
+COUNTS = (*DEPARTURE_COUNTS, "cycles", "cn", "dy", "reports", "pireps", "mareps")
+# The stored daily summary also carries these, so that every KPI can be answered from it.
+DEPARTURE_MEASURES = (*DEPARTURE_COUNTS, "strict_seconds")
 
 # What each stored table calls the measures that it holds.
 DAILY_NAMES = {
@@ -104,6 +110,16 @@ def flight_measures() -> list[Column]:
     ]
 
 
+def departure_measures() -> list[Column]:
+    """The further aggregates of the detailed flight fact."""
+    return [
+        F.count("delay_duration").alias("take_offs"),
+        F.count("strict_delay").alias("strict_delays"),
+        F.count_if("is_coded_delay").alias("dy_strict"),
+        amount("strict_delay").alias("strict_seconds"),
+    ]
+
+
 def outage_measures() -> list[Column]:
     """The aggregates of the maintenance fact."""
     return [
@@ -113,8 +129,9 @@ def outage_measures() -> list[Column]:
 
 
 def flight_totals(flight: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """The measures of the flight fact per group."""
-    return flight.groupBy(*by).agg(*flight_measures())
+    """The measures of the flight fact, plain or detailed, per group."""
+    further = departure_measures() if "strict_delay" in flight.columns else []
+    return flight.groupBy(*by).agg(*flight_measures(), *further)
 
 
 def outage_totals(maintenance: DataFrame, *by: ColumnOrName) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
-from fleetmart.model.dimensions import REGISTRATION, event_days, with_calendar
-from fleetmart.model.facts import per_month, with_month
+from fleetmart.model.dimensions import REGISTRATION, with_calendar
+from fleetmart.model.facts import per_month
 from fleetmart.model.kpis import with_monthly_kpis
 from fleetmart.model.measures import (
     AIRPORT_NAMES,
     DAILY_NAMES,
+    DEPARTURE_MEASURES,
     MONTHLY_NAMES,
     add_up,
     as_measures,
@@ -22,24 +23,26 @@ from fleetmart.model.measures import (
     outage_totals,
     report_totals,
 )
-from fleetmart.operators.joins import look_up, star_join
+from fleetmart.operators.joins import look_up
 
 AIRCRAFT_MONTH = (REGISTRATION, "month_id")
+MONTHLY_KPIS = ("adis", "du", "dc", "dyr", "cnr", "tdr", "ad", "rrh", "rrc", "prrh", "prrc")
+REPORTED_MEASURES = ("flight_hours", "cycles", "reports")
 
 
-def daily_summary(flight: DataFrame, days: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """Hours, cycles, cancellations and delays per listed aircraft and day."""
-    totals = flight_totals(flight, REGISTRATION, "time_id")
-    described = star_join(totals, (event_days(days), "time_id"), (aircraft, REGISTRATION))
-    return _daily_columns(with_month(described))
+def daily_summary(flight: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Hours, cycles, cancellations and delays per listed aircraft and day, from a detailed fact."""
+    return describe_days(flight_totals(flight, REGISTRATION, "time_id"), aircraft)
 
 
-def add_to_daily_summary(daily: DataFrame, flight: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """The daily summary with further flights added, under the aircraft's current models."""
-    added = with_calendar(flight_totals(flight, REGISTRATION, "time_id"))
-    day = (REGISTRATION, "year", "month", "day", "month_id")
-    totals = add_up([as_measures(daily, DAILY_NAMES), added], *day)
-    return _daily_columns(totals.join(aircraft, REGISTRATION))
+def describe_days(totals: DataFrame, aircraft: DataFrame, *keep: str) -> DataFrame:
+    """Turn flight totals per registration and ``time_id`` into rows of the daily summary.
+
+    The day's attributes are spelt out by its key, so the day dimension needs no join.
+    """
+    described = with_calendar(look_up(totals, aircraft, REGISTRATION))
+    day = (REGISTRATION, "model", "year", "month", "day")
+    return described.select(*day, *as_stored(DAILY_NAMES), *DEPARTURE_MEASURES, "month_id", *keep)
 
 
 def by_flight_date(daily: DataFrame) -> DataFrame:
@@ -95,6 +98,12 @@ def monthly_summary(months: DataFrame) -> DataFrame:
     )
 
 
+def monthly_report(months: DataFrame) -> DataFrame:
+    """The KPIs and main measures for each row of the monthly totals."""
+    names = (*MONTHLY_KPIS, *REPORTED_MEASURES)
+    return with_monthly_kpis(months, *names).select(*AIRCRAFT_MONTH, *names)
+
+
 def aircraft_totals(daily: DataFrame) -> DataFrame:
     """The all-time flight measures of each aircraft in the daily summary."""
     return add_up([as_measures(daily, DAILY_NAMES)], REGISTRATION, "model")
@@ -125,8 +134,3 @@ def marep_rate_summary(logbook: DataFrame, daily: DataFrame) -> DataFrame:
     """
     both = look_up(mareps_by_airport(logbook), aircraft_totals(daily), REGISTRATION)
     return both.select("airport_id", REGISTRATION, "model", *as_stored(AIRPORT_NAMES))
-
-
-def _daily_columns(totals: DataFrame) -> DataFrame:
-    day = (REGISTRATION, "model", "year", "month", "day")
-    return totals.select(*day, *as_stored(DAILY_NAMES), "month_id")

@@ -1,14 +1,14 @@
 """Constraints as queries. Parquet enforces none, so each check returns what breaks it."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import ColumnOrName, any_of, as_column, first_label, named
 from fleetmart.operators.joins import flag_known
-from fleetmart.session import map_concurrently
+from fleetmart.operators.sets import stack
 
 REJECT_REASON = "reject_reason"
 TEXT_TYPE = re.compile(r"(?:var)?char\((\d+)\)")
@@ -52,6 +52,11 @@ def is_malformed(value: ColumnOrName, pattern: str) -> Column:
     return ~as_column(value).rlike(rf"\A(?:{pattern})\z")
 
 
+def is_misfit(name: str, sql_type: str) -> Column:
+    """A value does not fit its declared SQL type. Null fits."""
+    return F.col(name).isNotNull() & _narrowed(name, sql_type).isNull()
+
+
 def list_findings(rows: DataFrame, findings: Sequence[Finding]) -> DataFrame:
     """One row per row and finding, given as a condition and the columns that describe it.
 
@@ -73,9 +78,14 @@ def null_values(
 
 def stray_values(rows: DataFrame, domains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each ``column_name`` and ``bad_value`` outside its list, with its ``row_count``."""
+    return bad_values(rows, {name: is_outside(name, allowed) for name, allowed in domains.items()})
+
+
+def bad_values(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Each ``column_name`` and ``bad_value`` that has its column's fault, and its ``row_count``."""
     findings = [
-        (is_outside(name, allowed), {"column_name": F.lit(name), "bad_value": F.col(name)})
-        for name, allowed in domains.items()
+        (fault, {"column_name": F.lit(name), "bad_value": F.col(name).cast("string")})
+        for name, fault in faults.items()
     ]
     return _count_rows(list_findings(rows, findings), ["column_name", "bad_value"])
 
@@ -114,12 +124,44 @@ def missing_parents(
     return used.join(parents.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def require_none(violations: Mapping[str, DataFrame]) -> None:
-    """Run the named checks side by side, and raise ``ConstraintError`` if any finds something."""
-    checks = list(violations.values())
-    counts = map_concurrently(checks[0].sparkSession, lambda rows: rows.count(), checks)
-    failed = [f"{name}: {count}" for name, count in zip(violations, counts) if count]
-    if failed:
+def require_integrity(
+    tables: Mapping[str, DataFrame],
+    primary_keys: Mapping[str, Sequence[str]],
+    parents: Mapping[str, Sequence[str]],
+) -> None:
+    """Raise ``ConstraintError`` unless all primary keys, and all references to ``parents``, hold.
+
+    Each row names the keys that it has or refers to, and one aggregation then counts the owners
+    of every key. So each table is read once, however many constraints it is part of.
+    """
+    columns = sorted({name for key in primary_keys.values() for name in key})
+    target, owners = F.col("target"), F.col("owners")
+
+    def has_column(targets: Iterable[str], name: str) -> Column:
+        return target.isin([table for table in targets if name in primary_keys[table]])
+
+    def keys_named_by(table: str) -> DataFrame:
+        targets = [name for name in (table, *parents.get(table, ())) if name in primary_keys]
+        used = {name for other in targets for name in primary_keys[other]}
+        values = {name: F.when(has_column(targets, name), F.col(name)) for name in sorted(used)}
+        rows = tables[table].withColumn("target", F.explode(F.lit(targets)))
+        return rows.select("target", F.lit(table).alias("holder"), *named(values))
+
+    keys = stack(map(keys_named_by, tables)).groupBy("target", *columns)
+    holder = F.col("holder")
+    uses = named({f"in_{child}": F.bool_or(holder == child) for child in parents})
+    is_partial = any_of(has_column(primary_keys, name) & F.isnull(name) for name in columns)
+    faults = {
+        f"key of {table}": (target == table) & (owners > F.when(is_partial, 0).otherwise(1))
+        for table in primary_keys
+    }
+    is_orphan = (owners == 0) & ~is_partial
+    for child, referred in parents.items():
+        for parent in referred:
+            faults[f"{child} to {parent}"] = (target == parent) & F.col(f"in_{child}") & is_orphan
+    counted = keys.agg(F.count_if(holder == target).alias("owners"), *uses)
+    counts = counted.agg(*map(F.count_if, faults.values())).first()
+    if failed := [f"{name}: {count}" for name, count in zip(faults, counts) if count]:
         raise ConstraintError("; ".join(failed))
 
 
@@ -139,7 +181,7 @@ def misfit_values(
             REJECT_REASON: F.lit("too_long" if is_text else "overflow"),
             "found": (_width(name) if is_text else F.col(name)).cast("decimal(18,2)"),
         }
-        findings.append((_is_misfit(name, sql_type), description))
+        findings.append((is_misfit(name, sql_type), description))
     return list_findings(rows, findings)
 
 
@@ -149,7 +191,7 @@ def conform(rows: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     Extra decimals round half away from zero. A value is never cut or clamped: one that does
     not fit becomes null, and ``reject_reason`` names the first column where that happened.
     """
-    misfits = {name: _is_misfit(name, sql_type) for name, sql_type in declared.items()}
+    misfits = {name: is_misfit(name, sql_type) for name, sql_type in declared.items()}
     narrowed = {name: _narrowed(name, sql_type) for name, sql_type in declared.items()}
     return screen(rows, misfits).withColumns(narrowed)
 
@@ -167,7 +209,3 @@ def _narrowed(name: str, sql_type: str) -> Column:
     if text := TEXT_TYPE.fullmatch(sql_type):
         return F.when(_width(name) <= int(text[1]), F.col(name))
     return F.col(name).try_cast(sql_type)
-
-
-def _is_misfit(name: str, sql_type: str) -> Column:
-    return F.col(name).isNotNull() & _narrowed(name, sql_type).isNull()

@@ -15,6 +15,7 @@ from fleetmart.functions.durations import DAY, elapsed, interval
 from fleetmart.operators.joins import look_up, only_known
 from fleetmart.operators.sets import stack
 from fleetmart.operators.timeline import Timeline
+from fleetmart.session import cut_lineage
 
 
 def split_at_midnight(periods: DataFrame, start: ColumnOrName, end: ColumnOrName) -> DataFrame:
@@ -92,13 +93,14 @@ def within_periods(
         .groupBy(*keys, at, F.lit(False).alias("is_probe"))
         .agg(F.sum("opened").alias("opened"), F.max("until").alias("until"))
     )
-    # Most rows lie on days that no period of their key touches, and need not join the sweep.
+    # Most rows lie on days that no period of their key touches, and are not looked at again.
     dated = rows.withColumn("piece_date", F.to_date(at))
     touched_days = split_at_midnight(periods, start, end)
     near = only_known(dated, touched_days, [*keys, "piece_date"], salt=True)
+    near = cut_lineage(near.drop("piece_date"))
     probes = near.select(*keys, at, F.lit(True).alias("is_probe"))
     marks = stack([edges, probes.distinct()])
-    timeline = Timeline.of(stack([rows.select(keys), periods.select(keys)]), keys, [at, "is_probe"])
+    timeline = Timeline.of(stack([near.select(keys), periods.select(keys)]), keys, [at, "is_probe"])
     swept = timeline.with_totals_before(marks, sums=["opened"], maxima=["until"])
     covered = swept.where(F.col("is_probe") & (F.col("opened_before") > 0)).select(
         *keys,
@@ -106,4 +108,4 @@ def within_periods(
         F.col("opened_before").alias("open_periods"),
         F.col("until_before").alias("open_until"),
     )
-    return look_up(rows, covered, [*keys, at], salt=True)
+    return look_up(near, covered, [*keys, at], salt=True)

@@ -83,7 +83,7 @@ def impute_median(
 def _fill_from_groups(
     rows: DataFrame, column: str, by: Sequence[str], fills: DataFrame
 ) -> DataFrame:
-    filled = _fill(look_up(rows, fills, by, "left"), column, F.col("_fill"))
+    filled = _fill(look_up(rows, fills, by, "left", salt=True), column, F.col("_fill"))
     return filled.select(*rows.columns, f"{column}_imputed")
 
 

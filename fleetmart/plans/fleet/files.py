@@ -1,11 +1,49 @@
 """Landing the CSV files that describe aircraft."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetmart.model.dimensions import REGISTRATION
+from fleetmart.functions.columns import named
+from fleetmart.model.dimensions import AIRCRAFT_ATTRIBUTES, REGISTRATION
+from fleetmart.operators.constraints import REJECT_REASON, accepted, screen
+from fleetmart.operators.joins import look_up
+from fleetmart.operators.sets import stack
+from fleetmart.operators.versions import integrate
+from fleetmart.plans.fleet.master_data import MERGED_AIRCRAFT, master_descriptions
 from fleetmart.sources import fleet_files
 from fleetmart.sources.warehouse import Warehouse
 
+LOOKUP_LINES = "lookup_lines"
+MASTER_LINES = "master_lines"
+DELIVERED_ATTRIBUTES = ("serial_number", *AIRCRAFT_ATTRIBUTES)
+
+
+def load_aircraft_from_files(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """From a folder of CSV deliveries to the stored aircraft dimension.
+
+    Each attribute of an aircraft is the last one delivered, by file name and then by line. Where
+    the makers' files agree on its serial number, they decide model and manufacturer. An aircraft
+    that lacks either is quarantined. The raw lines are landed as ``fleet_files`` too, which makes
+    ``output`` a source for the other master-data jobs.
+    """
+    pattern = f"{fleet_files.LOOKUP_NAME}|{fleet_files.MASTER_NAME}"
+    ordered = fleet_files.read_lines(spark, source, pattern).orderBy("file_name", "line_id")
+    with Warehouse(spark, output).update() as update:
+        numbered = ordered.withColumn("line_id", F.monotonically_increasing_id())
+        update.replace("fleet_files", numbered)
+        lines = update.read("fleet_files")
+        lookups, masters = fleet_files.parse_lookups(lines), fleet_files.parse_masters(lines)
+        update.replace_all({LOOKUP_LINES: lookups, MASTER_LINES: masters})
+        aircraft = _delivered_aircraft(update.read(LOOKUP_LINES), update.read(MASTER_LINES))
+        if MERGED_AIRCRAFT in update:
+            aircraft = _upserted(update.read(MERGED_AIRCRAFT), aircraft)
+        update.replace(MERGED_AIRCRAFT, aircraft)
+    outcome = F.when(F.isnull(REJECT_REASON), "loaded").otherwise("rejected").alias("outcome")
+    stored = update.read_with_quarantined(MERGED_AIRCRAFT).dropna(subset="from_master")
+    return stored.select(REGISTRATION, *DELIVERED_ATTRIBUTES, "from_master", outcome)
+
 
 def read_aircraft_lookup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land the lookup files of both layouts from a folder of CSV deliveries.
@@ -13,7 +51,7 @@ def read_aircraft_lookup(spark: SparkSession, source: str, output: str | None =
     Bad lines, and all lines of a file with an unknown header, are quarantined.
     """
     lines = fleet_files.read_lines(spark, source, fleet_files.LOOKUP_NAME)
-    stored = _land(spark, output, "lookup_lines", fleet_files.parse_lookups(lines))
+    stored = _land(spark, output, LOOKUP_LINES, fleet_files.parse_lookups(lines))
     return stored.select("file_name", REGISTRATION, "serial_number", "model", "manufacturer")
 
 
@@ -22,7 +60,7 @@ def read_manufacturer_masters(
 ) -> DataFrame:
     """Land the makers' master files from a folder of CSV deliveries, quarantining bad lines."""
     lines = fleet_files.read_lines(spark, source, fleet_files.MASTER_NAME)
-    stored = _land(spark, output, "master_lines", fleet_files.parse_masters(lines))
+    stored = _land(spark, output, MASTER_LINES, fleet_files.parse_masters(lines))
     return stored.select("file_name", "manufacturer", "serial_number", "model")
 
 
@@ -31,3 +69,26 @@ def _land(spark: SparkSession, output: str | None, table: str, lines: DataFrame)
     with warehouse.update() as update:
         update.replace(table, lines.drop("line_id"))
     return warehouse.read(table)
+
+
+def _delivered_aircraft(lookup_lines: DataFrame, master_lines: DataFrame) -> DataFrame:
+    records = integrate({"files": lookup_lines}, REGISTRATION, DELIVERED_ATTRIBUTES, "line_id")
+    masters = master_descriptions(master_lines)
+    matched = look_up(records, masters, "serial_number", "left", salt=True)
+    from_master = F.coalesce("is_clear", F.lit(False))
+    described = {
+        name: F.when(from_master, F.col(f"master.{name}")).otherwise(F.col(name))
+        for name in AIRCRAFT_ATTRIBUTES
+    }
+    columns = named(described | {"from_master": from_master})
+    faults = {f"missing_{name}": F.isnull(name) for name in AIRCRAFT_ATTRIBUTES}
+    return screen(matched.select(REGISTRATION, "serial_number", *columns), faults)
+
+
+def _upserted(members: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Members stay unless they are delivered anew, or came from files that now reject them."""
+    kept = members.join(accepted(delivered), REGISTRATION, "left_anti")
+    if "from_master" in members.columns:
+        withdrawn = kept.dropna(subset="from_master").join(delivered, REGISTRATION, "left_semi")
+        kept = kept.join(withdrawn, REGISTRATION, "left_anti")
+    return stack([delivered, kept])

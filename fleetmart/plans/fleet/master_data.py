@@ -19,7 +19,7 @@ from fleetmart.operators.versions import integrate, latest
 from fleetmart.session import cut_lineage
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.fleet_files import parse_lookups, parse_masters, parse_registry
-from fleetmart.sources.warehouse import Warehouse
+from fleetmart.sources.warehouse import Update, Warehouse
 
 MERGED_AIRCRAFT = "merged_aircraft"
 
@@ -31,12 +31,7 @@ def enrich_from_masters(spark: SparkSession, source: str) -> DataFrame:
     ``conflict`` if they contradict the list, or ``matched``.
     """
     extracts = Extracts(spark, source)
-    description = F.struct(*AIRCRAFT_ATTRIBUTES)
-    entries = accepted(parse_masters(extracts.read("fleet_files"))).groupBy("serial_number")
-    masters = entries.agg(
-        F.min(description).alias("master"),
-        (F.min(description) == F.max(description)).alias("is_clear"),
-    )
+    masters = master_descriptions(accepted(parse_masters(extracts.read("fleet_files"))))
     listed = {f"lookup_{name}": F.col(name) for name in AIRCRAFT_ATTRIBUTES}
     found = {
         f"master_{name}": F.when(F.col("is_clear"), F.col(f"master.{name}"))
@@ -57,6 +52,15 @@ def enrich_from_masters(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def master_descriptions(master_lines: DataFrame) -> DataFrame:
+    """Per serial number, a ``master`` description and whether it ``is_clear``: the only one."""
+    description = F.struct(*AIRCRAFT_ATTRIBUTES)
+    return master_lines.groupBy("serial_number").agg(
+        F.min(description).alias("master"),
+        (F.min(description) == F.max(description)).alias("is_clear"),
+    )
+
+
 def upsert_aircraft_dimension(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -67,21 +71,25 @@ def upsert_aircraft_dimension(
     """
     extracts = Extracts(spark, source)
     warehouse = Warehouse(spark, output)
-    columns = [REGISTRATION, *AIRCRAFT_ATTRIBUTES]
-    staged = {"delivered_aircraft": parse_lookups(extracts.read("fleet_files"), required=columns)}
     if MERGED_AIRCRAFT not in warehouse:
-        staged[MERGED_AIRCRAFT] = aircraft_dimension(extracts.read("aircraft_lookup"))
-    with warehouse.update() as update:
-        update.replace_all(staged)
+        with warehouse.update() as update:
+            update.replace(MERGED_AIRCRAFT, aircraft_dimension(extracts.read("aircraft_lookup")))
     before = warehouse.read(MERGED_AIRCRAFT)
-    # Stored members have no line id, so any delivered line supersedes them.
-    versions = stack([before, warehouse.read("delivered_aircraft").select(*columns, "line_id")])
-    merged = latest(versions, [REGISTRATION], ["line_id"]).select(columns)
     with warehouse.update() as update:
-        update.replace(MERGED_AIRCRAFT, merged)
+        merge_lookup_files(update, MERGED_AIRCRAFT, extracts.read("fleet_files"))
     return _with_outcome(warehouse.read(MERGED_AIRCRAFT), before)
 
 
+def merge_lookup_files(update: Update, dimension: str, lines: DataFrame) -> None:
+    """Land the ``lines`` of lookup files, and upsert the complete ones into a stored dimension."""
+    columns = [REGISTRATION, *AIRCRAFT_ATTRIBUTES]
+    update.replace("delivered_aircraft", parse_lookups(lines, required=columns))
+    delivered = update.read("delivered_aircraft").select(*columns, "line_id")
+    # Stored members have no line id, so any delivered line supersedes them.
+    versions = stack([update.read(dimension), delivered])
+    update.replace(dimension, latest(versions, [REGISTRATION], ["line_id"]).select(columns))
+
+
 def integrate_aircraft_sources(spark: SparkSession, source: str) -> DataFrame:
     """One record per registration from the list, the registry and the lessors, in that priority."""
     extracts = Extracts(spark, source)

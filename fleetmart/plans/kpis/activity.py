@@ -1,56 +1,58 @@
 """KPIs at any grain, and the measures per aircraft and month from which they start."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.model import dimensions, facts, summaries
-from fleetmart.model.dimensions import REGISTRATION
+from fleetmart.model import dimensions, summaries
+from fleetmart.model.dimensions import AIRCRAFT_ATTRIBUTES, REGISTRATION
 from fleetmart.model.kpis import FORMULAS, kpis_by
 from fleetmart.model.measures import add_up
 from fleetmart.operators.hierarchies import name_unknowns
 from fleetmart.plans.summaries.build import MONTHLY_TOTALS
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.star import FACTS, Months, Star, month_range
 from fleetmart.sources.warehouse import Warehouse
 
-# For each source table, the fact that it feeds and that fact's monthly totals.
-FACT_SOURCES = {
-    "flights": (facts.flight_fact, summaries.monthly_flights),
-    "maintenance_events": (facts.maintenance_fact, summaries.monthly_maintenance),
-    "logbook_orders": (facts.logbook_fact, summaries.monthly_logbook),
+MONTHLY_TOTALS_OF = {
+    "flight": summaries.monthly_flights,
+    "maintenance": summaries.monthly_maintenance,
+    "logbook": summaries.monthly_logbook,
 }
+PLAIN_KPIS = ("flight_count", "take_offs", "dy_strict", "flight_hours", "cycles", "adoss", "adosu")
 
 
 def fleet_kpis(
     spark: SparkSession,
     source: str,
     by: Sequence[str] = ("manufacturer", "model", "year"),
-    kpis: Sequence[str] = ("flight_hours", "cycles", "adoss", "adosu", *FORMULAS),
+    kpis: Sequence[str] = (*PLAIN_KPIS, *FORMULAS),
     warehouse: str | None = None,
+    first_month: str | None = None,
+    last_month: str | None = None,
 ) -> DataFrame:
     """Any KPIs, by any of registration, model, manufacturer, ``month_id`` and year.
 
-    Given the ``warehouse`` of an earlier monthly report, the answer comes from the totals stored
-    there, and the extracts are not read at all.
+    Given a ``warehouse`` with summaries, the answer comes from the monthly totals that every
+    refresh keeps there, and ``source`` is not read at all.
     """
+    months = month_range(first_month, last_month)
     if warehouse:
-        totals = Warehouse(spark, warehouse).read(MONTHLY_TOTALS)
-        months = name_unknowns(totals, dimensions.AIRCRAFT_ATTRIBUTES)
+        totals = Warehouse(spark, warehouse).read(MONTHLY_TOTALS, months)
+        activity = name_unknowns(totals, AIRCRAFT_ATTRIBUTES)
     else:
-        months = fleet_activity(Extracts(spark, source), *FACT_SOURCES)
-    return kpis_by(dimensions.with_year(months), by, kpis)
+        activity = fleet_activity(Extracts(spark, source), FACTS, months)
+    return kpis_by(dimensions.with_year(activity), by, kpis)
 
 
-def monthly_activity(extracts: Extracts, *tables: str) -> DataFrame:
-    """One row per registration and month that is active in the named source tables."""
-    totals = []
-    for table in tables:
-        to_fact, to_months = FACT_SOURCES[table]
-        totals.append(to_months(to_fact(extracts.read(table))))
+def monthly_activity(star: Star, facts: Iterable[str], months: Months = None) -> DataFrame:
+    """One row per registration and month that is active in the named facts."""
+    totals = [MONTHLY_TOTALS_OF[fact](star.fact(fact, months)) for fact in facts]
     return totals[0] if len(totals) == 1 else add_up(totals, *summaries.AIRCRAFT_MONTH)
 
 
-def fleet_activity(extracts: Extracts, *tables: str) -> DataFrame:
+def fleet_activity(extracts: Extracts, facts: Iterable[str], months: Months = None) -> DataFrame:
     """The monthly activity of the listed aircraft, with their model and manufacturer."""
-    aircraft = dimensions.reporting_aircraft(extracts.read("aircraft_lookup"))
-    return monthly_activity(extracts, *tables).join(aircraft, REGISTRATION)
+    star = Star.of(extracts)
+    aircraft = name_unknowns(star.aircraft(), AIRCRAFT_ATTRIBUTES)
+    return monthly_activity(star, facts, months).join(aircraft, REGISTRATION)

@@ -9,12 +9,17 @@ from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.kpis import departure_kpis, kpi, kpis_by
 from fleetmart.plans.kpis.activity import fleet_activity
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.star import month_range
 
 
-def kpi_dispatch_reliability(spark: SparkSession, source: str) -> DataFrame:
+def kpi_dispatch_reliability(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Delay rate, cancellation rate and technical dispatch reliability by model and month."""
     names = ["cycles", "cn", "dy", "tdd", "dyr", "cnr", "tdr", "ad"]
-    return kpis_by(fleet_activity(Extracts(spark, source), "flights"), ["model", "month_id"], names)
+    period = month_range(first_month, last_month)
+    months = fleet_activity(Extracts(spark, source), ["flight"], period)
+    return kpis_by(months, ["model", "month_id"], names)
 
 
 def kpi_delay_definitions(spark: SparkSession, source: str) -> DataFrame:
@@ -31,7 +36,7 @@ def least_reliable_aircraft(
 
     Ties go to the aircraft with more cycles, whose figure is the better founded.
     """
-    months = fleet_activity(Extracts(spark, source), "flights")
+    months = fleet_activity(Extracts(spark, source), ["flight"])
     disruption = ratio(F.col("dy") + F.col("cn"), "cycles")
     # Spark applies the rank filter in every task before the shuffle, so a large model is cheap.
     ranking = Window.partitionBy("model", "month_id").orderBy(

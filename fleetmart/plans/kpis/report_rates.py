@@ -13,15 +13,19 @@ from fleetmart.model.measures import add_up, flight_totals
 from fleetmart.operators.joins import look_up, star_join
 from fleetmart.plans.kpis.activity import fleet_activity, monthly_activity
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.star import Star, month_range
 
 MIN_BASELINE_MONTHS = 3
 # A rate must clear its alert level by more than floating-point noise.
 ALERT_MARGIN = 1e-6
 
 
-def kpi_report_rates(spark: SparkSession, source: str) -> DataFrame:
+def kpi_report_rates(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """All and pilots' reports per 1,000 hours and per 100 cycles, by manufacturer and month."""
-    months = fleet_activity(Extracts(spark, source), "flights", "logbook_orders")
+    period = month_range(first_month, last_month)
+    months = fleet_activity(Extracts(spark, source), ["flight", "logbook"], period)
     names = ["reports", "pireps", "flight_hours", "cycles", "rrh", "rrc", "prrh", "prrc"]
     return kpis_by(months, ["manufacturer", "month_id"], names)
 
@@ -64,7 +68,7 @@ def report_rate_alerts(
     The alert level is the mean of the months flown within the baseline, plus ``deviations``
     standard deviations.
     """
-    months = monthly_activity(Extracts(spark, source), "flights", "logbook_orders")
+    months = monthly_activity(Star.of(Extracts(spark, source)), ["flight", "logbook"])
     rated = with_kpis(months.where(F.col("cycles") > 0), "prrc")
     baseline = (
         Window.partitionBy(REGISTRATION)
@@ -85,8 +89,8 @@ def report_rate_alerts(
 
 def _marep_rates(extracts: Extracts, count_mareps: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Divide by the aircraft's all-time totals, so that its rows add up to its overall rate."""
-    mareps = count_mareps(facts.logbook_fact(extracts.read("logbook_orders")))
-    flown = flight_totals(facts.flight_fact(extracts.read("flights")), REGISTRATION)
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
-    both = look_up(mareps, flown.join(aircraft, REGISTRATION), REGISTRATION)
+    star = Star.of(extracts)
+    mareps = count_mareps(star.fact("logbook"))
+    flown = flight_totals(star.fact("flight"), REGISTRATION)
+    both = look_up(mareps, flown.join(star.aircraft(), REGISTRATION), REGISTRATION)
     return with_kpis(both, "mrrh", "mrrc").select(*mareps.columns, "mrrh", "mrrc")

@@ -4,47 +4,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.model import dimensions
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.model.kpis import kpis_by, with_monthly_kpis
+from fleetmart.model.kpis import kpis_by
 from fleetmart.model.measures import REPORTING_NAMES, UTILIZATION_NAMES, add_up, as_measures
-from fleetmart.model.summaries import AIRCRAFT_MONTH, monthly_summary
+from fleetmart.model.summaries import AIRCRAFT_MONTH, MONTHLY_KPIS
 from fleetmart.operators.constraints import accepted
-from fleetmart.plans.loading.aggregate_warehouse import screened_tables
+from fleetmart.plans.loading.aggregate_warehouse import REPORTING, UTILIZATION, screened_tables
 from fleetmart.plans.summaries import build
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Warehouse
+from fleetmart.sources.landed import Corrected
+from fleetmart.sources.star import Months, Star, month_range
+from fleetmart.sources.warehouse import Tables, Warehouse
 
-MONTHLY_KPIS = ("adis", "du", "dc", "dyr", "cnr", "tdr", "ad", "rrh", "rrc", "prrh", "prrc")
+YEARLY_REPORT = "yearly_kpi_report"
 YEARLY_KPIS = ("adis", "du", "dc", "tdr", "rrh", "rrc")
 
 
-def monthly_kpi_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """From the extracts, through the summaries, to every monthly KPI per aircraft.
+def monthly_kpi_report(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    first_month: str | None = None,
+    last_month: str | None = None,
+) -> DataFrame:
+    """From the extracts or loaded facts, through the summaries, to every monthly KPI per aircraft.
 
     The report and the monthly summary are made from the same stored totals. That way an aircraft
     without a model keeps its measures in the report, although the summary blanks them.
     """
-    extracts = Extracts(spark, source)
-    warehouse = Warehouse(spark, output)
+    extracts, warehouse = Extracts(spark, source), Warehouse(spark, output)
+    wanted = (build.MONTHLY_TOTALS, build.MONTHLY, build.MONTHLY_REPORT)
+    months = month_range(first_month, last_month)
     with warehouse.update() as update:
-        build.rebuild_summaries(update, extracts)
-        update.replace(build.MONTHLY_TOTALS, build.monthly_totals(update, extracts))
-        months = update.read(build.MONTHLY_TOTALS)
-        report = with_monthly_kpis(months, *MONTHLY_KPIS).select(*AIRCRAFT_MONTH, *MONTHLY_KPIS)
-        tables = {build.MONTHLY: monthly_summary(months), "monthly_kpi_report": report}
-        update.replace_all(tables, build.LAYOUTS)
-    return warehouse.read("monthly_kpi_report")
-
-
-def yearly_kpi_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The yearly KPIs per aircraft, from the two facts of the pre-aggregated warehouse."""
-    tables = screened_tables(Extracts(spark, source))
-    report = yearly_kpis(
-        accepted(tables["aircraft_utilization"]), accepted(tables["logbook_reporting"])
-    )
-    warehouse = Warehouse(spark, output)
+        build.rebuild_summaries(update, extracts, Star.of(extracts), wanted, months)
+    return warehouse.read(build.MONTHLY_REPORT).select(*AIRCRAFT_MONTH, *MONTHLY_KPIS)
+
+
+def yearly_kpi_report(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    first_month: str | None = None,
+    last_month: str | None = None,
+) -> DataFrame:
+    """The yearly KPIs per aircraft, from the two facts of the pre-aggregated warehouse.
+
+    If ``source`` is a warehouse that holds these facts they are read, and else they are derived.
+    """
+    extracts, warehouse = Extracts(spark, source), Warehouse(spark, output)
+    months = month_range(first_month, last_month)
+    if UTILIZATION in extracts.stored:
+        report = stored_yearly_kpis(extracts.stored, months)
+    else:
+        tables = screened_tables(Corrected(extracts, warehouse), months)
+        report = yearly_kpis(accepted(tables[UTILIZATION]), accepted(tables[REPORTING]))
     with warehouse.update() as update:
-        update.replace("yearly_kpi_report", report)
-    return warehouse.read("yearly_kpi_report")
+        update.replace(YEARLY_REPORT, report)
+    return warehouse.read(YEARLY_REPORT)
+
+
+def stored_yearly_kpis(tables: Tables, months: Months = None) -> DataFrame:
+    """The yearly KPIs of a loaded pre-aggregated warehouse."""
+    return yearly_kpis(tables.read(UTILIZATION, months), tables.read(REPORTING, months))
 
 
 def aircraft_months(utilization: DataFrame, reporting: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from fleetmart.operators.periods import split_at_midnight
 from fleetmart.operators.sets import stack
 from fleetmart.plans.kpis.activity import fleet_activity
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.star import FACTS, Star, month_range
 
 
 def kpi_hours_and_cycles(spark: SparkSession, source: str) -> DataFrame:
@@ -34,7 +35,7 @@ def kpi_service_days(spark: SparkSession, source: str) -> DataFrame:
     """
     extracts = Extracts(spark, source)
     names = ("adoss", "adosu", "ados", "adis")
-    split = with_monthly_kpis(fleet_activity(extracts, "maintenance_events"), *names)
+    split = with_monthly_kpis(fleet_activity(extracts, ["maintenance"]), *names)
     whole_events = facts.maintenance_fact(extracts.read("maintenance_events"), split=False)
     unsplit = summaries.monthly_maintenance(whole_events).select(
         *AIRCRAFT_MONTH, kpi("ados").alias("ados_unsplit")
@@ -58,24 +59,25 @@ def kpi_adis_from_slots(spark: SparkSession, source: str) -> DataFrame:
     return months.withColumn("adis", in_service.cast(AMOUNT_TYPE))
 
 
-def kpi_daily_utilization(spark: SparkSession, source: str) -> DataFrame:
+def kpi_daily_utilization(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Flight hours and cycles per day in service, by model and year."""
-    tables = ("flights", "maintenance_events", "logbook_orders")
-    months = dimensions.with_year(fleet_activity(Extracts(spark, source), *tables))
+    period = month_range(first_month, last_month)
+    months = dimensions.with_year(fleet_activity(Extracts(spark, source), FACTS, period))
     return kpis_by(months, ["model", "year"], ["flight_hours", "cycles", "adis", "du", "dc"])
 
 
 def aircraft_lifetime_totals(spark: SparkSession, source: str) -> DataFrame:
     """All-time hours, departures and reports of every listed aircraft, flown or not."""
-    extracts = Extracts(spark, source)
-    flown = flight_totals(facts.flight_fact(extracts.read("flights")), REGISTRATION)
-    reported = report_totals(facts.logbook_fact(extracts.read("logbook_orders")), REGISTRATION)
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
+    star = Star.of(Extracts(spark, source))
+    flown = flight_totals(star.fact("flight"), REGISTRATION)
+    reported = report_totals(star.fact("logbook"), REGISTRATION)
     columns = {
         "total_flight_hours": "flight_hours",
         "total_departures": kpi("cycles"),
         "total_logbook_count": kpi("reports"),
         "pilot_logbook_count": kpi("pireps"),
     }
-    totals = aircraft.join(add_up([flown, reported], REGISTRATION), REGISTRATION, "left")
+    totals = star.aircraft().join(add_up([flown, reported], REGISTRATION), REGISTRATION, "left")
     return totals.select(REGISTRATION, "model", *named(columns))

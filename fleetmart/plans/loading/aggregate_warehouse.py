@@ -9,31 +9,33 @@ from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.constraints import (
     REJECT_REASON,
     accepted,
-    broken_keys,
-    missing_parents,
-    require_none,
+    require_integrity,
     screen,
     screen_orphans,
 )
 from fleetmart.operators.sets import stack_labelled
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Tables, Warehouse
+from fleetmart.sources.landed import Corrected, Source
+from fleetmart.sources.star import Months, Star
+from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
+UTILIZATION = "aircraft_utilization"
+REPORTING = "logbook_reporting"
 PRIMARY_KEYS = {
     "aircraft": [REGISTRATION],
     "people": ["person_id"],
     "days": ["calendar_date"],
     "months": ["month_id"],
-    "aircraft_utilization": [REGISTRATION, "calendar_date"],
-    "logbook_reporting": [REGISTRATION, "month_id", "person_id"],
+    UTILIZATION: [REGISTRATION, "calendar_date"],
+    REPORTING: [REGISTRATION, "month_id", "person_id"],
 }
 PARENTS = {
     "days": ["months"],
-    "aircraft_utilization": ["aircraft", "days"],
-    "logbook_reporting": ["aircraft", "months", "people"],
+    UTILIZATION: ["aircraft", "days"],
+    REPORTING: ["aircraft", "months", "people"],
 }
-FACT_LAYOUTS = {"aircraft_utilization": layouts.DAILY_FACT, "logbook_reporting": layouts.BY_MONTH}
+FACT_LAYOUTS = {UTILIZATION: layouts.DAILY_FACT, REPORTING: layouts.BY_MONTH}
 
 
 def load_aggregate_warehouse(
@@ -45,56 +47,68 @@ def load_aggregate_warehouse(
     """
     warehouse = Warehouse(spark, output)
     with warehouse.update(run_id) as update:
-        update.replace_all(screened_tables(Extracts(spark, source)), FACT_LAYOUTS)
-        utilization, reporting = (update.read(table) for table in FACT_LAYOUTS)
-        update.replace_all(
-            {
-                "days": dimensions.aggregate_days(utilization),
-                "months": dimensions.month_dimension(utilization, reporting),
-            }
-        )
-        verify_aggregate_warehouse(update)
+        load_aggregates(update, Extracts(spark, source))
     return _load_report(warehouse)
 
 
-def screened_tables(extracts: Extracts) -> dict[str, DataFrame]:
+def load_aggregates(update: Update, source: Source) -> None:
+    """Replace all four dimensions and both facts."""
+    update.replace_all(screened_tables(Corrected(source, update)), FACT_LAYOUTS)
+    _complete_and_verify(update)
+
+
+def reload_utilization(update: Update, star: Star, months: set[str]) -> None:
+    """Replace some months of the utilization fact by those of ``star``."""
+    utilization = _screened_utilization(star, update.read("aircraft"), months)
+    update.replace_partitions(UTILIZATION, utilization, FACT_LAYOUTS[UTILIZATION], months)
+    _complete_and_verify(update)
+
+
+def screened_tables(source: Source, months: Months = None) -> dict[str, DataFrame]:
     """The aircraft, the people and both facts, with a ``reject_reason`` on rows that may not load.
 
     An aircraft needs a model and a manufacturer, a person a role, and a fact its members.
     """
-    orders = extracts.read("logbook_orders")
+    star, orders = Star.derived(source), source.read("logbook_orders")
     aircraft = screen(
-        dimensions.aircraft_dimension(extracts.read("aircraft_lookup")),
+        star.aircraft(),
         {f"missing_{name}": F.col(name).isNull() for name in dimensions.AIRCRAFT_ATTRIBUTES},
     )
     reporters = orders.select(F.col("reporteur_id").alias("person_id")).distinct()
     staff = dimensions.people_dimension(orders)
-    utilization = facts.utilization_fact(
-        facts.flight_fact(extracts.read("flights")),
-        facts.maintenance_fact(extracts.read("maintenance_events")),
-    ).withColumn("month_id", dates.month_id("calendar_date"))
-    utilization, reporting = (
-        screen_orphans(fact, accepted(aircraft), REGISTRATION, "unknown_aircraft")
-        for fact in (utilization, facts.reporting_fact(facts.logbook_fact(orders)))
-    )
+    described = accepted(aircraft)
+    reporting = _screen_aircraft(facts.reporting_fact(star.fact("logbook", months)), described)
     return {
         "aircraft": aircraft,
         "people": screen(reporters.join(staff, "person_id", "left"), {"no_role": F.isnull("role")}),
-        "aircraft_utilization": utilization,
-        "logbook_reporting": screen_orphans(reporting, staff, "person_id", "unknown_person"),
+        UTILIZATION: _screened_utilization(star, described, months),
+        REPORTING: screen_orphans(reporting, staff, "person_id", "unknown_person"),
     }
 
 
 def verify_aggregate_warehouse(tables: Tables) -> None:
     """Raise ``ConstraintError`` unless every primary key and reference holds."""
-    stored = {table: tables.read(table) for table in PRIMARY_KEYS}
-    keys = {f"key of {table}": broken_keys(stored[table], PRIMARY_KEYS[table]) for table in stored}
-    links = {
-        f"{table} to {parent}": missing_parents(stored[table], stored[parent], PRIMARY_KEYS[parent])
-        for table, parents in PARENTS.items()
-        for parent in parents
-    }
-    require_none(keys | links)
+    require_integrity({table: tables.read(table) for table in PRIMARY_KEYS}, PRIMARY_KEYS, PARENTS)
+
+
+def _screened_utilization(star: Star, aircraft: DataFrame, months: Months = None) -> DataFrame:
+    days = facts.utilization_fact(star.fact("flight", months), star.fact("maintenance", months))
+    return _screen_aircraft(days.withColumn("month_id", dates.month_id("calendar_date")), aircraft)
+
+
+def _screen_aircraft(fact: DataFrame, aircraft: DataFrame) -> DataFrame:
+    return screen_orphans(fact, aircraft, REGISTRATION, "unknown_aircraft")
+
+
+def _complete_and_verify(update: Update) -> None:
+    utilization, reporting = update.read(UTILIZATION), update.read(REPORTING)
+    update.replace_all(
+        {
+            "days": dimensions.aggregate_days(utilization),
+            "months": dimensions.month_dimension(utilization, reporting),
+        }
+    )
+    verify_aggregate_warehouse(update)
 
 
 def _load_report(tables: Tables) -> DataFrame:

@@ -1,6 +1,7 @@
 """The event-grain warehouse: flight, logbook and maintenance facts around aircraft and days."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,23 @@ from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.measures import amount, flight_totals
 from fleetmart.operators.constraints import (
     REJECT_REASON,
-    broken_keys,
-    missing_parents,
-    require_none,
+    accepted,
+    require_integrity,
     screen_orphans,
 )
-from fleetmart.operators.sets import stack, stack_labelled
-from fleetmart.session import map_concurrently
+from fleetmart.operators.sets import stack_labelled
+from fleetmart.session import cut_lineage, run_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Tables, Warehouse
+from fleetmart.sources.landed import Corrected, Source
+from fleetmart.sources.star import AIRCRAFT, FACT_TABLES, Months, Star
+from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
-FACT_TABLES = ("fact_flight", "fact_logbook", "fact_maintenance")
+DAYS = "dim_day"
+PRIMARY_KEYS = {AIRCRAFT: [REGISTRATION], DAYS: ["time_id"]}
+UNKNOWN_AIRCRAFT = "unknown_aircraft"
+# The note that counts the rows which have left the quarantine since the last load.
+READMITTED = "readmitted_rows"
 
 
 def load_event_warehouse(
@@ -32,41 +38,72 @@ def load_event_warehouse(
     Rows of unlisted aircraft and events without a period are quarantined. Nothing is published
     unless the stored tables pass their key and reference checks.
     """
-    extracts = Extracts(spark, source)
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
+    with Warehouse(spark, output).update(run_id) as update:
+        days = load_events(update, Extracts(spark, source))
+    outcome = F.coalesce(REJECT_REASON, F.lit("loaded")).alias("outcome")
+    return days.groupBy("fact_name", "month_id", outcome).agg(
+        F.sum("row_count").alias("row_count"), amount("total_amount").alias("total_amount")
+    )
+
+
+def load_events(update: Update, source: Source) -> DataFrame:
+    """Replace both dimensions and the three facts, and return what was stored per day."""
+    star = Star.derived(Corrected(source, update))
+    aircraft = star.aircraft()
     offered = {
-        "fact_flight": facts.flight_fact(extracts.read("flights")),
-        "fact_logbook": facts.logbook_fact(extracts.read("logbook_orders")),
-        "fact_maintenance": facts.screened_maintenance_fact(extracts.read("maintenance_events")),
+        "flight": star.fact("flight"),
+        "logbook": star.fact("logbook"),
+        "maintenance": facts.screened_maintenance_fact(source.read("maintenance_events")),
     }
 
-    def screen_fact(fact: DataFrame) -> DataFrame:
-        dated = facts.with_month(fact)
-        return screen_orphans(dated, aircraft, REGISTRATION, "unknown_aircraft", salt=True)
+    def store(fact: str) -> None:
+        update.replace(FACT_TABLES[fact], screen_fact(offered[fact], aircraft), layouts.EVENT_FACT)
 
-    screened = dict(zip(offered, map_concurrently(spark, screen_fact, offered.values())))
-    warehouse = Warehouse(spark, output)
-    with warehouse.update(run_id) as update:
-        by_month = dict.fromkeys(FACT_TABLES, layouts.EVENT_FACT)
-        update.replace_all({**screened, "dim_aircraft": aircraft}, by_month)
-        days = dimensions.day_dimension(*[update.read(table) for table in FACT_TABLES])
-        update.replace("dim_day", dimensions.event_days(days))
-        verify_event_warehouse(update)
-    return _load_report(warehouse)
-
-
-def verify_event_warehouse(tables: Tables) -> None:
-    """Raise ``ConstraintError`` unless both keys are unique and every fact finds its members."""
-    aircraft, days = tables.read("dim_aircraft"), tables.read("dim_day")
-    rows = stack(tables.read(table).select(REGISTRATION, "time_id") for table in FACT_TABLES)
-    require_none(
-        {
-            "key of dim_aircraft": broken_keys(aircraft, [REGISTRATION]),
-            "key of dim_day": broken_keys(days, ["time_id"]),
-            "facts without their aircraft": missing_parents(rows, aircraft, [REGISTRATION]),
-            "facts without their day": missing_parents(rows, days, ["time_id"]),
-        }
+    storing = [partial(store, fact) for fact in offered]
+    run_concurrently(update.spark, *storing, partial(update.replace, AIRCRAFT, aircraft))
+    update.notes.pop(READMITTED, None)
+    return complete_and_verify(update)
+
+
+def reload_flights(update: Update, star: Star, months: set[str]) -> None:
+    """Replace some months of the flight fact by those of ``star``."""
+    flight = screen_fact(star.fact("flight", months), update.read(AIRCRAFT))
+    update.replace_partitions(FACT_TABLES["flight"], flight, layouts.EVENT_FACT, months)
+    complete_and_verify(update, months)
+
+
+def screen_fact(fact: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """A fact with its ``month_id``, and a ``reject_reason`` on the rows of unlisted aircraft."""
+    dated = facts.with_month(fact)
+    return screen_orphans(dated, aircraft, REGISTRATION, UNKNOWN_AIRCRAFT, salt=True)
+
+
+def complete_and_verify(update: Update, months: Months = None) -> DataFrame:
+    """Store the days that the facts use in ``months``, then verify all keys and references.
+
+    The stored facts are read once, into totals per day and per aircraft, and all else is taken
+    from those. The totals per fact, day and ``reject_reason`` are returned.
+    """
+    day = ["fact_name", "time_id", REJECT_REASON]
+    sets = offered_rows(update, months).groupingSets(
+        [day, [REGISTRATION, REJECT_REASON]], *day, REGISTRATION
     )
+    total = amount(F.coalesce("flight_hours", "dos")).alias("total_amount")
+    totals = cut_lineage(sets.agg(F.count("*").alias("row_count"), total))
+    per_day = totals.where(F.col("fact_name").isNotNull())
+
+    known_days = [] if months is None else [update.read(DAYS)]
+    days = dimensions.day_dimension(accepted(per_day), *known_days)
+    update.replace(DAYS, dimensions.event_days(days))
+    tables = {table: update.read(table) for table in PRIMARY_KEYS} | {"facts": accepted(totals)}
+    require_integrity(tables, PRIMARY_KEYS, {"facts": [AIRCRAFT, DAYS]})
+    return facts.with_month(per_day)
+
+
+def offered_rows(tables: Tables, months: Months = None) -> DataFrame:
+    """The accepted and quarantined rows of all three facts, each with its ``fact_name``."""
+    rows = {fact: tables.read_with_quarantined(name, months) for fact, name in FACT_TABLES.items()}
+    return stack_labelled(rows, "fact_name")
 
 
 def read_date_range(tables: Tables, fact: str, first: date, last: date) -> DataFrame:
@@ -95,15 +132,3 @@ def fact_time_range_read(
     keys = ("time_id", "airport_id", "month_id")
     totals = flight_totals(read_date_range(warehouse, "all_flights", *period), *keys)
     return totals.select(*keys, "flight_count", "flight_hours")
-
-
-def _load_report(tables: Tables) -> DataFrame:
-    stored = {
-        table.removeprefix("fact_"): tables.read_with_quarantined(table) for table in FACT_TABLES
-    }
-    outcome = F.coalesce(REJECT_REASON, F.lit("loaded")).alias("outcome")
-    groups = stack_labelled(stored, "fact_name").groupBy("fact_name", "month_id", outcome)
-    return groups.agg(
-        F.count("*").alias("row_count"),
-        amount(F.coalesce("flight_hours", "dos")).alias("total_amount"),
-    )

@@ -1,19 +1,23 @@
 """Merging the change log into the stored flights table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.model.changes import apply_changes, changed_rows, deciding_changes
-from fleetmart.operators.joins import look_up
+from fleetmart.model.flight_ids import ID_MONTH, with_id_month
 from fleetmart.operators.sets import stack
 from fleetmart.plans.loading.ingest import with_departure_month
-from fleetmart.session import cut_lineage
+from fleetmart.session import cut_lineage, run_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
+from fleetmart.sources.landed import APPLIED_CHANGES
+from fleetmart.sources.warehouse import Layout, Update, Warehouse, partitions_of
 
 FLIGHTS = "current_flights"
-APPLIED_CHANGES = "applied_flight_changes"
+# The few flights of the extract whose id does not spell the month under which they are stored.
+MISFILED = "misfiled_flights"
 # The note that lists the changed months until a refresh of the summaries takes them over.
 CHANGED_MONTHS = "changed_flight_months"
 
@@ -44,32 +48,59 @@ def merge_flight_changes(spark: SparkSession, source: str, output: str | None =
 
 
 def store_flights(update: Update, flights: DataFrame) -> None:
-    """Store an extract as the table to which changes will be applied."""
-    untouched = flights.withColumn("last_change_id", F.lit(None).cast("long"))
-    update.replace(FLIGHTS, with_departure_month(untouched), layouts.SLOTS)
+    """Store flights as the table to which changes will be applied."""
+    if "last_change_id" not in flights.columns:
+        flights = flights.withColumn("last_change_id", F.lit(None).cast("long"))
+    dated = with_departure_month(flights)
+    misfiled = with_id_month(dated).where(~F.col("month_id").endswith(F.col(ID_MONTH)))
+    tables = {FLIGHTS: dated, MISFILED: misfiled.select("flight_id", "month_id").distinct()}
+    update.replace_all(tables, {FLIGHTS: layouts.SLOTS})
 
 
 def merge_log(update: Update, log: DataFrame) -> None:
     """Merge ``log`` into the stored flights, rewriting only the months that lose or gain a row.
 
-    Applied changes are remembered, so an older log that is delivered after a newer one neither
-    undoes an update nor revives a deleted flight.
+    Each flight's deciding change is remembered, so an older log that is delivered after a newer
+    one neither undoes an update nor revives a deleted flight. No flight is read unless an entry
+    is new, and then only the months in which its flight can be.
     """
-    changes = cut_lineage(_not_yet_applied(update, deciding_changes(log)))
-    losing = look_up(update.read(FLIGHTS), changes, "flight_id", "left_semi", salt=True)
+    changes = with_id_month(deciding_changes(log))
+    if APPLIED_CHANGES in update:
+        known = update.read(APPLIED_CHANGES, partitions_of(with_id_month(log), ID_MONTH))
+        changes = _newer_than(changes, known)
+    changes = cut_lineage(changes)
+    id_months = partitions_of(changes, ID_MONTH)
+    if not id_months:
+        return
+    is_first = APPLIED_CHANGES not in update
+    earlier = changes.limit(0) if is_first else update.read(APPLIED_CHANGES, id_months)
+    deciding = changes.unionByName(earlier.join(changes, "flight_id", "left_anti"))
+    run_concurrently(
+        update.spark,
+        partial(update.replace_partitions, APPLIED_CHANGES, deciding, Layout(ID_MONTH), id_months),
+        partial(_rewrite_months, update, changes, earlier, id_months),
+    )
+
+
+def _rewrite_months(
+    update: Update, changes: DataFrame, earlier: DataFrame, id_months: set[str]
+) -> None:
+    """A flight is in the month of its id, unless it was misfiled or moved ``earlier``."""
+
+    def months_holding(*tables: DataFrame) -> set[str]:
+        places = stack(rows.select("flight_id", "month_id") for rows in tables).distinct()
+        return partitions_of(places.join(changes, "flight_id", "left_semi"), "month_id")
+
+    spelt = {month for month in update.partitions(FLIGHTS) if month.endswith(tuple(id_months))}
+    others = months_holding(update.read(MISFILED), with_departure_month(changed_rows(earlier)))
     gaining = with_departure_month(changed_rows(changes))
-    months = partitions_of(stack([losing, gaining]), "month_id")
-    if months:
+    if months := months_holding(update.read(FLIGHTS, spelt | others), gaining):
         merged = apply_changes(update.read(FLIGHTS, months), changes)
         update.replace_partitions(FLIGHTS, with_departure_month(merged), layouts.SLOTS, months)
-    update.append(APPLIED_CHANGES, changes.select("flight_id", "change_id"))
-    update.notes[CHANGED_MONTHS] = sorted(months.union(update.notes.get(CHANGED_MONTHS, [])))
+        update.notes[CHANGED_MONTHS] = sorted(months.union(update.notes.get(CHANGED_MONTHS, [])))
 
 
-def _not_yet_applied(update: Update, changes: DataFrame) -> DataFrame:
-    if APPLIED_CHANGES not in update:
-        return changes
-    applied = update.read(APPLIED_CHANGES).groupBy("flight_id")
-    newest = applied.agg(F.max("change_id").alias("applied_id"))
+def _newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    newest = applied.select("flight_id", F.col("change_id").alias("applied_id"))
     is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
     return changes.join(newest, "flight_id", "left").where(is_newer).drop("applied_id")

@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from fleetmart.functions import dates, rules
 from fleetmart.functions.columns import any_of
 from fleetmart.functions.durations import interval
-from fleetmart.operators.constraints import (
-    REJECT_REASON,
-    accepted,
-    is_malformed,
-    is_outside,
-    screen,
-)
+from fleetmart.operators.constraints import REJECT_REASON, is_malformed, is_outside, screen
 from fleetmart.operators.sets import stack, stack_labelled
 from fleetmart.session import map_concurrently
 from fleetmart.sources import layouts, schemas
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Warehouse
+from fleetmart.sources.warehouse import Update, Warehouse
 
 
 def ingest_operations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -27,12 +21,7 @@ def ingest_operations(spark: SparkSession, source: str, output: str | None = Non
 
     An extract is a full copy, so it replaces its table and a rerun adds no rows.
     """
-    extracts = _read_delivery(spark, source, schemas.OPERATIONS_TABLES)
-    tables = {table: _screen_slots(table, rows) for table, rows in extracts.items()}
-    warehouse = Warehouse(spark, output)
-    with warehouse.update() as update:
-        update.replace_all(tables, dict.fromkeys(tables, layouts.SLOTS))
-    landed = stack_labelled({table: warehouse.read_with_quarantined(table) for table in tables})
+    landed = _ingest(spark, source, output, schemas.OPERATIONS_TABLES)
     return landed.groupBy("table_name", "month_id", _outcome()).agg(
         F.count("*").alias("row_count"),
         F.min("scheduled_departure").alias("first_departure"),
@@ -46,28 +35,61 @@ def ingest_maintenance(spark: SparkSession, source: str, output: str | None = No
     Durations become intervals and ids lose their padding. The accepted orders of both kinds
     also go to ``work_orders``, their parent table.
     """
-    extracts = _read_delivery(spark, source, schemas.MAINTENANCE_TABLES)
-    tables = {table: _screen_maintenance(table, rows) for table, rows in extracts.items()}
-    orders = stack(accepted(tables[table]) for table in schemas.WORK_ORDER_TABLES)
-    tables["work_orders"] = orders.select(*schemas.WORK_ORDER)
-    warehouse = Warehouse(spark, output)
-    with warehouse.update() as update:
-        update.replace_all(tables)
-    landed = stack_labelled({table: warehouse.read_with_quarantined(table) for table in tables})
+    landed = _ingest(spark, source, output, schemas.MAINTENANCE_TABLES)
     return landed.groupBy("table_name", _outcome()).agg(
         F.count("*").alias("row_count"),
         F.sum(F.col("duration").cast("long")).alias("total_seconds"),
     )
 
 
+def ingest_aircraft_lookup(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Land the hand-kept aircraft list, quarantining lines without a registration.
+
+    Together with the other two ingests, this makes ``output`` a source for both loads.
+    """
+    landed = _ingest(spark, source, output, ["aircraft_lookup"])
+    return landed.groupBy(_outcome()).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("aircraft_reg_code").alias("aircraft_count"),
+    )
+
+
+def land(update: Update, extracts: Extracts, tables: Sequence[str]) -> list[str]:
+    """Screen and store the named extracts, and return the names of the tables written.
+
+    Every table is checked before any is written, so that a faulty delivery is refused whole.
+    """
+    delivery = zip(tables, map_concurrently(update.spark, extracts.read_checked, tables))
+    screened = {table: _screen(table, rows) for table, rows in delivery}
+    update.replace_all(screened, dict.fromkeys(schemas.OPERATIONS_TABLES, layouts.SLOTS))
+    if not set(schemas.WORK_ORDER_TABLES) <= set(tables):
+        return list(tables)
+    orders = stack(update.read(table) for table in schemas.WORK_ORDER_TABLES)
+    update.replace("work_orders", orders.select(*schemas.WORK_ORDER))
+    return [*tables, "work_orders"]
+
+
 def with_departure_month(slots: DataFrame) -> DataFrame:
     """Add the ``month_id`` under which a flight or other slot is stored."""
     return slots.withColumn("month_id", dates.month_id("scheduled_departure"))
 
 
-def _read_delivery(spark: SparkSession, source: str, tables: Sequence[str]) -> dict[str, DataFrame]:
-    """Check every table before any is written, so that a faulty delivery is refused whole."""
-    return dict(zip(tables, map_concurrently(spark, Extracts(spark, source).read_checked, tables)))
+def _ingest(
+    spark: SparkSession, source: str, output: str | None, tables: Sequence[str]
+) -> DataFrame:
+    with Warehouse(spark, output).update() as update:
+        written = land(update, Extracts(spark, source), tables)
+    return stack_labelled({table: update.read_with_quarantined(table) for table in written})
+
+
+def _screen(table: str, rows: DataFrame) -> DataFrame:
+    if table in schemas.OPERATIONS_TABLES:
+        return _screen_slots(table, rows)
+    if table in schemas.MAINTENANCE_TABLES:
+        return _screen_maintenance(table, rows)
+    return screen(rows, {"no_registration": F.isnull("aircraft_reg_code")})
 
 
 def _screen_slots(table: str, rows: DataFrame) -> DataFrame:

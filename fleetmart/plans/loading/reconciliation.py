@@ -1,41 +1,53 @@
 """What the two warehouses keep of the sources."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.columns import or_zero
-from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.measures import (
     AMOUNT_TYPE,
     REPORTING_NAMES,
     UTILIZATION_NAMES,
     add_up,
-    amount,
     amount_where,
-    as_measures,
 )
-from fleetmart.operators.constraints import REJECT_REASON
-from fleetmart.operators.joins import flag_known
-from fleetmart.operators.sets import stack
-from fleetmart.plans.loading.aggregate_warehouse import screened_tables
+from fleetmart.operators.sets import stack_labelled
+from fleetmart.plans.kpis.activity import monthly_activity
+from fleetmart.plans.kpis.reports import aircraft_months
+from fleetmart.plans.loading.aggregate_warehouse import REPORTING, UTILIZATION, load_aggregates
+from fleetmart.plans.loading.event_warehouse import load_events
+from fleetmart.session import run_concurrently
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.landed import Corrected
+from fleetmart.sources.star import FACT_TABLES, FACTS, Star
+from fleetmart.sources.warehouse import Warehouse
+
+LOADS = {FACT_TABLES["flight"]: load_events, UTILIZATION: load_aggregates}
 
 
-def reconcile_warehouses(spark: SparkSession, source: str) -> DataFrame:
-    """Each measure's monthly total in the sources, and what either warehouse would load of it.
+def reconcile_warehouses(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Each measure's monthly total in the sources and in the stored facts of either warehouse.
 
-    The event warehouse rejects unlisted aircraft. The aggregate one also rejects aircraft that
-    are not fully described and reporters without a role, so KPIs from the two can differ.
+    A load that ``output`` does not hold yet is run first. The event warehouse rejects unlisted
+    aircraft. The aggregate one also rejects aircraft that are not fully described and reporters
+    without a role. Any further gap means that a stored fact has lost or gained rows.
     """
-    tables = screened_tables(Extracts(spark, source))
+    extracts, warehouse = Extracts(spark, source), Warehouse(spark, output)
+    if missing := [load for table, load in LOADS.items() if table not in warehouse]:
+        with warehouse.update() as update:
+            run_concurrently(spark, *[partial(load, update, extracts) for load in missing])
+    places = {
+        "in_sources": monthly_activity(Star.derived(Corrected(extracts, warehouse)), FACTS),
+        "in_event_warehouse": monthly_activity(Star.stored(warehouse), FACTS),
+        "in_aggregate_warehouse": aircraft_months(*map(warehouse.read, (UTILIZATION, REPORTING))),
+    }
+    cell = ["place", "month_id"]
     names = UTILIZATION_NAMES | REPORTING_NAMES
-    rows = as_measures(stack([tables["aircraft_utilization"], tables["logbook_reporting"]]), names)
-    flagged = flag_known(rows, tables["aircraft"], REGISTRATION, "is_listed")
-    outcome = ["month_id", "is_listed", REJECT_REASON]
     values = [or_zero(name).cast(AMOUNT_TYPE).alias(name) for name in names]
-    totals = add_up([flagged], *outcome).unpivot(outcome, values, "measure", "total")
+    months = add_up([stack_labelled(places, "place")], *cell)
+    totals = months.unpivot(cell, values, "measure", "total")
     return totals.groupBy("month_id", "measure").agg(
-        amount("total").alias("in_sources"),
-        amount_where(F.col("is_listed"), "total").alias("in_event_warehouse"),
-        amount_where(F.col(REJECT_REASON).isNull(), "total").alias("in_aggregate_warehouse"),
+        *[amount_where(F.col("place") == place, "total").alias(place) for place in places]
     )

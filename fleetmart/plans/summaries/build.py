@@ -1,19 +1,32 @@
-"""Computing the summaries in full and storing them."""
+"""Computing the summaries and storing them.
+
+Every job that writes the daily summary also rewrites whatever else the warehouse has made from it,
+so no stored summary or report is ever older than another.
+"""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.model import dimensions, facts, summaries
+from fleetmart.model import dimensions, summaries
+from fleetmart.model.measures import DEPARTURE_MEASURES
+from fleetmart.plans.loading.flight_changes import FLIGHTS, store_flights
+from fleetmart.session import run_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.landed import Corrected, Source
+from fleetmart.sources.star import Months, Star
 from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
 DAILY = "daily_summary"
 MONTHLY = "monthly_summary"
 BY_AIRPORT = "marep_rate_summary"
 MONTHLY_TOTALS = "monthly_totals"
-LAYOUTS = {DAILY: layouts.DAILY_SUMMARY, MONTHLY: layouts.BY_MONTH}
+MONTHLY_REPORT = "monthly_kpi_report"
+SUMMARIZED_AIRCRAFT = "summarized_aircraft"
+ALL_SUMMARIES = (DAILY, MONTHLY_TOTALS, MONTHLY, BY_AIRPORT)
+BY_REFRESHES = "refreshes"
 
 
 def daily_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -31,39 +44,83 @@ def marep_rate_summary(spark: SparkSession, source: str, output: str | None = No
     return _build(spark, source, output, BY_AIRPORT)
 
 
-def summarize_flights(flight: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """The daily summary of a flight fact, with the day dimension derived from that fact."""
-    return summaries.daily_summary(flight, dimensions.day_dimension(flight), aircraft)
-
-
-def rebuild_summaries(update: Update, extracts: Extracts, dependants: Collection[str] = ()) -> None:
-    """Replace the daily summary, and then the named summaries that read it."""
-    update.claim(DAILY, "complete rebuilds")
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
-    flight = facts.flight_fact(extracts.read("flights"))
-    update.replace(DAILY, summarize_flights(flight, aircraft), LAYOUTS[DAILY])
-    tables = {}
-    if MONTHLY in dependants:
-        tables[MONTHLY] = summaries.monthly_summary(monthly_totals(update, extracts))
-    if BY_AIRPORT in dependants:
-        logbook = facts.logbook_fact(extracts.read("logbook_orders"))
-        tables[BY_AIRPORT] = summaries.marep_rate_summary(logbook, update.read(DAILY))
-    update.replace_all(tables, LAYOUTS)
-
-
-def monthly_totals(tables: Tables, extracts: Extracts) -> DataFrame:
-    """The monthly totals of the stored daily summary and of the extracts' outages and reports."""
-    return summaries.monthly_totals(
-        tables.read(DAILY),
-        facts.maintenance_fact(extracts.read("maintenance_events")),
-        facts.logbook_fact(extracts.read("logbook_orders")),
-        dimensions.aircraft_dimension(extracts.read("aircraft_lookup")),
-    )
+def rebuild_summaries(
+    update: Update,
+    source: Source,
+    star: Star,
+    wanted: Collection[str],
+    report_months: Months = None,
+) -> None:
+    """A complete refresh, from the ``star`` of a ``source``.
+
+    Where the warehouse keeps the current flights, they are stored anew from the source with all
+    changes applied so far, so neither a new extract nor an old correction is lost.
+    """
+    update.claim(DAILY, BY_REFRESHES)
+    storing = []
+    if FLIGHTS in wanted or FLIGHTS in update:
+        flights = Corrected(source, update).read("flights")
+        star = star.with_flights(lambda _: flights)
+        storing.append(partial(store_flights, update, flights))
+    summarizing = partial(write_summaries, update, star, wanted, report_months=report_months)
+    run_concurrently(update.spark, summarizing, *storing)
+
+
+def write_summaries(
+    update: Update,
+    star: Star,
+    wanted: Collection[str],
+    months: Months = None,
+    report_months: Months = None,
+) -> None:
+    """Recompute ``months`` of the daily summary, then of the ``wanted`` and stored dependants.
+
+    All months are computed if a wanted table is new. The airport summary has no months, and the
+    KPI report is made anew from the stored totals of ``report_months``.
+    """
+    tables = {DAILY, *wanted, *update}
+    if any(table not in update for table in tables):
+        months = None
+    if months == set():
+        return
+    daily = summaries.daily_summary(star.fact("flight", months), star.aircraft())
+    update.replace_partitions(DAILY, daily, layouts.DAILY_SUMMARY, months)
+    if tables & {MONTHLY_TOTALS, MONTHLY}:
+        totals = _monthly_totals(update, star, months, store=MONTHLY_TOTALS in tables)
+    writers = {
+        MONTHLY: lambda: update.replace_partitions(
+            MONTHLY, summaries.monthly_summary(totals), layouts.BY_MONTH, months
+        ),
+        MONTHLY_REPORT: lambda: update.replace(
+            MONTHLY_REPORT, summaries.monthly_report(update.read(MONTHLY_TOTALS, report_months))
+        ),
+        BY_AIRPORT: lambda: update.replace(
+            BY_AIRPORT, summaries.marep_rate_summary(star.fact("logbook"), update.read(DAILY))
+        ),
+        SUMMARIZED_AIRCRAFT: lambda: update.replace(SUMMARIZED_AIRCRAFT, star.aircraft()),
+    }
+    run_concurrently(update.spark, *[write for table, write in writers.items() if table in tables])
+
+
+def have_changed(aircraft: DataFrame, tables: Tables) -> bool:
+    """Whether the aircraft differ from those that the summaries were built with."""
+    if SUMMARIZED_AIRCRAFT not in tables:
+        return True
+    return not dimensions.changed_aircraft(aircraft, tables.read(SUMMARIZED_AIRCRAFT)).isEmpty()
+
+
+def _monthly_totals(update: Update, star: Star, months: Months, store: bool) -> DataFrame:
+    others = (star.fact(name, months) for name in ("maintenance", "logbook"))
+    totals = summaries.monthly_totals(update.read(DAILY, months), *others, star.aircraft())
+    if not store:
+        return totals
+    update.replace_partitions(MONTHLY_TOTALS, totals, layouts.BY_MONTH, months)
+    return update.read(MONTHLY_TOTALS, months)
 
 
 def _build(spark: SparkSession, source: str, output: str | None, summary: str) -> DataFrame:
-    warehouse = Warehouse(spark, output)
+    extracts, warehouse = Extracts(spark, source), Warehouse(spark, output)
     with warehouse.update() as update:
-        rebuild_summaries(update, Extracts(spark, source), [summary])
+        rebuild_summaries(update, extracts, Star.of(extracts), [summary])
     warehouse.create_views(summary)
-    return warehouse.read(summary).drop("month_id")
+    return warehouse.read(summary).drop("month_id", *DEPARTURE_MEASURES)

@@ -4,55 +4,67 @@ Each refresh publishes its rows and its progress in one warehouse update, so one
 stopped can simply be run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.functions.durations import instant
-from fleetmart.model import dimensions, facts, summaries
+from fleetmart.functions.columns import or_zero
+from fleetmart.model import summaries
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.operators.sets import stack, stack_labelled
-from fleetmart.plans.loading.flight_changes import CHANGED_MONTHS, FLIGHTS, merge_log, store_flights
-from fleetmart.plans.summaries.build import DAILY, LAYOUTS, MONTHLY, summarize_flights
-from fleetmart.session import map_concurrently, run_concurrently
+from fleetmart.model.kpis import kpi
+from fleetmart.model.measures import MONTHLY_NAMES, as_measures
+from fleetmart.plans.kpis.reports import YEARLY_REPORT, stored_yearly_kpis
+from fleetmart.plans.loading import aggregate_warehouse, event_warehouse
+from fleetmart.plans.loading.deliveries import ABSORBED_FACTS, absorb_deliveries
+from fleetmart.plans.loading.flight_changes import CHANGED_MONTHS, FLIGHTS, merge_log
+from fleetmart.plans.summaries import build
+from fleetmart.plans.summaries.build import BY_AIRPORT, DAILY, MONTHLY, SUMMARIZED_AIRCRAFT
 from fleetmart.sources import layouts
+from fleetmart.sources.compaction import compact_if_crowded
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Tables, Update, Warehouse
+from fleetmart.sources.star import FACT_TABLES, Months, Star
+from fleetmart.sources.warehouse import Update, Warehouse
 
-SUMMARIZED_AIRCRAFT = "summarized_aircraft"
-ABSORBED_THROUGH = "absorbed_through"
-BY_CHANGE_LOG = "the change log"
 
-# Per source table: where its absorbed rows are stored, and the fact that they become.
-ABSORBED_FACTS = {
-    "flights": ("absorbed_flight", facts.flight_fact),
-    "maintenance_events": ("absorbed_maintenance", facts.maintenance_fact),
-    "logbook_orders": ("absorbed_logbook", facts.logbook_fact),
-}
+def refresh_all_summaries(
+    spark: SparkSession, source: str, output: str | None = None, changes: str | None = None
+) -> DataFrame:
+    """Carry flight corrections into all three summaries and the KPIs that are read from them.
+
+    The change log is the table ``flight_changes`` in the folder ``changes``, by default in
+    ``source``. For each aircraft and month, the result shows figures from each stored summary.
+    """
+    warehouse = Warehouse(spark, output)
+    _follow_change_log(warehouse, source, changes, build.ALL_SUMMARIES)
+    months = list(summaries.AIRCRAFT_MONTH)
+    days = warehouse.read(DAILY).groupBy(months).agg(F.count("*").alias("flight_days"))
+    lifetime = warehouse.read(BY_AIRPORT).select(REGISTRATION, "total_departures").distinct()
+    return (
+        as_measures(warehouse.read(MONTHLY), MONTHLY_NAMES)
+        .join(days, months, "left")
+        .join(lifetime, REGISTRATION, "left")
+        .select(
+            *months,
+            or_zero("flight_days").alias("flight_days"),
+            F.col("cycles").alias("total_operations"),
+            kpi("tdr").alias("tdr"),
+            "total_departures",
+        )
+    )
 
 
 def refresh_daily_incremental(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, changes: str | None = None
 ) -> DataFrame:
     """Bring the daily summary up to date with the flight change log.
 
-    The first run stores the flights extract and its summary.
+    This is ``refresh_all_summaries`` for a warehouse that needs no other summary.
     """
-    extracts = Extracts(spark, source)
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
     warehouse = Warehouse(spark, output)
-    if FLIGHTS not in warehouse:
-        flights = extracts.read("flights")
-        with warehouse.update() as first:
-            first.claim(DAILY, BY_CHANGE_LOG)
-            run_concurrently(
-                spark,
-                lambda: store_flights(first, flights),
-                lambda: _rebuild_daily(first, flights, aircraft),
-            )
-    with warehouse.update() as update:
-        refresh_daily(update, aircraft, extracts.read("flight_changes"))
+    _follow_change_log(warehouse, source, changes, [DAILY])
     return summaries.by_flight_date(warehouse.read(DAILY))
 
 
@@ -62,91 +74,66 @@ def refresh_monthly_late_rows(
     output: str | None = None,
     cutoffs: Sequence[str] = ("2024-06-01", "2024-07-01"),
 ) -> DataFrame:
-    """Absorb the flights, outages and reports loaded since the last run into the monthly summary.
+    """Absorb newly delivered flights, outages and reports into the monthly summary.
 
-    A backlog is worked off in batches that end at the load times in ``cutoffs``.
+    A row is new if its file is, whatever its load time and however long ago it happened. A backlog
+    is worked off in batches that end at the load times in ``cutoffs``, and each batch rewrites
+    the months that it touches. A change of the aircraft rewrites all months.
     """
-    warehouse = Warehouse(spark, output)
-    for cutoff in [*cutoffs, None]:
-        absorb_new_rows(warehouse, Extracts(spark, source, loaded_before=cutoff))
-    measures = ("total_operations", "total_logbook_count", "ados")
-    return warehouse.read(MONTHLY).select(REGISTRATION, "month_id", *measures)
-
+    extracts, warehouse = Extracts(spark, source), Warehouse(spark, output)
+    aircraft = Star.derived(extracts).aircraft
 
-def refresh_daily(update: Update, aircraft: DataFrame, log: DataFrame | None = None) -> None:
-    """Merge ``log`` into the stored flights and recompute the months that changed.
+    def summarize(update: Update, months: Months) -> None:
+        star = replace(Star.stored(update, ABSORBED_FACTS), aircraft=aircraft)
+        wanted = (build.MONTHLY_TOTALS, MONTHLY, SUMMARIZED_AIRCRAFT)
+        build.write_summaries(update, star, wanted, months)
 
-    Every month is recomputed if there is no log to go by, or if the aircraft have changed.
-    """
-    update.claim(DAILY, BY_CHANGE_LOG)
-    if log is not None:
-        merge_log(update, log)
-    months = set(update.notes.pop(CHANGED_MONTHS, []))
-    if log is None or _have_changed(aircraft, update):
-        _rebuild_daily(update, update.read(FLIGHTS), aircraft)
-    elif months:
-        daily = summarize_flights(facts.flight_fact(update.read(FLIGHTS, months)), aircraft)
-        update.replace_partitions(DAILY, daily, LAYOUTS[DAILY], months)
-
-
-def absorb_new_rows(warehouse: Warehouse, extracts: Extracts) -> None:
-    """Add the rows not yet absorbed to the stored facts, and recompute the months that they touch.
-
-    A row is new if it was loaded after every absorbed row of its table, however long ago it
-    happened. So a batch that is replayed adds nothing. A change of the aircraft touches all months.
-    """
-    marks = warehouse.notes.get(ABSORBED_THROUGH, {})
-    batch = {table: _loaded_after(extracts, table, marks.get(table)) for table in ABSORBED_FACTS}
-    newest = stack_labelled(batch).groupBy("table_name").agg(F.max("loaded_at").cast("string"))
-    new_marks = dict(newest.collect())
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
-    aircraft_changed = _have_changed(aircraft, warehouse)
-    if not new_marks and not aircraft_changed:
-        return
     with warehouse.update() as update:
         update.claim(DAILY, "absorbing new rows")
-        touched = _append_facts(update, batch)
-        if aircraft_changed:
-            update.replace(SUMMARIZED_AIRCRAFT, aircraft)
-            touched = {fact: update.partitions(fact) for fact in touched}
-        _recompute(update, aircraft, touched["absorbed_flight"], set().union(*touched.values()))
-        update.notes[ABSORBED_THROUGH] = marks | new_marks
-
-
-def _loaded_after(extracts: Extracts, table: str, mark: str | None) -> DataFrame:
-    rows = extracts.read(table)
-    return rows.where(F.col("loaded_at") > instant(mark)) if mark else rows
-
-
-def _append_facts(update: Update, batch: dict[str, DataFrame]) -> dict[str, set[str]]:
-    """Store a batch, and return the months that each fact gained rows in."""
-
-    def append(table: str) -> tuple[str, set[str]]:
-        fact, to_fact = ABSORBED_FACTS[table]
-        rows = facts.with_month(to_fact(batch[table]))
-        return fact, update.append(fact, rows, layouts.EVENT_FACT)
-
-    return dict(map_concurrently(update.spark, append, batch))
+        if ABSORBED_FACTS["flight"] in update and build.have_changed(aircraft(), update):
+            summarize(update, None)
+    absorb_deliveries(warehouse, extracts, cutoffs, summarize)
+    for table in ABSORBED_FACTS.values():
+        compact_if_crowded(warehouse, table, layouts.EVENT_FACT)
+    measures = ("total_operations", "total_logbook_count", "ados")
+    return warehouse.read(MONTHLY).select(REGISTRATION, "month_id", *measures)
 
 
-def _recompute(
-    update: Update, aircraft: DataFrame, flight_months: set[str], months: set[str]
+def _follow_change_log(
+    warehouse: Warehouse, source: str, changes: str | None, wanted: Collection[str]
 ) -> None:
-    daily = summarize_flights(update.read("absorbed_flight", flight_months), aircraft)
-    update.replace_partitions(DAILY, daily, LAYOUTS[DAILY], flight_months)
-    tables = (DAILY, "absorbed_maintenance", "absorbed_logbook")
-    totals = summaries.monthly_totals(*[update.read(table, months) for table in tables], aircraft)
-    update.replace_partitions(MONTHLY, summaries.monthly_summary(totals), LAYOUTS[MONTHLY], months)
-
-
-def _rebuild_daily(update: Update, flights: DataFrame, aircraft: DataFrame) -> None:
-    daily = summarize_flights(facts.flight_fact(flights), aircraft)
-    update.replace_all({DAILY: daily, SUMMARIZED_AIRCRAFT: aircraft}, LAYOUTS)
+    """Merge the log into the stored flights, and recompute the months that lose or gain one.
 
-
-def _have_changed(aircraft: DataFrame, tables: Tables) -> bool:
-    """Whether the aircraft differ from those that the summaries were built with."""
-    if SUMMARIZED_AIRCRAFT not in tables:
-        return True
-    both = stack([aircraft, tables.read(SUMMARIZED_AIRCRAFT)])
-    return not both.groupBy(*aircraft.columns).count().where(F.col("count") != 2).isEmpty()
+    A complete refresh comes first if nothing is stored yet, if the log is missing or empty, or if
+    the aircraft have changed. A log whose entries were all applied before reads no flight.
+    """
+    extracts = Extracts(warehouse.spark, source)
+    star, log = Star.of(extracts), _change_log(Extracts(warehouse.spark, changes or source))
+    if log is None or FLIGHTS not in warehouse or build.have_changed(star.aircraft(), warehouse):
+        with warehouse.update() as update:
+            build.rebuild_summaries(update, extracts, star, [*wanted, FLIGHTS, SUMMARIZED_AIRCRAFT])
+    with warehouse.update() as update:
+        update.claim(DAILY, build.BY_REFRESHES)
+        if log is not None:
+            merge_log(update, log)
+        months = set(update.notes.pop(CHANGED_MONTHS, []))
+        corrected = star.with_flights(partial(update.read, FLIGHTS))
+        build.write_summaries(update, corrected, wanted, months)
+        if months:
+            _correct_loaded_facts(update, corrected, months)
+
+
+def _change_log(extracts: Extracts) -> DataFrame | None:
+    if extracts.has("flight_changes") and not (log := extracts.read("flight_changes")).isEmpty():
+        return log
+    return None
+
+
+def _correct_loaded_facts(update: Update, star: Star, months: set[str]) -> None:
+    """Let the changes also reach what the two loads have stored in this warehouse."""
+    if FACT_TABLES["flight"] in update:
+        event_warehouse.reload_flights(update, star, months)
+    if aggregate_warehouse.UTILIZATION in update:
+        aggregate_warehouse.reload_utilization(update, star, months)
+        if YEARLY_REPORT in update:
+            update.replace(YEARLY_REPORT, stored_yearly_kpis(update))

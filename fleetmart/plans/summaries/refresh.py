@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from fleetmart.functions.columns import named, or_zero
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.sets import stack
-from fleetmart.plans.summaries.build import BY_AIRPORT, DAILY, MONTHLY, rebuild_summaries
+from fleetmart.plans.summaries import build
+from fleetmart.plans.summaries.build import BY_AIRPORT, DAILY, MONTHLY
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.star import Star
 from fleetmart.sources.warehouse import Tables, Warehouse
 
 
@@ -25,9 +27,9 @@ def refresh_complete(
 
 
 def rebuild(warehouse: Warehouse, extracts: Extracts, run_id: str | None = None) -> None:
-    """Replace all three summaries together."""
+    """Replace all three summaries together, and the monthly totals that KPIs are read from."""
     with warehouse.update(run_id) as update:
-        rebuild_summaries(update, extracts, [MONTHLY, BY_AIRPORT])
+        build.rebuild_summaries(update, extracts, Star.of(extracts), build.ALL_SUMMARIES)
 
 
 def control_totals(tables: Tables) -> DataFrame:

@@ -1,17 +1,22 @@
 """Typed scans of the source extracts."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.functions.columns import any_of
 from fleetmart.functions.durations import instant
-from fleetmart.functions.text import file_path
 from fleetmart.operators.sets import scan_with_children
-from fleetmart.session import map_concurrently
 from fleetmart.sources import schemas
+from fleetmart.sources.folders import Folder
+from fleetmart.sources.landed import Corrected, Landed
+from fleetmart.sources.warehouse import Tables, Warehouse
+
+# By default Spark would ignore a new file that is dated a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 class DeliveryError(ValueError):
@@ -22,6 +27,9 @@ class DeliveryError(ValueError):
 class Extracts:
     """A folder that holds each source table as ``<table>.parquet``: a file or a folder of files.
 
+    The folder may also be a warehouse. Its landed tables are then read instead, without their
+    quarantined rows and with the flight corrections that were applied there.
+
     With ``loaded_before``, the tables that record a load time are read as they stood then.
     """
 
@@ -29,13 +37,25 @@ class Extracts:
     folder: str
     loaded_before: str | None = None
 
+    @cached_property
+    def stored(self) -> Tables:
+        """The tables that are published in the folder; none if it holds plain extracts."""
+        return Warehouse(self.spark, self.folder)
+
+    def has(self, table: str) -> bool:
+        """Whether ``table`` was delivered or landed."""
+        return table in self.stored or Folder(self.spark, self.folder).exists(f"{table}.parquet")
+
     def path(self, table: str) -> str:
         """Where ``table`` is delivered."""
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         """Scan ``table`` under its declared schema."""
-        rows = self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table))
+        if table in self.stored:
+            rows = Corrected(Landed(self.stored), self.stored).read(table)
+        else:
+            rows = self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table))
         if self.loaded_before and "loaded_at" in schemas.COLUMNS[table]:
             return rows.where(F.col("loaded_at") < instant(self.loaded_before))
         return rows
@@ -44,23 +64,21 @@ class Extracts:
         """Scan ``table``, but refuse it if any file lacks a column or has it in another type.
 
         A column that only some files lack is still in their merged schema and reads as null.
-        So the files in which a column is null throughout are also looked at one by one.
+        So the executors also look at the footer of every file. No row is read.
         """
-        self._require_columns(table, self.path(table))
+        self._require_columns(table)
         rows = self.read(table)
         if len(rows.inputFiles()) > 1:
-            has_blank = any_of(F.count(name) == 0 for name in rows.columns).alias("has_blank")
-            files = rows.groupBy(file_path().alias("path")).agg(has_blank)
-            suspects = [row.path for row in files.where("has_blank").collect()]
-            map_concurrently(self.spark, lambda path: self._require_columns(table, path), suspects)
+            self._require_columns_in_each_file(table)
         return rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the folder of ``table`` as files arrive, under its declared schema."""
-        reader = self.spark.readStream.schema(schemas.ddl(table))
+        """Follow ``table`` as files arrive, under its declared schema."""
+        reader = self.spark.readStream.schema(schemas.ddl(table)).option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(table))
+        # As a pattern, the path may name a single file as well as a folder.
+        return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
 
     def all_slots(self) -> DataFrame:
         """Every booked period, be it a flight, maintenance or neither, with its ``table_name``."""
@@ -72,7 +90,8 @@ class Extracts:
         tables = {table: self.read(table) for table in schemas.WORK_ORDER_TABLES}
         return scan_with_children(tables, list(schemas.WORK_ORDER))
 
-    def _require_columns(self, table: str, path: str) -> None:
+    def _require_columns(self, table: str) -> None:
+        path = self.path(table)
         try:
             delivered = dict(self.spark.read.parquet(path, mergeSchema=True).dtypes)
         except Py4JJavaError as error:
@@ -84,3 +103,13 @@ class Extracts:
         ]
         if faults:
             raise DeliveryError(f"{path}: {'; '.join(faults)}")
+
+    def _require_columns_in_each_file(self, table: str) -> None:
+        columns_of = F.udf(lambda uri: parquet.read_schema(uri).names, "array<string>")
+        uri = F.regexp_replace("_metadata.file_path", "^s3[an]:", "s3:")
+        missing = F.array_except(F.lit(list(schemas.COLUMNS[table])), columns_of(uri))
+        files = self.spark.read.load(self.path(table), "binaryFile")
+        faulty = files.select("path", missing.alias("missing")).where(F.size("missing") > 0)
+        count, first = faulty.agg(F.count("*"), F.min(F.struct("path", "missing"))).first()
+        if count:
+            raise DeliveryError(f"{count} files lack columns; {first.path} lacks {first.missing}")

@@ -62,7 +62,6 @@ def parse_lookups(
 
     A file whose header fits neither layout is refused whole.
     """
-    body = _below_header(lines.where(F.col("file_name").rlike(LOOKUP_NAME)))
     width = F.col("header_width")
     is_registry = width == len(REGISTRY_LAYOUT)
     lessor = _fields(LESSOR_LAYOUT)
@@ -76,6 +75,7 @@ def parse_lookups(
         "wrong_width": F.size("fields") != width,
         "missing_value": any_of(values[name].isNull() for name in required),
     }
+    body = _below_header(lines.where(F.col("file_name").rlike(LOOKUP_NAME)), faults["bad_header"])
     return _parsed(body, {"layout": layout, **values}, faults)
 
 
@@ -104,17 +104,18 @@ def _parse_as(lines: DataFrame, layout: StructType, required: Sequence[str]) ->
     return _parsed(_below_header(lines), values, faults)
 
 
-def _below_header(lines: DataFrame) -> DataFrame:
+def _below_header(lines: DataFrame, is_refused: Column | bool = False) -> DataFrame:
     """The non-empty lines after each file's first, split into ``fields``.
 
-    A file with other line ends reads as one long header, which is kept so that it gets reported.
+    The header is kept too, so that it gets reported, if the file ``is_refused`` or has other line
+    ends and therefore reads as one long header.
     """
     split = lines.withColumn("fields", F.split("line_text", ","))
     headers = split.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"),
         F.min_by(F.size("fields"), "line_id").alias("header_width"),
     )
-    is_body = (F.col("line_id") != F.col("header_id")) & (F.col("line_text") != "")
+    is_body = ((F.col("line_id") != F.col("header_id")) | is_refused) & (F.col("line_text") != "")
     return look_up(split, headers, "file_name").where(is_body | F.col("line_text").contains("\n"))
 
 
@@ -127,6 +128,7 @@ def _fields(layout: StructType) -> dict[str, Column]:
 
 
 def _parsed(body: DataFrame, values: dict[str, Column], faults: dict[str, Column]) -> DataFrame:
-    reason = first_label({"bad_line_ends": F.col("line_id") == F.col("header_id"), **faults})
+    is_whole_file = (F.col("line_id") == F.col("header_id")) & F.col("line_text").contains("\n")
+    reason = first_label({"bad_line_ends": is_whole_file, **faults})
     columns = named(values | {REJECT_REASON: reason})
     return body.select("file_name", "line_id", "line_text", *columns)

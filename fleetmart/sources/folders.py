@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through the session's Hadoop configuration. Nothing here deletes."""
+    """A folder reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -55,3 +55,7 @@ class Folder:
         target = self._path(self._root, name)
         if self.exists(name) or not self._files.rename(self._path(self._root, draft), target):
             raise FileExistsError(target.toString())
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        self._files.delete(self._path(self._root, name), True)

@@ -8,12 +8,14 @@ folders that make up each table::
     <root>/<table>/write=<id>/status=quarantined/month_id=2024-01/part-*.parquet
     <root>/_manifests/0000000007.json
 
-Superseded folders stay where they are, so queries that are still running are not disturbed.
+Superseded folders stay where they are, so queries that are still running are not disturbed. A table
+must therefore be read through ``Tables.read``, and not as a plain Parquet folder.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Container, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -32,6 +34,9 @@ QUARANTINED = "quarantined"
 MANIFESTS = "_manifests"
 FINISHED = "_FINISHED"
 
+# Values of a partition column. None stands for all of them.
+Partitions = Container[str] | None
+
 
 class Layout(NamedTuple):
     """How a table is stored: a folder per value of ``partition``, and files sorted by ``order``.
@@ -67,35 +72,43 @@ class Tables:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: str, partitions: Partitions = None) -> DataFrame:
         """The accepted rows of ``table``. Folders outside ``partitions`` are not even listed."""
-        folders = self._folders(table, ACCEPTED)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition(folder) in partitions]
-        return self._scan(table, folders).drop(REJECT_REASON)
+        return self._scan(table, self._folders(table, ACCEPTED, partitions)).drop(REJECT_REASON)
 
-    def read_quarantined(self, table: str) -> DataFrame:
+    def read_quarantined(self, table: str, partitions: Partitions = None) -> DataFrame:
         """The rows that were kept out of ``table``, each with its ``reject_reason``."""
-        return self._scan(table, self._folders(table, QUARANTINED))
+        return self._scan(table, self._folders(table, QUARANTINED, partitions))
 
-    def read_with_quarantined(self, table: str) -> DataFrame:
+    def read_with_quarantined(self, table: str, partitions: Partitions = None) -> DataFrame:
         """Every row offered to ``table``. Accepted rows have a null ``reject_reason``."""
-        rows = self._scan(table, self._tables[table]["folders"])
+        rows = self._scan(table, self._folders(table, partitions=partitions))
         if REJECT_REASON in rows.columns:
             return rows
         return rows.withColumn(REJECT_REASON, F.lit(None).cast("string"))
 
     def partitions(self, table: str) -> set[str]:
         """The partitions of ``table`` that hold accepted rows."""
-        return {_partition(folder) for folder in self._folders(table, ACCEPTED)}
+        return set(self.writes_per_partition(table))
+
+    def writes_per_partition(self, table: str) -> Counter[str]:
+        """How many separate writes the accepted rows of each partition come from."""
+        return Counter(_partition(folder) for folder in self._folders(table, ACCEPTED))
 
     def create_views(self, *tables: str) -> None:
         """Make the named tables, or else all of them, available to ``spark.sql``."""
         for table in tables or self:
             self.read(table).createOrReplaceTempView(table)
 
-    def _folders(self, table: str, status: str) -> list[str]:
-        return [folder for folder in self._tables[table]["folders"] if _status(folder) == status]
+    def _folders(
+        self, table: str, status: str | None = None, partitions: Partitions = None
+    ) -> list[str]:
+        return [
+            folder
+            for folder in self._tables.get(table, {}).get("folders", [])
+            if status in (None, _status(folder))
+            and (partitions is None or _partition(folder) in partitions)
+        ]
 
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
@@ -117,6 +130,7 @@ class Update(Tables):
         self._can_resume = bool(run_id)
         self._run = f"{warehouse.version + 1}.{quote(run_id or 'unnamed', safe='')}"
         self._written: set[str] = set()
+        self._own_folders = warehouse._own_folders
 
     def claim(self, table: str, method: str) -> None:
         """Record the ``method`` by which ``table`` is kept current, and refuse any other.
@@ -130,7 +144,7 @@ class Update(Tables):
 
     def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make ``rows`` the whole content of ``table``."""
-        self._store(table, rows, layout, kept=[])
+        self._store(table, rows, layout, dropped=self._folders(table))
 
     def replace_all(
         self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
@@ -143,22 +157,24 @@ class Update(Tables):
         map_concurrently(self.spark, replace, tables)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, layout: Layout, partitions: Collection[str]
+        self, table: str, rows: DataFrame, layout: Layout, partitions: Partitions
     ) -> None:
         """Swap the content of ``partitions`` for ``rows``. A partition left without rows goes."""
-        kept = [folder for folder in self._current(table) if _partition(folder) not in partitions]
-        self._store(table, rows, layout, kept)
+        self._store(table, rows, layout, dropped=self._folders(table, partitions=partitions))
+
+    def replace_quarantined(
+        self, table: str, rows: DataFrame, layout: Layout, partitions: Partitions
+    ) -> None:
+        """Swap the quarantine of ``partitions`` for ``rows``, of which the sound ones are added."""
+        self._store(table, rows, layout, dropped=self._folders(table, QUARANTINED, partitions))
 
     def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> set[str]:
         """Add ``rows`` to ``table`` and return the partitions that gained accepted rows."""
-        added = self._store(table, rows, layout, kept=self._current(table))
+        added = self._store(table, rows, layout, dropped=[])
         return {_partition(folder) for folder in added if layout and _status(folder) == ACCEPTED}
 
-    def _current(self, table: str) -> list[str]:
-        return self._tables[table]["folders"] if table in self else []
-
     def _store(
-        self, table: str, rows: DataFrame, layout: Layout | None, kept: list[str]
+        self, table: str, rows: DataFrame, layout: Layout | None, dropped: list[str]
     ) -> list[str]:
         if table in self._written:
             raise ValueError(f"{table} was already written in this update")
@@ -168,6 +184,9 @@ class Update(Tables):
         added = self._subfolders(table, write)
         if layout:
             added = [leaf for folder in added for leaf in self._subfolders(table, folder)]
+        if not finished:
+            self._own_folders.update([f"{table}/{folder}" for folder in added])
+        kept = sorted(set(self._folders(table)).difference(dropped))
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
         return added
 
@@ -199,6 +218,7 @@ class Warehouse(Tables):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, str(root or fresh_folder(spark, "warehouse")), {}, {})
+        self._own_folders: set[str] = set()
         manifests = [name for name in self._folder.names(MANIFESTS) if name.endswith(".json")]
         self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
         if manifests:
@@ -208,7 +228,7 @@ class Warehouse(Tables):
     def unused_folders(self) -> list[str]:
         """The folders of published tables that are superseded or were never published.
 
-        The library deletes nothing. These can be expired once no job or query is running.
+        They can be expired once no job or query is running.
         """
         in_use = {f"{table}/{part}" for table in self for part in self._tables[table]["folders"]}
 
@@ -222,6 +242,13 @@ class Warehouse(Tables):
 
         return [folder for table in self for folder in unused_within(table)]
 
+    def remove_own_superseded(self) -> None:
+        """Remove the folders that were written through this very object and are now superseded."""
+        in_use = {f"{table}/{folder}" for table in self for folder in self._folders(table)}
+        for folder in self._own_folders - in_use:
+            self._folder.remove(folder)
+        self._own_folders &= in_use
+
     @contextmanager
     def update(self, run_id: str | None = None) -> Iterator[Update]:
         """Write and audit inside the block; all is published at its end, or nothing on an error.
@@ -230,6 +257,8 @@ class Warehouse(Tables):
         """
         update = Update(self, run_id)
         yield update
+        if (update._tables, update.notes) == (self._tables, self.notes):
+            return
         manifest = json.dumps({"tables": update._tables, "notes": update.notes})
         self._folder.publish_text(f"{MANIFESTS}/{self.version + 1:010d}.json", manifest)
         self._tables, self.notes, self.version = update._tables, update.notes, self.version + 1

@@ -2,5 +2,5 @@
 
 Rows can be weeks late and all of them must count, so no watermark could ever release state.
 Instead of a state store that grows for ever, each job keeps its state in warehouse tables that
-are partitioned by month, and a batch reads and rewrites only the months that it touches.
+are partitioned by time, and a batch reads and rewrites only the partitions that it touches.
 """

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.model.changes import deciding_changes, is_delete
+from fleetmart.model.flight_ids import ID_DAY, with_id_day
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Layout, Update, Warehouse, partitions_of
 from fleetmart.streaming.feed import drain
-from fleetmart.streaming.keys import ID_MONTH, with_id_month
 
 STATES = "flight_states"
 
@@ -19,7 +19,7 @@ def stream_flight_changes(
 
     A deleted flight stays as a row, so an older entry that comes later cannot revive it.
     """
-    log = with_id_month(Extracts(spark, source).stream("flight_changes", files_per_batch))
+    log = with_id_day(Extracts(spark, source).stream("flight_changes", files_per_batch))
     warehouse = Warehouse(spark, output)
     drain(log, warehouse, STATES, merge_entries)
     return warehouse.read(STATES).select(
@@ -37,7 +37,7 @@ def stream_flight_changes(
 
 def merge_entries(update: Update, entries: DataFrame) -> None:
     """Keep the newest of each flight's stored and arriving entries."""
-    months = partitions_of(entries, ID_MONTH)
+    days = partitions_of(entries, ID_DAY)
     if STATES in update:
-        entries = update.read(STATES, months).unionByName(entries)
-    update.replace_partitions(STATES, deciding_changes(entries), Layout(ID_MONTH), months)
+        entries = update.read(STATES, days).unionByName(entries)
+    update.replace_partitions(STATES, deciding_changes(entries), Layout(ID_DAY), days)

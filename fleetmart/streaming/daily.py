@@ -4,35 +4,63 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.functions import dates
 from fleetmart.model import dimensions, facts, summaries
-from fleetmart.plans.summaries.build import DAILY, LAYOUTS, summarize_flights
+from fleetmart.model.dimensions import REGISTRATION
+from fleetmart.model.measures import add_up, flight_totals
+from fleetmart.plans.summaries.build import DAILY, SUMMARIZED_AIRCRAFT, have_changed
+from fleetmart.session import cut_lineage, run_concurrently
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
+from fleetmart.sources.warehouse import Layout, Update, Warehouse, partitions_of
 from fleetmart.streaming.feed import drain
 
+DAY_TOTALS = "flight_day_totals"
+BY_DAY = Layout("day_id")
+BY_STREAM = "the flight stream"
+
 
 def stream_daily_summary(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
     """Add newly arrived flights, however late, to the stored daily summary.
 
-    A flight counts if its aircraft is listed by the time it arrives. A month that gains flights
-    is also brought in line with the aircraft's current models.
+    Day totals are kept for every registration, listed or not. Whenever the aircraft have changed,
+    the summary is derived from them anew, so it always equals a rebuild from all flights.
     """
-    extracts = Extracts(spark, source)
+    extracts, warehouse = Extracts(spark, source), Warehouse(spark, output)
     aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
-    flight = facts.flight_fact(extracts.stream("flights", files_per_batch))
-    warehouse = Warehouse(spark, output)
-    drain(flight, warehouse, DAILY, partial(add_flights, aircraft=aircraft))
+    if have_changed(aircraft, warehouse):
+        with warehouse.update() as update:
+            _relist(update, aircraft)
+    flight = facts.detailed_flight_fact(extracts.stream("flights", files_per_batch))
+    drain(flight, warehouse, DAILY, add_flights)
     return summaries.by_flight_date(warehouse.read(DAILY))
 
 
-def add_flights(update: Update, flight: DataFrame, aircraft: DataFrame) -> None:
+def add_flights(update: Update, flight: DataFrame) -> None:
     """Upsert a batch's days. All measures add up, so earlier flights are not read again."""
-    update.claim(DAILY, "the flight stream")
-    months = partitions_of(facts.with_month(flight), "month_id")
-    if DAILY in update:
-        daily = summaries.add_to_daily_summary(update.read(DAILY, months), flight, aircraft)
-    else:
-        daily = summarize_flights(flight, aircraft)
-    update.replace_partitions(DAILY, daily, LAYOUTS[DAILY], months)
+    update.claim(DAILY, BY_STREAM)
+    day = (REGISTRATION, "time_id")
+    days = partitions_of(_with_day_id(flight), BY_DAY.partition)
+    earlier = [update.read(DAY_TOTALS, days)] if DAY_TOTALS in update else []
+    totals = cut_lineage(_with_day_id(add_up([flight_totals(flight, *day), *earlier], *day)))
+    run_concurrently(
+        update.spark,
+        partial(update.replace_partitions, DAY_TOTALS, totals, BY_DAY, days),
+        partial(update.replace_partitions, DAILY, _summary(update, totals), BY_DAY, days),
+    )
+
+
+def _relist(update: Update, aircraft: DataFrame) -> None:
+    update.claim(DAILY, BY_STREAM)
+    update.replace(SUMMARIZED_AIRCRAFT, aircraft)
+    if DAY_TOTALS in update:
+        update.replace(DAILY, _summary(update, update.read(DAY_TOTALS)), BY_DAY)
+
+
+def _summary(update: Update, totals: DataFrame) -> DataFrame:
+    return summaries.describe_days(totals, update.read(SUMMARIZED_AIRCRAFT), BY_DAY.partition)
+
+
+def _with_day_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BY_DAY.partition, dates.date_of_time_id().cast("string"))

@@ -10,6 +10,7 @@ from fleetmart.functions.durations import DAY, interval
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators.periods import merge_periods
 from fleetmart.session import cut_lineage, run_concurrently
+from fleetmart.sources.compaction import compact_if_crowded
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.layouts import BY_MONTH
 from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
@@ -37,6 +38,7 @@ def stream_repeat_defects(
     failures = events.where(rules.is_unscheduled()).select(FAILURE).dropna()
     warehouse = Warehouse(spark, output)
     drain(failures, warehouse, EPISODES, partial(add_failures, quiet_days=quiet_days))
+    compact_if_crowded(warehouse, FAILURES, BY_MONTH)
     return warehouse.read(EPISODES).where(F.col("failure_count") > 1).drop("month_id")
 
 

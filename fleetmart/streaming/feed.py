@@ -1,14 +1,20 @@
 """Feeding a stream into the warehouse, each batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetmart.functions import dates
+from fleetmart.functions.durations import instant
 from fleetmart.operators.sets import no_rows
-from fleetmart.sources.warehouse import Update, Warehouse
+from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
 
 Merge = Callable[[Update, DataFrame], None]
 
+DAWN, DUSK = datetime.min.isoformat(), datetime.max.isoformat()
+
 
 def drain(stream: DataFrame, warehouse: Warehouse, table: str, merge: Merge) -> None:
     """Merge everything that has arrived since the last run into ``table``, batch by batch.
@@ -24,8 +30,49 @@ def drain(stream: DataFrame, warehouse: Warehouse, table: str, merge: Merge) ->
                 merge(update, batch)
                 update.notes[note] = batch_id
 
-    writer = stream.writeStream.foreachBatch(merge_once).trigger(availableNow=True)
+    _follow(stream, warehouse, table, merge, merge_once)
+
+
+def drain_by_load_time(
+    stream: DataFrame, warehouse: Warehouse, table: str, merge: Merge, cutoffs: Sequence[str] | None
+) -> None:
+    """Like ``drain``, but publish the new files in parts that end at the load times ``cutoffs``.
+
+    None cuts at the start of each month. Progress is the batch number and the load time reached
+    within that batch, so a restart may cut differently, and later files may have any load times.
+    """
+    note = f"progress_of_{table}"
+    loaded_at = F.coalesce("loaded_at", instant(DAWN))
+
+    def merge_in_parts(batch: DataFrame, batch_id: int) -> None:
+        last_batch, reached = warehouse.notes.get(note, (-1, DUSK))
+        start = DAWN if batch_id > last_batch else reached
+        batch.persist()
+        try:
+            cuts = _month_starts(batch) if cutoffs is None else cutoffs
+            ends = {DUSK, *(datetime.fromisoformat(cut).isoformat() for cut in cuts)}
+            for end in sorted(end for end in ends if end > start):
+                part = batch.where((loaded_at >= instant(start)) & (loaded_at < instant(end)))
+                with warehouse.update() as update:
+                    merge(update, part)
+                    update.notes[note] = (batch_id, end)
+                start = end
+        finally:
+            batch.unpersist()
+
+    _follow(stream, warehouse, table, merge, merge_in_parts)
+
+
+def _follow(
+    stream: DataFrame, warehouse: Warehouse, table: str, merge: Merge, on_batch: Callable
+) -> None:
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{warehouse.root}/_streams/{table}").awaitTermination()
     if table not in warehouse:
         with warehouse.update() as update:
             merge(update, no_rows(warehouse.spark, stream.schema))
+
+
+def _month_starts(batch: DataFrame) -> list[str]:
+    months = batch.select(dates.month_id("loaded_at").alias("month_id")).dropna()
+    return [f"{month}-01" for month in sorted(partitions_of(months, "month_id"))[1:]]

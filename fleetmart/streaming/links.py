@@ -1,17 +1,23 @@
 """Interruptions matched with their flights, whichever of the two arrives first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions import rules
+from fleetmart.model.flight_ids import ID_DAY, with_id_day
 from fleetmart.operators.sets import stack
+from fleetmart.session import run_concurrently
+from fleetmart.sources.compaction import compact_if_crowded
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.warehouse import Layout, Update, Warehouse
+from fleetmart.sources.warehouse import Layout, Update, Warehouse, partitions_of
 from fleetmart.streaming.feed import drain
-from fleetmart.streaming.keys import ID_MONTH, with_id_month
 
-ARRIVALS = "link_candidates"
+SEEN_INTERRUPTIONS = "seen_interruptions"
+SEEN_FLIGHTS = "seen_flights"
 LINKS = "interruption_links"
+BY_ID_DAY = Layout(ID_DAY)
 LINK_COLUMNS = ("maintenance_id", "flight_id", "kind", "scheduled_departure")
 # The two systems may date a departure around midnight differently.
 DAY_OFFSETS = [-1, 0, 1]
@@ -27,26 +33,36 @@ def stream_interruption_links(
     )
     flights = extracts.stream("flights", files_per_batch).select("flight_id", "scheduled_departure")
     warehouse = Warehouse(spark, output)
-    drain(with_id_month(stack([interruptions, flights])), warehouse, LINKS, link_arrivals)
+    drain(with_id_day(stack([interruptions, flights])), warehouse, LINKS, link_arrivals)
+    for table in (SEEN_INTERRUPTIONS, SEEN_FLIGHTS, LINKS):
+        compact_if_crowded(warehouse, table, BY_ID_DAY)
     return warehouse.read(LINKS).select(*LINK_COLUMNS)
 
 
 def link_arrivals(update: Update, arrivals: DataFrame) -> None:
-    """Remember a batch of both sides, and match each side with all that is known of the other."""
-    months = update.append(ARRIVALS, arrivals, Layout(ID_MONTH, gather=False))
-    known = update.read(ARRIVALS, months)
-    links = stack([_matches(arrivals, known), _matches(known, arrivals)]).distinct()
+    """Remember a batch of both sides, and match each with the days that it names of the other."""
+    is_flight = F.col("scheduled_departure").isNotNull()
+    interruptions = arrivals.where(~is_flight).drop("scheduled_departure").distinct()
+    flights = arrivals.select("flight_id", "scheduled_departure", ID_DAY).dropna().distinct()
+    interrupted_days = partitions_of(interruptions, ID_DAY)
+    flown_days = partitions_of(flights, ID_DAY)
+
+    links = _matches(interruptions, flights)
     if LINKS in update:
-        links = links.subtract(update.read(LINKS, months))
-    update.append(LINKS, links, Layout(ID_MONTH))
+        with_earlier = [
+            _matches(interruptions, update.read(SEEN_FLIGHTS, interrupted_days).distinct()),
+            _matches(update.read(SEEN_INTERRUPTIONS, flown_days).distinct(), flights),
+        ]
+        known = update.read(LINKS, interrupted_days | flown_days)
+        links = stack([links, *with_earlier]).subtract(known)
+    tables = {SEEN_INTERRUPTIONS: interruptions, SEEN_FLIGHTS: flights, LINKS: links.distinct()}
+    appends = [partial(update.append, table, rows, BY_ID_DAY) for table, rows in tables.items()]
+    run_concurrently(update.spark, *appends)
 
 
-def _matches(with_interruptions: DataFrame, with_flights: DataFrame) -> DataFrame:
-    """Copies are dropped on both sides before the join, so that they do not multiply."""
-    interruptions = with_interruptions.dropna(subset=["departure_date"]).drop("scheduled_departure")
-    flights = with_flights.select("flight_id", "scheduled_departure").dropna()
-    hit = flights.distinct().join(interruptions.select("flight_id").distinct(), "flight_id", "semi")
+def _matches(interruptions: DataFrame, flights: DataFrame) -> DataFrame:
+    """Both sides must be free of copies, which would multiply in the join."""
     days = F.array(*[F.date_add("departure_date", offset) for offset in DAY_OFFSETS])
-    wanted = interruptions.distinct().withColumn("day", F.explode(days))
-    offered = hit.withColumn("day", F.to_date("scheduled_departure"))
-    return wanted.join(offered, ["flight_id", "day"]).select(*LINK_COLUMNS, ID_MONTH)
+    wanted = interruptions.withColumn("day", F.explode(days))
+    offered = flights.drop(ID_DAY).withColumn("day", F.to_date("scheduled_departure"))
+    return wanted.join(offered, ["flight_id", "day"]).select(*LINK_COLUMNS, ID_DAY)
