@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates, rules
+from fleetmart.functions.columns import all_of
 from fleetmart.functions.durations import DAY, instant, interval
 from fleetmart.model import dimensions, facts
 from fleetmart.model.dimensions import FLEET_HIERARCHY, REGISTRATION, TIME_HIERARCHY
@@ -33,15 +34,15 @@ def slice_dice_flights(
     """The delayed flights of some manufacturers in a period, with the passenger minutes lost."""
     extracts = Extracts(spark, source)
     aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
-    flights = look_up(extracts.read("flights"), aircraft, REGISTRATION)
     departure, delay = F.col("scheduled_departure"), rules.delay_minutes()
     conditions = [
         rules.is_operated(),
         departure >= instant(first),
         departure < instant(last) + interval(DAY),
         rules.is_delay(delay),
-        F.col("manufacturer").isin(*manufacturers),
     ]
+    delayed = extracts.read("flights").where(all_of(conditions))
+    flights = look_up(delayed, aircraft, REGISTRATION, salt=True)
     columns = {
         "flight_id": "flight_id",
         REGISTRATION: REGISTRATION,
@@ -51,7 +52,7 @@ def slice_dice_flights(
         "delay_minutes": delay,
         "passenger_minutes": (F.col("passengers") * delay).cast(AMOUNT_TYPE),
     }
-    return slice_dice(flights, conditions, columns)
+    return slice_dice(flights, [F.col("manufacturer").isin(*manufacturers)], columns)
 
 
 def snowflake_report_counts(spark: SparkSession, source: str) -> DataFrame:

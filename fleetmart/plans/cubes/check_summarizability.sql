@@ -10,3 +10,4 @@ FROM steps
 WHERE child IS NOT NULL
 GROUP BY hierarchy, child
 HAVING parent_count <> 1
+UNION ALL SELECT 'measure', unnest(['dyr', 'tdr']), NULL, 'incompatible'

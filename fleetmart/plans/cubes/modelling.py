@@ -26,11 +26,14 @@ HIERARCHY_STEPS = {
 
 
 def check_summarizability(
-    spark: SparkSession, source: str, summed: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    summed: Sequence[str] = ("flight_hours", "cycles", "dyr", "tdr"),
+    non_additive: Sequence[str] = tuple(sorted(NON_ADDITIVE)),
 ) -> DataFrame:
     """Find members that would make a roll-up count twice or lose facts.
 
-    Measures in ``summed`` that do not add up, such as rates, are reported as ``incompatible``.
+    Measures in ``summed`` that are ``non_additive``, such as rates, are ``incompatible``.
     """
     extracts = Extracts(spark, source)
     findings = {
@@ -38,7 +41,7 @@ def check_summarizability(
         for step, (table, child, parent) in HIERARCHY_STEPS.items()
     }
     if summed:
-        findings["measures"] = hierarchies.check_sums(spark, summed, NON_ADDITIVE)
+        findings["measure"] = hierarchies.check_sums(spark, summed, non_additive)
     return stack_labelled(findings, "hierarchy")
 
 

@@ -15,5 +15,8 @@ fresh AS (
 )
 SELECT aircraft_registration, strftime(month_end, '%Y-%m') AS month_id,
     sum(fresh_us) / 86400e6 AS days_out, 1 - days_out / day(month_end) AS availability
-FROM fresh
+FROM (
+    SELECT aircraft_registration, month_end, fresh_us FROM fresh
+    UNION ALL SELECT aircraft_registration, last_day(calendar_date), 0 FROM activity
+)
 GROUP BY aircraft_registration, month_end

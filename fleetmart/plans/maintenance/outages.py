@@ -7,10 +7,14 @@ from fleetmart.functions import dates, rules
 from fleetmart.functions.columns import first_label, or_zero, ratio
 from fleetmart.functions.durations import DAY, HOUR, elapsed, interval, seconds, sum_in_units
 from fleetmart.model.dimensions import REGISTRATION
+from fleetmart.model.summaries import AIRCRAFT_MONTH
 from fleetmart.operators.cube import Cube, drill_across
 from fleetmart.operators.joins import link
 from fleetmart.operators.periods import merge_periods, split_at_midnight, within_periods
+from fleetmart.operators.sets import stack
+from fleetmart.plans.kpis.activity import monthly_activity
 from fleetmart.sources.extracts import Extracts
+from fleetmart.sources.star import FACTS, Star
 
 # Kinds of event during which an aircraft must not fly. A delay ends with the take-off itself.
 GROUNDING_KINDS = (*rules.SCHEDULED_KINDS, "AircraftOnGround", "Safety")
@@ -24,7 +28,7 @@ def flights_during_outages(spark: SparkSession, source: str) -> DataFrame:
     is_grounding = F.col("kind").isin(*GROUNDING_KINDS) & rules.takes_time()
     outages = extracts.read("maintenance_events").where(is_grounding)
     flights = within_periods(
-        extracts.read("flights"),
+        extracts.read("flights").select("flight_id", REGISTRATION, "actual_departure"),
         "actual_departure",
         outages.withColumn("end_time", rules.event_end()),
         [REGISTRATION],
@@ -63,14 +67,15 @@ def merged_outage_periods(spark: SparkSession, source: str) -> DataFrame:
 
 
 def aircraft_availability(spark: SparkSession, source: str) -> DataFrame:
-    """The share of each month with an outage in which an aircraft was really available.
+    """The share of each month in which an aircraft was really available.
 
+    Every month with a flight, a report or an event has a row, with 1 if there was no outage.
     Overlapping outages count once here. So unlike days in service, the share cannot fall below 0.
     """
     pieces = split_at_midnight(merged_outage_periods(spark, source), "period_start", "period_end")
-    months = pieces.groupBy(REGISTRATION, dates.month_id("piece_date").alias("month_id")).agg(
-        sum_in_units("piece_length", DAY).alias("days_out")
-    )
+    active = monthly_activity(Star.derived(Extracts(spark, source)), FACTS).select(*AIRCRAFT_MONTH)
+    rows = stack([active, pieces.withColumn("month_id", dates.month_id("piece_date"))])
+    months = rows.groupBy(*AIRCRAFT_MONTH).agg(sum_in_units("piece_length", DAY).alias("days_out"))
     return months.withColumn("availability", 1 - F.col("days_out") / dates.days_in_month())
 
 

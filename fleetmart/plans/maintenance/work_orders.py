@@ -54,14 +54,16 @@ def repair_deadline_compliance(spark: SparkSession, source: str) -> DataFrame:
     """Whether reported faults were repaired by their due date, per urgency and reporting month.
 
     A repair dated before its report is counted as ``misdated`` and left out of the other figures.
+    One of a fault without a due date has ``no_deadline``. The five counts add up to all faults.
     """
-    orders = Extracts(spark, source).read("logbook_orders").where(F.col("due").isNotNull())
+    orders = Extracts(spark, source).read("logbook_orders")
     done, due = F.col("execution_date"), F.col("due")
     days = F.datediff(done, "reporting_date")
     return orders.groupBy("mel", dates.month_id("reporting_date").alias("month_id")).agg(
         F.count("*").alias("fault_count"),
         F.count_if((days >= 0) & (done <= due)).alias("on_time"),
         F.count_if((days >= 0) & (done > due)).alias("late"),
+        F.count_if((days >= 0) & due.isNull()).alias("no_deadline"),
         F.count_if(done.isNull()).alias("not_done"),
         F.count_if(days < 0).alias("misdated"),
         F.avg(F.when(days >= 0, days)).alias("mean_days_to_repair"),
@@ -76,9 +78,10 @@ def planned_work_compliance(spark: SparkSession, source: str) -> DataFrame:
     extracts = Extracts(spark, source)
     packages = extracts.read("work_packages").groupBy("work_package_id")
     places = packages.agg(F.min("execution_place").alias("package_place"))
-    orders, is_placed = extracts.read("forecasted_orders"), F.col("execution_place").isNotNull()
-    by_package = look_up(orders.where(~is_placed), places, "work_package_id", "left")
-    placed = orders.where(is_placed).unionByName(by_package, allowMissingColumns=True)
+    orders = extracts.read("forecasted_orders")
+    asks_package = F.isnull("execution_place") & F.isnotnull("work_package_id")
+    by_package = look_up(orders.where(asks_package), places, "work_package_id", "left", salt=True)
+    placed = orders.where(~asks_package).unionByName(by_package, allowMissingColumns=True)
     done = F.col("execution_date")
     return placed.groupBy(
         F.coalesce("execution_place", "package_place").alias("station"),

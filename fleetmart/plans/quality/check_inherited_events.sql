@@ -1,16 +1,12 @@
-WITH missing AS (
-    SELECT start_time, rtrim(maintenance_id, ' '), aircraft_registration, airport, subsystem,
+WITH copies AS (
+    SELECT start_time, count(flight_id) AS as_interruption, count(loaded_at) AS as_event
+    FROM (FROM interruptions UNION ALL BY NAME FROM maintenance_events)
+    GROUP BY start_time, rtrim(maintenance_id, ' '), aircraft_registration, airport, subsystem,
         duration_seconds, kind
-    FROM interruptions
-    EXCEPT ALL
-    SELECT start_time, rtrim(maintenance_id, ' '), aircraft_registration, airport, subsystem,
-        duration_seconds, kind
-    FROM maintenance_events
-)
-SELECT strftime(start_time, '%Y-%m') AS month_id, count(*) FILTER (NOT is_missing) AS row_count,
-    count(*) FILTER (is_missing) AS missing_count
-FROM (
-    SELECT start_time, false AS is_missing FROM interruptions
-    UNION ALL SELECT start_time, true FROM missing
+    HAVING as_interruption > 0
 )
+SELECT strftime(start_time, '%Y-%m') AS month_id, count(*) AS row_count,
+    count(*) FILTER (as_event = 0) AS missing_count,
+    count(*) FILTER (as_event > 0 AND copy_number > as_event) AS surplus_copies
+FROM (SELECT *, unnest(generate_series(1, as_interruption)) AS copy_number FROM copies)
 GROUP BY ALL

@@ -10,6 +10,7 @@ from fleetmart.model import dimensions
 from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.operators import constraints
 from fleetmart.operators.sets import scan_with_children, stack, stack_labelled
+from fleetmart.plans.quality import conformance
 from fleetmart.sources import schemas
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Warehouse
@@ -51,10 +52,21 @@ def quality_scorecard(spark: SparkSession, source: str, output: str | None = Non
         check_formats,
         audit_flight_ids,
     )
-    findings = {check.__name__: check(spark, source) for check in checks}
+    extracts, lacking = Extracts(spark, source), F.col("missing_count")
+    inherited = check_inherited_events(spark, source).where(lacking > 0)
+    narrowed = conformance.conform_utilization(spark, source)
+    findings = {
+        **{check.__name__: check(spark, source) for check in checks},
+        "check_inherited_events": inherited.select("month_id", lacking.alias("row_count")),
+        "conform_event_warehouse": conformance.event_misfits(extracts),
+        "conform_utilization": narrowed.dropna(subset=constraints.REJECT_REASON),
+        "conform_remaining_tables": conformance.remaining_misfits(extracts),
+    }
     warehouse = Warehouse(spark, output)
     with warehouse.update() as update:
-        update.replace_all(findings)
+        # Under its usual name, a reason would send the finding itself to the quarantine.
+        reason = constraints.REJECT_REASON, "problem"
+        update.replace_all({name: findings[name].withColumnRenamed(*reason) for name in findings})
     return stack_labelled({name: _score(warehouse.read(name)) for name in findings}, "check_name")
 
 
@@ -114,18 +126,24 @@ def check_inherited_events(spark: SparkSession, source: str) -> DataFrame:
     """Per month, count the interruptions that the events extract lacks or holds differently.
 
     An interruption is a kind of event, and days out of service are taken from the events alone.
-    Each missing one is therefore downtime that the KPIs miss or misstate.
+    Each missing one is therefore downtime that the KPIs miss or misstate. An interruption that
+    was only delivered more often than its event loses nothing, and counts as ``surplus_copies``.
     """
     extracts = Extracts(spark, source)
     tables = {table: extracts.read(table) for table in ("maintenance_events", "interruptions")}
     rows = scan_with_children(tables, list(schemas.EVENT))
     events = rows.withColumn("maintenance_id", rules.event_id()).groupBy(*schemas.EVENT)
     copies = events.agg(*[F.count_if(F.col("table_name") == name).alias(name) for name in tables])
-    missing = F.greatest(F.col("interruptions") - F.col("maintenance_events"), F.lit(0))
+    children, parents = F.col("interruptions"), F.col("maintenance_events")
+    surplus = F.greatest(children - parents, F.lit(0))
     return (
-        copies.where(F.col("interruptions") > 0)
+        copies.where(children > 0)
         .groupBy(dates.month_id("start_time").alias("month_id"))
-        .agg(F.sum("interruptions").alias("row_count"), F.sum(missing).alias("missing_count"))
+        .agg(
+            F.sum(children).alias("row_count"),
+            F.sum(F.when(parents == 0, children).otherwise(0)).alias("missing_count"),
+            F.sum(F.when(parents > 0, surplus).otherwise(0)).alias("surplus_copies"),
+        )
     )
 
 

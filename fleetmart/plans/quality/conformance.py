@@ -1,12 +1,19 @@
 """Fitting the tables to the narrow column types of a relational target."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetmart.functions.columns import any_of
 from fleetmart.model import dimensions, facts
 from fleetmart.model.dimensions import REGISTRATION
-from fleetmart.operators.constraints import accepted, conform, misfit_values
-from fleetmart.operators.sets import stack_labelled
+from fleetmart.operators import constraints
+from fleetmart.operators.constraints import REJECT_REASON, accepted, conform, misfit_values
+from fleetmart.operators.sets import stack, stack_labelled
 from fleetmart.plans.loading.tables import fact_aircraft_utilization
+from fleetmart.sources import schemas
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Warehouse
 
@@ -29,13 +36,59 @@ UTILIZATION_TYPES = {
 }
 
 
+class Declared(NamedTuple):
+    """What the target declares for a column."""
+
+    sql_type: str
+    required: bool = True
+    allowed: Sequence[str] = ()
+
+    def is_broken(self, name: str) -> Column:
+        """Whether the value in the column ``name`` breaks this declaration."""
+        faults = [constraints.is_misfit(name, self.sql_type)]
+        if self.required:
+            faults.append(F.isnull(name))
+        if self.allowed:
+            faults.append(constraints.is_outside(name, self.allowed))
+        return any_of(faults)
+
+
+EVENT_COLUMNS = {
+    REGISTRATION: Declared("char(6)"),
+    "time_id": Declared("int"),
+    "airport_id": Declared("char(3)", required=False),
+}
+REMAINING_TABLES = {
+    "logbook": {
+        **EVENT_COLUMNS,
+        "reporteur_id": Declared("smallint"),
+        "reporteur_class": Declared("char(5)", allowed=schemas.REPORT_CLASSES),
+    },
+    "maintenance": {
+        **EVENT_COLUMNS,
+        "scheduled": Declared("char(1)", required=False, allowed=("0", "1")),
+        "dos": Declared("decimal(5,2)", required=False),
+    },
+    "people": {
+        "person_id": Declared("char(6)"),
+        "airport": Declared("char(3)", required=False),
+        "role": Declared("char(1)", allowed=("P", "M")),
+    },
+    "logbook_reporting": {
+        REGISTRATION: Declared("char(6)"),
+        "month_id": Declared("char(7)"),
+        "person_id": Declared("char(6)"),
+        "counter": Declared("decimal(2,0)"),
+    },
+}
+
+
 def conform_event_warehouse(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Store the flights and aircraft that fit their declared types, and list what does not fit."""
     extracts = Extracts(spark, source)
-    flight = facts.flight_fact(extracts.read("flights"), keep=["flight_id"])
-    aircraft = dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
+    flight, aircraft = _flights_and_aircraft(extracts)
     with Warehouse(spark, output).update() as update:
         update.replace_all(
             {
@@ -43,6 +96,12 @@ def conform_event_warehouse(
                 "conformed_aircraft": accepted(conform(aircraft, AIRCRAFT_TYPES)),
             }
         )
+    return event_misfits(extracts)
+
+
+def event_misfits(extracts: Extracts) -> DataFrame:
+    """Each value of a flight or an aircraft that does not fit its declared type."""
+    flight, aircraft = _flights_and_aircraft(extracts)
     return stack_labelled(
         {
             "flight": misfit_values(flight, FLIGHT_TYPES, {"row_ref": "flight_id"}),
@@ -54,3 +113,58 @@ def conform_event_warehouse(
 def conform_utilization(spark: SparkSession, source: str) -> DataFrame:
     """Narrow the utilization fact to whole numbers, and tag the rows in which one overflows."""
     return conform(fact_aircraft_utilization(spark, source), UTILIZATION_TYPES)
+
+
+def conform_remaining_tables(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Fit the logbook, maintenance, people and reporting tables to their declared columns.
+
+    Rows that fit are stored in the declared types as ``conformed_<table>``. The others go unchanged
+    to the quarantine of ``misfit_<table>``, with their first column at fault as the reason. The
+    result counts the rows that hold each bad value and, under the column ``*``, those that fit.
+    """
+    tables, stored = _remaining_tables(Extracts(spark, source)), {}
+    for table, columns in REMAINING_TABLES.items():
+        screened = constraints.screen(tables[table], _faults(table))
+        types = {name: declared.sql_type for name, declared in columns.items()}
+        stored[f"conformed_{table}"] = accepted(conform(screened, types))
+        stored[f"misfit_{table}"] = screened.dropna(subset=REJECT_REASON)
+    with Warehouse(spark, output).update() as update:
+        update.replace_all(stored)
+    whole_row = F.lit("*").alias("column_name"), F.count("*").alias("row_count")
+    fitting = {table: update.read(f"conformed_{table}").agg(*whole_row) for table in tables}
+    misfits = {table: update.read_quarantined(f"misfit_{table}") for table in tables}
+    return stack([_bad_values(misfits), stack_labelled(fitting)])
+
+
+def remaining_misfits(extracts: Extracts) -> DataFrame:
+    """The bad values that ``conform_remaining_tables`` reports, without storing anything."""
+    return _bad_values(_remaining_tables(extracts))
+
+
+def _flights_and_aircraft(extracts: Extracts) -> tuple[DataFrame, DataFrame]:
+    flight = facts.flight_fact(extracts.read("flights"), keep=["flight_id"])
+    return flight, dimensions.aircraft_dimension(extracts.read("aircraft_lookup"))
+
+
+def _remaining_tables(extracts: Extracts) -> dict[str, DataFrame]:
+    orders = extracts.read("logbook_orders")
+    logbook, as_text = facts.logbook_fact(orders), {"person_id": F.col("person_id").cast("string")}
+    tables = {
+        "logbook": logbook,
+        "maintenance": facts.maintenance_fact(extracts.read("maintenance_events")),
+        "people": dimensions.people_dimension(orders).withColumns(as_text),
+        "logbook_reporting": facts.reporting_fact(logbook).withColumns(as_text),
+    }
+    return {table: rows.select(*REMAINING_TABLES[table]) for table, rows in tables.items()}
+
+
+def _faults(table: str) -> dict[str, Column]:
+    return {name: declared.is_broken(name) for name, declared in REMAINING_TABLES[table].items()}
+
+
+def _bad_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack_labelled(
+        {table: constraints.bad_values(rows, _faults(table)) for table, rows in tables.items()}
+    )
