@@ -106,7 +106,7 @@ def test_cells_without_a_serial_are_stored_with_their_reason(spark, tmp_path, ou
 
 def test_a_requested_sum_of_a_rate_is_reported_as_incompatible(spark, empty):
     findings = modelling.check_summarizability(spark, empty, summed=["flight_hours", "adis", "tdr"])
-    assert bag(findings) == [("measures", "tdr", None, "incompatible")]
+    assert bag(findings) == [("measure", "tdr", None, "incompatible")]
 
 
 def test_surrogate_keys_are_distinct_stable_and_kept_as_members_come(spark, monkeypatch):

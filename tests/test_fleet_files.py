@@ -1,11 +1,18 @@
 """Reading delivered CSV files, and merging them into the aircraft dimension."""
 
+from pathlib import Path
+
 import pytest
 
 from fleetmart import Warehouse
-from fleetmart.plans.fleet.files import read_aircraft_lookup, read_manufacturer_masters
-from fleetmart.plans.fleet.master_data import upsert_aircraft_dimension
-from tests.rows import bag
+from fleetmart.plans.fleet.files import (
+    load_aircraft_from_files,
+    read_aircraft_lookup,
+    read_manufacturer_masters,
+)
+from fleetmart.plans.fleet.master_data import enrich_from_masters, upsert_aircraft_dimension
+from fleetmart.plans.loading.ingest import ingest_aircraft_lookup
+from tests.rows import bag, listed, write_extracts
 
 # Made up for the test, with deliberately broken lines.
 FILES = {
@@ -42,6 +49,7 @@ def test_both_lookup_layouts_land_in_one_schema(spark, deliveries, output):
     quarantined = Warehouse(spark, output).read_quarantined("lookup_lines")
     assert bag(quarantined, "reject_reason", "file_name", "line_text") == [
         ("bad_header", "wide_lookup.csv", "XY-FFF,Swift,Corvessa"),
+        ("bad_header", "wide_lookup.csv", "a,b,c,d,e"),
         ("missing_value", "a&b 1+1/lessor_lookup.csv", ",Swift,Brindaal"),
         ("wrong_width", "a&b 1+1/lessor_lookup.csv", "XY-CCC,Swift"),
         ("wrong_width", "registry_lookup.csv", "XY-EEE,1,2,3,remark"),
@@ -82,3 +90,34 @@ def test_merging_the_same_files_again_changes_nothing(spark, awkward, output):
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
     assert second == [(*row[:-1], "unchanged") for row in first]
     assert Warehouse(spark, output).read_quarantined("delivered_aircraft").count() > 0
+
+
+def test_csv_files_reach_the_dimension_and_later_ones_equal_one_load(spark, deliveries, output):
+    def arrive(name, *lines):
+        Path(deliveries, name).write_bytes("\r\n".join(lines).encode())
+
+    arrive("x_lookup.csv", "a,b,c,d", "XY-HHH,MSN 1,,")
+    assert bag(load_aircraft_from_files(spark, deliveries, output)) == [
+        ("XY-AAA", None, "0429", "Brindaal", False, "loaded"),
+        ("XY-BBB", None, '"Émerillon', None, False, "rejected"),
+        ("XY-DDD", "MSN 1", "0429", "Brindaal", True, "loaded"),
+        ("XY-HHH", "MSN 1", "0429", "Brindaal", True, "loaded"),
+    ]
+    arrive("aircraft_corvessa_master.csv.csv", "serial,model", "MSN 1,Kite")
+    arrive("z_lookup.csv", "a,b,c", "XY-BBB,,Corvessa")
+
+    again = bag(load_aircraft_from_files(spark, deliveries, output))
+
+    assert again == bag(load_aircraft_from_files(spark, deliveries))
+    assert [row[-1] for row in again] == ["loaded", "loaded", "loaded", "rejected"]
+
+
+def test_landed_csv_files_feed_the_other_master_data_jobs(spark, deliveries, tmp_path, output):
+    lookup = write_extracts(tmp_path / "raw", aircraft_lookup=listed(("XY-OLD", "Swift")))
+    ingest_aircraft_lookup(spark, lookup, output)
+    upsert_aircraft_dimension(spark, lookup, output)
+    load_aircraft_from_files(spark, deliveries, output)
+
+    assert bag(enrich_from_masters(spark, output), "master_model") == [("0429",)]
+    members = bag(Warehouse(spark, output).read("merged_aircraft"), "aircraft_registration")
+    assert members == [("XY-AAA",), ("XY-DDD",), ("XY-OLD",)]

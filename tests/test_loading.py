@@ -12,10 +12,11 @@ from fleetmart.operators.constraints import ConstraintError
 from fleetmart.plans.kpis.reports import yearly_kpi_report, yearly_kpis
 from fleetmart.plans.loading import aggregate_warehouse, event_warehouse, ingest, tables
 from fleetmart.plans.loading.flight_changes import merge_flight_changes
-from fleetmart.sources.extracts import DeliveryError
+from fleetmart.sources.extracts import DeliveryError, Extracts
 from tests.comparison import assert_same_rows
 from tests.rows import bag, change, deliver, event, flight, listed, report, write_extracts
 from tests.stops import stopped_at_publication
+from tests.stored import jobs_of, unreadable
 
 
 @pytest.fixture
@@ -75,6 +76,16 @@ def test_a_delivery_with_a_faulty_column_is_refused(spark, tmp_path, output, fau
     assert not list(Warehouse(spark, output))
 
 
+def test_checking_a_delivery_takes_as_many_jobs_for_many_files_as_for_two(spark, tmp_path):
+    def jobs_for(files):
+        folder = tmp_path / str(files)
+        for _ in range(files):
+            deliver(folder, "flights", [flight(delay_code=None)])
+        return len(jobs_of(spark, lambda: Extracts(spark, str(folder)).read_checked("flights")))
+
+    assert jobs_for(200) == jobs_for(2)
+
+
 def test_the_event_load_resumes_after_a_stop_without_doubling_rows(spark, source, output):
     with stopped_at_publication():
         event_warehouse.load_event_warehouse(spark, source, output, run_id="monday")
@@ -92,7 +103,7 @@ def test_the_event_load_resumes_after_a_stop_without_doubling_rows(spark, source
 
 def test_a_load_whose_references_fail_is_not_published(spark, source, output, monkeypatch):
     monkeypatch.setattr(dimensions, "event_days", lambda days: days.where("month <> 3"))
-    with pytest.raises(ConstraintError, match="facts without their day: 1"):
+    with pytest.raises(ConstraintError, match="facts to dim_day: 1"):
         event_warehouse.load_event_warehouse(spark, source, output)
     assert not list(Warehouse(spark, output))
 
@@ -145,3 +156,21 @@ def test_a_stopped_repeated_or_outdated_merge_leaves_the_same_flights(spark, tmp
     for folder in (source, source, write_extracts(tmp_path / "old", flight_changes=stale)):
         merged = merge_flight_changes(spark, folder, output)
         assert bag(merged, "passengers", "last_change_id") == [(None, None), (None, None), (8, 8)]
+
+
+def test_a_merge_opens_only_the_months_in_which_its_flights_can_be(spark, tmp_path, output):
+    january, february = flight("2024-01-05"), flight("2024-02-05")
+    misfiled = flight("2024-03-05", flight_id="not an id")
+    source = write_extracts(tmp_path / "raw", flights=[january, february, misfiled])
+    merge_flight_changes(spark, source, output)
+    moved = flight("2024-05-05", flight_id=february["flight_id"])
+
+    with unreadable(output, "current_flights/**/month_id=2024-01/*.parquet"):
+        deletes = [change(2, "D", february), change(3, "D", misfiled)]
+        for entries in ([change(1, "U", moved)], deletes):
+            deliver(source, "flight_changes", entries)
+            merge_flight_changes(spark, source, output)
+    with unreadable(output, "current_flights/**/*.parquet"):
+        merged = merge_flight_changes(spark, source, output)
+
+    assert bag(merged, "flight_id") == [(january["flight_id"],)]

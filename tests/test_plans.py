@@ -6,6 +6,8 @@ import re
 import pytest
 
 from fleetmart.cli import find_jobs
+from tests.rows import event, flight, listed, write_extracts
+from tests.stored import rows_read_by
 
 JOBS = find_jobs()
 # Reports that are a single lazy plan, as opposed to jobs that write, iterate or fit a model.
@@ -73,3 +75,16 @@ def test_salting_does_not_get_in_the_way_of_column_pruning(plan_of):
 
 def test_a_ranking_is_cut_in_each_task_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, Partial", plan_of("least_reliable_aircraft"))
+
+
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [("daily_summary", 1), ("flights_during_outages", 2), ("load_event_warehouse", 3)],
+)
+def test_the_flights_are_read_no_more_often_than_needed(spark, tmp_path, name, passes):
+    flights = [flight("2024-02-10"), *[flight()] * 999]
+    fleet = listed(("XY-AAA", "Swift"))
+    tables = {"flights": flights, "maintenance_events": [event()], "aircraft_lookup": fleet}
+    source = write_extracts(tmp_path, **tables)
+    rows = rows_read_by(spark, lambda: JOBS[name](spark, source).collect())
+    assert rows // len(flights) == passes

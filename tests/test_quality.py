@@ -10,7 +10,7 @@ from fleetmart.operators import constraints, quality
 from fleetmart.plans.quality.checks import quality_scorecard
 from fleetmart.plans.quality.conformance import conform_event_warehouse
 from fleetmart.sources import schemas
-from tests.rows import at, bag, flight, frame, listed, write_extracts
+from tests.rows import at, bag, event, flight, frame, listed, report, write_extracts
 
 
 def test_the_first_reason_found_against_a_row_stays(spark):
@@ -39,23 +39,33 @@ def test_a_format_must_match_the_whole_value(spark):
     assert bag(found, "bad_value") == [(" 41",), ("41\n",), ("411",), ("４１",)]
 
 
-def test_require_none_names_only_the_checks_that_fail(spark):
-    constraints.require_none({"sound": spark.range(0)})
-    with pytest.raises(constraints.ConstraintError, match="^broken: 3$"):
-        constraints.require_none({"sound": spark.range(0), "broken": spark.range(3)})
+def test_only_the_keys_and_references_that_fail_are_named(spark):
+    def verify(days, legs):
+        tables = {"days": frame(spark, "day", days), "legs": frame(spark, "leg day", legs)}
+        keys = {"days": ["day"], "legs": ["leg"]}
+        constraints.require_integrity(tables, keys, {"legs": ["days"]})
+
+    verify([(1,), (2,)], [(1, 1), (2, 1), (3, None)])
+    with pytest.raises(constraints.ConstraintError, match="^key of days: 2; legs to days: 1$"):
+        verify([(1,), (1,), (None,)], [(1, 1), (2, 7), (3, 7)])
 
 
 def test_the_scorecard_counts_and_stores_the_findings_of_every_check(spark, tmp_path, output):
-    flights = [flight(), flight(), flight(cancelled=None, delay_code="9A")]
-    source = write_extracts(tmp_path, flights=flights)
+    flights = [flight(), flight(hours=1000), flight(cancelled=None, delay_code="9A")]
+    hits, orders = [event(flight_id=flights[0]["flight_id"])], [report(by=40_000)]
+    source = write_extracts(tmp_path, flights=flights, interruptions=hits, logbook_orders=orders)
 
     assert bag(quality_scorecard(spark, source, output)) == [
         ("audit_flight_ids", 0, 0),
         ("check_domains", 0, 0),
-        ("check_foreign_keys", 1, 3),
+        ("check_foreign_keys", 2, 4),
         ("check_formats", 1, 1),
+        ("check_inherited_events", 1, 1),
         ("check_not_null", 1, 1),
         ("check_primary_keys", 1, 3),
+        ("conform_event_warehouse", 1, 1),
+        ("conform_remaining_tables", 1, 1),
+        ("conform_utilization", 1, 1),
     ]
     assert bag(Warehouse(spark, output).read("check_formats"), "bad_value") == [("9A",)]
 

@@ -1,29 +1,23 @@
 """Refreshes rewrite only what changed, equal a full rebuild, and survive a stop."""
 
+import os
+
 import pytest
 
 from fleetmart import Warehouse
-from fleetmart.model.dimensions import aircraft_dimension
+from fleetmart.plans.kpis.activity import fleet_kpis
+from fleetmart.plans.kpis.reports import monthly_kpi_report
 from fleetmart.plans.loading.flight_changes import merge_flight_changes
 from fleetmart.plans.summaries import build, incremental, refresh
-from fleetmart.sources.extracts import Extracts
 from tests.comparison import assert_same_rows
 from tests.rows import at, bag, change, deliver, event, flight, listed, report, write_extracts
 from tests.stops import stopped_at_publication
+from tests.stored import files_by_partition, unreadable, untouched
 
 FLEET = listed(("XY-AAA", "Swift"))
 FLIGHTS = [flight(f"2024-0{month}-15") for month in (1, 2, 3, 4)]
 
 
-def files_by_month(spark, output, table):
-    stored = Warehouse(spark, output)
-    return {month: stored.read(table, [month]).inputFiles() for month in stored.partitions(table)}
-
-
-def untouched_months(before, after):
-    return sorted(month for month, files in after.items() if before.get(month) == files)
-
-
 def test_a_stopped_rebuild_leaves_the_old_summaries_and_its_restart_none(spark, tmp_path, output):
     old = write_extracts(tmp_path / "old", aircraft_lookup=FLEET, flights=FLIGHTS)
     new = write_extracts(tmp_path / "new", aircraft_lookup=FLEET, flights=FLIGHTS[:1])
@@ -41,7 +35,7 @@ def test_a_stopped_rebuild_leaves_the_old_summaries_and_its_restart_none(spark,
 def test_the_daily_refresh_touches_only_months_that_lose_or_gain_a_flight(spark, tmp_path, output):
     source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS)
     incremental.refresh_daily_incremental(spark, source, output)
-    before = files_by_month(spark, output, build.DAILY)
+    before = files_by_partition(spark, output, build.DAILY)
     moved = flight("2024-03-20", flight_id=FLIGHTS[1]["flight_id"])
     unknown = flight("2024-01-20")
     deliver(source, "flight_changes", [change(1, "U", moved), change(2, "D", unknown)])
@@ -52,8 +46,8 @@ def test_the_daily_refresh_touches_only_months_that_lose_or_gain_a_flight(spark,
 
     days = [f"{day:%m-%d}" for (day,) in bag(daily, "flight_date")]
     assert days == ["01-15", "03-15", "03-20", "04-15"]
-    after = files_by_month(spark, output, build.DAILY)
-    assert untouched_months(before, after) == ["2024-01", "2024-04"] and "2024-02" not in after
+    after = files_by_partition(spark, output, build.DAILY)
+    assert untouched(before, after) == ["2024-01", "2024-04"] and "2024-02" not in after
 
 
 def test_the_daily_refresh_picks_up_changes_that_were_merged_without_it(spark, tmp_path, output):
@@ -65,29 +59,72 @@ def test_the_daily_refresh_picks_up_changes_that_were_merged_without_it(spark, t
 
 
 def test_everything_is_rebuilt_for_new_aircraft_or_without_a_change_log(spark, tmp_path, output):
-    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS)
+    log = [change(1, "U", FLIGHTS[0] | {"cancelled": True})]
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS, flight_changes=log)
     incremental.refresh_daily_incremental(spark, source, output)
     deliver(source, "aircraft_lookup", [FLEET[0] | {"line_no": 2, "aircraft_model": "Heron"}])
 
     daily = incremental.refresh_daily_incremental(spark, source, output)
 
     assert bag(daily, "model") == [("Heron",)] * 4
-    before = files_by_month(spark, output, build.DAILY)
-    aircraft = aircraft_dimension(Extracts(spark, source).read("aircraft_lookup"))
-    with Warehouse(spark, output).update() as update:
-        incremental.refresh_daily(update, aircraft)
-    assert untouched_months(before, files_by_month(spark, output, build.DAILY)) == []
-
-
-def test_two_ways_of_keeping_the_summaries_cannot_be_mixed(spark, tmp_path, output):
+    for missing_or_empty in (str(tmp_path / "no log"), write_extracts(tmp_path / "empty")):
+        before = files_by_partition(spark, output, build.DAILY)
+        daily = incremental.refresh_daily_incremental(spark, source, output, missing_or_empty)
+        assert untouched(before, files_by_partition(spark, output, build.DAILY)) == []
+        assert bag(daily, "cn") == [(0,), (0,), (0,), (1,)]
+
+
+def test_complete_and_incremental_refreshes_alternate_and_lose_nothing(spark, tmp_path, output):
+    others = {"aircraft_lookup": FLEET, "logbook_orders": [report("2024-03-01", of="MAREP")]}
+    source = write_extracts(tmp_path / "raw", flights=FLIGHTS[:3], **others)
+    delayed, extra = flight("2024-02-15", late=30), flight("2024-02-20")
+    monthly_kpi_report(spark, source, output)
+    deliver(source, "flight_changes", [change(1, "D", FLIGHTS[0]), change(2, "U", delayed)])
+    incremental.refresh_all_summaries(spark, source, output)
+    deliver(source, "flights", FLIGHTS[3:])
+    refresh.refresh_complete(spark, source, output)
+    before = files_by_partition(spark, output, build.MONTHLY)
+    deliver(source, "flight_changes", [change(3, "I", extra)])
+    with stopped_at_publication(published=True):
+        incremental.refresh_all_summaries(spark, source, output)
+
+    with unreadable(output, "current_flights/**/*.parquet"):
+        result = incremental.refresh_all_summaries(spark, source, output)
+
+    assert bag(result.drop("aircraft_registration")) == [
+        ("2024-02", 2, 2, 50, 4),
+        ("2024-03", 1, 1, 100, 4),
+        ("2024-04", 1, 1, 100, 4),
+    ]
+    after = files_by_partition(spark, output, build.MONTHLY)
+    assert untouched(before, after) == ["2024-03", "2024-04"]
+    rebuilt = write_extracts(tmp_path / "all", flights=[delayed, extra, *FLIGHTS[2:]], **others)
+    assert_same_rows(fleet_kpis(spark, source, warehouse=output), fleet_kpis(spark, rebuilt))
+    assert bag(Warehouse(spark, output).read(build.MONTHLY_REPORT), "tdr") == bag(result, "tdr")
+
+
+def test_refreshes_and_late_row_batches_cannot_be_mixed(spark, tmp_path, output):
     source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS)
     build.daily_summary(spark, source, output)
-    for job in (incremental.refresh_daily_incremental, incremental.refresh_monthly_late_rows):
-        with pytest.raises(ValueError, match="kept by complete rebuilds"):
-            job(spark, source, output)
+    with pytest.raises(ValueError, match="kept by refreshes"):
+        incremental.refresh_monthly_late_rows(spark, source, output)
     assert Warehouse(spark, output).version == 1
 
 
+def test_a_later_file_counts_whatever_its_load_times_and_its_own_date(spark, tmp_path, output):
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS[1:2])
+    incremental.refresh_monthly_late_rows(spark, source, output, cutoffs=())
+    deliver(source, "flights", FLIGHTS[1:2])
+    os.utime(deliver(source, "flights", FLIGHTS[:1]), (10**9, 10**9))
+    deliver(source, "aircraft_lookup", [FLEET[0] | {"line_no": 2, "aircraft_model": "Heron"}])
+
+    incremental.refresh_monthly_late_rows(spark, source, output, cutoffs=())
+
+    stored = Warehouse(spark, output).read(build.MONTHLY).drop("month_id")
+    assert bag(stored, "model", "total_operations") == [("Heron", 1), ("Heron", 2)]
+    assert_same_rows(stored, build.monthly_summary(spark, source))
+
+
 def test_a_newly_listed_aircraft_gets_its_earlier_months(spark, tmp_path, output):
     source = write_extracts(tmp_path, flights=FLIGHTS)
     assert incremental.refresh_monthly_late_rows(spark, source, output, cutoffs=()).count() == 0
@@ -100,7 +137,7 @@ def test_a_late_outage_rewrites_its_own_months_once(spark, tmp_path, output):
         tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS, maintenance_events=[event("2024-02-10")]
     )
     incremental.refresh_monthly_late_rows(spark, source, output, cutoffs=())
-    before = files_by_month(spark, output, build.MONTHLY)
+    before = files_by_partition(spark, output, build.MONTHLY)
     late = event("2024-01-31", hours=24 * 31, loaded_at=at("2024-07-01"))
     deliver(source, "maintenance_events", [late])
 
@@ -109,6 +146,6 @@ def test_a_late_outage_rewrites_its_own_months_once(spark, tmp_path, output):
             incremental.refresh_monthly_late_rows(spark, source, output, cutoffs=())
     incremental.refresh_monthly_late_rows(spark, source, output)
 
-    assert untouched_months(before, files_by_month(spark, output, build.MONTHLY)) == ["2024-04"]
+    assert untouched(before, files_by_partition(spark, output, build.MONTHLY)) == ["2024-04"]
     stored = Warehouse(spark, output).read(build.MONTHLY).drop("month_id")
     assert_same_rows(stored, build.monthly_summary(spark, source))

@@ -12,8 +12,9 @@ from fleetmart.streaming.defects import stream_repeat_defects
 from fleetmart.streaming.links import stream_interruption_links
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows
-from tests.rows import at, bag, deliver, event, flight, listed, write_extracts
+from tests.rows import at, bag, change, deliver, event, flight, listed, write_extracts
 from tests.stops import stopped_at_publication
+from tests.stored import unreadable
 
 TABLES = awkward_tables(seed=2)
 JOBS = [
@@ -36,8 +37,8 @@ def inbox(tmp_path_factory):
 
 def run_with_stops(job, spark, inbox, output):
     """Stop once a batch is stored but Spark does not know it, and once before one is stored."""
-    for published in (True, False):
-        with stopped_at_publication(published=published):
+    for number, published in ((2, True), (1, False)):
+        with stopped_at_publication(number, published=published):
             job(spark, inbox, output, files_per_batch=1)
     return job(spark, inbox, output, files_per_batch=1)
 
@@ -47,16 +48,34 @@ def test_the_streamed_daily_summary_equals_the_batch_one(spark, inbox, output):
     assert_same_rows(streamed, by_flight_date(daily_summary(spark, inbox)))
 
 
-def test_a_corrected_model_does_not_split_a_stored_day(spark, tmp_path, output):
-    old_line, new_line = listed(("XY-AAA", "Swift"), ("XY-AAA", "Heron"))
-    source = write_extracts(tmp_path, aircraft_lookup=[old_line], flights=[flight()])
+def test_a_late_listing_and_a_corrected_model_reach_every_stored_day(spark, tmp_path, output):
+    old_line, *new_lines = listed(("XY-AAA", "Swift"), ("XY-AAA", "Heron"), ("XY-BBB", "Kite"))
+    flights = [flight(), flight("2024-01-05"), flight("2024-01-05", tail="XY-BBB")]
+    source = write_extracts(tmp_path, aircraft_lookup=[old_line], flights=flights)
     stream_daily_summary(spark, source, output)
-    deliver(source, "aircraft_lookup", [new_line])
+    deliver(source, "aircraft_lookup", new_lines)
     deliver(source, "flights", [flight()])
 
     daily = stream_daily_summary(spark, source, output)
 
-    assert bag(daily, "model", "total_operations") == [("Heron", 2)]
+    assert bag(daily, "model", "total_operations") == [("Heron", 1), ("Heron", 2), ("Kite", 1)]
+    assert_same_rows(daily, by_flight_date(daily_summary(spark, source)))
+
+
+@pytest.mark.parametrize("job", JOBS[:3])
+def test_a_batch_opens_no_other_day_of_its_month(spark, tmp_path, output, job):
+    def arrive(day):
+        leg = flight(f"2024-02-{day}")
+        hit = event(flight_id=leg["flight_id"], departure_date=leg["scheduled_departure"].date())
+        log = [change(day, "U", leg)]
+        tables = {"flights": [leg], "interruptions": [hit], "flight_changes": log}
+        source = write_extracts(tmp_path, aircraft_lookup=listed(("XY-AAA", "Swift")), **tables)
+        return job(spark, source, output)
+
+    arrive(10)
+    with unreadable(output, "**/*24-02-10/*.parquet"):
+        result = arrive(11)
+    assert result.count() == 2
 
 
 def test_each_flight_ends_in_the_state_of_its_newest_entry(spark, inbox, output):

@@ -3,6 +3,8 @@
 import pytest
 
 from fleetmart import Warehouse
+from fleetmart.model.measures import DEPARTURE_MEASURES
+from fleetmart.model.summaries import REPORTED_MEASURES
 from fleetmart.plans.kpis.activity import fleet_kpis
 from fleetmart.plans.kpis.report_rates import kpi_marep_rates_by_airport
 from fleetmart.plans.kpis.reports import monthly_kpi_report, yearly_kpi_report
@@ -53,7 +55,7 @@ def stored(spark, source, tmp_path_factory):
 
 
 def test_daily_summary(stored):
-    assert bag(stored.read(build.DAILY).drop("model", "year", "month_id")) == [
+    assert bag(stored.read(build.DAILY).drop("model", "year", "month_id", *DEPARTURE_MEASURES)) == [
         ("XY-AAA", 2, 28, 3.5, 2, 1, 1, 15),
         ("XY-AAA", 2, 29, 6.5, 2, 0, 1, 360),
         ("XY-AAA", 3, 1, _, 0, 1, 0, 0),
@@ -74,7 +76,7 @@ def test_monthly_summary(stored):
 
 
 def test_monthly_kpis(stored):
-    assert bag(stored.read("monthly_kpi_report")) == [
+    assert bag(stored.read("monthly_kpi_report").drop(*REPORTED_MEASURES)) == [
         ("XY-AAA", "2024-02", 25, 0.4, 0.16, 50, 25, 25, 1875, 400, 100, 200, 50),
         ("XY-AAA", "2024-03", 31, 0, 0, _, _, _, _, _, _, _, _),
         ("XY-BBB", "2024-02", 29, 6 / 29, 1 / 29, 100, 0, 0, 600, 0, 0, 0, 0),
