@@ -8,18 +8,22 @@ Adaptive execution goes by compressed size, so it overlooks a heap of identical
 of raw event rows, which may hold such a heap, can therefore also be salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetmart.functions.columns import any_of
+from fleetmart.functions.columns import named
+from fleetmart.operators.sets import stack_labelled
 from fleetmart.session import shuffle_tasks
 
 Keys = str | Sequence[str]
 
 # Every key with this share of the rows is salted. The sketch that finds them holds fifty keys.
 SALTED_SHARE = 0.02
+# A link cuts up at most so many keys. Any other has under a thousandth of the rows.
+CROWDED_KEYS = 1000
+ROWS_PER_PART = 10_000
 
 
 def look_up(
@@ -72,18 +76,45 @@ def only_unknown(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
 def link(rows: DataFrame, partners: DataFrame, keys: Keys) -> DataFrame:
     """Left-join two tables whose keys may both repeat, and add the boolean ``matched``.
 
-    An outer join can only be split on its preserved side. So the pairs come from an inner join,
-    which can be split on either, and the lone rows are found by comparing distinct keys.
+    Spark can split an outer join only on its preserved side, so crowded keys are cut up here. Each
+    side deals its rows of such a key into parts, and repeats them for every part of the other.
     """
     names = _names(keys)
-    pairs = rows.join(partners, names).withColumn("matched", F.lit(True))
-    wanted, offered = (side.select(names).distinct() for side in (rows, partners))
-    # If the wanted keys are few, Spark applies them in the scan of the partners.
-    found = offered.join(wanted, names, "left_semi")
-    flagged = flag_known(rows, wanted.join(found, names, "left_anti"), names, "_is_lone", salt=True)
-    is_lone = F.col("_is_lone") | any_of(F.col(name).isNull() for name in names)
-    lone = flagged.where(is_lone).select(*rows.columns, F.lit(False).alias("matched"))
-    return pairs.unionByName(lone, allowMissingColumns=True)
+    key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in names])
+    sides = {"_row_part": rows, "_partner_part": partners.dropna(subset=names)}
+    crowded = _parts_of_crowded_keys(sides, key_hash)
+
+    def parts(side: str) -> Column:
+        entries = [F.lit(value) for key in crowded for value in (key.key_hash, key[side])]
+        return F.coalesce(F.create_map(entries)[key_hash], F.lit(1))
+
+    def dealt(side: str, other: str) -> DataFrame:
+        own = sides[side].withColumn(side, F.spark_partition_id() % parts(side))
+        return own.withColumn(other, F.explode(F.sequence(F.lit(0), parts(other) - 1)))
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        pairs = left.join(right.withColumn("matched", F.lit(True)), on, "left")
+        return pairs.withColumn("matched", F.col("matched").isNotNull())
+
+    if not crowded:
+        return joined(rows, partners, names)
+    pairs = joined(dealt(*sides), dealt(*reversed(sides)), [*names, *sides])
+    # A row whose partners fill several parts is never alone, even if one part stays empty.
+    return pairs.where(F.col("matched") | (parts("_partner_part") == 1)).drop(*sides)
+
+
+def _parts_of_crowded_keys(sides: Mapping[str, DataFrame], key_hash: Column) -> list[Row]:
+    """The ``key_hash`` of the most crowded keys, and the number of parts that each side needs."""
+    tasks = shuffle_tasks(next(iter(sides.values())).sparkSession)
+    hashes = {side: rows.select(key_hash.alias("key_hash")) for side, rows in sides.items()}
+    sizes = {side: F.count_if(F.col("side") == side) for side in sides}
+    parts = {
+        side: F.least(F.floor(size / ROWS_PER_PART) + 1, F.lit(tasks))
+        for side, size in sizes.items()
+    }
+    counted = stack_labelled(hashes, "side").groupBy("key_hash")
+    keys = counted.agg(F.count("*").alias("size"), *named(parts))
+    return keys.where(F.col("size") >= ROWS_PER_PART).orderBy(F.desc("size")).take(CROWDED_KEYS)
 
 
 def _salted(rows: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,9 @@ def was_split(joined):
     return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_link_multiplies_repeats_and_keeps_lone_rows(sides):
+@pytest.mark.parametrize("rows_per_part", [1, 2, 1000])
+def test_link_multiplies_repeats_and_keeps_lone_rows(sides, monkeypatch, rows_per_part):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", rows_per_part)
     expected = [(1, "a", "x", True), (1, "a", None, True)] * 2
     expected += [(2, "b", None, False), (None, "c", None, False)]
     assert bag(joins.link(*sides, "key")) == bag(expected)
@@ -92,9 +94,14 @@ def test_salting_spreads_a_heap_of_identical_rows(without_broadcast):
     assert largest_task(salt=True) < 10_000 < largest_task(salt=False)
 
 
-def test_link_splits_a_hot_key_on_the_partner_side(without_broadcast):
-    rows = without_broadcast.range(600).toDF("key")
-    assert was_split(joins.link(rows, skewed(without_broadcast), "key"))
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_link_spreads_a_heap_of_rows_on_either_side(without_broadcast, monkeypatch, hot_side):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 1000)
+    without_broadcast.conf.set("spark.sql.adaptive.enabled", False)
+    tables = [without_broadcast.range(600).toDF("key")] * 2
+    tables[hot_side] = skewed(without_broadcast).select("key")
+    tasks = joins.link(*tables, "key").groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < 10_000
 
 
 def test_a_parent_scan_keeps_equal_rows_but_a_key_list_does_not(sides):
