@@ -45,7 +45,8 @@ def run_warehouse_end_to_end(
 def _by_event(update: Update, report_months: Months) -> None:
     load_events(update, Landed(update))
     wanted = (*ALL_SUMMARIES, MONTHLY_REPORT)
-    rebuild_summaries(update, Landed(update), Star.stored(update), wanted, report_months)
+    star = Star.stored(update)
+    rebuild_summaries(update, Landed(update), star, wanted, report_months=report_months)
 
 
 def _by_aggregate(update: Update) -> None:

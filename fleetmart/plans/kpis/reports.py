@@ -35,7 +35,7 @@ def monthly_kpi_report(
     wanted = (build.MONTHLY_TOTALS, build.MONTHLY, build.MONTHLY_REPORT)
     months = month_range(first_month, last_month)
     with warehouse.update() as update:
-        build.rebuild_summaries(update, extracts, Star.of(extracts), wanted, months)
+        build.rebuild_summaries(update, extracts, Star.of(extracts), wanted, months, months)
     return warehouse.read(build.MONTHLY_REPORT).select(*AIRCRAFT_MONTH, *MONTHLY_KPIS)
 
 

@@ -1,7 +1,8 @@
 """Computing the summaries and storing them.
 
 Every job that writes the daily summary also rewrites whatever else the warehouse has made from it,
-so no stored summary or report is ever older than another.
+so no stored summary or report is ever older than another. Given a range of months, a job recomputes
+only those months of summaries that are stored already.
 """
 
 from collections.abc import Collection
@@ -16,7 +17,7 @@ from fleetmart.session import run_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import Corrected, Source
-from fleetmart.sources.star import Months, Star
+from fleetmart.sources.star import Months, Star, month_range
 from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
 DAILY = "daily_summary"
@@ -29,14 +30,26 @@ ALL_SUMMARIES = (DAILY, MONTHLY_TOTALS, MONTHLY, BY_AIRPORT)
 BY_REFRESHES = "refreshes"
 
 
-def daily_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def daily_summary(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    first_month: str | None = None,
+    last_month: str | None = None,
+) -> DataFrame:
     """Store hours, cycles, cancellations and delays per aircraft and day."""
-    return _build(spark, source, output, DAILY)
+    return _build(spark, source, output, DAILY, month_range(first_month, last_month))
 
 
-def monthly_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def monthly_summary(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    first_month: str | None = None,
+    last_month: str | None = None,
+) -> DataFrame:
     """Store service days, flights and reports per aircraft and month."""
-    return _build(spark, source, output, MONTHLY)
+    return _build(spark, source, output, MONTHLY, month_range(first_month, last_month))
 
 
 def marep_rate_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -49,9 +62,10 @@ def rebuild_summaries(
     source: Source,
     star: Star,
     wanted: Collection[str],
+    months: Months = None,
     report_months: Months = None,
 ) -> None:
-    """A complete refresh, from the ``star`` of a ``source``.
+    """A complete refresh of ``months``, from the ``star`` of a ``source``.
 
     Where the warehouse keeps the current flights, they are stored anew from the source with all
     changes applied so far, so neither a new extract nor an old correction is lost.
@@ -62,7 +76,7 @@ def rebuild_summaries(
         flights = Corrected(source, update).read("flights")
         star = star.with_flights(lambda _: flights)
         storing.append(partial(store_flights, update, flights))
-    summarizing = partial(write_summaries, update, star, wanted, report_months=report_months)
+    summarizing = partial(write_summaries, update, star, wanted, months, report_months)
     run_concurrently(update.spark, summarizing, *storing)
 
 
@@ -118,9 +132,11 @@ def _monthly_totals(update: Update, star: Star, months: Months, store: bool) ->
     return update.read(MONTHLY_TOTALS, months)
 
 
-def _build(spark: SparkSession, source: str, output: str | None, summary: str) -> DataFrame:
+def _build(
+    spark: SparkSession, source: str, output: str | None, summary: str, months: Months = None
+) -> DataFrame:
     extracts, warehouse = Extracts(spark, source), Warehouse(spark, output)
     with warehouse.update() as update:
-        rebuild_summaries(update, extracts, Star.of(extracts), [summary])
+        rebuild_summaries(update, extracts, Star.of(extracts), [summary], months)
     warehouse.create_views(summary)
-    return warehouse.read(summary).drop("month_id", *DEPARTURE_MEASURES)
+    return warehouse.read(summary, months).drop("month_id", *DEPARTURE_MEASURES)

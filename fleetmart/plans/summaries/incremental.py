@@ -76,9 +76,9 @@ def refresh_monthly_late_rows(
 ) -> DataFrame:
     """Absorb newly delivered flights, outages and reports into the monthly summary.
 
-    A row is new if its file is, whatever its load time and however long ago it happened. A backlog
-    is worked off in batches that end at the load times in ``cutoffs``, and each batch rewrites
-    the months that it touches. A change of the aircraft rewrites all months.
+    A row is new if its file is, whatever its load time and however long ago it happened, so a
+    delivered file must never change. A backlog is worked off in batches that end at the load times
+    in ``cutoffs``. Each rewrites the months that it touches, and a change of the aircraft all.
     """
     extracts, warehouse = Extracts(spark, source), Warehouse(spark, output)
     aircraft = Star.derived(extracts).aircraft

@@ -26,6 +26,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python call site of every expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Release the checkpoint of a loop's earlier pass once nothing refers to it.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName("fleetmart").config(map=defaults | (settings or {}))

@@ -79,8 +79,11 @@ class Star:
 
     def with_flights(self, read_flights: Reader) -> "Star":
         """The same star, with its flight fact derived from other flights."""
-        flight = {"flight": lambda months: facts.detailed_flight_fact(read_flights(months))}
-        return replace(self, readers={**self.readers, **flight})
+
+        def flight(months: Months) -> DataFrame:
+            return _in_months(facts.detailed_flight_fact(read_flights(months)), months)
+
+        return replace(self, readers={**self.readers, "flight": flight})
 
 
 def _in_months(fact: DataFrame, months: Months) -> DataFrame:

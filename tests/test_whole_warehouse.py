@@ -14,6 +14,7 @@ from fleetmart.plans.loading.aggregate_warehouse import load_aggregate_warehouse
 from fleetmart.plans.loading.event_warehouse import load_event_warehouse
 from fleetmart.plans.loading.readmission import readmit_quarantined_facts
 from fleetmart.plans.loading.reconciliation import reconcile_warehouses
+from fleetmart.plans.summaries.build import monthly_summary
 from fleetmart.plans.summaries.incremental import refresh_all_summaries
 from fleetmart.plans.summaries.refresh import refresh_complete
 from fleetmart.sources.layouts import EVENT_FACT
@@ -55,6 +56,9 @@ def test_only_the_ingest_needs_the_raw_extracts(spark, source, output):
         with unreadable(output, "*/*/*/month_id=2024-02/*.parquet"):
             march = kpi_dispatch_reliability(spark, output, first_month="2024-03")
             assert bag(march, "month_id", "cycles") == [("2024-03", 1)]
+        with unreadable(output, "fact_flight/*/*/month_id=2024-02/*.parquet"):
+            march = monthly_summary(spark, output, output, first_month="2024-03")
+            assert bag(march, "month", "flight_hours") == [(3, 15.5)]
 
 
 def test_one_job_runs_all_stages_and_a_correction_reaches_all_their_tables(spark, source, output):
