@@ -105,7 +105,8 @@ def _with_digest(vectors: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, threshold: float, recall: float, sample_rows: int) -> HammingIndex:
     count, width = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = points.orderBy("digest").limit(sample_rows).select("embedding").toArrow()
+    thinned = points.where(F.xxhash64("digest") % max(count // (2 * sample_rows), 1) == 0)
+    sample = thinned.orderBy("digest").limit(sample_rows).select("embedding").toArrow()
     units = _units(sample["embedding"].combine_chunks(), width) if count else np.ones((1, 1))
     return fit_index(units, count.bit_length() + SPARE_KEY_BITS, threshold, recall)
 
