@@ -16,8 +16,9 @@ class Lattice:
     Each boundary gets one *step*: the last piece of the best path up to it, which is also the
     backpointer, and that path's score. A future piece can only start inside the longest suffix
     that begins some piece, so only those boundaries survive, never more than the longest piece has
-    characters. As soon as all their paths pass through one boundary, the pieces before it are
-    final. They are yielded and forgotten. A character that no piece holds is a piece of its own.
+    characters. Whenever that window is full, their paths are traced back to the boundary on which
+    they converge. The pieces before it are final, and are yielded and forgotten. A character that
+    no piece holds is a piece of its own.
     """
 
     def __init__(self, scores: Mapping[str, float]):

@@ -1,10 +1,12 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import pytest
+
 import corpus_pipeline
 from fleetmart.llm.queries import read_table
 from fleetmart.llm.sentence_pieces import decode_documents
 from fleetmart.llm.staging import written
-from tests.llm.corpus import bag, corpus, with_clashing_columns
+from tests.llm.corpus import bag, corpus, prose, with_clashing_columns
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, sample, documents):
@@ -44,6 +46,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample, documents):
     assert bag(decode_documents(encode(spark, docs, sample))) == bag(docs.select("doc_id", "text"))
 
 
+@pytest.mark.parametrize(
+    ("name", "copies_left"),
+    [("line_dedup", 2), ("minhash_near_dedup", 1), ("benchmark_decontamination", 2)],
+)
+def test_odd_rows_pass_the_middle_stages_unchanged(spark, sample, name, copies_left):
+    long_text = " ".join(prose(0, 50_000))
+    odd = [(1, None), (2, ""), (3, ""), (None, "no id"), (None, None), (4, long_text)]
+    repeated = [(5, " ".join(prose(1, 30)))]
+    kept = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, odd + repeated * 2), sample)
+    assert bag(kept) == bag(corpus(spark, odd + repeated * copies_left))
+
+
 def test_empty_tables_pass_through_all_stages(spark, sample, output):
     for table in ("documents", "labels", "benchmark"):
         read_table(spark, sample, table).where("false").write.parquet(f"{output}/{table}.parquet")
