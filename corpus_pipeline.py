@@ -2,6 +2,12 @@
 
 Every stage takes the documents that the one before it kept, and all but the last return them with
 the same columns. ``sf_dir`` is the folder that holds ``documents``, ``labels`` and ``benchmark``.
+
+Every stage takes any rows. Texts are judged whole, however long, other columns are carried along
+whatever their names, and no documents give no documents. Null and blank texts fail the quality
+filter, pass the three stages after it and encode to no ids. A row without an id is never a near
+duplicate. Rows that repeat both an id and its text are treated alike, until the near-dedup keeps
+one of them. Between equal texts, the lowest id wins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
