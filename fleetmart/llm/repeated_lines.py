@@ -101,9 +101,11 @@ def _cleaned(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     rest = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
     text = F.when(removed.isNull(), F.col("row.text")).otherwise(rest)
+    # These lists grow with the corpus, so they are never broadcast, however well they compress.
+    later = _later_lines(docs, min_lines, min_bytes).hint("merge")
     return (
         keyed(docs)
-        .join(_later_lines(docs, min_lines, min_bytes), KEY, "left")
+        .join(later, KEY, "left")
         .withColumn("lines", F.when(removed.isNotNull(), F.split("row.text", "\n")))
         .select(
             F.col("row").withField("text", text).alias("row"),
