@@ -47,4 +47,6 @@ def rows_read_by(spark, action: Callable[[], object]) -> int:
     """The rows that all jobs of ``action`` read from files, eager probes included."""
     tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
     stages = {stage for job in jobs_of(spark, action) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Spark soon forgets the stages that it skipped.
+    remembered = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in remembered)
