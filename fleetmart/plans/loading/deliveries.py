@@ -20,6 +20,7 @@ from fleetmart.streaming.feed import drain_by_load_time
 
 # These hold the rows of unlisted aircraft too, since an aircraft may be listed at any time.
 ABSORBED_FACTS = {fact: f"absorbed_{fact}" for fact in FACTS}
+FILES_AT_ONCE = 10_000
 BATCHES = "absorbed_batches"
 UNSUMMARIZED_MONTHS = "unsummarized_months"
 
@@ -79,8 +80,8 @@ def absorb_deliveries(
         if summarize:
             catch_up(update)
 
-    arrivals = stack_labelled({table: extracts.stream(table) for table, _ in FACTS.values()})
-    drain_by_load_time(arrivals, warehouse, ABSORBED_FACTS["flight"], merge, cutoffs)
+    streams = {table: extracts.stream(table, FILES_AT_ONCE) for table, _ in FACTS.values()}
+    drain_by_load_time(stack_labelled(streams), warehouse, ABSORBED_FACTS["flight"], merge, cutoffs)
     if summarize and UNSUMMARIZED_MONTHS in warehouse.notes:
         with warehouse.update() as update:
             catch_up(update)

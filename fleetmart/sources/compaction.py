@@ -1,6 +1,5 @@
 """Rewriting the small files that many appends leave in a table."""
 
-from collections.abc import Container
 from itertools import accumulate
 from math import ceil
 
@@ -8,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.operators.constraints import ConstraintError
-from fleetmart.sources.warehouse import Layout, Tables, Update, Warehouse
+from fleetmart.sources.warehouse import Layout, Partitions, Tables, Update, Warehouse
 
 ROWS_PER_FILE = 5_000_000
 # The number of appends after which a job that keeps appending tidies a partition.
@@ -20,25 +19,29 @@ def compact(
     table: str,
     layout: Layout,
     rows_per_file: int = ROWS_PER_FILE,
-    partitions: Container[str] | None = None,
+    partitions: Partitions = None,
 ) -> None:
     """Rewrite those ``partitions`` that have more files than their rows need; by default any.
 
-    The table must have no quarantine. The new files are read back, and unless each partition has
-    the same count and the same checksum over all its values, nothing is published.
+    The new files are read back, and unless each partition has the same count and the same checksum
+    over all its values, nothing is published.
     """
     sizes = file_counts(update, table, layout, partitions).collect()
     needed = {name: (ceil(rows / rows_per_file), files) for name, rows, files in sizes}
     wanted = {name: enough for name, (enough, files) in needed.items() if files > enough}
     if not wanted:
         return
-    rows = update.read(table, wanted)
+
+    def stored_rows() -> DataFrame:
+        return update.read_with_quarantined(table, wanted).select(update.schema(table).names)
+
+    rows = stored_rows()
     first_file = _by_partition(layout, dict(zip(wanted, accumulate(wanted.values(), initial=0))))
     file = first_file + F.pmod("_number", _by_partition(layout, wanted)).cast("int")
     numbered = rows.withColumn("_number", F.monotonically_increasing_id())
     dealt = numbered.repartitionById(sum(wanted.values()), file).drop("_number")
     update.replace_partitions(table, dealt, layout._replace(gather=False), wanted)
-    if _checksums(update.read(table, wanted), layout) != _checksums(rows, layout):
+    if _checksums(stored_rows(), layout) != _checksums(rows, layout):
         raise ConstraintError(f"compacting {table} would change its rows")
 
 
@@ -51,7 +54,7 @@ def compact_if_crowded(warehouse: Warehouse, table: str, layout: Layout) -> None
 
 
 def file_counts(
-    tables: Tables, table: str, layout: Layout, partitions: Container[str] | None = None
+    tables: Tables, table: str, layout: Layout, partitions: Partitions = None
 ) -> DataFrame:
     """The ``row_count`` of each partition, and the number of ``files`` that a reader opens."""
     rows = tables.read(table, partitions).withColumn("file", F.input_file_name())

@@ -87,6 +87,12 @@ class Tables:
             return rows
         return rows.withColumn(REJECT_REASON, F.lit(None).cast("string"))
 
+    def schema(self, table: str) -> StructType:
+        """The stored columns of ``table``, with ``reject_reason`` if it has a quarantine."""
+        if table not in self:
+            raise LookupError(f"no job has stored {table} in {self.root}")
+        return StructType.fromJson(self._tables[table]["schema"])
+
     def partitions(self, table: str) -> set[str]:
         """The partitions of ``table`` that hold accepted rows."""
         return set(self.writes_per_partition(table))
@@ -111,7 +117,7 @@ class Tables:
         ]
 
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
+        schema = self.schema(table)
         if not folders:
             return no_rows(self.spark, schema)
         base = f"{self.root}/{table}"

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from fleetmart import Warehouse
-from fleetmart.operators.constraints import ConstraintError
+from fleetmart.operators.constraints import ConstraintError, screen
 from fleetmart.plans.loading.deliveries import compact_stored_facts
 from fleetmart.plans.summaries.incremental import refresh_monthly_late_rows
 from fleetmart.sources import compaction
@@ -35,8 +35,8 @@ def source(tmp_path):
 def appended(spark, warehouse):
     for _ in range(3):
         with warehouse.update() as update:
-            rows = spark.range(10).selectExpr("'2024-01' AS month_id", "id")
-            update.append("rows", rows, BY_MONTH)
+            rows = spark.range(11).selectExpr("'2024-01' AS month_id", "id")
+            update.append("rows", screen(rows, {"too_large": rows.id > 9}), BY_MONTH)
     return warehouse
 
 
@@ -70,10 +70,11 @@ def test_a_stop_between_batches_loses_and_doubles_nothing(spark, source, output)
     ]
 
 
-def test_the_caller_sets_the_file_size(appended):
+def test_the_caller_sets_the_file_size_and_the_quarantine_stays(appended):
     with appended.update() as update:
         compaction.compact(update, "rows", BY_MONTH, rows_per_file=15)
     assert bag(compaction.file_counts(appended, "rows", BY_MONTH)) == [("2024-01", 30, 2)]
+    assert appended.read_quarantined("rows").count() == 3
 
 
 def test_only_crowded_partitions_are_tidied_on_the_way(appended, monkeypatch):
