@@ -45,7 +45,7 @@ def contamination_report(
     item, the lowest id on a tie; for a clean document they are 0, null and null.
 
     Null and empty texts are clean, and items too short for one tile are never found. Every row is
-    judged by its own text, whatever its id, and repeated items count once. Other columns are
+    judged by its own whole text, whatever its id, and repeated items count once. Other columns are
     ignored. An empty benchmark leaves all documents clean, and no documents give no rows.
     """
     leaks = _leaks(docs, benchmark, min_match, percent)

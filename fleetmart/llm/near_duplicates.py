@@ -60,8 +60,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and that document is the one ``kept``.
 
     A null or blank text has no shingles and links with nothing. Rows that share an id count as
-    one document with all their links. A row without an id is kept, with a null component. Other
-    columns are ignored, and no rows give no rows.
+    one document with all their links. A row without an id is kept, with a null component. Texts
+    are compared whole, however long. Other columns are ignored, and no rows give no rows.
     """
     with scratch_tables(docs.sparkSession) as stage:
         schema = "doc_id long, n_shingles long, digest binary, signature binary"

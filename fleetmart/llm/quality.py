@@ -78,7 +78,11 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
 def score_documents(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Per row, whatever its id: ``doc_id``, ``score`` and ``predicted``, 1 from ``threshold``."""
+    """Per row: ``doc_id``, ``score`` and ``predicted``, which is 1 from ``threshold`` on.
+
+    Only the text counts, all of it, and a null or blank one scores 0. Rows with a null or repeated
+    id are scored like any other. Other columns are ignored, and no rows give no rows.
+    """
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

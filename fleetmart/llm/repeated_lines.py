@@ -51,7 +51,7 @@ def repeated_line_report(
 
     Null and empty texts stay as they are. Rows that repeat both an id and its text get the same
     result; other rows with a shared or null id take a fixed but arbitrary place in the order.
-    Other columns are ignored, and no rows give no rows.
+    Texts may be of any length. Other columns are ignored, and no rows give no rows.
     """
     return _cleaned(docs, min_lines, min_bytes).select(
         "row.doc_id",

@@ -44,8 +44,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     one space. A span has the ``first`` removed word, counted from 0, and the ``end`` past its last.
 
     A null or blank text gives an empty one. Ids play no part, so rows with a null or repeated id
-    are documents like any other, and a repeated row is a repetition. Other columns are ignored,
-    and no rows give no rows.
+    are documents like any other, and a repeated row is a repetition. Texts may be of any length.
+    Other columns are ignored, and no rows give no rows.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")

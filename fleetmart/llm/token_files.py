@@ -42,8 +42,9 @@ def write_token_files(
 ) -> None:
     """Encode every text, append ``end_id``, and write all ids in ascending order of ``doc_id``.
 
-    A block holds whole documents with about ``block_bytes`` of text. The blocks of a file share
-    the frequency table of all their ids, so the texts are shuffled once and encoded once.
+    A block holds whole documents with about ``block_bytes`` of text, or more for a very long one.
+    The blocks of a file share the frequency table of all their ids, so the texts are shuffled once
+    and encoded once.
 
     A null or empty text has only the end id. Every row is written: rows without an id come first,
     and rows that share one in a fixed order. Other columns are ignored, no rows give an empty

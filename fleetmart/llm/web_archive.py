@@ -36,7 +36,8 @@ def archive_pages(
     refer to it. Smaller payloads are always responses, though stored once all the same.
 
     Rows that tie for the lowest id are all responses. A page without an id revisits one that has
-    an id, if there is any. Other columns are ignored, and no rows give an empty archive.
+    an id, if there is any. A missing URL becomes ``about:blank``, and no payload is ever cut short.
+    Other columns are ignored, and no rows give an empty archive.
     """
     page_id = F.col("page_id")
     rows = _addressed(pages.select("page_id", "url", F.col("html").cast("binary").alias("payload")))
