@@ -10,6 +10,8 @@ duplicate. Rows that repeat both an id and its text are treated alike, until the
 one of them. Between equal texts, the lowest id wins.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from fleetmart.llm.queries import quality_model, read_table
 from fleetmart.llm.repeated_lines import drop_repeated_lines
 from fleetmart.llm.sentence_pieces import encode_documents
 from fleetmart.llm.staging import scratch_tables, written
+from fleetmart.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +62,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each one stored as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each one stored as Parquet and read by the next.
+
+    The ids stay in the new folder ``output``, by default one in the cluster's shared folder.
+    """
     *cleaning, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with scratch_tables(spark) as stage:
         for _, clean in cleaning:
             docs = stage(clean(spark, docs, sf_dir))
-        return written(last(spark, docs, sf_dir))
+        return written(last(spark, docs, sf_dir), output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sf_dir", help="the folder of input tables")
+    parser.add_argument("output", help="a new folder for the token ids")
+    run(build_session(), **vars(parser.parse_args()))
