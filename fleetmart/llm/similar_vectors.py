@@ -88,18 +88,19 @@ def similar_vector_groups(
 
 
 def _with_digest(vectors: DataFrame) -> DataFrame:
-    """The rows with a ``digest`` of label and vector, which is null where nothing can link."""
+    """The rows with a 128-bit ``digest`` of label and vector, null where nothing can link."""
     values = F.col("embedding")
+    largest = F.greatest(F.array_max(values), -F.array_min(values))
     is_usable = (
         F.col("vec_id").isNotNull()
         & F.col("label").isNotNull()
-        & F.forall(values, lambda value: F.abs(value) < float("inf"))
-        & F.exists(values, lambda value: value != 0)
+        # With a null component this search is undecided, which rules the vector out as well.
+        & ~F.array_contains(values, float("nan"))
+        & (largest > 0)
+        & (largest < float("inf"))
     )
-    # Adding zero turns a negative zero, which groups with zero but prints otherwise, into zero.
-    doubles = F.transform(values, lambda value: value.cast("double") + 0.0).alias("embedding")
-    digest = F.unhex(F.sha2(F.struct("label", values).cast("string"), 256))
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", doubles)
+    digest = F.concat_ws("-", *[F.hex(F.xxhash64(F.lit(half), "label", values)) for half in (0, 1)])
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", values.cast("array<double>"))
     return rows.withColumn("digest", F.when(is_usable, digest))
 
 
