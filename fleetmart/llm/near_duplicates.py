@@ -22,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.llm.batches import Batches, byte_strings, slices
@@ -169,8 +169,12 @@ def _seats_around_leaders(members: DataFrame, buckets: DataFrame) -> DataFrame:
 def _seats_between_parties(
     around_leaders: DataFrame, candidates: DataFrame, buckets: DataFrame
 ) -> DataFrame:
-    """One meeting per two parties that may hide a link. Stragglers may have to meet themselves."""
-    party, other = F.col("party"), F.col("other")
+    """One meeting per party, which hosts the members of smaller parties in its buckets.
+
+    Leaders are the most central of many buckets, so even a crowded bucket has few parties. Seats
+    are gathered per document before they become rows, so the bands do not multiply them.
+    """
+    party, parties = F.col("party"), F.col("parties")
     members = (
         around_leaders.where("NOT is_host")
         .join(candidates.select("doc_id", "load", "buckets"), "doc_id")
@@ -180,16 +184,26 @@ def _seats_between_parties(
             F.explode("buckets").alias("bucket"),
         )
     )
-    present = members.select("bucket", party.alias("other")).distinct()
-    both_follow = party.reaches_host & other.reaches_host
-    is_open = (party.leader != other.leader) | (F.col("is_split") & ~both_follow)
+    by_size = F.sort_array(F.collect_list(F.struct("count", "party")), asc=False).party
+    sizes = members.groupBy("bucket", "party").count()
+    present = sizes.groupBy("bucket").agg(by_size.alias("parties"))
+
+    def may_hide_link(other: Column) -> Column:
+        """This also holds between stragglers of one leader who sat in different tiles."""
+        both_follow = party.reaches_host & other.reaches_host
+        return (party.leader != other.leader) | (F.col("is_split") & ~both_follow)
+
+    def seat(host: Column, is_host: bool) -> Column:
+        return F.struct(F.xxhash64(host).alias("meeting"), F.lit(is_host).alias("is_host"))
+
+    rank = F.array_position(parties, party).cast("int")
+    visits = F.filter(F.slice(parties, 1, rank), may_hide_link)
+    has_guests = F.exists(F.slice(parties, rank, F.size(parties)), may_hide_link)
+    as_guest = F.transform(visits, lambda host: seat(host, False))
+    seats = F.when(has_guests, F.array_append(as_guest, seat(party, True))).otherwise(as_guest)
     return (
         salted_join(members, present, ["bucket"], "doc_id", counts=buckets)
-        .where(is_open)
-        .select(
-            F.xxhash64(F.least(party, other), F.greatest(party, other)).alias("meeting"),
-            F.explode(F.array(party < other, party <= other)).alias("is_host"),
-            *("doc_id", "load"),
-        )
-        .distinct()
+        .groupBy("doc_id", "load")
+        .agg(F.array_distinct(F.flatten(F.collect_set(seats))).alias("seats"))
+        .select("doc_id", "load", F.inline("seats"))
     )
