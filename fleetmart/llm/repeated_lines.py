@@ -12,7 +12,7 @@ from itertools import accumulate, starmap
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -97,16 +97,13 @@ def _shortest_runs(sizes: Sequence[int], min_lines: int, min_bytes: int) -> Iter
 
 def _cleaned(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """Each ``row`` with its shortened text, and the numbers of the ``removed`` lines."""
-    lines, removed = F.col("lines"), F.col("removed")
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    rest = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-    text = F.when(removed.isNull(), F.col("row.text")).otherwise(rest)
+    whole, removed = F.col("row.text"), F.col("removed")
+    text = F.when(removed.isNull(), whole).otherwise(_without_lines(whole, removed))
     # These lists grow with the corpus, so they are never broadcast, however well they compress.
     later = _later_lines(docs, min_lines, min_bytes).hint("merge")
     return (
         keyed(docs)
         .join(later, KEY, "left")
-        .withColumn("lines", F.when(removed.isNotNull(), F.split("row.text", "\n")))
         .select(
             F.col("row").withField("text", text).alias("row"),
             F.coalesce(removed, F.array()).alias("removed"),
@@ -114,6 +111,20 @@ def _cleaned(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     )
 
 
+def _without_lines(text: Column, removed: Column) -> Column:
+    """``text`` less the lines whose numbers are in ``removed``.
+
+    The lines are bound to a lambda's variable. A column of them would be inlined by any filter on
+    the result, and the text then split anew for each line.
+    """
+
+    def rest(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
 def _later_lines(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     """Per document that repeats anything, the sorted numbers of the lines to be ``removed``.
 

@@ -47,6 +47,14 @@ def test_odd_rows_have_defined_results(spark):
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
+def test_a_long_text_that_keeps_most_lines_is_not_split_once_per_line(spark):
+    lines = [f"line {number}" for number in range(60_000)]
+    kept = drop_repeated_lines(corpus(spark, [(1, "\n".join(lines[:3])), (2, "\n".join(lines))]))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert ")[lambda" not in plan and "END[lambda" not in plan
+    assert [text.split("\n") for (text,) in bag(kept.select("text"))] == [lines[:3], lines[3:]]
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert repeated_line_report(no_documents).count() == 0
 
