@@ -19,7 +19,7 @@ from fleetmart.llm.batches import Batches, bounds_of, lists, slices, with_column
 from fleetmart.llm.documents import KEY, KEY_TYPES, keyed, keyed_texts
 from fleetmart.llm.skew import salted_join
 from fleetmart.llm.staging import Stage, scratch_tables, written
-from fleetmart.llm.string_tiling import Tile, greedy_tiles
+from fleetmart.llm.string_tiling import IndexedDocument, Tile
 from fleetmart.llm.words import Words, gram_hashes, gram_starts, mix
 
 MIN_MATCH = 5
@@ -92,18 +92,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int)
         suspects = stage(suspects.distinct())
 
         pairs = stage(_candidate_pairs(suspects, item_seeds, min_match, percent, stage))
-        item_texts = items.withColumnRenamed("text", "item_text")
-        popularity = stage(pairs.groupBy("item").count())
-        compared = (
-            salted_join(pairs, item_texts, ["item"], "key", counts=popularity)
-            .join(suspects, KEY)
-            .select(*KEY, "item_id", "text", "item_text")
-        )
-        schema = (
-            f"{KEY_TYPES}, item_id {dict(items.dtypes)['item_id']}, covered long, n_tokens long,"
-            " tiles array<struct<item_start int, doc_start int, length int>>"
-        )
-        tiled = compared.mapInArrow(partial(_tile, min_match), schema)
+        tiled = _tiled_pairs(pairs, suspects, items, min_match, stage)
         rank = (-F.col("covered") / F.col("n_tokens")).alias("rank")
         return written(
             tiled.where(100 * F.col("covered") >= percent * F.col("n_tokens"))
@@ -161,6 +150,29 @@ def _candidate_pairs(
     )
 
 
+def _tiled_pairs(
+    pairs: DataFrame, suspects: DataFrame, items: DataFrame, min_match: int, stage: Stage
+) -> DataFrame:
+    """Per pair: its ``tiles``, and how many of the item's ``n_tokens`` they have ``covered``.
+
+    A page that reprints a benchmark has thousands of candidates. So a document is not copied into
+    its pairs: it is shuffled once and sorted in front of its items, which then stream past it.
+    """
+    popularity = stage(pairs.groupBy("item").count())
+    candidates = salted_join(pairs, items, ["item"], "key", counts=popularity)
+    holders = suspects.select(*KEY, "text").join(pairs, KEY, "left_semi")
+    schema = (
+        f"{KEY_TYPES}, item_id {dict(items.dtypes)['item_id']}, covered long, n_tokens long,"
+        " tiles array<struct<item_start int, doc_start int, length int>>"
+    )
+    return (
+        holders.unionByName(candidates, allowMissingColumns=True)
+        .repartition(*KEY)
+        .sortWithinPartitions(*KEY, F.asc_nulls_first("item"))
+        .mapInArrow(partial(_tile, min_match), schema)
+    )
+
+
 def _bloom_filter(item_seeds: DataFrame) -> Broadcast:
     """A blocked Bloom filter, in which each seed sets its ``bits`` in one 64-bit word."""
     size = int(np.clip(1 << (2 * item_seeds.count()).bit_length(), *FILTER_WORDS))
@@ -206,14 +218,20 @@ def _suspects(min_match: int, bloom: Broadcast, batches: Batches) -> Iterator[pa
 
 
 def _tile(min_match: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A row without an ``item`` is a document, and the rows after it are its candidates."""
+    document = None
     for batch in slices(batches):
-        items, docs = tokens_of(batch["item_text"]), tokens_of(batch["text"])
-        sequences = (np.split(side.hashes(), side.bounds[1:-1]) for side in (items, docs))
-        tiles = [greedy_tiles(item, doc, min_match) for item, doc in zip(*sequences, strict=True)]
+        tokens, tiles = tokens_of(batch["text"]), []
+        is_item = batch["item"].is_valid().to_numpy(zero_copy_only=False)
+        for row, hashes in enumerate(np.split(tokens.hashes(), tokens.bounds[1:-1])):
+            if is_item[row]:
+                tiles.append(document.tiles(hashes))
+            else:
+                document = IndexedDocument(hashes, min_match)
         yield with_columns(
-            batch.drop_columns(["text", "item_text"]),
-            covered=[sum(tile.length for tile in found) for found in tiles],
-            n_tokens=items.counts,
+            batch.select([*KEY, "item_id"]).filter(is_item),
+            covered=pa.array([sum(tile.length for tile in found) for found in tiles], pa.int64()),
+            n_tokens=tokens.counts[is_item],
             tiles=pa.array(tiles, TILES),
         )
 

@@ -3,16 +3,15 @@
 See Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching" (1993).
 """
 
-from collections import defaultdict
+from bisect import bisect_left
+from collections import defaultdict, deque
 from typing import NamedTuple
 
 import numpy as np
 
-from fleetmart.llm.batches import bounds_of
+from fleetmart.llm.batches import bounds_of, enumerate_runs
 from fleetmart.llm.words import gram_hashes
 
-FIRST_SEARCH_LENGTH = 20
-
 
 class Tile(NamedTuple):
     """``length`` equal tokens, from the given positions on."""
@@ -22,65 +21,99 @@ class Tile(NamedTuple):
     length: int
 
 
+class IndexedDocument:
+    """A document's token hashes with its seeds sorted, so that many items can be tiled on it."""
+
+    def __init__(self, tokens: np.ndarray, min_match: int):
+        seeds = gram_hashes(tokens, min_match)
+        self._tokens, self._min_match = tokens, min_match
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """The ``greedy_tiles`` of an item and the whole document.
+
+        A tile consists of shared seeds, so only the passages that those cover are searched. A token
+        that the item lacks is put between them, and no match can run from one into the next.
+        """
+        places = self._covered_by_seeds_of(item)
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        foreign = np.setdiff1d(np.arange(len(item) + 1, dtype=item.dtype), item)[0]
+        passages = np.insert(self._tokens[places], gaps, foreign)
+        origins = np.insert(places, gaps, -1)
+        return [
+            tile._replace(doc_start=int(origins[tile.doc_start]))
+            for tile in greedy_tiles(item, passages, self._min_match)
+        ]
+
+    def _covered_by_seeds_of(self, item: np.ndarray) -> np.ndarray:
+        seeds = np.unique(gram_hashes(item, self._min_match))
+        first, end = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        seed, occurrence = enumerate_runs(end - first)
+        starts = self._starts[first[seed] + occurrence]
+        return np.unique(np.add.outer(starts, np.arange(self._min_match)))
+
+
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
     """Cover two sequences of token hashes with common runs of at least ``min_match`` tokens.
 
     The longest unmarked match is marked again and again, so no token is in two tiles and the
     order of the tiles does not matter. Ties go to the match that starts first in ``item``, then
-    in ``doc``. Long matches are looked for first, with a search length that is halved whenever
-    none is left.
+    in ``doc``. The length of that match is found by bisecting the Karp-Rabin search length, so
+    repetitive text costs no pairs of positions.
     """
-    item_free, doc_free = np.ones(len(item), bool), np.ones(len(doc), bool)
-    tiles, search = [], max(FIRST_SEARCH_LENGTH, min_match)
-    while True:
-        matches = _maximal_matches(item, item_free, doc, doc_free, search)
-        if not matches:
-            if search == min_match:
-                return tiles
-            search = max(search // 2, min_match)
-            continue
-        longest = max(match.length for match in matches)
-        for match in sorted(match for match in matches if match.length == longest):
-            in_item = item_free[match.item_start : match.item_start + longest]
-            in_doc = doc_free[match.doc_start : match.doc_start + longest]
-            if in_item.all() and in_doc.all():
-                in_item[:] = in_doc[:] = False
-                tiles.append(match)
-
-
-def _maximal_matches(
-    item: np.ndarray, item_free: np.ndarray, doc: np.ndarray, doc_free: np.ndarray, search: int
-) -> list[Tile]:
-    """All unmarked matches of at least ``search`` tokens that cannot be extended."""
-
-    def agree(i: int, j: int) -> bool:
-        inside = 0 <= i < len(item) and 0 <= j < len(doc)
-        return inside and item_free[i] and doc_free[j] and item[i] == doc[j]
-
-    item_starts, item_hashes = _free_windows(item, item_free, search)
-    if not len(item_starts):
-        return []
-    starts_by_hash = defaultdict(list)
-    for start, value in zip(item_starts.tolist(), item_hashes.tolist(), strict=True):
-        starts_by_hash[value].append(start)
-
-    doc_starts, doc_hashes = _free_windows(doc, doc_free, search)
-    hits = np.isin(doc_hashes, item_hashes)
-    matches = []
+    in_item, in_doc = _Marking(item), _Marking(doc)
+
+    def has_no_match(length: int) -> bool:
+        return not np.isin(in_doc.windows(length)[1], in_item.windows(length)[1]).any()
+
+    tiles, length = [], min(len(item), len(doc))
+    while length >= min_match:
+        tiles += _mark_matches(in_item, in_doc, length)
+        shorter = range(min_match, min(length - 1, in_item.unmarked(), in_doc.unmarked()) + 1)
+        length = min_match - 1 + bisect_left(shorter, True, key=has_no_match)
+    return tiles
+
+
+class _Marking:
+    """A sequence of ``tokens``, and which of them no tile has taken yet."""
+
+    def __init__(self, tokens: np.ndarray):
+        self.tokens, self._free = tokens, np.ones(len(tokens), bool)
+
+    def unmarked(self) -> int:
+        return np.count_nonzero(self._free)
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and Karp-Rabin hash of every ``length`` unmarked tokens."""
+        before = bounds_of(self._free)
+        starts = np.flatnonzero(before[length:] - before[:-length] == length)
+        return starts, gram_hashes(self.tokens, length)[starts]
+
+    def is_free(self, start: int, length: int) -> bool:
+        """No earlier tile is shorter, so any that overlaps this window holds one of its ends."""
+        return self._free[start] and self._free[start + length - 1]
+
+    def mark(self, start: int, length: int) -> None:
+        self._free[start : start + length] = False
+
+
+def _mark_matches(item: _Marking, doc: _Marking, length: int) -> list[Tile]:
+    """Give each unmarked window of the item, in turn, the first equal one left in the document."""
+    (item_starts, item_hashes), (doc_starts, doc_hashes) = item.windows(length), doc.windows(length)
+    hits, waiting, tiles = np.isin(doc_hashes, item_hashes), defaultdict(deque), []
     for j, value in zip(doc_starts[hits].tolist(), doc_hashes[hits].tolist(), strict=True):
-        for i in starts_by_hash[value]:
-            if agree(i - 1, j - 1):
-                continue
-            length = 0
-            while agree(i + length, j + length):
-                length += 1
-            if length >= search:
-                matches.append(Tile(i, j, length))
-    return matches
-
-
-def _free_windows(tokens: np.ndarray, free: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The start and Karp-Rabin hash of every ``width`` unmarked tokens."""
-    before = bounds_of(free)
-    starts = np.flatnonzero(before[width:] - before[:-width] == width)
-    return starts, gram_hashes(tokens, width)[starts]
+        waiting[value].append(j)
+    for i, value in zip(item_starts.tolist(), item_hashes.tolist(), strict=True):
+        if value not in waiting or not item.is_free(i, length):
+            continue
+        starts, wanted = waiting[value], item.tokens[i : i + length]
+        while starts and not doc.is_free(starts[0], length):
+            starts.popleft()
+        for j in starts:
+            if doc.is_free(j, length) and np.array_equal(wanted, doc.tokens[j : j + length]):
+                item.mark(i, length)
+                doc.mark(j, length)
+                tiles.append(Tile(i, j, length))
+                break
+    return tiles

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetmart.llm.decontamination import contamination_report, drop_contaminated
-from fleetmart.llm.string_tiling import greedy_tiles
+from fleetmart.llm.string_tiling import IndexedDocument, greedy_tiles
 from tests.llm.corpus import bag, corpus, prose, with_clashing_columns
 
 SEQUENCES = st.lists(st.integers(1, 3), max_size=45)
@@ -43,6 +43,30 @@ def test_tiles_equal_those_of_the_plain_greedy_search(item, doc, min_match):
     assert found == plain_tiles(item, doc, min_match)
 
 
+@settings(deadline=None, max_examples=300)
+@given(SEQUENCES, st.lists(st.integers(0, 4), max_size=70), st.integers(1, 5))
+def test_searching_only_the_shared_passages_changes_no_tile(item, doc, min_match):
+    found = IndexedDocument(np.array(doc, np.uint64), min_match).tiles(np.array(item, np.uint64))
+    assert found == plain_tiles(item, doc, min_match)
+
+
+def test_windows_whose_hashes_collide_make_no_tile():
+    # The Thue-Morse sequence and its complement have the same polynomial hash modulo 2**64.
+    item = np.array([number.bit_count() % 2 for number in range(2048)], np.uint64)
+    assert greedy_tiles(item, 1 - item, 5) == [(0, 1024, 1024), (1024, 0, 1024)]
+
+
+def test_a_reprint_of_the_benchmark_and_an_endless_repetition_are_tiled_whole(spark):
+    items = [" ".join(prose(seed, 30)) for seed in range(12_000)]
+    docs = corpus(spark, [(1, "\n".join(items)), (2, "0 " * 500_000), (3, items[7])])
+    report = contamination_report(docs, benchmark_of(spark, enumerate([*items, "0 " * 100])))
+    assert bag(report.select("doc_id", "n_items", "item_id", "tiles")) == [
+        (1, 12_000, 0, [(0, 0, 30)]),
+        (2, 1, 12_000, [(0, 0, 100)]),
+        (3, 1, 7, [(0, 0, 30)]),
+    ]
+
+
 def test_reordered_and_restyled_items_are_found_and_clean_texts_left(spark):
     item, filler = prose(1, 40), prose(2, 50_000)
     texts = {
