@@ -13,7 +13,8 @@ from fleetmart.plans.summaries.build import ALL_SUMMARIES, MONTHLY_REPORT, rebui
 from fleetmart.session import run_concurrently
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import Landed
-from fleetmart.sources.star import Months, Star, month_range
+from fleetmart.sources.months import Months, month_range
+from fleetmart.sources.star import Star
 from fleetmart.sources.warehouse import Update, Warehouse
 
 LANDED_TABLES = ("aircraft_lookup", "flights", "maintenance_events", "logbook_orders")

@@ -11,7 +11,8 @@ from fleetmart.model.measures import add_up
 from fleetmart.operators.hierarchies import name_unknowns
 from fleetmart.plans.summaries.build import MONTHLY_TOTALS
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.star import FACTS, Months, Star, month_range
+from fleetmart.sources.months import Months, month_range
+from fleetmart.sources.star import FACTS, Star
 from fleetmart.sources.warehouse import Warehouse
 
 MONTHLY_TOTALS_OF = {

@@ -9,7 +9,7 @@ from fleetmart.model.dimensions import REGISTRATION
 from fleetmart.model.kpis import departure_kpis, kpi, kpis_by
 from fleetmart.plans.kpis.activity import fleet_activity
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.star import month_range
+from fleetmart.sources.months import month_range
 
 
 def kpi_dispatch_reliability(
@@ -22,21 +22,30 @@ def kpi_dispatch_reliability(
     return kpis_by(months, ["model", "month_id"], names)
 
 
-def kpi_delay_definitions(spark: SparkSession, source: str) -> DataFrame:
+def kpi_delay_definitions(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """The two ways to count delays, side by side, and the plain mean, per aircraft and month."""
     month = dates.month_id("scheduled_departure").alias("month_id")
-    months = departure_kpis(Extracts(spark, source).read("flights"), REGISTRATION, month)
+    flights = Extracts(spark, source).read("flights", month_range(first_month, last_month))
+    months = departure_kpis(flights, REGISTRATION, month)
     return months.select(REGISTRATION, "month_id", "dy", "dy_strict", "average_delay")
 
 
 def least_reliable_aircraft(
-    spark: SparkSession, source: str, worst: int = 3, min_cycles: int = 10
+    spark: SparkSession,
+    source: str,
+    worst: int = 3,
+    min_cycles: int = 10,
+    first_month: str | None = None,
+    last_month: str | None = None,
 ) -> DataFrame:
     """The aircraft with the worst dispatch reliability in each model and month.
 
     Ties go to the aircraft with more cycles, whose figure is the better founded.
     """
-    months = fleet_activity(Extracts(spark, source), ["flight"])
+    period = month_range(first_month, last_month)
+    months = fleet_activity(Extracts(spark, source), ["flight"], period)
     disruption = ratio(F.col("dy") + F.col("cn"), "cycles")
     # Spark applies the rank filter in every task before the shuffle, so a large model is cheap.
     ranking = Window.partitionBy("model", "month_id").orderBy(

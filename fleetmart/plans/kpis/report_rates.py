@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates
-from fleetmart.model import dimensions, facts, summaries
-from fleetmart.model.dimensions import REGISTRATION
+from fleetmart.model import dimensions, summaries
+from fleetmart.model.dimensions import AIRCRAFT_ATTRIBUTES, REGISTRATION
 from fleetmart.model.kpis import kpis_by, with_kpis
 from fleetmart.model.measures import add_up, flight_totals
+from fleetmart.operators.hierarchies import name_unknowns
 from fleetmart.operators.joins import look_up, star_join
 from fleetmart.plans.kpis.activity import fleet_activity, monthly_activity
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.star import Star, month_range
+from fleetmart.sources.months import Months, in_months, month_range
+from fleetmart.sources.star import Star
 
 MIN_BASELINE_MONTHS = 3
 # A rate must clear its alert level by more than floating-point noise.
@@ -30,45 +32,60 @@ def kpi_report_rates(
     return kpis_by(months, ["manufacturer", "month_id"], names)
 
 
-def kpi_marep_rates_by_airport(spark: SparkSession, source: str) -> DataFrame:
+def kpi_marep_rates_by_airport(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Maintenance reports per 1,000 hours and per 100 cycles, by airport and aircraft."""
-    return _marep_rates(Extracts(spark, source), summaries.mareps_by_airport)
+    period = month_range(first_month, last_month)
+    return _marep_rates(Extracts(spark, source), summaries.mareps_by_airport, period)
 
 
-def kpi_marep_rates_by_reporter(spark: SparkSession, source: str) -> DataFrame:
+def kpi_marep_rates_by_reporter(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Maintenance reports per 1,000 hours and per 100 cycles, by reporter and aircraft."""
-    return _marep_rates(Extracts(spark, source), summaries.mareps_by_reporter)
+    period = month_range(first_month, last_month)
+    return _marep_rates(Extracts(spark, source), summaries.mareps_by_reporter, period)
 
 
-def kpi_marep_rates_by_station(spark: SparkSession, source: str) -> DataFrame:
+def kpi_marep_rates_by_station(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Maintenance report rates by model and by the airport at which the reporter is now based.
 
-    The divisors are the all-time totals of the whole model, so stations can be compared even
-    though each sees only some of its aircraft.
+    The divisors are the totals of the whole model over the same months, so stations can be
+    compared even though each sees only some of its aircraft.
     """
-    extracts = Extracts(spark, source)
-    orders = extracts.read("logbook_orders")
-    aircraft = dimensions.reporting_aircraft(extracts.read("aircraft_lookup"))
-    filed = summaries.mareps_by_reporter(facts.logbook_fact(orders))
+    extracts, period = Extracts(spark, source), month_range(first_month, last_month)
+    star, orders = Star.of(extracts), extracts.read("logbook_orders")
+    aircraft = name_unknowns(star.aircraft(), AIRCRAFT_ATTRIBUTES)
+    filed = summaries.mareps_by_reporter(star.fact("logbook", period))
     described = star_join(
         filed.withColumnRenamed("reporteur_id", "person_id"),
         (aircraft, REGISTRATION),
         (dimensions.people_dimension(orders), "person_id"),
     )
-    flown = summaries.model_totals(facts.flight_fact(extracts.read("flights")), aircraft)
+    flown = summaries.model_totals(star.fact("flight", period), aircraft)
     both = look_up(add_up([described], "airport", "model"), flown, "model", "left")
     return with_kpis(both, "mrrh", "mrrc").select("airport", "model", "mareps", "mrrh", "mrrc")
 
 
 def report_rate_alerts(
-    spark: SparkSession, source: str, baseline_months: int = 6, deviations: float = 2.0
+    spark: SparkSession,
+    source: str,
+    baseline_months: int = 6,
+    deviations: float = 2.0,
+    first_month: str | None = None,
+    last_month: str | None = None,
 ) -> DataFrame:
     """Flag months in which an aircraft's pilot report rate stands out from its own recent past.
 
     The alert level is the mean of the months flown within the baseline, plus ``deviations``
-    standard deviations.
+    standard deviations. The baseline also reaches back before ``first_month``.
     """
-    months = monthly_activity(Star.of(Extracts(spark, source)), ["flight", "logbook"])
+    period = month_range(first_month, last_month)
+    history = period and period.extended_back(baseline_months)
+    months = monthly_activity(Star.of(Extracts(spark, source)), ["flight", "logbook"], history)
     rated = with_kpis(months.where(F.col("cycles") > 0), "prrc")
     baseline = (
         Window.partitionBy(REGISTRATION)
@@ -84,13 +101,16 @@ def report_rate_alerts(
         F.when(known >= MIN_BASELINE_MONTHS, level).alias("alert_level"),
     )
     exceeds = F.col("prrc") - F.col("alert_level") > ALERT_MARGIN
-    return levels.withColumn("is_alert", F.coalesce(exceeds, F.lit(False)))
+    wanted = in_months(levels, F.col("month_id"), period)
+    return wanted.withColumn("is_alert", F.coalesce(exceeds, F.lit(False)))
 
 
-def _marep_rates(extracts: Extracts, count_mareps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Divide by the aircraft's all-time totals, so that its rows add up to its overall rate."""
+def _marep_rates(
+    extracts: Extracts, count_mareps: Callable[[DataFrame], DataFrame], months: Months
+) -> DataFrame:
+    """Divide by the aircraft's totals in ``months``, so that its rows add up to its whole rate."""
     star = Star.of(extracts)
-    mareps = count_mareps(star.fact("logbook"))
-    flown = flight_totals(star.fact("flight"), REGISTRATION)
+    mareps = count_mareps(star.fact("logbook", months))
+    flown = flight_totals(star.fact("flight", months), REGISTRATION)
     both = look_up(mareps, flown.join(star.aircraft(), REGISTRATION), REGISTRATION)
     return with_kpis(both, "mrrh", "mrrc").select(*mareps.columns, "mrrh", "mrrc")

@@ -12,7 +12,8 @@ from fleetmart.plans.loading.aggregate_warehouse import REPORTING, UTILIZATION,
 from fleetmart.plans.summaries import build
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import Corrected
-from fleetmart.sources.star import Months, Star, month_range
+from fleetmart.sources.months import Months, month_range
+from fleetmart.sources.star import Star
 from fleetmart.sources.warehouse import Tables, Warehouse
 
 YEARLY_REPORT = "yearly_kpi_report"

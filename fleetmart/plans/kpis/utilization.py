@@ -15,27 +15,33 @@ from fleetmart.operators.periods import split_at_midnight
 from fleetmart.operators.sets import stack
 from fleetmart.plans.kpis.activity import fleet_activity
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.star import FACTS, Star, month_range
+from fleetmart.sources.months import in_months, month_range
+from fleetmart.sources.star import FACTS, Star
 
 
-def kpi_hours_and_cycles(spark: SparkSession, source: str) -> DataFrame:
+def kpi_hours_and_cycles(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Flight hours and take-offs per aircraft and day.
 
     Here every actual departure is a cycle, whereas the summaries go by the cancelled flag.
     """
     day = F.to_date("scheduled_departure").alias("flight_date")
-    days = departure_kpis(Extracts(spark, source).read("flights"), REGISTRATION, day)
+    flights = Extracts(spark, source).read("flights", month_range(first_month, last_month))
+    days = departure_kpis(flights, REGISTRATION, day)
     return days.select(REGISTRATION, "flight_date", "flight_hours", "flight_cycles")
 
 
-def kpi_service_days(spark: SparkSession, source: str) -> DataFrame:
+def kpi_service_days(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
     """Days out of service and in service per listed aircraft and month with an outage.
 
     ``ados_unsplit`` shows the other way to book: each event whole, in the month that it starts.
     """
-    extracts = Extracts(spark, source)
+    extracts, period = Extracts(spark, source), month_range(first_month, last_month)
     names = ("adoss", "adosu", "ados", "adis")
-    split = with_monthly_kpis(fleet_activity(extracts, ["maintenance"]), *names)
+    split = with_monthly_kpis(fleet_activity(extracts, ["maintenance"], period), *names)
     whole_events = facts.maintenance_fact(extracts.read("maintenance_events"), split=False)
     unsplit = summaries.monthly_maintenance(whole_events).select(
         *AIRCRAFT_MONTH, kpi("ados").alias("ados_unsplit")
@@ -44,15 +50,22 @@ def kpi_service_days(spark: SparkSession, source: str) -> DataFrame:
     return both.select(*AIRCRAFT_MONTH, *names, or_zero("ados_unsplit").alias("ados_unsplit"))
 
 
-def kpi_adis_from_slots(spark: SparkSession, source: str) -> DataFrame:
-    """Days in service per aircraft and month, going by the time that operations booked."""
-    slots = Extracts(spark, source).all_slots()
+def kpi_adis_from_slots(
+    spark: SparkSession, source: str, first_month: str | None = None, last_month: str | None = None
+) -> DataFrame:
+    """Days in service per aircraft and month, going by the time that operations booked.
+
+    A slot may reach into ``first_month`` from any time before, so only later months go unread.
+    """
+    slots = Extracts(spark, source).all_slots(month_range(None, last_month))
     start, end = F.col("scheduled_departure"), F.col("scheduled_arrival")
     grounded = slots.where((F.col("kind") == "Maintenance") & (end > start))
     # A slot of any kind makes its month active, even if it takes no time out of it.
     active = slots.select(REGISTRATION, F.to_date(start).alias("piece_date"))
     pieces = stack([active, split_at_midnight(grounded, start, end)])
-    months = pieces.groupBy(REGISTRATION, dates.month_id("piece_date").alias("month_id")).agg(
+    month = dates.month_id("piece_date")
+    wanted = in_months(pieces, month, month_range(first_month, last_month))
+    months = wanted.groupBy(REGISTRATION, month.alias("month_id")).agg(
         or_zero(amount(rounded_units("piece_length", DAY))).alias("maintenance_days")
     )
     in_service = dates.days_in_month() - F.col("maintenance_days")

@@ -17,7 +17,8 @@ from fleetmart.operators.sets import stack_labelled
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import Corrected, Source
-from fleetmart.sources.star import Months, Star
+from fleetmart.sources.months import Months
+from fleetmart.sources.star import Star
 from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
 UTILIZATION = "aircraft_utilization"

@@ -20,7 +20,8 @@ from fleetmart.session import cut_lineage, run_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import Corrected, Source
-from fleetmart.sources.star import AIRCRAFT, FACT_TABLES, Months, Star
+from fleetmart.sources.months import Months
+from fleetmart.sources.star import AIRCRAFT, FACT_TABLES, Star
 from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
 DAYS = "dim_day"

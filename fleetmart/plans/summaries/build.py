@@ -17,7 +17,8 @@ from fleetmart.session import run_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import Corrected, Source
-from fleetmart.sources.star import Months, Star, month_range
+from fleetmart.sources.months import Months, month_range
+from fleetmart.sources.star import Star
 from fleetmart.sources.warehouse import Tables, Update, Warehouse
 
 DAILY = "daily_summary"

@@ -25,7 +25,8 @@ from fleetmart.plans.summaries.build import BY_AIRPORT, DAILY, MONTHLY, SUMMARIZ
 from fleetmart.sources import layouts
 from fleetmart.sources.compaction import compact_if_crowded
 from fleetmart.sources.extracts import Extracts
-from fleetmart.sources.star import FACT_TABLES, Months, Star
+from fleetmart.sources.months import Months
+from fleetmart.sources.star import FACT_TABLES, Star
 from fleetmart.sources.warehouse import Update, Warehouse
 
 

@@ -8,11 +8,13 @@ from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.functions import dates
 from fleetmart.functions.durations import instant
 from fleetmart.operators.sets import scan_with_children
 from fleetmart.sources import schemas
 from fleetmart.sources.folders import Folder
 from fleetmart.sources.landed import Corrected, Landed
+from fleetmart.sources.months import Months, in_months
 from fleetmart.sources.warehouse import Tables, Warehouse
 
 # By default Spark would ignore a new file that is dated a week before the newest one it has seen.
@@ -50,12 +52,17 @@ class Extracts:
         """Where ``table`` is delivered."""
         return f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        """Scan ``table`` under its declared schema."""
+    def read(self, table: str, months: Months = None) -> DataFrame:
+        """Scan ``table`` under its declared schema.
+
+        Flights and other slots can be narrowed to the ``months`` in which they are scheduled to
+        start. Of a landed table, only the folders of those months are opened.
+        """
         if table in self.stored:
-            rows = Corrected(Landed(self.stored), self.stored).read(table)
+            rows = Corrected(Landed(self.stored, months), self.stored).read(table)
         else:
             rows = self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table))
+        rows = in_months(rows, dates.month_id("scheduled_departure"), months)
         if self.loaded_before and "loaded_at" in schemas.COLUMNS[table]:
             return rows.where(F.col("loaded_at") < instant(self.loaded_before))
         return rows
@@ -80,9 +87,9 @@ class Extracts:
         # As a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
 
-    def all_slots(self) -> DataFrame:
+    def all_slots(self, months: Months = None) -> DataFrame:
         """Every booked period, be it a flight, maintenance or neither, with its ``table_name``."""
-        tables = {table: self.read(table) for table in schemas.OPERATIONS_TABLES}
+        tables = {table: self.read(table, months) for table in schemas.OPERATIONS_TABLES}
         return scan_with_children(tables, list(schemas.SLOT))
 
     def all_work_orders(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.model.changes import apply_changes
 from fleetmart.sources import schemas
-from fleetmart.sources.warehouse import Tables
+from fleetmart.sources.warehouse import Partitions, Tables
 
 APPLIED_CHANGES = "applied_flight_changes"
 
@@ -22,13 +22,14 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class Landed:
-    """The rows that the ingest accepted into ``tables``."""
+    """The rows that the ingest accepted into ``tables``, in all ``partitions`` or only some."""
 
     tables: Tables
+    partitions: Partitions = None
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table``, with durations as seconds again."""
-        rows = self.tables.read(table)
+        rows = self.tables.read(table, self.partitions)
         if "duration" in rows.columns:
             rows = rows.withColumn("duration_seconds", F.col("duration").cast("long"))
         return rows.select(*schemas.COLUMNS[table])

@@ -5,12 +5,12 @@ from dataclasses import dataclass, replace
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetmart.functions import dates
 from fleetmart.model import dimensions, facts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import Source
+from fleetmart.sources.months import Months, in_months
 from fleetmart.sources.warehouse import Tables
 
 AIRCRAFT = "dim_aircraft"
@@ -22,27 +22,9 @@ FACTS = {
 }
 FACT_TABLES = {fact: f"fact_{fact}" for fact in FACTS}
 
-
-@dataclass(frozen=True)
-class MonthRange:
-    """The months from ``first`` through ``last``, both as ``yyyy-MM``."""
-
-    first: str
-    last: str
-
-    def __contains__(self, month: str) -> bool:
-        return self.first <= month <= self.last
-
-
-Months = MonthRange | set[str] | None
 Reader = Callable[[Months], DataFrame]
 
 
-def month_range(first: str | None, last: str | None) -> MonthRange | None:
-    """A range that may be open at either end. None, for two open ends, stands for all months."""
-    return MonthRange(first or "0000-01", last or "9999-12") if first or last else None
-
-
 @dataclass(frozen=True)
 class Star:
     """Hides whether facts are derived from source tables or read from where a load stored them."""
@@ -68,7 +50,7 @@ class Star:
 
         def derive(fact: str, months: Months) -> DataFrame:
             table, to_fact = FACTS[fact]
-            return _in_months(to_fact(source.read(table)), months)
+            return in_months(to_fact(source.read(table)), dates.month_of_time_id(), months)
 
         aircraft = cache(lambda: dimensions.aircraft_dimension(source.read("aircraft_lookup")))
         return cls(aircraft, {fact: partial(derive, fact) for fact in FACTS})
@@ -81,15 +63,7 @@ class Star:
         """The same star, with its flight fact derived from other flights."""
 
         def flight(months: Months) -> DataFrame:
-            return _in_months(facts.detailed_flight_fact(read_flights(months)), months)
+            fact = facts.detailed_flight_fact(read_flights(months))
+            return in_months(fact, dates.month_of_time_id(), months)
 
         return replace(self, readers={**self.readers, "flight": flight})
-
-
-def _in_months(fact: DataFrame, months: Months) -> DataFrame:
-    if months is None:
-        return fact
-    month = dates.month_of_time_id()
-    if isinstance(months, MonthRange):
-        return fact.where(month.between(months.first, months.last))
-    return fact.where(month.isin(*months) if months else F.lit(False))
