@@ -82,13 +82,14 @@ def similar_sets(texts: pa.Array, shingle_words: int, percent: int) -> np.ndarra
     text, shingle = numbered_shingles(Words(pc.ascii_lower(texts)), shingle_words)
     sizes = np.bincount(text, minlength=len(texts))
     is_shared = np.bincount(shingle) > 1
-    counted = is_shared[shingle]
+    counted = np.flatnonzero(is_shared[shingle])
+    counted = counted[np.argsort(shingle[counted], kind="stable")]
     text, column = text[counted], (np.cumsum(is_shared) - 1)[shingle[counted]]
 
     common = np.zeros((len(texts), len(texts)))
     columns = np.count_nonzero(is_shared)
     for first in range(0, columns, SHINGLES_AT_ONCE):
-        now = (column >= first) & (column < first + SHINGLES_AT_ONCE)
+        now = slice(*np.searchsorted(column, [first, first + SHINGLES_AT_ONCE]))
         incidence = np.zeros((len(texts), min(SHINGLES_AT_ONCE, columns - first)), np.float32)
         incidence[text[now], column[now] - first] = 1
         common += incidence @ incidence.T
