@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.batches import (
     Batches,
+    bounds_of,
     enumerate_runs,
     gathered,
     groups,
@@ -26,10 +27,13 @@ from fleetmart.llm.binary_codes import HammingIndex, fit_index, unit_vectors
 from fleetmart.llm.components import components, union_find
 from fleetmart.llm.skew import repeated_keys, salted_join
 from fleetmart.llm.staging import Stage, scratch_tables, written
+from fleetmart.llm.words import mix
 
 THRESHOLD = 0.98
 RECALL = 0.999
 SAMPLE_ROWS = 4096
+# The index sees so many dimensions at most. That bounds it, and its sample, to 32 MiB each.
+INDEX_WIDTH = 1024
 # Keys have so many bits more than it takes to number the points, so most buckets hold one point.
 SPARE_KEY_BITS = 4
 BLOCK_POINTS = 1024
@@ -53,7 +57,8 @@ def similar_vector_groups(
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component,
     or lacks a label or an id; without an id its component is null. Repeated rows count as links
-    of each other. Other columns are ignored, and no rows give no rows.
+    of each other. Vectors may be of any length and are compared whole. Other columns are ignored,
+    and no rows give no rows.
     """
     with scratch_tables(vectors.sparkSession) as stage:
         rows = _with_digest(vectors)
@@ -105,10 +110,17 @@ def _with_digest(vectors: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, threshold: float, recall: float, sample_rows: int) -> HammingIndex:
-    count, width = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    count, longest = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    width = min(longest or 1, INDEX_WIDTH)
+
+    def fold(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, VALUES_AT_ONCE, "embedding"):
+            yield pa.record_batch({"value": _folded(batch["embedding"], width).ravel()})
+
     thinned = points.where(F.xxhash64("digest") % max(count // (2 * sample_rows), 1) == 0)
-    sample = thinned.orderBy("digest").limit(sample_rows).select("embedding").toArrow()
-    units = _units(sample["embedding"].combine_chunks(), width) if count else np.ones((1, 1))
+    sample = thinned.orderBy("digest").limit(sample_rows).select("embedding")
+    values = sample.mapInArrow(fold, "value double").toArrow()["value"].to_numpy()
+    units = values.reshape(-1, width) if len(values) else np.eye(1, width)
     return fit_index(units, count.bit_length() + SPARE_KEY_BITS, threshold, recall)
 
 
@@ -148,7 +160,7 @@ def _search(points: DataFrame, index: HammingIndex, threshold: float, stage: Sta
 
 def _add_keys(index: HammingIndex, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, VALUES_AT_ONCE, "embedding"):
-        keys = index.keys(_units(batch["embedding"], len(index.centre)))
+        keys = index.keys(_folded(batch["embedding"], len(index.centre)))
         bounds = np.arange(len(batch) + 1) * index.tables
         yield with_columns(batch, keys=lists(keys.ravel(), bounds))
 
@@ -180,9 +192,23 @@ def _rerank(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch | None:
     return result.filter(neighbours > 0)
 
 
-def _units(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
+def _folded(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The vectors, scaled to length 1, as the rows of a matrix with ``width`` columns.
+
+    Short ones end in zeros. Long ones wrap around with random signs, which makes a count sketch
+    that keeps their angles nearly as they are.
+    """
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    (row, place), starts = enumerate_runs(lengths), bounds_of(lengths)[:-1]
+    values = values / np.maximum.reduceat(np.abs(values), starts)[row]
+    values /= np.sqrt(np.add.reduceat(values**2, starts))[row]
+    values[(place >= width) & (mix(place.view(np.uint64)) % 2 == 1)] *= -1
+    return np.bincount(row * width + place % width, values, len(vectors) * width).reshape(-1, width)
+
+
+def _units(vectors: pa.ListArray) -> np.ndarray:
     """The vectors as the rows of a matrix, scaled to length 1. Short ones end in zeros."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), width or lengths.max()))
+    matrix = np.zeros((len(vectors), lengths.max()))
     matrix[enumerate_runs(lengths)] = vectors.flatten().to_numpy()
     return unit_vectors(matrix)

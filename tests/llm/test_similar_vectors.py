@@ -58,6 +58,21 @@ def test_odd_rows_link_with_nothing_or_as_defined(spark):
     )
 
 
+def test_vectors_wider_than_the_index_are_found_beside_short_and_huge_ones(spark):
+    random, rows, expected = np.random.default_rng(0), [], []
+    for length, pairs in [(16, 100), (3000, 150), (100_000, 1)]:
+        centres = np.repeat(random.standard_normal((pairs, length)), 2, axis=0)
+        vectors = centres + 0.14 * random.standard_normal(centres.shape)
+        expected.extend(brute_force(vectors, np.zeros(len(vectors)))[0])
+        rows += [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors.tolist(), len(rows))]
+
+    found = groups_of(spark, rows).orderBy("vec_id").toPandas()
+
+    assert (found.n_links <= expected).all()
+    assert found.n_links.sum() >= 0.99 * sum(expected) > 300
+    assert list(found.n_links[-2:]) == [1, 1]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert groups_of(spark, []).count() == 0
 
