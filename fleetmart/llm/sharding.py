@@ -46,19 +46,22 @@ def shard_manifest(records: DataFrame, key: str, weights: Sequence[float]) -> Da
     ranges before, so no task holds a whole shard, nor all records of one key.
 
     Rows with the same key, null included, share a shard. Repeated rows are counted before the
-    shuffle and get a slot each. Any columns but maps are allowed, and no rows give no rows.
+    shuffle and get a slot each. All columns are kept whole, maps too, and no rows give no rows.
     """
     wanted = min(4 * shuffle_tasks(records.sparkSession), MAX_RANGES) // len(weights)
     range_bits = max(wanted.bit_length() - 1, 1)
+    # Maps can be neither hashed nor sorted, so records that hold any are compared as JSON.
+    has_maps = "map<" in records.schema.simpleString()
+    content = F.to_json("record") if has_maps else F.col("record")
     placed = records.select(
         F.struct("*").alias("record"), shard_of(key, weights).alias("shard")
-    ).withColumn("order", F.xxhash64("record"))
+    ).withColumn("order", F.xxhash64(content))
     placed = placed.withColumn("range", F.shiftright("order", 64 - range_bits))
 
     sizes = placed.groupBy("shard", "range").count()
     before_range = _sum_before(Window.partitionBy("shard").orderBy("range"))
     offsets = sizes.select("shard", "range", before_range.alias("offset"))
-    before_record = _sum_before(Window.partitionBy("shard", "range").orderBy("order", "record"))
+    before_record = _sum_before(Window.partitionBy("shard", "range").orderBy("order", content))
     first, last = F.col("first"), F.col("last")
     return (
         placed.groupBy("shard", "range", "order", "record")

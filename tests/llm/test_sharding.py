@@ -51,6 +51,18 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark, monkeypatch):
     assert bag(shard_manifest(docs.repartition(3), "doc_id", [1, 1, 2])) == bag(manifest)
 
 
+def test_records_with_maps_get_a_slot_each(spark):
+    rows = [(1, {"b": 1, "a": 2}), (1, {"a": 2, "b": 1}), (1, {"a": 3}), (2, {}), (None, None)] * 2
+    records = spark.createDataFrame(rows, "doc_id long, tags map<string, int>")
+    manifest = shard_manifest(records, "doc_id", [1]).orderBy("slot").collect()
+
+    assert [row.slot for row in manifest] == list(range(len(rows)))
+    dealt = [tuple(row.record) for row in manifest]
+    assert all(dealt.count(row) == rows.count(row) for row in rows)
+    again = shard_manifest(records.repartition(3), "doc_id", [1])
+    assert again.orderBy("slot").collect() == manifest
+
+
 def test_written_shards_hold_their_records(spark, documents, output):
     write_shards(documents, "doc_id", [1, 1, 1], output)
     expected = documents.withColumn("shard", shard_of("doc_id", [1, 1, 1]))
