@@ -7,6 +7,7 @@ Nothing is sampled. Each step of training is one Spark pass over the stored feat
 documents, which returns a few hundred sums.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,13 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.llm.batches import Batches, lists, slices, with_columns
 from fleetmart.llm.documents import texts_of
 from fleetmart.llm.staging import scratch_tables
 from fleetmart.llm.text_features import FEATURES, text_features
+from fleetmart.sources.folders import Folder
 
 THRESHOLD = 0.7
 WIDTH = len(FEATURES) + 1
@@ -28,6 +30,7 @@ MAX_PASSES = 40
 TOLERANCE = 1e-4
 SCORE_BINS = 1000
 PRIOR_CONFIDENCE = 0.9
+MODEL_FILE = "quality_model.json"
 
 
 @dataclass(frozen=True)
@@ -39,17 +42,32 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """How likely a whole text is good, from 0 to 1. A null or blank text scores 0."""
+        # Only the weights travel with the tasks, since this class needs the rest of the library.
+        weights = self.weights
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
             scores = [np.empty(0)]
             for batch in slices([pa.record_batch({"text": texts})]):
                 features, has_words = text_features(batch["text"])
-                scores.append(has_words * _sigmoid(_with_constant(features) @ self.weights))
+                scores.append(has_words * _sigmoid(_with_constant(features) @ weights))
             return pa.array(np.concatenate(scores))
 
         return quality_score(text)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in ``folder`` for later crawls. One that is there is never replaced."""
+        content = {"features": FEATURES, "weights": self.weights, "prior": self.prior}
+        Folder(spark, folder).publish_text(MODEL_FILE, json.dumps(content, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model saved in ``folder``. One that was fitted on other features is refused."""
+        content = json.loads(Folder(spark, folder).read_text(MODEL_FILE))
+        if tuple(content["features"]) != FEATURES:
+            raise ValueError(f"the model in {folder} was fitted on other features")
+        return cls(tuple(content["weights"]), content["prior"])
+
 
 ACCEPT_ALL = QualityModel((0.0,) * len(FEATURES) + (np.inf,), prior=1.0)
 

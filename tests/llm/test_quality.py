@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.llm import queries
-from fleetmart.llm.quality import drop_low_quality, fit_quality_model, score_documents
+from fleetmart.llm.quality import QualityModel, drop_low_quality, fit_quality_model, score_documents
 from tests.llm.corpus import bag, corpus, with_clashing_columns
 
 
@@ -47,6 +47,16 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, documents, labels, model
     assert bag(drop_low_quality(docs, model)) == bag(corpus(spark, rows[:3]))
 
 
+def test_a_saved_model_comes_back_unless_the_features_changed(spark, model, output, monkeypatch):
+    model.save(spark, output)
+    assert QualityModel.load(spark, output) == model
+    with pytest.raises(FileExistsError):
+        model.save(spark, output)
+    monkeypatch.setattr("fleetmart.llm.quality.FEATURES", ("length",))
+    with pytest.raises(ValueError, match="other features"):
+        QualityModel.load(spark, output)
+
+
 def test_without_trusted_documents_every_text_with_words_is_accepted(spark, no_documents):
     accepting = fit_quality_model(no_documents, no_documents)
     scored = score_documents(corpus(spark, [(1, "any text"), (2, None)]), accepting)
