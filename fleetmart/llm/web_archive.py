@@ -52,7 +52,12 @@ def archive_pages(
 
 
 def archive_records(records: DataFrame, folder: str) -> None:
-    """Store existing records, given as binary ``header`` and ``payload``, in a new archive."""
+    """Store existing records, given as binary ``header`` and ``payload``, in a new archive.
+
+    A null payload is empty. A row without a header keeps its payload, but restores to a null
+    ``record``. Repeated rows all come back, and no payload is ever cut short. Other columns are
+    ignored, and no rows give an empty archive.
+    """
     rows = _addressed(records.select("header", "payload"))
     _store_payloads(rows, folder)
     written(rows.select("header", "digest", F.lit(True).alias("has_payload")), f"{folder}/headers")

@@ -73,6 +73,15 @@ def test_records_survive_files_and_a_second_archive_byte_for_byte(spark, archive
     assert {fields.get("WARC-Refers-To") for fields in headers} == {None, *responses}
 
 
+def test_odd_records_are_archived(spark, output):
+    rows = [(b"head", b"body"), (b"head", b"body"), (b"head", None), (None, b"body")]
+    records = spark.createDataFrame(rows, "header binary, payload binary")
+    archive_records(with_clashing_columns(records), output)
+    assert bag(restore_records(spark, output).select("payload", "record")) == bag(
+        [(b"body", b"headbody\r\n\r\n")] * 2 + [(b"", b"head\r\n\r\n"), (b"body", None)]
+    )
+
+
 def test_foreign_files_are_read_and_a_cut_one_is_refused(spark, tmp_path):
     header = b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length:  3\r\n\r\n"
     Path(tmp_path, "crawl.warc").write_bytes((header + b"\xff\0\n\r\n\r\n") * 2)
