@@ -7,10 +7,12 @@ from fleetmart.operators.joins import look_up
 from fleetmart.operators.versions import latest
 from fleetmart.sources import schemas
 
+DELETE = "D"
+
 
 def is_delete() -> Column:
     """A log entry removes its flight."""
-    return F.col("change_kind") == "D"
+    return F.col("change_kind") == DELETE
 
 
 def deciding_changes(log: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.model.changes import apply_changes, changed_rows, deciding_changes
+from fleetmart.model.changes import DELETE, apply_changes, changed_rows, deciding_changes, is_delete
 from fleetmart.model.flight_ids import ID_MONTH, with_id_month
+from fleetmart.operators.constraints import REJECT_REASON, screen
 from fleetmart.operators.sets import stack
-from fleetmart.plans.loading.ingest import with_departure_month
+from fleetmart.plans.loading.ingest import slot_faults, with_departure_month
 from fleetmart.session import cut_lineage, run_concurrently
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
@@ -18,6 +19,8 @@ from fleetmart.sources.warehouse import Layout, Update, Warehouse, partitions_of
 FLIGHTS = "current_flights"
 # The few flights of the extract whose id does not spell the month under which they are stored.
 MISFILED = "misfiled_flights"
+# This table has only a quarantine: the log entries whose row the ingest would have rejected.
+REJECTED_CHANGES = "rejected_flight_changes"
 # The note that lists the changed months until a refresh of the summaries takes them over.
 CHANGED_MONTHS = "changed_flight_months"
 
@@ -33,7 +36,7 @@ def merge_flight_changes(spark: SparkSession, source: str, output: str | None =
         with warehouse.update() as update:
             store_flights(update, extracts.read("flights"))
     with warehouse.update() as update:
-        merge_log(update, extracts.read("flight_changes"))
+        merge_log(update, extracts.read("flight_changes"), screened="flights" in extracts.stored)
     return warehouse.read(FLIGHTS).select(
         "flight_id",
         "aircraft_registration",
@@ -57,12 +60,14 @@ def store_flights(update: Update, flights: DataFrame) -> None:
     update.replace_all(tables, {FLIGHTS: layouts.SLOTS})
 
 
-def merge_log(update: Update, log: DataFrame) -> None:
+def merge_log(update: Update, log: DataFrame, *, screened: bool = False) -> None:
     """Merge ``log`` into the stored flights, rewriting only the months that lose or gain a row.
 
     Each flight's deciding change is remembered, so an older log that is delivered after a newer
     one neither undoes an update nor revives a deleted flight. No flight is read unless an entry
     is new, and then only the months in which its flight can be.
+
+    If the flights were ``screened`` by the ingest, the new entries are held to the same rules.
     """
     changes = with_id_month(deciding_changes(log))
     if APPLIED_CHANGES in update:
@@ -72,6 +77,8 @@ def merge_log(update: Update, log: DataFrame) -> None:
     id_months = partitions_of(changes, ID_MONTH)
     if not id_months:
         return
+    if screened:
+        changes = _quarantine_faulty(update, changes)
     is_first = APPLIED_CHANGES not in update
     earlier = changes.limit(0) if is_first else update.read(APPLIED_CHANGES, id_months)
     deciding = changes.unionByName(earlier.join(changes, "flight_id", "left_anti"))
@@ -82,6 +89,16 @@ def merge_log(update: Update, log: DataFrame) -> None:
     )
 
 
+def _quarantine_faulty(update: Update, changes: DataFrame) -> DataFrame:
+    """A faulty entry acts as a delete, since an ingest of the changed source would lack its row."""
+    faults = {reason: fault & ~is_delete() for reason, fault in slot_faults("flights").items()}
+    judged, is_faulty = screen(changes, faults), F.col(REJECT_REASON).isNotNull()
+    if not (faulty := judged.where(is_faulty)).isEmpty():
+        update.append(REJECTED_CHANGES, faulty.drop(ID_MONTH))
+    kind = F.when(is_faulty, DELETE).otherwise(F.col("change_kind"))
+    return judged.withColumn("change_kind", kind).drop(REJECT_REASON)
+
+
 def _rewrite_months(
     update: Update, changes: DataFrame, earlier: DataFrame, id_months: set[str]
 ) -> None:

@@ -76,6 +76,14 @@ def with_departure_month(slots: DataFrame) -> DataFrame:
     return slots.withColumn("month_id", dates.month_id("scheduled_departure"))
 
 
+def slot_faults(table: str) -> dict[str, Column]:
+    """Each reason to reject a row of a flight-operations table, with its condition."""
+    faults = {"bad_kind": is_outside("kind", schemas.SLOT_KINDS)}
+    if table == "flights":
+        faults["bad_delay_code"] = is_malformed("delay_code", schemas.DELAY_CODE)
+    return faults
+
+
 def _ingest(
     spark: SparkSession, source: str, output: str | None, tables: Sequence[str]
 ) -> DataFrame:
@@ -86,19 +94,12 @@ def _ingest(
 
 def _screen(table: str, rows: DataFrame) -> DataFrame:
     if table in schemas.OPERATIONS_TABLES:
-        return _screen_slots(table, rows)
+        return screen(with_departure_month(rows), slot_faults(table))
     if table in schemas.MAINTENANCE_TABLES:
         return _screen_maintenance(table, rows)
     return screen(rows, {"no_registration": F.isnull("aircraft_reg_code")})
 
 
-def _screen_slots(table: str, rows: DataFrame) -> DataFrame:
-    faults = {"bad_kind": is_outside("kind", schemas.SLOT_KINDS)}
-    if table == "flights":
-        faults["bad_delay_code"] = is_malformed("delay_code", schemas.DELAY_CODE)
-    return screen(with_departure_month(rows), faults)
-
-
 def _screen_maintenance(table: str, rows: DataFrame) -> DataFrame:
     domains = schemas.DOMAINS.get(table, {})
     faults = {"bad_value": any_of(is_outside(name, allowed) for name, allowed in domains.items())}

@@ -116,7 +116,7 @@ def _follow_change_log(
     with warehouse.update() as update:
         update.claim(DAILY, build.BY_REFRESHES)
         if log is not None:
-            merge_log(update, log)
+            merge_log(update, log, screened="flights" in extracts.stored)
         months = set(update.notes.pop(CHANGED_MONTHS, []))
         corrected = star.with_flights(partial(update.read, FLIGHTS))
         build.write_summaries(update, corrected, wanted, months)

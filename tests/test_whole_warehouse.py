@@ -82,6 +82,22 @@ def test_one_job_runs_all_stages_and_a_correction_reaches_all_their_tables(spark
     assert bag(rerun, "month_id", "cycles") == [("2024-03", 2)]
 
 
+def test_a_faulty_correction_is_quarantined_once_and_can_be_mended(spark, source, output):
+    def refreshed_hours(*entries):
+        deliver(source, "flight_changes", list(entries))
+        refresh_all_summaries(spark, output, output, changes=source)
+        return bag(Warehouse(spark, output).read("daily_summary"), "flight_hours")
+
+    run_warehouse_end_to_end(spark, source, output)
+    faulty = change(1, "U", MARCH | {"delay_code": "9A"})
+    withdrawn = change(2, "D", flight(delay_code="9A"))
+
+    assert refreshed_hours(faulty, withdrawn) == [(14,)]
+    assert refreshed_hours(faulty, change(3, "U", flight("2024-03-05", hours=20))) == [(14,), (20,)]
+    rejected = Warehouse(spark, output).read_quarantined("rejected_flight_changes")
+    assert bag(rejected, "change_id", "reject_reason") == [(1, "bad_delay_code")]
+
+
 def test_reconciliation_shows_a_month_that_a_stored_fact_lost(spark, source, output):
     def cycles():
         totals = reconcile_warehouses(spark, source, output)
