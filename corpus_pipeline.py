@@ -31,7 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that had nothing else."""
+    """Delete later copies of lines, however short, and the documents that had nothing else."""
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned

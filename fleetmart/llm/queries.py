@@ -67,7 +67,7 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of lines that an earlier place already has."""
+    """Each document without the lines that an earlier place already has."""
     return repeated_line_report(read_table(spark, folder, "documents"))
 
 

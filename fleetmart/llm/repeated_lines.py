@@ -21,7 +21,8 @@ from fleetmart.llm.documents import KEY, is_blank, keyed, keyed_texts
 from fleetmart.llm.skew import repeated_keys, salted_join
 from fleetmart.llm.staging import scratch_tables, written
 
-MIN_LINES = 3
+# The commonest boilerplate is a single short line, so by default no run is too short to count.
+MIN_LINES = 1
 MIN_BYTES = 64
 HASH_BYTES = 16
 
@@ -47,7 +48,8 @@ def repeated_line_report(
     A line goes if it is part of a run that has ``min_lines`` lines or ``min_bytes`` bytes and also
     starts earlier: in a document with a lower id, or further up in its own. Runs are judged on the
     input. Lines end at a line feed, count from 0 and are compared without the ASCII white space
-    around them. Blank lines neither interrupt a run nor are removed.
+    around them. Blank lines neither interrupt a run nor are removed. By default one line is a run,
+    so only the first copy of each line stays; a higher ``min_lines`` spares short repeats.
 
     Null and empty texts stay as they are. Rows that repeat both an id and its text get the same
     result; other rows with a shared or null id take a fixed but arbitrary place in the order.

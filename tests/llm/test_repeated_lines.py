@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from corpus_pipeline import dedup_lines
+from fleetmart.llm.queries import line_dedup
 from fleetmart.llm.repeated_lines import drop_repeated_lines, repeated_line_report, winnow
 from tests.llm.corpus import bag, corpus
 
@@ -36,14 +38,28 @@ def test_removed_lines_equal_brute_force(spark, eager_salting, min_lines, min_by
     assert bag(found) == bag(brute_force(rows, min_lines, min_bytes))
 
 
-def test_odd_rows_have_defined_results(spark):
+def test_a_short_line_between_unique_ones_stays_only_where_it_came_first(
+    spark, eager_salting, output
+):
+    rows = [(number, f"top {number}\nAll rights reserved.\nend {number}") for number in range(60)]
+    expected = rows[:1] + [(number, f"top {number}\nend {number}") for number in range(1, 60)]
+    rows += [(60, "a\ntwice\nb"), (61, "c\ntwice\nd"), (62, "again\ne\nagain")]
+    expected += [(60, "a\ntwice\nb"), (61, "c\nd"), (62, "again\ne")]
+    docs = corpus(spark, rows)
+    docs.write.parquet(f"{output}/documents.parquet")
+    for cleaned in (line_dedup(spark, output), dedup_lines(spark, docs, output)):
+        assert bag(cleaned.select("doc_id", "text")) == bag(expected)
+
+
+@pytest.mark.parametrize(("settings", "last_text"), [({}, "d"), ({"min_lines": 3}, "a\nb\nd")])
+def test_odd_rows_have_defined_results(spark, settings, last_text):
     long_text = "\n".join(f"line {number}" for number in range(30_000))
     rows = [(1, long_text), (2, f"new\n{long_text}\nend"), (3, None), (4, ""), (None, "alone")]
     rows += [(5, "a\nb\nc"), (5, "a\nb\nc"), (5, "other"), (6, "a\n\nb\nc"), (7, "a\nb\nd")]
     docs = corpus(spark, rows)
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs, **settings)
     assert kept.columns == docs.columns
-    expected = [row for row in rows if row[0] not in (2, 6)] + [(2, "new\nend")]
+    expected = [row for row in rows if row[0] not in (2, 6, 7)] + [(2, "new\nend"), (7, last_text)]
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
