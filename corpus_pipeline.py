@@ -44,7 +44,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more."""
+    """Drop the documents that hold half of a benchmark item, or 13 of its tokens in a row."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

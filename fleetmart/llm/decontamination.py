@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, even when their passages were reordered.
 
 A *seed* is ``min_match`` consecutive tokens. Documents and items are joined on shared seeds, and
-each pair that could reach the threshold is tiled. The benchmark may be of any size: only a Bloom
-filter of at most 32 MiB is broadcast, to keep hopeless seeds out of the shuffle.
+each pair that could reach the threshold, or shares a long passage, is tiled. The benchmark may be
+of any size: only two Bloom filters of at most 32 MiB each are broadcast, to keep hopeless seeds out
+of the shuffle.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from fleetmart.llm.words import Words, gram_hashes, gram_starts, mix
 
 MIN_MATCH = 5
 PERCENT = 50
+# So many tokens in a row are a quotation, however small a share of the item they are.
+LONG_MATCH = 13
 # A seed that so few documents have is always worth joining on.
 RARE_SEED_DOCUMENTS = 100
 FILTER_WORDS = (1 << 18, 1 << 22)
@@ -35,20 +38,25 @@ TILES = pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int32())))
 
 
 def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, percent: int = PERCENT
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    percent: int = PERCENT,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, whether it is ``contaminated``, and by ``n_items`` items.
 
     ``benchmark`` has the columns ``item_id`` and ``text``. A document holds an item if tiles of at
-    least ``min_match`` tokens cover ``percent`` of the item's tokens. Tokens are runs of letters
-    and digits in lower case. ``coverage``, ``item_id`` and ``tiles`` describe the best covered
-    item, the lowest id on a tie; for a clean document they are 0, null and null.
+    least ``min_match`` tokens cover ``percent`` of the item's tokens, or if one tile has
+    ``long_match`` tokens. Tokens are runs of letters and digits in lower case. ``coverage``,
+    ``item_id`` and ``tiles`` describe the best covered item that is held, the lowest id on a tie;
+    for a clean document they are 0, null and null.
 
     Null and empty texts are clean, and items too short for one tile are never found. Every row is
     judged by its own whole text, whatever its id, and repeated items count once. Other columns are
     ignored. An empty benchmark leaves all documents clean, and no documents give no rows.
     """
-    leaks = _leaks(docs, benchmark, min_match, percent)
+    leaks = _leaks(docs, benchmark, min_match, percent, long_match)
     return (
         keyed(docs)
         .select(*KEY, "row.doc_id")
@@ -63,10 +71,14 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, percent: int = PERCENT
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    percent: int = PERCENT,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``contamination_report`` finds clean."""
-    leaks = _leaks(docs, benchmark, min_match, percent)
+    leaks = _leaks(docs, benchmark, min_match, percent, long_match)
     return keyed(docs).join(leaks.select(KEY), KEY, "left_anti").select("row.*")
 
 
@@ -75,27 +87,25 @@ def tokens_of(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), _is_in_token)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int, long_match: int
+) -> DataFrame:
     """One row per contaminated document."""
     with scratch_tables(docs.sparkSession) as stage:
         items = benchmark.select("item_id", "text").distinct()
         items = stage(items.withColumn("item", F.monotonically_increasing_id()))
-        item_seeds = stage(
-            items.mapInArrow(
-                partial(_item_seeds, min_match),
-                "item long, n_tokens long, position long, seed long, bits long",
-            )
-        )
-        screen = partial(_suspects, min_match, _bloom_filter(item_seeds))
-        schema = f"{KEY_TYPES}, text string, seeds array<long>"
-        suspects = keyed_texts(docs).mapInArrow(screen, schema)
+        suspects, item_seeds = _screened(keyed_texts(docs), items, min_match, stage)
         suspects = stage(suspects.distinct())
 
-        pairs = stage(_candidate_pairs(suspects, item_seeds, min_match, percent, stage))
+        covering = _candidate_pairs(suspects, item_seeds, min_match, percent, stage)
+        quoting = _quoting_pairs(suspects, items, long_match, stage)
+        pairs = stage(covering.unionByName(quoting).distinct())
         tiled = _tiled_pairs(pairs, suspects, items, min_match, stage)
         rank = (-F.col("covered") / F.col("n_tokens")).alias("rank")
+        is_covered = 100 * F.col("covered") >= percent * F.col("n_tokens")
+        is_quoted = F.array_max("tiles.length") >= long_match
         return written(
-            tiled.where(100 * F.col("covered") >= percent * F.col("n_tokens"))
+            tiled.where(is_covered | is_quoted)
             .groupBy(KEY)
             .agg(
                 F.count("*").alias("n_items"),
@@ -106,6 +116,34 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, percent: int)
         )
 
 
+def _screened(
+    texts: DataFrame, items: DataFrame, length: int, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The ``texts`` with ``seeds`` of this length that an item may have, and the items' seeds."""
+    item_seeds = stage(
+        items.mapInArrow(
+            partial(_item_seeds, length),
+            "item long, n_tokens long, position long, seed long, bits long",
+        )
+    )
+    screen = partial(_suspects, length, _bloom_filter(item_seeds))
+    return texts.mapInArrow(screen, f"{KEY_TYPES}, text string, seeds array<long>"), item_seeds
+
+
+def _quoting_pairs(
+    suspects: DataFrame, items: DataFrame, long_match: int, stage: Stage
+) -> DataFrame:
+    """The documents and items that share ``long_match`` tokens in a row, once per such passage.
+
+    The join is on whole passages, so it leaves none out and a shorter stock phrase makes no pairs.
+    """
+    holders, item_seeds = _screened(suspects.drop("seeds"), items, long_match, stage)
+    doc_seeds = stage(holders.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed")))
+    frequencies = stage(doc_seeds.groupBy("seed").count())
+    probes = item_seeds.select("seed", "item").distinct()
+    return salted_join(doc_seeds, probes, ["seed"], "key", counts=frequencies).select(*KEY, "item")
+
+
 def _candidate_pairs(
     suspects: DataFrame, item_seeds: DataFrame, min_match: int, percent: int, stage: Stage
 ) -> DataFrame:

@@ -72,7 +72,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds half of a benchmark item, in whatever order."""
+    """Whether each document holds half of a benchmark item in any order, or 13 tokens in a row."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return contamination_report(docs, benchmark)
 

@@ -5,6 +5,7 @@ import re
 from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,6 +14,7 @@ from fleetmart.llm.string_tiling import IndexedDocument, greedy_tiles
 from tests.llm.corpus import bag, corpus, prose, with_clashing_columns
 
 SEQUENCES = st.lists(st.integers(1, 3), max_size=45)
+COVERAGE_ONLY = {"long_match": 1000}
 
 
 def plain_tiles(item, doc, min_match):
@@ -67,7 +69,10 @@ def test_a_reprint_of_the_benchmark_and_an_endless_repetition_are_tiled_whole(sp
     ]
 
 
-def test_reordered_and_restyled_items_are_found_and_clean_texts_left(spark):
+@pytest.mark.parametrize(
+    ("rule", "under_half"), [({}, (True, 2, 19 / 40, 11)), (COVERAGE_ONLY, (False, 0, 0.0, None))]
+)
+def test_reordered_and_restyled_items_are_found_and_clean_texts_left(spark, rule, under_half):
     item, filler = prose(1, 40), prose(2, 50_000)
     texts = {
         1: " ".join(filler + item),
@@ -84,18 +89,33 @@ def test_reordered_and_restyled_items_are_found_and_clean_texts_left(spark):
     items = [(11, " ".join(item))] * 2 + [(12, " ".join(item)), (13, "too short"), (None, None)]
     docs, benchmark = corpus(spark, rows), benchmark_of(spark, items)
 
-    report = contamination_report(docs, benchmark).drop("tiles")
+    report = contamination_report(docs, benchmark, **rule).drop("tiles")
     leaks = [(1, 1.0), (2, 1.0), (3, 1.0), (4, 0.5), (4, 0.5), (None, 1.0)]
     assert bag(report) == bag(
         [(doc_id, True, 2, coverage, 11) for doc_id, coverage in leaks]
-        + [(doc_id, False, 0, 0.0, None) for doc_id in (5, 6, 7, 8, 9, None, 4)]
+        + [(doc_id, False, 0, 0.0, None) for doc_id in (6, 7, 8, 9, None, 4)]
+        + [(5, *under_half)]
     )
-    kept = drop_contaminated(docs, benchmark)
+    kept = drop_contaminated(docs, benchmark, **rule)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id")) == bag(report.where("NOT contaminated").select("doc_id"))
 
 
-def test_a_stock_phrase_in_every_item_and_document_hides_no_match(spark, eager_salting):
+def test_a_long_quotation_counts_however_long_the_item_and_however_common(spark, eager_salting):
+    item = prose(1, 200)
+    common = [prose(seed + 10, 4) + item[50:63] for seed in range(120)]
+    texts = [*common, item[100:160], item[50:62], item[:12] + item[20:32]]
+    docs = corpus(spark, enumerate(map(" ".join, texts)))
+    benchmark = benchmark_of(spark, [(7, " ".join(item))])
+    found = contamination_report(docs, benchmark).where("contaminated")
+    assert bag(found.select("doc_id", "coverage", "tiles")) == bag(
+        [(doc_id, 13 / 200, [(50, 4, 13)]) for doc_id in range(120)] + [(120, 0.3, [(100, 0, 60)])]
+    )
+    assert bag(drop_contaminated(docs, benchmark).select("doc_id")) == [(121,), (122,)]
+
+
+@pytest.mark.parametrize("rule", [{}, COVERAGE_ONLY])
+def test_a_stock_phrase_in_every_item_and_document_hides_no_match(spark, eager_salting, rule):
     chance, phrase = random.Random(0), prose(0, 9)
     items = [phrase + prose(100 + length, length) for length in (3, 10, 11, 14, 20, 25)]
     docs = []
@@ -104,12 +124,16 @@ def test_a_stock_phrase_in_every_item_and_document_hides_no_match(spark, eager_s
         docs.append(part + prose(seed + 1000, 3) + chance.choice(items)[-chance.randrange(1, 8) :])
 
     def held(doc):
-        covered = (sum(tile[2] for tile in plain_tiles(item, doc, 5)) for item in items)
-        return sum(2 * count >= len(item) for count, item in zip(covered, items, strict=True))
+        tilings = ([tile[2] for tile in plain_tiles(item, doc, 5)] for item in items)
+        return sum(
+            2 * sum(lengths) >= len(item) or max(lengths, default=0) >= rule.get("long_match", 13)
+            for lengths, item in zip(tilings, items, strict=True)
+        )
 
     report = contamination_report(
         corpus(spark, enumerate(map(" ".join, docs))),
         benchmark_of(spark, enumerate(map(" ".join, items))),
+        **rule,
     )
     assert bag(report.select("doc_id", "n_items")) == bag(enumerate(map(held, docs)))
 
