@@ -61,9 +61,11 @@ def fit_index(units: np.ndarray, key_bits: int, threshold: float, recall: float)
     """Learn codes from half of a sample, and choose the tables on the other half.
 
     The leading principal components are rotated from several starts, for a code longer than one
-    rotation gives. Each held-out vector is paired with a random one at the cosine ``threshold``,
-    and the fewest tables are taken that retrieve the share ``recall`` of those pairs. If none do,
-    keys are shortened from ``key_bits``, down to a single bucket that loses nothing.
+    rotation gives. Held-out vectors are paired with neighbours at the cosine ``threshold`` in three
+    ways: displaced in any direction, as the sampled vectors differ, and within the coded axes,
+    where none of the displacement is hidden from the code. The fewest tables are taken that
+    retrieve the share ``recall`` of each kind. If none do, keys are shortened from ``key_bits``,
+    down to a single bucket that loses nothing.
     """
     random = np.random.default_rng(0)
     training, held_out = units[::2], units[len(units) > 1 :: 2]
@@ -76,19 +78,24 @@ def fit_index(units: np.ndarray, key_bits: int, threshold: float, recall: float)
 
     longest = HammingIndex(centre, projection, 1)
     probes = held_out[random.integers(len(held_out), size=PROBES)]
-    agree = longest.bits(probes) == longest.bits(_neighbours(probes, threshold, random))
+    directions = (
+        random.standard_normal(probes.shape),
+        random.choice(held_out, PROBES) - random.choice(training, PROBES),
+        random.standard_normal((PROBES, axes.shape[1])) @ axes.T,
+    )
+    codes = np.stack([longest.bits(_neighbours(probes, aside, threshold)) for aside in directions])
+    agree = codes == longest.bits(probes)
     for bits in range(min(key_bits, projection.shape[1]), 0, -1):
         tables = min(projection.shape[1] // bits, MAX_TABLES)
-        meets = agree[:, : tables * bits].reshape(PROBES, tables, bits).all(axis=2)
-        suffices = np.logical_or.accumulate(meets, axis=1).mean(axis=0) >= recall
+        meets = agree[..., : tables * bits].reshape(-1, PROBES, tables, bits).all(axis=3)
+        suffices = np.logical_or.accumulate(meets, axis=2).mean(axis=1).min(axis=0) >= recall
         if suffices.any():
             tables = int(suffices.argmax()) + 1
             return HammingIndex(centre, projection[:, : tables * bits].copy(), tables)
     return HammingIndex(centre, projection[:, :0], 1)
 
 
-def _neighbours(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    aside = random.standard_normal(units.shape)
-    aside -= units * (aside * units).sum(axis=1, keepdims=True)
+def _neighbours(units: np.ndarray, directions: np.ndarray, cosine: float) -> np.ndarray:
+    aside = directions - units * (directions * units).sum(axis=1, keepdims=True)
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     return cosine * units + np.sqrt(1 - cosine**2) * aside

@@ -24,6 +24,15 @@ def brute_force(vectors, labels):
     return linked.sum(axis=1) - 1, component
 
 
+def wide_pairs(count, moved_axes):
+    """Pairs just above the threshold, in 768 dimensions of falling variance."""
+    random, spread = np.random.default_rng(0), np.arange(1, 769) ** -0.5
+    units = unit_vectors(random.standard_normal((count, 768)) * spread)
+    aside = random.standard_normal(units.shape) * spread * (np.arange(768) < moved_axes)
+    aside = unit_vectors(aside - units * (aside * units).sum(axis=1, keepdims=True))
+    return units, 0.9801 * units + np.sqrt(1 - 0.9801**2) * aside
+
+
 @pytest.mark.parametrize("offset", [0, 1])
 def test_links_are_sound_and_nearly_all_are_found(spark, monkeypatch, eager_salting, offset):
     monkeypatch.setattr("fleetmart.llm.similar_vectors.BLOCK_POINTS", 40)
@@ -73,6 +82,24 @@ def test_vectors_wider_than_the_index_are_found_beside_short_and_huge_ones(spark
     assert list(found.n_links[-2:]) == [1, 1]
 
 
+def test_wide_vectors_that_differ_along_their_main_axes_are_linked(spark):
+    vectors = np.vstack(wide_pairs(1000, 768))
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors.tolist())]
+
+    found = groups_of(spark, rows).orderBy("vec_id").toPandas()
+
+    n_links, _ = brute_force(vectors, np.zeros(len(vectors)))
+    assert (found.n_links <= n_links).all()
+    assert found.n_links.sum() >= 0.997 * n_links.sum() > 1900
+
+
+@pytest.mark.parametrize(("key_bits", "moved_axes"), [(15, 768), (28, 768), (28, 32)])
+def test_recall_holds_for_long_keys_and_few_moved_axes(key_bits, moved_axes):
+    units, neighbours = wide_pairs(10_000, moved_axes)
+    index = fit_index(units[:4096], key_bits, 0.98, 0.999)
+    assert (index.keys(units) == index.keys(neighbours)).any(axis=1).mean() >= 0.997
+
+
 def test_no_vectors_give_no_rows(spark):
     assert groups_of(spark, []).count() == 0
 
