@@ -86,7 +86,8 @@ def link(rows: DataFrame, partners: DataFrame, keys: Keys) -> DataFrame:
 
     def parts(side: str) -> Column:
         entries = [F.lit(value) for key in crowded for value in (key.key_hash, key[side])]
-        return F.coalesce(F.create_map(entries)[key_hash], F.lit(1))
+        # A small hash, such as that of a null key, would by itself give the map 32-bit keys.
+        return F.coalesce(F.create_map(entries).cast("map<long,int>")[key_hash], F.lit(1))
 
     def dealt(side: str, other: str) -> DataFrame:
         own = sides[side].withColumn(side, F.spark_partition_id() % parts(side))

@@ -46,6 +46,14 @@ def test_link_multiplies_repeats_and_keeps_lone_rows(sides, monkeypatch, rows_pe
     assert bag(joins.link(*sides, "key")) == bag(expected)
 
 
+def test_link_keeps_rows_whose_only_crowded_key_is_null(spark):
+    keyless = joins.ROWS_PER_PART
+    rows = spark.range(keyless + 2).select(F.when(F.col("id") < 2, F.col("id")).alias("key"))
+    linked = joins.link(rows, frame(spark, "key detail", [(1, "x"), (None, "y")]), "key")
+    expected = [(None, None, False, keyless), (0, None, False, 1), (1, "x", True, 1)]
+    assert bag(linked.groupBy("key", "detail", "matched").count()) == bag(expected)
+
+
 def test_membership_ignores_repeats_and_never_matches_null(sides):
     assert bag(joins.only_known(*sides, "key"), "name") == [("a",), ("a",)]
     assert bag(joins.only_unknown(*sides, "key"), "name") == [("b",), ("c",)]
