@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+SCAN_TASK_SETTING = "spark.sql.files.maxPartitionBytes"
+# Rows take about ten times their Parquet size while they are sorted.
+SCAN_TASK_BYTES = 32 * 2**20
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -39,6 +43,25 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, split file scans so finely that each task can sort its rows in memory.
+
+    More input then makes more tasks and not larger ones, though no Parquet row group is ever
+    divided. A session that asks for still smaller tasks keeps them.
+    """
+    previous = spark.conf.get(SCAN_TASK_SETTING)
+    sizes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+    if sizes.byteStringAsBytes(previous) <= SCAN_TASK_BYTES:
+        yield
+        return
+    spark.conf.set(SCAN_TASK_SETTING, SCAN_TASK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(SCAN_TASK_SETTING, previous)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from fleetmart.operators.constraints import REJECT_REASON
 from fleetmart.operators.sets import no_rows
-from fleetmart.session import fresh_folder, map_concurrently
+from fleetmart.session import fresh_folder, map_concurrently, small_scan_tasks
 from fleetmart.sources.folders import Folder
 
 ACCEPTED = "accepted"
@@ -260,9 +260,11 @@ class Warehouse(Tables):
         """Write and audit inside the block; all is published at its end, or nothing on an error.
 
         A restart with the same ``run_id`` keeps the tables that the stopped attempt finished.
+        Event rows are sorted by the tasks that read them, so the block keeps those tasks small.
         """
         update = Update(self, run_id)
-        yield update
+        with small_scan_tasks(self.spark):
+            yield update
         if (update._tables, update.notes) == (self._tables, self.notes):
             return
         manifest = json.dumps({"tables": update._tables, "notes": update.notes})

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +15,8 @@ from fleetmart.sources.warehouse import Layout
 from tests.rows import bag, frame
 from tests.stops import Stop
 
+SCAN_TASK_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 @pytest.fixture
 def months(spark):
@@ -131,3 +134,29 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_no_task_sorts_a_large_file_alone_however_few_the_cores(spark, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    count, path = 80_000, str(tmp_path / "events.parquet")
+    events = {"month_id": ["2024-01"] * count, "id": range(count), "filler": ["x" * 1000] * count}
+    pq.write_table(pa.table(events), path, 1000, use_dictionary=False, compression="none")
+
+    with Warehouse(session, output).update() as update:
+        layout = Layout("month_id", ("id",), gather=False)
+        update.replace("events", session.read.parquet(path), layout)
+
+    sizes = [pq.read_metadata(file).num_rows for file in Path(output).rglob("*.parquet")]
+    assert sum(sizes) == count
+    assert max(sizes) < count / 2
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("1g", "33554432"), ("1m", "1m")])
+def test_an_update_only_lowers_the_scan_size_and_restores_it(spark, output, chosen, used):
+    session = spark.newSession()
+    session.conf.set(SCAN_TASK_SETTING, chosen)
+    with pytest.raises(Stop), Warehouse(session, output).update():
+        assert session.conf.get(SCAN_TASK_SETTING) == used
+        raise Stop
+    assert session.conf.get(SCAN_TASK_SETTING) == chosen
