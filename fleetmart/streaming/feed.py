@@ -1,19 +1,25 @@
 """Feeding a stream into the warehouse, each batch exactly once."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions import dates
 from fleetmart.functions.durations import instant
 from fleetmart.operators.sets import no_rows
+from fleetmart.session import small_scan_tasks
+from fleetmart.sources.folders import Folder
 from fleetmart.sources.warehouse import Update, Warehouse, partitions_of
 
 Merge = Callable[[Update, DataFrame], None]
 
 DAWN, DUSK = datetime.min.isoformat(), datetime.max.isoformat()
+STAGED = "_staged"
+LOAD_MONTH = "load_month"
 
 
 def drain(stream: DataFrame, warehouse: Warehouse, table: str, merge: Merge) -> None:
@@ -40,27 +46,50 @@ def drain_by_load_time(
 
     None cuts at the start of each month. Progress is the batch number and the load time reached
     within that batch, so a restart may cut differently, and later files may have any load times.
+
+    The new files are read once and staged by load month, so a part opens only its own months.
     """
     note = f"progress_of_{table}"
-    loaded_at = F.coalesce("loaded_at", instant(DAWN))
 
     def merge_in_parts(batch: DataFrame, batch_id: int) -> None:
         last_batch, reached = warehouse.notes.get(note, (-1, DUSK))
         start = DAWN if batch_id > last_batch else reached
-        batch.persist()
-        try:
-            cuts = _month_starts(batch) if cutoffs is None else cutoffs
+        if start == DUSK:
+            return
+        with _staged_by_load_month(batch, warehouse) as staged:
+            cuts = _month_starts(staged) if cutoffs is None else cutoffs
             ends = {DUSK, *(datetime.fromisoformat(cut).isoformat() for cut in cuts)}
             for end in sorted(end for end in ends if end > start):
-                part = batch.where((loaded_at >= instant(start)) & (loaded_at < instant(end)))
                 with warehouse.update() as update:
-                    merge(update, part)
+                    merge(update, _loaded_between(staged, start, end))
                     update.notes[note] = (batch_id, end)
                 start = end
-        finally:
-            batch.unpersist()
 
-    _follow(stream, warehouse, table, merge, merge_in_parts)
+    with small_scan_tasks(stream.sparkSession):
+        _follow(stream, warehouse, table, merge, merge_in_parts)
+
+
+@contextmanager
+def _staged_by_load_month(batch: DataFrame, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """A copy of ``batch`` in a new folder of its own, which is removed when the block ends."""
+    name = f"{STAGED}/{uuid.uuid4().hex}"
+    path = f"{warehouse.root}/{name}"
+    dated = batch.withColumn(LOAD_MONTH, dates.month_id(_load_time()))
+    try:
+        dated.write.parquet(path, partitionBy=LOAD_MONTH, compression="zstd")
+        yield warehouse.spark.read.schema(dated.schema).parquet(path)
+    finally:
+        Folder(warehouse.spark, warehouse.root).remove(name)
+
+
+def _loaded_between(staged: DataFrame, start: str, end: str) -> DataFrame:
+    last = (datetime.fromisoformat(end) - datetime.resolution).isoformat()
+    rows = staged.where(F.col(LOAD_MONTH).between(start[:7], last[:7])).drop(LOAD_MONTH)
+    return rows.where((_load_time() >= instant(start)) & (_load_time() < instant(end)))
+
+
+def _load_time() -> Column:
+    return F.coalesce("loaded_at", instant(DAWN))
 
 
 def _follow(
