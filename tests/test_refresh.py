@@ -149,3 +149,20 @@ def test_a_late_outage_rewrites_its_own_months_once(spark, tmp_path, output):
     assert untouched(before, files_by_partition(spark, output, build.MONTHLY)) == ["2024-04"]
     stored = Warehouse(spark, output).read(build.MONTHLY).drop("month_id")
     assert_same_rows(stored, build.monthly_summary(spark, source))
+
+
+def test_more_flight_files_make_more_tasks_and_not_larger_ones(spark, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    # Each of the tiny files then weighs as much as a large one when Spark packs them into tasks.
+    session.conf.set("spark.sql.files.openCostInBytes", "32m")
+    flights = [flight(f"2024-01-1{day}") for day in range(4)]
+    log = [change(1, "D", flights[0])]
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flight_changes=log)
+    for row in flights:
+        deliver(source, "flights", [row])
+
+    daily = incremental.refresh_daily_incremental(session, source, output)
+
+    assert bag(daily, "total_operations") == [(1,)] * 3
+    assert len(files_by_partition(spark, output, "current_flights")["2024-01"]) == 3
