@@ -37,3 +37,9 @@ def test_a_stopped_run_leaves_no_copy_of_the_backlog(warehouse, tmp_path):
         drained(warehouse, tmp_path / "raw", [at("2024-01-10"), at("2024-02-10")], None)
     root = Path(warehouse.root)
     assert {file.relative_to(root).parts[0] for file in root.rglob("*.parquet")} == {"flights"}
+
+
+def test_a_part_between_cutoffs_reads_only_the_months_that_it_spans(warehouse, tmp_path):
+    days = ["01-10", "05-31", "06-01", "06-14", "06-15", "07-01", "08-20"]
+    times, cutoffs = [at(f"2024-{day}") for day in days], ["2024-06-01", "2024-06-15"]
+    assert drained(warehouse, tmp_path / "raw", times, cutoffs) == [(2, 2), (2, 3), (3, 5)]
