@@ -10,7 +10,7 @@ from fleetmart.model.flight_ids import ID_MONTH, with_id_month
 from fleetmart.operators.constraints import REJECT_REASON, screen
 from fleetmart.operators.sets import stack
 from fleetmart.plans.loading.ingest import slot_faults, with_departure_month
-from fleetmart.session import cut_lineage, run_concurrently
+from fleetmart.session import cut_lineage, run_concurrently, small_shuffle_tasks
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import APPLIED_CHANGES
@@ -102,7 +102,10 @@ def _quarantine_faulty(update: Update, changes: DataFrame) -> DataFrame:
 def _rewrite_months(
     update: Update, changes: DataFrame, earlier: DataFrame, id_months: set[str]
 ) -> None:
-    """A flight is in the month of its id, unless it was misfiled or moved ``earlier``."""
+    """A flight is in the month of its id, unless it was misfiled or moved ``earlier``.
+
+    If the changes are too many to broadcast, all flights of those months are shuffled.
+    """
 
     def months_holding(*tables: DataFrame) -> set[str]:
         places = stack(rows.select("flight_id", "month_id") for rows in tables).distinct()
@@ -111,9 +114,14 @@ def _rewrite_months(
     spelt = {month for month in update.partitions(FLIGHTS) if month.endswith(tuple(id_months))}
     others = months_holding(update.read(MISFILED), with_departure_month(changed_rows(earlier)))
     gaining = with_departure_month(changed_rows(changes))
-    if months := months_holding(update.read(FLIGHTS, spelt | others), gaining):
-        merged = apply_changes(update.read(FLIGHTS, months), changes)
-        update.replace_partitions(FLIGHTS, with_departure_month(merged), layouts.SLOTS, months)
+    candidates = update.read(FLIGHTS, spelt | others)
+    with small_shuffle_tasks(candidates):
+        months = months_holding(candidates, gaining)
+    if months:
+        stored = update.read(FLIGHTS, months)
+        with small_shuffle_tasks(stored):
+            merged = apply_changes(stored, changes)
+            update.replace_partitions(FLIGHTS, with_departure_month(merged), layouts.SLOTS, months)
         update.notes[CHANGED_MONTHS] = sorted(months.union(update.notes.get(CHANGED_MONTHS, [])))
 
 

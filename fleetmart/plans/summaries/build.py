@@ -6,6 +6,7 @@ only those months of summaries that are stored already.
 """
 
 from collections.abc import Collection
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmart.model import dimensions, summaries
 from fleetmart.model.measures import DEPARTURE_MEASURES
 from fleetmart.plans.loading.flight_changes import FLIGHTS, store_flights
-from fleetmart.session import run_concurrently
+from fleetmart.session import run_concurrently, small_shuffle_tasks
 from fleetmart.sources import layouts
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.landed import Corrected, Source
@@ -72,13 +73,15 @@ def rebuild_summaries(
     changes applied so far, so neither a new extract nor an old correction is lost.
     """
     update.claim(DAILY, BY_REFRESHES)
-    storing = []
+    storing, sizing = [], nullcontext()
     if FLIGHTS in wanted or FLIGHTS in update:
         flights = Corrected(source, update).read("flights")
         star = star.with_flights(lambda _: flights)
         storing.append(partial(store_flights, update, flights))
+        sizing = small_shuffle_tasks(flights)
     summarizing = partial(write_summaries, update, star, wanted, months, report_months)
-    run_concurrently(update.spark, summarizing, *storing)
+    with sizing:
+        run_concurrently(update.spark, summarizing, *storing)
 
 
 def write_summaries(

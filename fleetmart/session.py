@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ CONCURRENT_ACTIONS = 8
 SCAN_TASK_SETTING = "spark.sql.files.maxPartitionBytes"
 # Rows take about ten times their Parquet size while they are sorted.
 SCAN_TASK_BYTES = 32 * 2**20
+SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+# Shuffled rows are sorted for a join and again for their files. Spark merges tasks that are tiny.
+SHUFFLE_TASKS_PER_SCAN_TASK = 4
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -40,7 +44,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_TASKS_SETTING))
 
 
 @contextmanager
@@ -51,8 +55,7 @@ def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
     divided. A session that asks for still smaller tasks keeps them.
     """
     previous = spark.conf.get(SCAN_TASK_SETTING)
-    sizes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
-    if sizes.byteStringAsBytes(previous) <= SCAN_TASK_BYTES:
+    if _scan_task_bytes(spark) <= SCAN_TASK_BYTES:
         yield
         return
     spark.conf.set(SCAN_TASK_SETTING, SCAN_TASK_BYTES)
@@ -62,6 +65,24 @@ def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SCAN_TASK_SETTING, previous)
 
 
+@contextmanager
+def small_shuffle_tasks(scanned: DataFrame) -> Iterator[None]:
+    """Within the block, give shuffles enough tasks to sort the rows ``scanned`` from files.
+
+    Adaptive execution merges small tasks and splits skewed ones, but leaves them alone if all are
+    too large. So their number follows the size of the files. A session that asks for more keeps it.
+    """
+    spark = scanned.sparkSession
+    previous = shuffle_tasks(spark)
+    size = int(str(scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    needed = ceil(SHUFFLE_TASKS_PER_SCAN_TASK * size / _scan_task_bytes(spark))
+    spark.conf.set(SHUFFLE_TASKS_SETTING, max(previous, needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_TASKS_SETTING, previous)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -99,3 +120,8 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side."""
     map_concurrently(spark, lambda action: action(), actions)
+
+
+def _scan_task_bytes(spark: SparkSession) -> int:
+    sizes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+    return sizes.byteStringAsBytes(spark.conf.get(SCAN_TASK_SETTING))

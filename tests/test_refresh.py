@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetmart import Warehouse
@@ -166,3 +167,25 @@ def test_more_flight_files_make_more_tasks_and_not_larger_ones(spark, tmp_path,
 
     assert bag(daily, "total_operations") == [(1,)] * 3
     assert len(files_by_partition(spark, output, "current_flights")["2024-01"]) == 3
+
+
+@pytest.mark.parametrize("rebuilt", [False, True])
+def test_changes_too_many_to_broadcast_leave_no_task_all_flights(spark, tmp_path, output, rebuilt):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    flights = [flight("2024-01-15", flight_id=f"150124-{number}") for number in range(3000)]
+    log = [change(1, "D", flights[0])]
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=flights, flight_changes=log)
+
+    daily = incremental.refresh_daily_incremental(session, source, output)
+    if rebuilt:
+        daily = incremental.refresh_daily_incremental(session, source, output, f"{source}/no log")
+
+    files = files_by_partition(spark, output, "current_flights")["2024-01"]
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert bag(daily, "total_operations") == [(sum(sizes),)] == [(2999,)]
+    assert max(sizes) < len(flights) / 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"
