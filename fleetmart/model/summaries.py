@@ -28,6 +28,7 @@ from fleetmart.operators.joins import look_up
 AIRCRAFT_MONTH = (REGISTRATION, "month_id")
 MONTHLY_KPIS = ("adis", "du", "dc", "dyr", "cnr", "tdr", "ad", "rrh", "rrc", "prrh", "prrc")
 REPORTED_MEASURES = ("flight_hours", "cycles", "reports")
+GROUND_MEASURES = ("adoss", "adosu", "reports", "pireps", "mareps")
 
 
 def daily_summary(flight: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -78,6 +79,19 @@ def monthly_totals(
     return add_up(totals, *AIRCRAFT_MONTH).join(aircraft, REGISTRATION)
 
 
+def corrected_monthly_totals(daily: DataFrame, months: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Monthly totals with the outages and reports of ``months``, and the flights of ``daily``."""
+    ground = months.select(*AIRCRAFT_MONTH, *GROUND_MEASURES).dropna("all", subset=GROUND_MEASURES)
+    totals = [as_measures(daily, DAILY_NAMES), ground]
+    return add_up(totals, *AIRCRAFT_MONTH).join(aircraft, REGISTRATION)
+
+
+def flown_months(months: DataFrame) -> DataFrame:
+    """The monthly totals that have flights, with their measures named as in the daily summary."""
+    flown = months.where(F.col("flight_count").isNotNull())
+    return flown.select(*AIRCRAFT_MONTH, "model", *as_stored(DAILY_NAMES))
+
+
 def monthly_summary(months: DataFrame) -> DataFrame:
     """Service days, flights and reports for each row of the monthly totals.
 
@@ -105,7 +119,7 @@ def monthly_report(months: DataFrame) -> DataFrame:
 
 
 def aircraft_totals(daily: DataFrame) -> DataFrame:
-    """The all-time flight measures of each aircraft in the daily summary."""
+    """The all-time flight measures of each aircraft in the daily summary or in ``flown_months``."""
     return add_up([as_measures(daily, DAILY_NAMES)], REGISTRATION, "model")
 
 

@@ -7,6 +7,7 @@ only those months of summaries that are stored already.
 
 from collections.abc import Collection
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,21 +91,31 @@ def write_summaries(
     wanted: Collection[str],
     months: Months = None,
     report_months: Months = None,
+    *,
+    flights_only: bool = False,
 ) -> None:
     """Recompute ``months`` of the daily summary, then of the ``wanted`` and stored dependants.
 
     All months are computed if a wanted table is new. The airport summary has no months, and the
     KPI report is made anew from the stored totals of ``report_months``.
+
+    ``flights_only`` promises that the ``wanted`` tables were built from this very ``star``, but for
+    its flights. The stored aircraft and the monthly totals of outages and reports are then kept.
     """
     tables = {DAILY, *wanted, *update}
     if any(table not in update for table in tables):
         months = None
     if months == set():
         return
+    if SUMMARIZED_AIRCRAFT in tables:
+        if not flights_only:
+            update.replace(SUMMARIZED_AIRCRAFT, star.aircraft())
+        star = replace(star, aircraft=partial(update.read, SUMMARIZED_AIRCRAFT))
     daily = summaries.daily_summary(star.fact("flight", months), star.aircraft())
     update.replace_partitions(DAILY, daily, layouts.DAILY_SUMMARY, months)
     if tables & {MONTHLY_TOTALS, MONTHLY}:
-        totals = _monthly_totals(update, star, months, store=MONTHLY_TOTALS in tables)
+        store = MONTHLY_TOTALS in tables
+        totals = _monthly_totals(update, star, months, store, flights_only and store)
     writers = {
         MONTHLY: lambda: update.replace_partitions(
             MONTHLY, summaries.monthly_summary(totals), layouts.BY_MONTH, months
@@ -113,9 +124,8 @@ def write_summaries(
             MONTHLY_REPORT, summaries.monthly_report(update.read(MONTHLY_TOTALS, report_months))
         ),
         BY_AIRPORT: lambda: update.replace(
-            BY_AIRPORT, summaries.marep_rate_summary(star.fact("logbook"), update.read(DAILY))
+            BY_AIRPORT, summaries.marep_rate_summary(star.fact("logbook"), _flown(update))
         ),
-        SUMMARIZED_AIRCRAFT: lambda: update.replace(SUMMARIZED_AIRCRAFT, star.aircraft()),
     }
     run_concurrently(update.spark, *[write for table, write in writers.items() if table in tables])
 
@@ -127,15 +137,29 @@ def have_changed(aircraft: DataFrame, tables: Tables) -> bool:
     return not dimensions.changed_aircraft(aircraft, tables.read(SUMMARIZED_AIRCRAFT)).isEmpty()
 
 
-def _monthly_totals(update: Update, star: Star, months: Months, store: bool) -> DataFrame:
-    others = (star.fact(name, months) for name in ("maintenance", "logbook"))
-    totals = summaries.monthly_totals(update.read(DAILY, months), *others, star.aircraft())
+def _monthly_totals(
+    update: Update, star: Star, months: Months, store: bool, flights_only: bool
+) -> DataFrame:
+    daily = update.read(DAILY, months)
+    if flights_only:
+        stored = update.read(MONTHLY_TOTALS, months)
+        totals = summaries.corrected_monthly_totals(daily, stored, star.aircraft())
+    else:
+        others = (star.fact(name, months) for name in ("maintenance", "logbook"))
+        totals = summaries.monthly_totals(daily, *others, star.aircraft())
     if not store:
         return totals
     update.replace_partitions(MONTHLY_TOTALS, totals, layouts.BY_MONTH, months)
     return update.read(MONTHLY_TOTALS, months)
 
 
+def _flown(tables: Tables) -> DataFrame:
+    """The flight measures of all time, from the smallest stored table that has them."""
+    if MONTHLY_TOTALS in tables:
+        return summaries.flown_months(tables.read(MONTHLY_TOTALS))
+    return tables.read(DAILY)
+
+
 def _build(
     spark: SparkSession, source: str, output: str | None, summary: str, months: Months = None
 ) -> DataFrame:

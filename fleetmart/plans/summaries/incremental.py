@@ -110,7 +110,10 @@ def _follow_change_log(
     """
     extracts = Extracts(warehouse.spark, source)
     star, log = Star.of(extracts), _change_log(Extracts(warehouse.spark, changes or source))
-    if log is None or FLIGHTS not in warehouse or build.have_changed(star.aircraft(), warehouse):
+    rebuilding = (
+        log is None or FLIGHTS not in warehouse or build.have_changed(star.aircraft(), warehouse)
+    )
+    if rebuilding:
         with warehouse.update() as update:
             build.rebuild_summaries(update, extracts, star, [*wanted, FLIGHTS, SUMMARIZED_AIRCRAFT])
     with warehouse.update() as update:
@@ -119,7 +122,7 @@ def _follow_change_log(
             merge_log(update, log, screened="flights" in extracts.stored)
         months = set(update.notes.pop(CHANGED_MONTHS, []))
         corrected = star.with_flights(partial(update.read, FLIGHTS))
-        build.write_summaries(update, corrected, wanted, months)
+        build.write_summaries(update, corrected, wanted, months, flights_only=rebuilding)
         if months:
             _correct_loaded_facts(update, corrected, months)
 

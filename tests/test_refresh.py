@@ -1,6 +1,7 @@
 """Refreshes rewrite only what changed, equal a full rebuild, and survive a stop."""
 
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from fleetmart.plans.kpis.activity import fleet_kpis
 from fleetmart.plans.kpis.reports import monthly_kpi_report
 from fleetmart.plans.loading.flight_changes import merge_flight_changes
 from fleetmart.plans.summaries import build, incremental, refresh
+from fleetmart.sources.warehouse import Update
 from tests.comparison import assert_same_rows
 from tests.rows import at, bag, change, deliver, event, flight, listed, report, write_extracts
 from tests.stops import stopped_at_publication
@@ -104,6 +106,55 @@ def test_complete_and_incremental_refreshes_alternate_and_lose_nothing(spark, tm
     assert bag(Warehouse(spark, output).read(build.MONTHLY_REPORT), "tdr") == bag(result, "tdr")
 
 
+def test_a_refresh_builds_on_the_totals_that_it_has_stored(spark, tmp_path, output, monkeypatch):
+    log = [change(1, "I", flight("2024-02-20"))]
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS, flight_changes=log)
+    expected = {"aircraft_lookup": 1, "maintenance_events": 1, "logbook_orders": 3, build.DAILY: 2}
+    write, scanned = Update._write, []
+
+    def watched(update, table, rows, layout):
+        scanned.extend(name for name in expected if f"/{name}" in " ".join(rows.inputFiles()))
+        return write(update, table, rows, layout)
+
+    monkeypatch.setattr(Update, "_write", watched)
+    incremental.refresh_all_summaries(spark, source, output)
+    assert Counter(scanned) == expected
+
+
+def test_reused_totals_equal_a_rebuild_on_nulls_copies_and_emptied_months(spark, tmp_path, output):
+    tails = ("XY-AAA", "XY-BBB", "XY-CCC", "XY-DDD", "XY-ZZZ")
+    others = {
+        "aircraft_lookup": listed(*zip(tails, ("Swift", None, "Kite", "Kite"))),
+        "logbook_orders": [report(of="MAREP", place=None, tail=tail) for tail in tails] * 2,
+        "maintenance_events": [event("2024-03-10", hours=0), event(None)],
+    }
+    kept = [FLIGHTS[3], FLIGHTS[3], flight(tail="XY-BBB", late=None, cancelled=None)]
+    gone, first = [*FLIGHTS[:3], flight(tail="XY-CCC")], flight(tail="XY-DDD")
+    log = [change(number, "D", row) for number, row in enumerate(gone)] + [change(9, "I", first)]
+    source = write_extracts(tmp_path / "raw", flights=kept + gone * 2, flight_changes=log, **others)
+    rebuilt = write_extracts(tmp_path / "all", flights=[*kept, first], **others)
+
+    incremental.refresh_all_summaries(spark, source, output)
+
+    stored = Warehouse(spark, output)
+    monthly = stored.read(build.MONTHLY).drop("month_id")
+    assert_same_rows(monthly, build.monthly_summary(spark, rebuilt))
+    assert_same_rows(stored.read(build.BY_AIRPORT), build.marep_rate_summary(spark, rebuilt))
+    assert_same_rows(fleet_kpis(spark, source, warehouse=output), fleet_kpis(spark, rebuilt))
+
+
+def test_a_later_refresh_sees_new_reports_in_the_months_that_it_rewrites(spark, tmp_path, output):
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS[1:2])
+    incremental.refresh_all_summaries(spark, source, output)
+    deliver(source, "logbook_orders", [report()])
+    deliver(source, "flight_changes", [change(1, "I", flight())])
+
+    incremental.refresh_all_summaries(spark, source, output)
+
+    monthly = Warehouse(spark, output).read(build.MONTHLY)
+    assert bag(monthly, "total_operations", "total_logbook_count") == [(2, 1)]
+
+
 def test_refreshes_and_late_row_batches_cannot_be_mixed(spark, tmp_path, output):
     source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS)
     build.daily_summary(spark, source, output)
