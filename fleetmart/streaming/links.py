stream_interruption_links: prepare each side of a batch once

Symptom: Every batch of arriving files was read about six times, and its flights were freed of copies once to store them and again to match them.
Evidence: On 2.6 million flights it read 22,566,081 rows, 5.4 million of them to cut the input into files, and shuffled 333 MB in 53 shuffles. No filter reaches the files of a stream batch, so each day list, write and join scanned all of it.
Fix: Checkpoint the distinct interruptions and flights of a batch and start every step from there. The new flights are then used twice: in their write, which also tells their days, and in one join with the new and earlier interruptions.
Effect: at 1 GB of input CPU 991 -> 960 s, shuffle 4.43 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.12 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 608 -> 470 MB; at 6 GB of input CPU 3280 -> 2603 s, shuffle 20.38 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 21.29 -> 10.28 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1158 -> 903 s, shuffle 4.43 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.11 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 642 -> 470 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions import rules
 from fleetmart.model.flight_ids import ID_DAY, with_id_day
 from fleetmart.operators.sets import stack
-from fleetmart.session import run_concurrently
+from fleetmart.session import cut_lineage, map_concurrently, run_concurrently
 from fleetmart.sources.compaction import compact_if_crowded
 from fleetmart.sources.extracts import Extracts
 from fleetmart.sources.warehouse import Layout, Update, Warehouse, partitions_of
@@ -40,22 +40,29 @@ def stream_interruption_links(
 
 
 def link_arrivals(update: Update, arrivals: DataFrame) -> None:
-    """Remember a batch of both sides, and match each with the days that it names of the other."""
+    """Remember a batch of both sides, and match each with the days that it names of the other.
+
+    Every use of ``arrivals`` reads all files of the batch, whatever its filter. So each side is
+    taken out and freed of copies once, and all further steps start from there.
+    """
+
+    def stored(table: str, days: set[str], like: DataFrame) -> DataFrame:
+        return update.read(table, days) if table in update else like.limit(0)
+
     is_flight = F.col("scheduled_departure").isNotNull()
     interruptions = arrivals.where(~is_flight).drop("scheduled_departure").distinct()
     flights = arrivals.select("flight_id", "scheduled_departure", ID_DAY).dropna().distinct()
+    interruptions, flights = map_concurrently(update.spark, cut_lineage, [interruptions, flights])
+
     interrupted_days = partitions_of(interruptions, ID_DAY)
-    flown_days = partitions_of(flights, ID_DAY)
+    earlier_flights = stored(SEEN_FLIGHTS, interrupted_days, flights).distinct()
+    flown_days = update.append(SEEN_FLIGHTS, flights, BY_ID_DAY)
+    earlier_interruptions = stored(SEEN_INTERRUPTIONS, flown_days, interruptions)
+    all_interruptions = stack([interruptions, earlier_interruptions]).distinct()
 
-    links = _matches(interruptions, flights)
-    if LINKS in update:
-        with_earlier = [
-            _matches(interruptions, update.read(SEEN_FLIGHTS, interrupted_days).distinct()),
-            _matches(update.read(SEEN_INTERRUPTIONS, flown_days).distinct(), flights),
-        ]
-        known = update.read(LINKS, interrupted_days | flown_days)
-        links = stack([links, *with_earlier]).subtract(known)
-    tables = {SEEN_INTERRUPTIONS: interruptions, SEEN_FLIGHTS: flights, LINKS: links.distinct()}
+    links = stack([_matches(all_interruptions, flights), _matches(interruptions, earlier_flights)])
+    known = stored(LINKS, interrupted_days | flown_days, links)
+    tables = {SEEN_INTERRUPTIONS: interruptions, LINKS: links.subtract(known)}
     appends = [partial(update.append, table, rows, BY_ID_DAY) for table, rows in tables.items()]
     run_concurrently(update.spark, *appends)
 

@@ -1,20 +1,21 @@
 """The streaming jobs against brute force, with late rows and a stop on either side of a commit."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
+from fleetmart.model.flight_ids import with_id_day
 from fleetmart.model.summaries import by_flight_date
 from fleetmart.plans.summaries.build import daily_summary
 from fleetmart.streaming.changes import stream_flight_changes
 from fleetmart.streaming.daily import stream_daily_summary
 from fleetmart.streaming.defects import stream_repeat_defects
-from fleetmart.streaming.links import stream_interruption_links
+from fleetmart.streaming.links import LINKS, link_arrivals, stream_interruption_links
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows
-from tests.rows import at, bag, change, deliver, event, flight, listed, write_extracts
+from tests.rows import at, bag, change, deliver, event, flight, frame, listed, write_extracts
 from tests.stops import stopped_at_publication
-from tests.stored import unreadable
+from tests.stored import rows_read_by, unreadable
 
 TABLES = awkward_tables(seed=2)
 JOBS = [
@@ -109,6 +110,36 @@ def test_each_match_is_stored_once_whichever_side_comes_first(spark, inbox, outp
     assert expected and bag(links) == bag(list(expected))
 
 
+def test_a_batch_of_arrivals_is_read_once_for_each_side(spark, tmp_path, warehouse):
+    legs = [(f"280224-{number}", None, None, None, at("2024-02-28")) for number in range(50)]
+    rows = [*legs, ("280224-7", "MX-1", "Delay", date(2024, 2, 28), None)]
+    batch = frame(spark, "flight_id maintenance_id kind departure_date scheduled_departure", rows)
+    with_id_day(batch).coalesce(1).write.parquet(str(tmp_path / "batch"))
+    arrivals = spark.read.parquet(str(tmp_path / "batch"))
+
+    with warehouse.update() as update:
+        assert rows_read_by(spark, lambda: link_arrivals(update, arrivals)) == 2 * len(rows)
+
+    assert bag(warehouse.read(LINKS), "flight_id") == [("280224-7",)]
+
+
+def test_nulls_and_copies_in_later_batches_add_no_link(spark, tmp_path, output):
+    def arrive(flights, interruptions):
+        source = write_extracts(tmp_path, flights=flights * 2, interruptions=interruptions * 2)
+        return bag(stream_interruption_links(spark, source, output), "flight_id", "maintenance_id")
+
+    ids = ("280224-1", "not an id", None)
+    legs = [flight(flight_id=name) for name in ids] + [flight(scheduled_departure=None)]
+    day = date(2024, 2, 29)
+    hits = [event(flight_id=name, departure_date=day, maintenance_id=None) for name in ids]
+    both = [("280224-1", None), ("not an id", None)]
+
+    assert arrive(legs[1:], hits[::2]) == []
+    assert arrive(legs[:1], hits[1:]) == both
+    assert arrive(legs, hits) == both
+    assert arrive([], []) == both
+
+
 def test_episodes_are_those_of_all_failures_in_time_order(spark, inbox, output):
     failures = {
         (row["aircraft_registration"], row["subsystem"], row["start_time"])
