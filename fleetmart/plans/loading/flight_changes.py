refresh_daily_incremental: search only the months in doubt

Symptom: To learn which months a change log touches, a refresh read the flight ids of every month that the log names and shuffled them twice, even where the month was sure to be rewritten.
Evidence: On 2.6 million flights that search read all 2,601,547 of them and shuffled 101 MB, out of 16,805,547 rows and 399 MB in 20 shuffles for the whole job.
Fix: Take the months that gain a row, or lose a misfiled or earlier changed one, from the log and the stored lists of such flights. Search only the other months, and only for the ids that spell them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 825 s, shuffle 1.69 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.99 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5206 -> 3842 s, shuffle 33.30 -> 26.28 GB, spill 0.00 -> 0.00 GB, read 21.71 -> 19.38 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 883 -> 860 s, shuffle 1.57 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.98 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -102,21 +102,15 @@ def _quarantine_faulty(update: Update, changes: DataFrame) -> DataFrame:
 def _rewrite_months(
     update: Update, changes: DataFrame, earlier: DataFrame, id_months: set[str]
 ) -> None:
-    """A flight is in the month of its id, unless it was misfiled or moved ``earlier``.
+    """A month is searched for changed flights only if it is not known to change anyway.
 
-    If the changes are too many to broadcast, all flights of those months are shuffled.
+    If the changes are too many to broadcast, all flights of the changed months are shuffled.
     """
-
-    def months_holding(*tables: DataFrame) -> set[str]:
-        places = stack(rows.select("flight_id", "month_id") for rows in tables).distinct()
-        return partitions_of(places.join(changes, "flight_id", "left_semi"), "month_id")
-
+    months = _known_months(update, changes, earlier)
     spelt = {month for month in update.partitions(FLIGHTS) if month.endswith(tuple(id_months))}
-    others = months_holding(update.read(MISFILED), with_departure_month(changed_rows(earlier)))
-    gaining = with_departure_month(changed_rows(changes))
-    candidates = update.read(FLIGHTS, spelt | others)
-    with small_shuffle_tasks(candidates):
-        months = months_holding(candidates, gaining)
+    if unsure := spelt - months:
+        sought = [name for name in id_months if any(month.endswith(name) for month in unsure)]
+        months |= _months_holding(update.read(FLIGHTS, unsure), changes, sought)
     if months:
         stored = update.read(FLIGHTS, months)
         with small_shuffle_tasks(stored):
@@ -125,6 +119,31 @@ def _rewrite_months(
         update.notes[CHANGED_MONTHS] = sorted(months.union(update.notes.get(CHANGED_MONTHS, [])))
 
 
+def _known_months(update: Update, changes: DataFrame, earlier: DataFrame) -> set[str]:
+    """The months that gain a row, or lose one that was misfiled or changed ``earlier``.
+
+    No flight is read for these. Any other row that goes is in the month that its id spells.
+    """
+    still_misfiled = update.read(MISFILED).join(earlier, "flight_id", "left_anti")
+    places = stack([still_misfiled, _places(earlier)]).dropna()
+    losing = places.join(changes, "flight_id", "left_semi")
+    return partitions_of(stack([losing, _places(changes)]), "month_id")
+
+
+def _places(changes: DataFrame) -> DataFrame:
+    """The month in which each deciding change leaves its flight."""
+    rows = with_departure_month(changed_rows(changes))
+    return rows.select("flight_id", "month_id").dropna(subset="flight_id")
+
+
+def _months_holding(flights: DataFrame, changes: DataFrame, id_months: list[str]) -> set[str]:
+    """The months in which ``flights`` has a changed flight whose id spells one of ``id_months``."""
+    places = flights.select("flight_id", "month_id").distinct()
+    sought = changes.where(F.col(ID_MONTH).isin(id_months))
+    with small_shuffle_tasks(flights):
+        return partitions_of(places.join(sought, "flight_id", "left_semi"), "month_id")
+
+
 def _newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
     newest = applied.select("flight_id", F.col("change_id").alias("applied_id"))
     is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))

@@ -9,6 +9,7 @@ import pytest
 from fleetmart import Warehouse
 from fleetmart.plans.kpis.activity import fleet_kpis
 from fleetmart.plans.kpis.reports import monthly_kpi_report
+from fleetmart.plans.loading import flight_changes
 from fleetmart.plans.loading.flight_changes import merge_flight_changes
 from fleetmart.plans.summaries import build, incremental, refresh
 from fleetmart.sources.warehouse import Update
@@ -53,6 +54,42 @@ def test_the_daily_refresh_touches_only_months_that_lose_or_gain_a_flight(spark,
     assert untouched(before, after) == ["2024-01", "2024-04"] and "2024-02" not in after
 
 
+def test_a_month_that_is_known_to_change_is_not_searched(spark, tmp_path, output, monkeypatch):
+    misfiled = flight("2024-02-01", flight_id="310124-late")
+    log = [change(1, "D", misfiled), change(2, "U", FLIGHTS[2]), change(3, "D", FLIGHTS[3])]
+    flights = [*FLIGHTS, misfiled]
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=flights, flight_changes=log)
+    partitions_of, searched = flight_changes.partitions_of, set()
+
+    def watched(rows, column):
+        searched.update(file for file in rows.inputFiles() if "/current_flights/" in file)
+        return partitions_of(rows, column)
+
+    monkeypatch.setattr(flight_changes, "partitions_of", watched)
+    assert incremental.refresh_daily_incremental(spark, source, output).count() == 3
+    assert {file.split("/")[-2] for file in searched} == {"month_id=2024-01", "month_id=2024-04"}
+
+
+def test_odd_ids_and_copies_change_only_the_months_that_hold_them(spark, tmp_path, output):
+    def refreshed(*entries):
+        before = files_by_partition(spark, output, build.DAILY)
+        deliver(source, "flight_changes", list(entries) * 2)
+        daily = incremental.refresh_daily_incremental(spark, source, output)
+        kept = untouched(before, files_by_partition(spark, output, build.DAILY))
+        cycles = sum(count for (count,) in bag(daily, "total_operations"))
+        return [int(month[5:]) for month in kept], cycles
+
+    undated = flight("2024-01-20", flight_id="not an id")
+    moved, nameless = flight("2024-02-20", flight_id="not an id"), FLIGHTS[3] | {"flight_id": None}
+    flights = [*FLIGHTS, undated, undated, nameless]
+    source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=flights)
+    incremental.refresh_daily_incremental(spark, source, output)
+
+    assert refreshed(change(1, "U", moved)) == ([3, 4], 6)
+    assert refreshed(change(2, "D", undated)) == ([1, 3, 4], 5)
+    assert refreshed(change(3, "D", undated), change(4, "U", nameless)) == ([1, 2, 3, 4], 5)
+
+
 def test_the_daily_refresh_picks_up_changes_that_were_merged_without_it(spark, tmp_path, output):
     source = write_extracts(tmp_path, aircraft_lookup=FLEET, flights=FLIGHTS)
     incremental.refresh_daily_incremental(spark, source, output)
